@@ -1,0 +1,36 @@
+"""The cleaning rules. They work row by row, on batch tables and streams alike."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.functions.numbers import decimal_number
+from reelmill.functions.rows import null_count
+
+MAX_NULLS = 2
+
+
+def is_sparse(columns: Sequence[str], max_nulls: int = MAX_NULLS) -> Column:
+    """Tell whether too many of the columns are null for the row to be trusted."""
+    return null_count(columns) > max_nulls
+
+
+def drop_sparse_rows(rows: DataFrame, max_nulls: int = MAX_NULLS) -> DataFrame:
+    """Keep the rows with at most `max_nulls` nulls over all their columns."""
+    return rows.where(~is_sparse(rows.columns, max_nulls))
+
+
+def recode_spoiler_flag(reviews: DataFrame) -> DataFrame:
+    """Make `is_spoiler` 1 or 0, a missing flag being 0, so that it can be summed and averaged."""
+    return reviews.withColumn("is_spoiler", F.coalesce(F.col("is_spoiler").cast("int"), F.lit(0)))
+
+
+def clean_reviews(reviews: DataFrame) -> DataFrame:
+    """Drop sparse reviews, then recode the flag; in that order, so that a missing flag counts as a null."""
+    return recode_spoiler_flag(drop_sparse_rows(reviews))
+
+
+def clean_movies(movies: DataFrame) -> DataFrame:
+    """Make the listed rating a number. A movie whose rating is unreadable stays, with a null rating."""
+    return movies.withColumn("rating", decimal_number(F.col("rating")))

@@ -1,0 +1,34 @@
+"""Taking in delivered JSON lines and CSV files: parse them once, and set aside what cannot be used."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelmill.functions.text import is_blank
+from reelmill.operators.records import parse_csv_files, parse_json
+from reelmill.schemas import CRITIC_REVIEWS
+from reelmill.sources.tables import replace_table
+
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the fields of `schema` and the flag `broken` to every delivered line that is not blank."""
+    return parse_json(lines.where(~is_blank(F.col("line_text"))), "line_text", schema)
+
+
+def parse_critic_files(files: DataFrame) -> DataFrame:
+    """One row per record of the delivered CSV files; `ragged` marks those with too few or too many fields."""
+    records = parse_csv_files(files, "file_text", CRITIC_REVIEWS)
+    return records.withColumn("ragged", F.col("field_count") != len(CRITIC_REVIEWS))
+
+
+def with_status(records: DataFrame, faulty: Column, original: str) -> DataFrame:
+    """Mark each record as accepted or quarantined. Only the quarantined keep their `original` column's value."""
+    status = F.when(faulty, QUARANTINED).otherwise(ACCEPTED)
+    return records.withColumns({"status": status, original: F.when(faulty, F.col(original))})
+
+
+def store_screened(records: DataFrame, faulty: Column, original: str, path: str) -> DataFrame:
+    """Replace the folders `status=accepted` and `status=quarantined` in one pass, and return both as stored."""
+    return replace_table(with_status(records, faulty, original), path, partition_by=["status"])

@@ -1,0 +1 @@
+SELECT * EXCLUDE (nulls, spoiler, score, review_day) FROM {{kept_reviews}}

@@ -1,0 +1 @@
+SELECT avg(score) AS avg_rating FROM {{kept_reviews}}

@@ -1,0 +1 @@
+SELECT * EXCLUDE (payload, msg_time, broken, whole_score), broken FROM {{unpacked_messages}}

@@ -1,0 +1 @@
+SELECT * FROM {{project_columns}} ORDER BY listed_rating DESC NULLS LAST

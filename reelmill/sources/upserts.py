@@ -1,0 +1,64 @@
+"""A Parquet table that takes upserts at the cost of the change, not of the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelmill.operators.ranking import top_per_group
+from reelmill.sources import folders
+from reelmill.sources.tables import no_rows, replace_table
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """Bulk-loaded rows at `path`, and below them, in `_upserts`, the rows that supersede them.
+
+    Of a key's upserted rows the one with the greatest `version` is current, and it hides all loaded rows of
+    that key. Because the rows themselves decide this, upserts may come twice, out of order or half written
+    without harm. Loading the table anew also discards its upserts. There is one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str]
+    version: Sequence[str]
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows, or let them replace the stored rows of their keys unless those are newer."""
+        rows.select(*self.schema.names).write.parquet(self._changes_path, mode="append")
+
+    def read(self) -> DataFrame:
+        """The current table. The version columns are null on rows that no upsert has touched."""
+        upserted = self.upserted_rows()
+        current = self._newest(upserted)
+        if not folders.is_committed(self.spark, self.path):
+            return current
+        loaded = self.spark.read.schema(self.schema).parquet(self.path)
+        untouched = loaded.join(upserted.select(*self.key), list(self.key), "left_anti")
+        return current.unionByName(untouched)
+
+    def upserted_rows(self) -> DataFrame:
+        """Every stored upsert, including those that were superseded since the last compaction."""
+        paths = [path for path in (self._changes_path, self._spare_path) if folders.exists(self.spark, path)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def compact(self) -> None:
+        """Drop superseded upserts. Reads also cover the spare copy, so a stop at any step loses nothing."""
+        self._newest(self.upserted_rows()).write.parquet(self._spare_path, mode="append")
+        replace_table(self.spark.read.schema(self.schema).parquet(self._spare_path), self._changes_path)
+        replace_table(no_rows(self.spark, self.schema), self._spare_path)
+
+    @property
+    def _changes_path(self) -> str:
+        return f"{self.path}/_upserts/changes"
+
+    @property
+    def _spare_path(self) -> str:
+        return f"{self.path}/_upserts/spare"
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self.key, [F.desc(name) for name in self.version], 1, "_age").drop("_age")

@@ -1,0 +1,29 @@
+"""Critic reviews as messages, and back. These functions take streams and batch tables alike."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.functions.numbers import whole_number
+from reelmill.functions.rows import nulls_as_empty
+from reelmill.operators.records import parse_json
+from reelmill.schemas import CRITIC_REVIEWS
+
+
+def encode(critic_reviews: DataFrame) -> DataFrame:
+    """One `payload` per review: a JSON object of its eight fields, with null sent as empty text as CSV has it."""
+    return critic_reviews.select(F.to_json(F.struct(nulls_as_empty(CRITIC_REVIEWS.names))).alias("payload"))
+
+
+def unpack(messages: DataFrame) -> DataFrame:
+    """Add the payload's eight fields as text, and the flag `broken`."""
+    return parse_json(messages, "payload", CRITIC_REVIEWS)
+
+
+def decode(messages: DataFrame) -> DataFrame:
+    """Replace the payload by its fields, with a whole-number score. A broken message stays, with null fields."""
+    return unpack(messages).withColumn("review_score", whole_number(F.col("review_score"))).drop("payload", "broken")
+
+
+def intact_reviews(messages: DataFrame) -> DataFrame:
+    """The eight text fields of the readable messages. Null becomes empty, since senders use either for no value."""
+    return unpack(messages).where(~F.col("broken")).select(nulls_as_empty(CRITIC_REVIEWS.names))
