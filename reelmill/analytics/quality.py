@@ -86,7 +86,8 @@ def reconcile_feed_with_file(critic_reviews: DataFrame, messages: DataFrame) ->
     def identify(reviews: DataFrame, in_file: bool) -> DataFrame:
         return reviews.select(LINK, fingerprint(fields).alias("review"), F.lit(in_file).alias("in_file"))
 
-    both = identify(critic_reviews.select(nulls_as_empty(fields)), True).union(identify(intact_reviews(messages), False))
+    landed = critic_reviews.select(nulls_as_empty(fields))
+    both = identify(landed, in_file=True).union(identify(intact_reviews(messages), in_file=False))
     copies = both.groupBy(LINK, "review").agg(
         F.count_if("in_file").alias("file_count"), F.count_if(~F.col("in_file")).alias("feed_count")
     )

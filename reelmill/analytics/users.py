@@ -22,7 +22,8 @@ def reviews_per_user(reviews: DataFrame) -> DataFrame:
 
 def reviewer_retention(reviews: DataFrame) -> DataFrame:
     """Of the users who wrote their first review in a year, how many wrote one in each later year."""
-    careers = dated(having(reviews, "user_id")).groupBy("user_id").agg(F.collect_set(F.year("review_day")).alias("years"))
+    years = F.collect_set(F.year("review_day")).alias("years")
+    careers = dated(having(reviews, "user_id")).groupBy("user_id").agg(years)
     active = (
         careers.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
         .groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_later"))

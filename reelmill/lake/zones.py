@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from reelmill import schemas
 from reelmill.lake.cleaning import clean_movies, clean_reviews
@@ -28,11 +28,18 @@ class UnfinishedDataset(RuntimeError):
     """A stage was about to read a dataset that is missing or only half written."""
 
 
-def read_dataset(spark: SparkSession, name: str, path: str, multi_line: bool = True) -> DataFrame:
-    """Read the files of a source dataset in its format, with its declared schema."""
-    if SOURCE_FORMATS[name] == "json":
-        return files.read_json_lines(spark, path, schemas.TABLES[name])
-    return files.read_csv(spark, path, schemas.TABLES[name], multi_line)
+def read_dataset(
+    spark: SparkSession, name: str, path: str, extra_columns: bool = False, multi_line: bool = True
+) -> DataFrame:
+    """Read the files of a source dataset in its format, with its declared schema.
+
+    With `extra_columns`, whatever else the files hold is kept too; for JSON, finding it takes an extra pass.
+    """
+    declared = schemas.TABLES[name]
+    if SOURCE_FORMATS[name] == "csv":
+        return files.read_csv(spark, path, None if extra_columns else declared, multi_line)
+    found = files.read_json_lines(spark, path).drop("_corrupt_record", *declared.names).schema if extra_columns else []
+    return files.read_json_lines(spark, path, StructType([*declared, *found]))
 
 
 def write_dataset(rows: DataFrame, name: str, path: str) -> None:
@@ -65,20 +72,31 @@ class _Zone:
         return self.path(name)
 
 
+@dataclass(frozen=True)
 class RawZone(_Zone):
-    """One folder per source dataset, in the source's format."""
+    """One folder per source dataset, in the source's format.
+
+    With `extra_columns`, undeclared columns pass through landing and cleaning, where their nulls count too.
+    Turning `multi_line` off lets many tasks share one large CSV file, if it has no line breaks inside quotes.
+    """
 
-    def land(self, sources: Mapping[str, str], multi_line: bool = True) -> None:
+    extra_columns: bool = False
+    multi_line: bool = True
+
+    def land(self, sources: Mapping[str, str]) -> None:
         """Copy each dataset from its source path, replacing the earlier copy. Every row lands, however odd."""
 
         def copy(name: str) -> None:
-            write_dataset(read_dataset(self.spark, name, sources[name], multi_line), name, self.path(name))
+            write_dataset(self._read_files(name, sources[name]), name, self.path(name))
 
         run_together(self.spark, copy, sources)
 
     def read(self, name: str) -> DataFrame:
         """Read a landed dataset."""
-        return read_dataset(self.spark, name, self._finished_path(name))
+        return self._read_files(name, self._finished_path(name))
+
+    def _read_files(self, name: str, path: str) -> DataFrame:
+        return read_dataset(self.spark, name, path, self.extra_columns, self.multi_line)
 
 
 class CleanedZone(_Zone):

@@ -30,8 +30,9 @@ def predict_user_ratings(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YE
     model = RatingEffects.of(ratings.where(F.col("year") < cutoff_year))
     effects = model.movie_effects(iterations)
 
-    later = lookup_join(ratings.where(F.col("year") >= cutoff_year), effects.toDF("movie_id", "effect"), "movie_id", "left")
+    later = ratings.where(F.col("year") >= cutoff_year)
     later = lookup_join(later, model.user_biases(effects).toDF("user_id", "bias"), "user_id", "left")
+    later = lookup_join(later, effects.toDF("movie_id", "effect"), "movie_id", "left", costly=True)
     prediction = on_rating_scale(F.lit(model.mean) + F.zeroifnull("effect") + F.zeroifnull("bias"))
     return later.select("user_id", "movie_id", "rating", prediction.alias("predicted_rating"))
 

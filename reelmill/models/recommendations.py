@@ -31,15 +31,14 @@ def recommend_movies(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR,
     history = materialize(lookup_join(visits, movies, "movie_id").drop("movie_id"))
 
     reviewed = history.select("user_id", "movie")
-    votes = lookup_join(reviewed, _companions(history, count), "movie")
+    voted = lookup_join(reviewed, _companions(history, count), "movie")
+    votes = voted.select("user_id", F.col("companion").alias("movie"), "vote")
     fillers = repeat_rows(reviewed.groupBy("user_id").agg((F.count("*") + count).alias("movie")), "movie")
-    offers = union_all(
-        [votes.select("user_id", F.col("companion").alias("movie"), "vote"), fillers, reviewed.withColumn("seen", F.lit(1))]
-    )
+    offers = union_all([votes, fillers, reviewed.withColumn("seen", F.lit(1))])
     candidates = offers.groupBy("user_id", "movie").agg(F.sum("vote").alias("score"), F.max("seen").alias("seen"))
     best = top_per_group(candidates.where(F.col("seen").isNull()), ["user_id"], [F.desc("score"), "movie"], count)
-    chosen = materialize(best.select("user_id", "place", "movie"))
-    return lookup_join(chosen, movies, "movie").select("user_id", "place", "movie_id")
+    chosen = best.select("user_id", "place", "movie")
+    return lookup_join(chosen, movies, "movie", costly=True).select("user_id", "place", "movie_id")
 
 
 def _companions(history: DataFrame, count: int) -> DataFrame:

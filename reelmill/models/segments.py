@@ -40,12 +40,12 @@ def taste_profiles(reviews: DataFrame, movies: DataFrame, min_movies: int) -> Da
 def taste_segments(reviews: DataFrame, movies: DataFrame, segments: int = 6, min_movies: int = 5) -> DataFrame:
     """Cluster regular users by their genre profile; returns `user_id`, `movie_count` and `segment`, from 0."""
     profiles = materialize(taste_profiles(reviews, movies, min_movies))
+    lowest, highest = profiles.agg(F.min("profile"), F.max("profile")).first()
+    if lowest == highest:
+        return profiles.select("user_id", "movie_count", F.lit(0).alias("segment"))
+
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    with training_set(points.select("features")) as (training, count):
-        if not count:
-            return points.select("user_id", "movie_count", F.lit(0).alias("segment"))
-        fits = run_together(
-            points.sparkSession, lambda seed: KMeans(k=segments, seed=seed, predictionCol="segment").fit(training), SEEDS
-        )
+    with training_set(points.select("features")) as (training, _):
+        fits = run_together(points.sparkSession, lambda seed: KMeans(k=segments, seed=seed).fit(training), SEEDS)
     best = min(fits.values(), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("user_id", "movie_count", "segment")
+    return best.transform(points).select("user_id", "movie_count", F.col("prediction").alias("segment"))

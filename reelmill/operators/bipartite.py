@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import ROWS_PER_SLICE, every_slice, hot_keys, with_slice_count
+from reelmill.operators.skew import ROWS_PER_SLICE, every_slice, hot_keys, some_slice, with_slice_count
 from reelmill.session import shuffle_width
 from reelmill.sources.folders import materialize
 
@@ -36,19 +36,16 @@ def alternate(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    hubs = {side.key: materialize(hot_keys(edges, side.key, rows_per_slice)) for side in (first, second)}
+    hubs = {side.key: hot_keys(edges, side.key, rows_per_slice) for side in (first, second)}
     sliced_keys = [key for key, hot in hubs.items() if not hot.isEmpty()]
     for key in sliced_keys:
-        edges = with_slice_count(edges, key, hubs[key], _slices(key))
+        edges = with_slice_count(edges, key, materialize(hubs[key]), _slices(key))
 
     def update(side: Side, valued_edges: DataFrame) -> DataFrame:
         slices = [F.max(_slices(side.key)).alias("_slices")] if side.key in sliced_keys else []
         return valued_edges.groupBy(side.key).agg(side.update.alias("value"), *slices)
 
-    placed = {
-        side.key: _place(edges, side.key, other.key, side.key in sliced_keys)
-        for side, other in ((first, second), (second, first))
-    }
+    placed = {key: _place(edges, key, key in sliced_keys) for key in hubs}
     try:
         values = update(Side(second.key, start), placed[second.key])
         sender, receiver = second, first
@@ -67,11 +64,11 @@ def _slices(key: str) -> str:
     return f"_{key}_slices"
 
 
-def _place(edges: DataFrame, key: str, other_key: str, sliced: bool) -> DataFrame:
+def _place(edges: DataFrame, key: str, sliced: bool) -> DataFrame:
     """Cache the edges where the values of their `key` nodes will be sent."""
     address = [key]
     if sliced:
-        edges = edges.withColumn("_slice", F.pmod(F.hash(other_key), F.col(_slices(key))))
+        edges = edges.withColumn("_slice", some_slice(edges.columns, _slices(key)))
         address.append("_slice")
     cached = edges.repartition(shuffle_width(edges.sparkSession), *address).persist()
     cached.count()

@@ -1,5 +1,8 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,34 +11,50 @@ from reelmill.sources.folders import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph given as two non-null columns; returns `node` and `component`.
+    """Label the nodes of an undirected graph, a stored table of two non-null columns, with their `component`.
 
-    Every node merges into whichever of itself and its neighbours draws the lowest hash. That removes a
-    constant part of the nodes in each step, whatever the graph's shape, so even a long chain takes only
-    logarithmically many steps, each on less data. The label is one of the component's nodes.
+    In each step all nodes draw a hash, and every node merges into the lowest-drawing one nearby. That removes a
+    constant part of the nodes whatever the graph's shape, so even a long chain takes only logarithmically many
+    steps, each on less data. A task holds one Arrow batch of edges at a time. A label is one of its nodes.
     """
-    remaining = materialize(edges.toDF("node", "neighbour"))
+    remaining = edges.toDF("node", "neighbour")
     merges = []
     while not merges or not remaining.isEmpty():
         merges.append(materialize(_merge_targets(remaining, seed=len(merges))))
         remaining = materialize(_contract(remaining, merges[-1]))
-    labels = merges.pop()
-    for merge in reversed(merges):
-        followed = lookup_join(merge, labels.toDF("component", "merged_into"), "component", "left")
-        labels = materialize(followed.select("node", F.coalesce("merged_into", "component").alias("component")))
-    return labels
+    labels = merges[0]
+    for merge in merges[1:]:
+        followed = lookup_join(labels, merge.toDF("component", "merged_into"), "component", "left", costly=True)
+        labels = followed.select("node", F.coalesce("merged_into", "component").alias("component"))
+    return materialize(labels)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    draws = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ("node", "neighbour")
-    ]
-    offers = edges.select(F.least(*draws).alias("offer"), F.explode(F.array("node", "neighbour")).alias("node"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+    """For each node, the lowest-drawing node that any one batch of edges connects it with."""
+
+    def offers_within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def root(parents: dict, end: tuple) -> tuple:
+            while parents.setdefault(end, end) != end:
+                parents[end] = parents[parents[end]]
+                end = parents[end]
+            return end
+
+        for batch in batches:
+            parents = {}
+            for ends in zip(zip(batch.node_draw, batch.node), zip(batch.neighbour_draw, batch.neighbour)):
+                lower, higher = sorted(root(parents, end) for end in ends)
+                parents[higher] = lower
+            yield pd.DataFrame([(end[1], *root(parents, end)) for end in parents], columns=["node", "draw", "target"])
+
+    node_type = edges.schema["node"].dataType.simpleString()
+    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in edges.columns})
+    offers = drawn.mapInPandas(offers_within, f"node {node_type}, draw long, target {node_type}")
+    return offers.groupBy("node").agg(F.min_by("target", "draw").alias("component"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The distinct edges between merged nodes; those within one merged node are gone."""
     half = lookup_join(edges, targets.toDF("node", "one"), "node").select("neighbour", "one")
-    moved = lookup_join(half, targets.toDF("neighbour", "other"), "neighbour").where(F.col("one") != F.col("other"))
-    return moved.select(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbour")).distinct()
+    moved = lookup_join(half, targets.toDF("neighbour", "other"), "neighbour", costly=True)
+    ends = moved.select(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbour"))
+    return ends.where(F.col("node") != F.col("neighbour")).distinct()

@@ -30,14 +30,14 @@ def frequent_items(items: DataFrame, column: str, min_share: float, max_error: f
             F.count("*").alias("total"),
         )
     )
-    merged = summaries.agg(
+    # Grouping by a constant gives no row for empty input, on which an ungrouped merge would fail.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked)).alias("summary"),
         F.sum("total").alias("total"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(most_possible))
     return (
-        merged.where(F.col("total") > 0)
-        .select("total", F.inline(leaders))
+        merged.select("total", F.inline(leaders))
         .where(F.col("count") / F.col("total") >= min_share)
         .select(F.col("item").alias(column), F.col("count").alias("count_estimate"))
     )

@@ -59,7 +59,7 @@ class Overlaps:
             pairs = _merge(pairs, self._hub_pairs(self._hub_partners()).where(F.col("a") < F.col("b")))
         pairs = materialize(pairs)
         sets = pairs.select(F.array("a", "b").alias("ids"), "shared").union(self._triples(pairs))
-        entries = lookup_join(materialize(sets).withColumn("id", F.explode("ids")), self.items, "id")
+        entries = lookup_join(sets.withColumn("id", F.explode("ids")), self.items, "id", costly=True)
         items = F.sort_array(F.collect_list(F.struct("item", "size")))
         return entries.groupBy("ids", "shared").agg(items.alias("items")).drop("ids")
 
@@ -102,7 +102,7 @@ class Overlaps:
     def _triples(self, pairs: DataFrame) -> DataFrame:
         """Count triples as meetings among the frequent partners that a member holds of the rarest item `a`."""
         held = self._meetings_outside_hubs().select("member", F.array("one.id", "other.id").alias("ids"))
-        held = lookup_join(materialize(held), pairs.select(F.array("a", "b").alias("ids")), "ids", "left_semi")
+        held = lookup_join(held, pairs.select(F.array("a", "b").alias("ids")), "ids", "left_semi", costly=True)
         if self.hubs:
             masked = self._name(pairs, "a", "b").withColumn("hubs", F.col("hubs_a").bitwiseAND(F.col("hubs_b")))
             held = held.unionByName(masked.select(self._each_hub("hubs"), F.array("a", "b").alias("ids")))
@@ -124,7 +124,7 @@ class Overlaps:
         """Add `item_x`, `size_x` and `hubs_x` for each id column x."""
         for name in ids:
             described = self.items.toDF(f"item_{name}", f"size_{name}", f"hubs_{name}", name)
-            rows = lookup_join(materialize(rows), described, name)
+            rows = lookup_join(rows, described, name, costly=True)
         return rows
 
 

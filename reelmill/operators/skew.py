@@ -1,9 +1,12 @@
 """Joins and expansions that stay balanced when one key holds a large part of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.session import shuffle_width
+from reelmill.sources.folders import materialize
 
 # A key with more rows than this is cut into slices that different tasks work on.
 ROWS_PER_SLICE = 100_000
@@ -27,26 +30,47 @@ def with_slice_count(rows: DataFrame, key: str, hot: DataFrame, name: str = "_sl
     return joined.select(*rows.columns, F.coalesce("_hot_slices", F.lit(1)).alias(name))
 
 
+def some_slice(columns: Sequence[str], slices: str) -> Column:
+    """The slice that a row goes to. The partition id spreads even equal rows, and is the same in a retried task."""
+    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.col(slices))
+
+
 def every_slice(slices: str) -> Column:
     """Generator: one row for each slice number, counted from 0."""
     return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether Spark's own size estimate for the rows is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    costly: bool = False,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join rows, whose keys may be very uneven, to a lookup table of any size with few rows per key.
 
-    The rows of a hot key are salted over its slices, and its lookup rows are repeated for each slice; other
-    keys are joined as usual. `how` is inner, left, left_semi or left_anti. The key column of `rows` is read
-    twice, so materialize them first if they are costly.
+    A small lookup is broadcast by Spark, so the rows stay where they are, and few rows cannot overload a task.
+    Otherwise the rows of each hot key are salted over its slices, and its lookup rows are repeated for every
+    slice. Finding the hot keys takes a pass of its own, so `costly` rows are then materialized first.
+    `how` is inner, left, left_semi or left_anti.
     """
+    if is_small(lookup):
+        return rows.join(lookup, key, how)
+    if costly:
+        rows = materialize(rows)
+    if is_small(rows):
+        return rows.join(lookup, key, how)
     hot = hot_keys(rows, key, rows_per_slice)
-    # The partition id spreads even identical rows, and is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_slices"))
-    salted = with_slice_count(rows, key, hot).withColumn("_slice", salt).drop("_slices")
-    repeated = with_slice_count(lookup, key, hot).withColumn("_slice", every_slice("_slices")).drop("_slices")
-    return salted.join(repeated, [key, "_slice"], how).drop("_slice")
+    salted = with_slice_count(rows, key, hot).withColumn("_slice", some_slice(rows.columns, "_slices"))
+    repeated = with_slice_count(lookup, key, hot).withColumn("_slice", every_slice("_slices"))
+    return salted.join(repeated, [key, "_slice"], how).drop("_slice", "_slices")
 
 
 def repeat_rows(rows: DataFrame, copies: str, rows_per_slice: int = 10_000) -> DataFrame:

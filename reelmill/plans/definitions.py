@@ -6,15 +6,16 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
-def sql_definitions(*folders: Path) -> dict[str, str]:
-    """One self-contained statement per `<job>.sql` file in the folders.
-
-    In a file, `{{name}}` stands for the statement of `name.sql` as a subquery. Files under `parts/` are only
-    there to be used that way.
-    """
-    texts = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in folder.rglob("*.sql")}
+def expand_sql(statement: str, *folders: Path) -> str:
+    """Replace each `{{name}}` by the statement in `name.sql`, anywhere under the folders, as a subquery."""
+    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+    uses = 1
+    while uses:
+        statement, uses = re.subn(r"\{\{(\w+)\}\}", lambda use: f"(\n{files[use[1]].read_text('utf-8')})", statement)
+    return statement
 
-    def expand(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{expand(use[1])})", texts[name])
 
-    return {path.stem: expand(path.stem) for folder in folders for path in sorted(folder.glob("*.sql"))}
+def sql_definitions(*folders: Path) -> dict[str, str]:
+    """One self-contained statement per `<job>.sql` file. Files under `parts/` only serve as subqueries."""
+    jobs = [path for folder in folders for path in sorted(folder.glob("*.sql"))]
+    return {path.stem: expand_sql(path.read_text("utf-8"), *folders) for path in jobs}

@@ -17,7 +17,8 @@ def read_review_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     """Parse the delivered review lines; broken ones are flagged, and quarantined with their original text."""
     records = intake.parse_lines(read_table(spark, data_dir, "review_lines"), REVIEWS)
     path = f"{output_folder(spark, output_dir)}/review_lines"
-    return intake.store_screened(records, F.col("broken"), "line_text", path).select("line_id", *REVIEWS.names, "broken")
+    stored = intake.store_screened(records, F.col("broken"), "line_text", path)
+    return stored.select("line_id", *REVIEWS.names, "broken")
 
 
 def read_critic_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -86,9 +87,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a shared scratch table: lineage is cut and a lost executor costs nothing."""
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute rows once into a shared scratch table: lineage is cut and a lost executor costs nothing.
+
+    The table is read back with the rows' own schema, or with another of the same physical layout.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(schema or rows.schema).parquet(path)

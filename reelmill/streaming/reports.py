@@ -55,7 +55,8 @@ def critic_text_per_title(messages: DataFrame, outlet: Outlet, catalog: DataFram
     """Like `critic_reviews_per_title`, with the characters of review text as proof that it arrived whole."""
     content_chars = F.coalesce(F.sum(F.length("review_content")), F.lit(0)).alias("content_chars")
     titled = decode(messages).groupBy(LINK).agg(review_count(), content_chars).join(catalog, LINK)
-    return outlet.snapshots("critic_text_per_title", titled.select(LINK, "movie_title", "review_count", "content_chars"))
+    report = titled.select(LINK, "movie_title", "review_count", "content_chars")
+    return outlet.snapshots("critic_text_per_title", report)
 
 
 def newest_fresh_windows(messages: DataFrame, outlet: Outlet) -> LiveTable:

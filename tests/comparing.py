@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from reelmill.plans.definitions import SQL_FOLDER, expand_sql
 from reelmill.schemas import TABLES
 
 
@@ -22,6 +23,11 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the library's SQL files as subqueries."""
+    return run_sql(data_dir, expand_sql(statement, SQL_FOLDER))[1]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """Collect a result, with its timestamps in UTC rather than in this machine's time zone."""
 
