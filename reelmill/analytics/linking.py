@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.analytics.facts import having
+from reelmill.analytics.facts import having, rated, verdicts_per_title
 from reelmill.functions.dates import iso_date
 from reelmill.functions.durations import lenient_minutes
-from reelmill.functions.numbers import decimal_number
+from reelmill.functions.numbers import decimal_number, share_of
 from reelmill.functions.rows import evaluated_once
 from reelmill.schemas import LINK
 from reelmill.sources.folders import materialize
@@ -33,6 +33,25 @@ def match_movies_to_catalog(movies: DataFrame, catalog: DataFrame, tolerance: in
     return pairs.join(exclusive.withColumn("one_to_one", F.lit(True)), pairs.columns, "left").fillna(False)
 
 
+def user_vs_critic_by_movie(
+    reviews: DataFrame, movies: DataFrame, critic_reviews: DataFrame, catalog: DataFrame, liked_from: float = 7
+) -> DataFrame:
+    """For each unambiguously linked movie that both sides judged, the users' approval beside the critics'.
+
+    `liked_share` is the fraction of ratings of at least `liked_from`, and `gap` is how far it exceeds the Fresh share.
+    """
+    users = (
+        rated(reviews)
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("rating_count"), share_of(F.col("rating") >= liked_from).alias("liked_share"))
+    )
+    fresh_share = (F.col("fresh_count") / F.col("verdict_count")).alias("fresh_share")
+    critics = verdicts_per_title(critic_reviews).select(LINK, "verdict_count", fresh_share)
+    links = match_movies_to_catalog(movies, catalog).where("one_to_one").drop("one_to_one")
+    both = links.join(critics, LINK).join(users, "movie_id")
+    return both.withColumn("gap", F.col("liked_share") - F.col("fresh_share"))
+
+
 def _traits(rows: DataFrame, key: str, date: str, genres: Column, minutes: Column) -> DataFrame:
     """The distinct readable combinations of key, release `day`, set of `genres` and running time in `minutes`."""
     names = F.filter(F.transform(genres, lambda genre: F.lower(F.trim(genre))), lambda genre: genre != "")

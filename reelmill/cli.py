@@ -56,6 +56,8 @@ OPTIONS = {
     "feed-option": _repeatable("NAME=VALUE", "an option of the Kafka connector or the file source"),
     "output": {"help": "shared folder for tables and checkpoints; the same folder resumes a job"},
     "interval": {"help": "keep running with this trigger interval, such as '30 seconds'"},
+    "lateness": {"help": "forget periods this far behind the stream, such as '1 hour'; bounds a job's state"},
+    "latest-only": {"action": "store_true", "help": "replace each report's snapshot instead of appending it"},
     "data": {"help": "folder with the input tables as <name>.parquet"},
     "rows": {"type": int, "default": 20, "help": "how many result rows to print"},
 }
@@ -98,7 +100,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the critic reviews in CSV files to the feed."""
-    feed, outlet = open_feed(spark, args.feed, dict(args.feed_option)), Outlet(spark, args.output, None, args.interval)
+    feed = open_feed(spark, args.feed, dict(args.feed_option))
+    outlet = Outlet(spark, args.output, interval=args.interval)
     publish_reviews(stream_csv(spark, args.csv, CRITIC_REVIEWS), feed, outlet).awaitTermination()
 
 
@@ -107,12 +110,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if unknown := set(args.jobs) - set(STREAM_JOBS):
         raise UsageError(f"unknown streaming jobs: {', '.join(sorted(unknown))}")
     messages = open_feed(spark, args.feed, dict(args.feed_option)).subscribe()
-    outlet = Outlet(spark, args.output, _store(spark, args) if args.target else None, args.interval)
+    store = _store(spark, args) if args.target else None
+    outlet = Outlet(spark, args.output, store, args.interval, keep_history=not args.latest_only)
     if not args.jobs:
-        await_all(start_dashboard(messages, outlet, **_static_tables(spark, args, start_dashboard)).values())
+        await_all(start_dashboard(messages, outlet, **_job_arguments(spark, args, start_dashboard)).values())
         return
-    prepared = {STREAM_JOBS[name]: _static_tables(spark, args, STREAM_JOBS[name]) for name in args.jobs}
-    await_all([job(messages, outlet, **tables) for job, tables in prepared.items()])
+    prepared = {STREAM_JOBS[name]: _job_arguments(spark, args, STREAM_JOBS[name]) for name in args.jobs}
+    await_all([job(messages, outlet, **arguments) for job, arguments in prepared.items()])
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,18 +157,22 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return open_store(spark, args.target, options, dict(args.table))
 
 
-def _static_tables(spark: SparkSession, args: argparse.Namespace, job: Callable) -> dict[str, DataFrame]:
-    """The batch tables that a streaming job takes besides the messages."""
-    wanted, tables = inspect.signature(job).parameters, {}
+def _job_arguments(spark: SparkSession, args: argparse.Namespace, job: Callable) -> dict:
+    """What a streaming job takes besides the messages and the outlet."""
+    wanted, arguments = inspect.signature(job).parameters, {}
     if "catalog" in wanted:
         if not args.cleaned:
             raise UsageError("--cleaned is needed, to read the catalog")
-        tables["catalog"] = CleanedZone(spark, args.cleaned).read("movie_catalog")
+        arguments["catalog"] = CleanedZone(spark, args.cleaned).read("movie_catalog")
     if "critic_reviews" in wanted:
         if not args.raw:
             raise UsageError("--raw is needed, to read the landed critic reviews")
-        tables["critic_reviews"] = _raw_zone(spark, args).read("critic_reviews")
-    return tables
+        arguments["critic_reviews"] = _raw_zone(spark, args).read("critic_reviews")
+    if args.lateness:
+        if "lateness" not in wanted:
+            raise UsageError(f"--lateness does not apply to {job.__name__}")
+        arguments["lateness"] = args.lateness
+    return arguments
 
 
 def _show_account(account: DataFrame) -> None:
@@ -192,9 +200,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_refresh, ["source", "raw", "cleaned", "target", "run-id"], ["stop-after", "file", *_READING, *_DATABASE])
     command(_merge, ["dataset", "lines", "cleaned"], [])
     command(_publish, ["csv", "feed", "output"], ["feed-option", "interval"])
-    stream = command(
-        _stream, ["feed", "output"], ["feed-option", "interval", "cleaned", "raw", *_READING, "target", *_DATABASE]
-    )
+    streaming = ["feed-option", "interval", "lateness", "latest-only"]
+    stream = command(_stream, ["feed", "output"], [*streaming, "cleaned", "raw", *_READING, "target", *_DATABASE])
     stream.add_argument("jobs", nargs="*", metavar="JOB")
     run = command(_run, ["data"], ["output", "rows", "target", *_DATABASE])
     run.add_argument("job", choices=list(TABLE_JOBS), metavar="JOB")

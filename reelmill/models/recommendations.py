@@ -44,7 +44,7 @@ def recommend_movies(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR,
 def _companions(history: DataFrame, count: int) -> DataFrame:
     """The model: each movie's `count` likeliest companions. Votes are decimals, so their sums repeat exactly."""
     # The history of an extremely active user is read as several interleaved ones.
-    strands = with_slice_count(history, "user_id", hot_keys(history, "user_id"), "strands")
+    strands = with_slice_count(history, hot_keys(history, ["user_id"]), "strands")
     timeline = Window.partitionBy("user_id", F.pmod(F.hash("movie"), "strands")).orderBy("day", "movie")
     around = [F.lag("movie", step).over(timeline) for step in range(-CONTEXT_REVIEWS, CONTEXT_REVIEWS + 1) if step]
     together = (

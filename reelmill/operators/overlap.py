@@ -101,14 +101,15 @@ class Overlaps:
 
     def _triples(self, pairs: DataFrame) -> DataFrame:
         """Count triples as meetings among the frequent partners that a member holds of the rarest item `a`."""
-        held = self._meetings_outside_hubs().select("member", F.array("one.id", "other.id").alias("ids"))
-        held = lookup_join(held, pairs.select(F.array("a", "b").alias("ids")), "ids", "left_semi", costly=True)
+        ends = F.col("one.id").alias("a"), F.col("other.id").alias("b")
+        met = self._meetings_outside_hubs().select("member", *ends)
+        held = lookup_join(met, pairs, ["a", "b"], "left_semi", costly=True)
         if self.hubs:
             masked = self._name(pairs, "a", "b").withColumn("hubs", F.col("hubs_a").bitwiseAND(F.col("hubs_b")))
-            held = held.unionByName(masked.select(self._each_hub("hubs"), F.array("a", "b").alias("ids")))
+            held = held.unionByName(masked.select(self._each_hub("hubs"), "a", "b"))
         entries = held.select(
-            F.struct("member", F.col("ids")[0].alias("rarest")).alias("member"),
-            F.struct(F.col("ids")[1].alias("id")).alias("entry"),
+            F.struct("member", F.col("a").alias("rarest")).alias("member"),
+            F.struct(F.col("b").alias("id")).alias("entry"),
         )
         triples = self._enough(_meetings(materialize(entries), self.block_size), "member.rarest", shared=F.count("*"))
         return triples.select(F.array("rarest", "a", "b").alias("ids"), "shared")

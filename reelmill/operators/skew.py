@@ -16,17 +16,18 @@ MAX_SLICES = 2_048
 MAX_HOT_KEYS = 4_096
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The keys that are too large for one task, at most `MAX_HOT_KEYS`, each with its number of `_slices`."""
-    large = rows.groupBy(key).count().where(F.col("count") > rows_per_slice)
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
-    return large.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, slices.alias("_slices"))
+    large = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_slice)
+    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
+    return large.orderBy(F.desc("_rows"), *key).limit(MAX_HOT_KEYS).select(*key, slices.alias("_slices"))
 
 
-def with_slice_count(rows: DataFrame, key: str, hot: DataFrame, name: str = "_slices") -> DataFrame:
+def with_slice_count(rows: DataFrame, hot: DataFrame, name: str = "_slices") -> DataFrame:
     """Add the number of slices of each row's key: that in `hot`, the result of `hot_keys`, or else 1."""
-    listed = F.broadcast(hot.toDF("_hot_key", "_hot_slices"))
-    joined = rows.join(listed, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    key = hot.columns[:-1]
+    listed = F.broadcast(hot.toDF(*(f"_hot_{part}" for part in key), "_hot_slices"))
+    joined = rows.join(listed, [F.col(part).eqNullSafe(F.col(f"_hot_{part}")) for part in key], "left")
     return joined.select(*rows.columns, F.coalesce("_hot_slices", F.lit(1)).alias(name))
 
 
@@ -49,7 +50,7 @@ def is_small(rows: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     costly: bool = False,
     rows_per_slice: int = ROWS_PER_SLICE,
@@ -61,6 +62,7 @@ def lookup_join(
     slice. Finding the hot keys takes a pass of its own, so `costly` rows are then materialized first.
     `how` is inner, left, left_semi or left_anti.
     """
+    key = [key] if isinstance(key, str) else list(key)
     if is_small(lookup):
         return rows.join(lookup, key, how)
     if costly:
@@ -68,9 +70,9 @@ def lookup_join(
     if is_small(rows):
         return rows.join(lookup, key, how)
     hot = hot_keys(rows, key, rows_per_slice)
-    salted = with_slice_count(rows, key, hot).withColumn("_slice", some_slice(rows.columns, "_slices"))
-    repeated = with_slice_count(lookup, key, hot).withColumn("_slice", every_slice("_slices"))
-    return salted.join(repeated, [key, "_slice"], how).drop("_slice", "_slices")
+    salted = with_slice_count(rows, hot).withColumn("_slice", some_slice(rows.columns, "_slices"))
+    repeated = with_slice_count(lookup, hot).withColumn("_slice", every_slice("_slices"))
+    return salted.join(repeated, [*key, "_slice"], how).drop("_slice", "_slices")
 
 
 def repeat_rows(rows: DataFrame, copies: str, rows_per_slice: int = 10_000) -> DataFrame:

@@ -54,3 +54,13 @@ def user_vs_critic_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.critic_reviews(spark, data_dir),
         inputs.catalog(spark, data_dir),
     )
+
+
+def user_vs_critic_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users and critics think of each movie that is known to both sources, and how far they differ."""
+    return linking.user_vs_critic_by_movie(
+        inputs.reviews(spark, data_dir),
+        inputs.movies(spark, data_dir),
+        inputs.critic_reviews(spark, data_dir),
+        inputs.catalog(spark, data_dir),
+    )

@@ -6,6 +6,7 @@ from reelmill.analytics import quality
 from reelmill.plans import _inputs as inputs
 from reelmill.schemas import LINK
 from reelmill.sources.tables import read_table
+from reelmill.streaming.messages import recover
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,5 +37,10 @@ def feed_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_lateness_audit(inputs.messages(spark, data_dir))
 
 
+def recover_broken_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the critic reviews that the stream loses to a single non-JSON escape."""
+    return recover(inputs.messages(spark, data_dir))
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}

@@ -19,10 +19,12 @@ from reelmill.operators.skew import lookup_join
 from reelmill.plans import _inputs as inputs
 from reelmill.schemas import CRITIC_REVIEWS, LINK, MOVIES
 from reelmill.sources import files
+from reelmill.sources.feeds import FolderFeed
 from reelmill.sources.folders import output_folder
-from reelmill.sources.tables import read_table
-from reelmill.streaming.messages import decode, unpack
+from reelmill.sources.tables import read_table, stream_table
+from reelmill.streaming.messages import decode, intact_reviews, unpack
 from reelmill.streaming.outlet import Outlet
+from reelmill.streaming.producer import publish_reviews
 from reelmill.streaming.reports import review_count, sliding_window
 
 _POSITION = ("msg_partition", "msg_offset")
@@ -192,6 +194,29 @@ def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_POSITION, "critic_name", "review_score")
 
 
+def publish_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Send the landed critic reviews through a trial feed, and count per publisher what a subscriber would get."""
+    outlet = Outlet(spark, f"{output_folder(spark, output_dir)}/trial")
+    feed = FolderFeed(spark, outlet.path("feed"))
+    publish_reviews(stream_table(spark, data_dir, "critic_reviews"), feed, outlet).awaitTermination()
+    return intact_reviews(feed.read()).groupBy("publisher_name").agg(review_count())
+
+
+def message_stream_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every message as a subscription delivers it: its position, its time and the size of its payload."""
+    messages = FolderFeed(spark, f"{data_dir}/critic_messages.parquet").subscribe()
+    receipts = messages.select(*_POSITION, "msg_time", F.length("payload").alias("payload_bytes"))
+    return Outlet(spark, output_dir).append("message_receipts", receipts).result()
+
+
+def stream_static_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every catalogued title with messages, how many have come and when the latest was sent."""
+    per_link = decode(inputs.message_stream(spark, data_dir)).groupBy(LINK)
+    titles = inputs.catalog(spark, data_dir).groupBy(LINK).agg(F.min("movie_title").alias("movie_title"))
+    seen = per_link.agg(review_count(), F.max("msg_time").alias("last_time")).join(titles, LINK)
+    return Outlet(spark, output_dir).upserts("titles_seen", seen, key=[LINK]).result()
+
+
 def stream_running_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The running count of messages per spelling of the verdict, which shows how many the reports pass over."""
     counts = decode(inputs.message_stream(spark, data_dir)).groupBy("review_type").agg(review_count())

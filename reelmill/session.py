@@ -21,13 +21,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session; without `master`, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("reelmill").config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.conf.getAll
-    for name, value in SQL_DEFAULTS.items():
+    chosen, defaults = spark.conf.getAll, dict(SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if name not in chosen:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for work that must not be coalesced because its rows are about to multiply."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -73,14 +73,14 @@ class FolderStore(Store):
 
 
 class JdbcStore(Store):
-    """Tables in a database.
+    """Tables in PostgreSQL or another database that quotes names the standard way.
 
     `options` are Spark's JDBC options, credentials included. `table_names` gives a report another table
     name, for dashboards that already read one. The batches of all tables are logged in `report_batches`.
     """
 
     BATCH_LOG = "report_batches"
-    MAX_CONNECTIONS = 16
+    DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
 
     def __init__(
         self,
@@ -91,8 +91,9 @@ class JdbcStore(Store):
     ):
         super().__init__(spark)
         self.url = url
-        self.options = {"numPartitions": str(self.MAX_CONNECTIONS), "batchsize": "10000", **(options or {})}
+        self.options = {**self.DEFAULT_OPTIONS, **(options or {})}
         self.table_names = dict(table_names or {})
+        # Creating the log right away also reveals wrong connection settings before any long job has run.
         log_entry = spark.range(0).select(F.lit("").alias("report"), F.col("id").alias(BATCH_ID))
         self._write(self.BATCH_LOG, log_entry, "append", createTableColumnTypes="report VARCHAR(256)")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.operators.ranking import top_per_group
+from reelmill.operators.skew import lookup_join
 from reelmill.sources import folders
 from reelmill.sources.tables import no_rows, replace_table
 
@@ -38,7 +39,7 @@ class UpsertTable:
         if not folders.is_committed(self.spark, self.path):
             return current
         loaded = self.spark.read.schema(self.schema).parquet(self.path)
-        untouched = loaded.join(upserted.select(*self.key), list(self.key), "left_anti")
+        untouched = lookup_join(loaded, upserted.select(*self.key).distinct(), self.key, "left_anti")
         return current.unionByName(untouched)
 
     def upserted_rows(self) -> DataFrame:

@@ -27,3 +27,15 @@ def decode(messages: DataFrame) -> DataFrame:
 def intact_reviews(messages: DataFrame) -> DataFrame:
     """The eight text fields of the readable messages. Null becomes empty, since senders use either for no value."""
     return unpack(messages).where(~F.col("broken")).select(nulls_as_empty(CRITIC_REVIEWS.names))
+
+
+def recover(messages: DataFrame) -> DataFrame:
+    r"""The broken messages that become readable once escapes like `\xa0` are spelled the JSON way, unpacked.
+
+    Senders that print a Python dict write such escapes. An escaped backslash is respelled first, so that an `x`
+    after it is not mistaken for one. The quarantine of the message archive can be given as it is.
+    """
+    text = F.replace(F.col("payload").cast("string"), F.lit(r"\\"), F.lit(r"\u005c"))
+    respelled = F.replace(text, F.lit(r"\x"), F.lit(r"\u00"))
+    retried = unpack(messages.where(text.contains(r"\x")).withColumn("payload", respelled))
+    return retried.where(~F.col("broken")).drop("payload", "broken")

@@ -15,6 +15,7 @@ from reelmill.sources.tables import no_rows
 from reelmill.sources.upserts import UpsertTable
 
 BATCHES_PER_COMPACTION = 50
+POLL_SECONDS = 0.1
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -36,13 +37,19 @@ class LiveTable:
         return self.read()
 
 
-def await_all(tables: Iterable[LiveTable]) -> None:
-    """Wait until all queries end. If one fails or the wait is interrupted, the others are stopped as well."""
-    queries = [table.query for table in tables]
+def await_all(tables: Iterable[LiveTable], one_trigger: bool = False) -> None:
+    """Wait until all queries end or, with `one_trigger`, stop them as soon as each has finished a batch.
+
+    If one fails or the wait is interrupted, the others are stopped as well.
+    """
+
+    def is_done(query: StreamingQuery) -> bool:
+        return query.awaitTermination(POLL_SECONDS) or (one_trigger and query.lastProgress is not None)
+
+    running = queries = [table.query for table in tables]
     try:
-        running = queries
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not is_done(query)]
     finally:
         for query in queries:
             query.stop()
@@ -51,17 +58,24 @@ def await_all(tables: Iterable[LiveTable]) -> None:
 class Outlet:
     """A shared folder for tables and checkpoints, and the schedule on which jobs write to it.
 
-    Report snapshots go to `store` if one is given, for example a database. With an `interval` such as
-    "30 seconds" a job runs until it is stopped; without one it works off the waiting messages and ends.
+    Report snapshots go to `store` if one is given, for example a database; without `keep_history`, each one
+    replaces the last. With an `interval` such as "30 seconds" a job runs until it is stopped; without one it
+    works off the waiting messages and ends.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, store: Store | None = None, interval: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        store: Store | None = None,
+        interval: str | None = None,
+        keep_history: bool = True,
     ):
         self.spark = spark
         self.folder = output_folder(spark, folder)
         self.store = store or FolderStore(spark, self.folder)
         self.interval = interval
+        self.keep_history = keep_history
 
     def path(self, name: str) -> str:
         """The folder of one table."""
@@ -82,12 +96,16 @@ class Outlet:
         """Append an aggregate's whole result on every trigger, marked with its batch. Reads give the newest."""
 
         def write(result: DataFrame, batch_id: int) -> None:
-            self.store.append_batch(name, finish(result), batch_id)
+            self.store_snapshot(name, finish(result), batch_id)
 
         schema = finish(no_rows(self.spark, report.schema)).schema
         query = self.start(name, report.writeStream.outputMode("complete").foreachBatch(write))
         return LiveTable(query, lambda: self.store.read_last_batch(name, schema))
 
+    def store_snapshot(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Store one trigger's result. Without history, it is always the same batch that is written again."""
+        self.store.append_batch(name, rows, batch_id if self.keep_history else 0)
+
     def upserts(self, name: str, report: DataFrame, key: Sequence[str]) -> LiveTable:
         """Keep an aggregate's current row per key. A trigger writes only the keys that it changed."""
         table = self._keyed_table(name, report.schema, key)

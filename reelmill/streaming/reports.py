@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelmill.functions.critics import is_fresh, is_top_critic
 from reelmill.functions.dates import utc_text, window_json
 from reelmill.operators.combine import union_all
+from reelmill.operators.skew import lookup_join
 from reelmill.schemas import LINK
 from reelmill.streaming.messages import decode
-from reelmill.streaming.outlet import LiveTable, Outlet
+from reelmill.streaming.outlet import LiveTable, Outlet, Step
 
 WINDOW_LENGTH, WINDOW_SLIDE = "60 seconds", "30 seconds"
 WINDOWS_SHOWN = 10
@@ -47,16 +48,20 @@ def critic_reviews_per_title(messages: DataFrame, outlet: Outlet, catalog: DataF
 
     Counting comes before the join, so a much-reviewed title meets the catalog as one row.
     """
-    titled = decode(messages).groupBy(LINK).agg(review_count()).join(catalog, LINK)
-    return outlet.snapshots("critic_reviews_per_title", titled.select("review_count", LINK, "movie_title"))
+    counts = decode(messages).groupBy(LINK).agg(review_count())
+    return outlet.snapshots("critic_reviews_per_title", counts, _titled(catalog, "review_count", LINK, "movie_title"))
 
 
 def critic_text_per_title(messages: DataFrame, outlet: Outlet, catalog: DataFrame) -> LiveTable:
     """Like `critic_reviews_per_title`, with the characters of review text as proof that it arrived whole."""
     content_chars = F.coalesce(F.sum(F.length("review_content")), F.lit(0)).alias("content_chars")
-    titled = decode(messages).groupBy(LINK).agg(review_count(), content_chars).join(catalog, LINK)
-    report = titled.select(LINK, "movie_title", "review_count", "content_chars")
-    return outlet.snapshots("critic_text_per_title", report)
+    counts = decode(messages).groupBy(LINK).agg(review_count(), content_chars)
+    finish = _titled(catalog, LINK, "movie_title", "review_count", "content_chars")
+    return outlet.snapshots("critic_text_per_title", counts, finish)
+
+
+def _titled(catalog: DataFrame, *columns: str) -> Step:
+    return lambda counts: lookup_join(catalog.select(LINK, "movie_title"), counts, LINK).select(*columns)
 
 
 def newest_fresh_windows(messages: DataFrame, outlet: Outlet) -> LiveTable:
@@ -73,16 +78,20 @@ def fresh_reviews_per_window(messages: DataFrame, outlet: Outlet) -> LiveTable:
     `newest_fresh_windows` filters first and keeps going. Reading gives all ten rows with the flag `published`,
     which shows why the report's table has fallen silent.
     """
-    name, audit, store = "fresh_reviews_per_window", "fresh_reviews_per_window_audit", outlet.store
+    name, audit = "fresh_reviews_per_window", "fresh_reviews_per_window_audit"
     counts = _counts_per_window(decode(messages))
     schema = _leading_windows(counts).schema
 
     def write(result: DataFrame, batch_id: int) -> None:
-        store.append_batch(audit, _leading_windows(result), batch_id)
-        store.append_batch(name, _newest_first(store.read_batch(audit, batch_id, schema).where(is_fresh())), batch_id)
+        leading = _leading_windows(result).persist()
+        try:
+            outlet.store_snapshot(audit, leading, batch_id)
+            outlet.store_snapshot(name, _newest_first(leading.where(is_fresh())), batch_id)
+        finally:
+            leading.unpersist()
 
     query = outlet.start(name, counts.writeStream.outputMode("complete").foreachBatch(write))
-    table = LiveTable(query, lambda: store.read_last_batch(audit, schema))
+    table = LiveTable(query, lambda: outlet.store.read_last_batch(audit, schema))
     return table.viewed(lambda leading: leading.withColumn("published", is_fresh().eqNullSafe(True)))
 
 

@@ -1,4 +1,8 @@
-"""Figures per period of the stream."""
+"""Figures per period of the stream.
+
+Where `lateness` is optional, leaving it out lets a message correct its period however late it comes. Giving one,
+such as "1 hour", makes the job forget older periods and ignore messages for them, which bounds its state.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +19,10 @@ from reelmill.streaming.outlet import LiveTable, Outlet
 from reelmill.streaming.reports import review_count, sliding_window
 
 
-def sliding_counts(messages: DataFrame, outlet: Outlet) -> LiveTable:
+def sliding_counts(messages: DataFrame, outlet: Outlet, lateness: str | None = None) -> LiveTable:
     """Keep the count and mean score of every sliding window and verdict. A late message corrects its windows."""
     figures = (
-        decode(messages)
+        _timely(messages, lateness)
         .groupBy(sliding_window(), "review_type")
         .agg(review_count(), F.count("review_score").alias("scored_count"), F.avg("review_score").alias("avg_score"))
     )
@@ -32,18 +36,19 @@ def closed_windows(messages: DataFrame, outlet: Outlet, lateness: str = "10 minu
     The window is then forgotten and later arrivals for it are ignored, so state stays bounded for good.
     """
     counts = (
-        decode(messages)
-        .withWatermark("msg_time", lateness)
+        _timely(messages, lateness)
         .groupBy(sliding_window())
         .agg(review_count(), F.count_if(is_fresh()).alias("fresh_count"), F.count_if(is_rotten()).alias("rotten_count"))
     )
     return outlet.append("closed_windows", _with_bounds(counts, start="window_start", end="window_end"))
 
 
-def active_critics(messages: DataFrame, outlet: Outlet, period: str = "10 minutes") -> LiveTable:
+def active_critics(
+    messages: DataFrame, outlet: Outlet, period: str = "10 minutes", lateness: str | None = None
+) -> LiveTable:
     """Estimate the distinct critics and titles of every period, from two summaries of bounded size."""
     figures = (
-        decode(messages)
+        _timely(messages, lateness)
         .groupBy(F.window("msg_time", period))
         .agg(
             F.count("*").alias("message_count"),
@@ -54,9 +59,11 @@ def active_critics(messages: DataFrame, outlet: Outlet, period: str = "10 minute
     return outlet.upserts("active_critics", _with_bounds(figures, start="window_start"), key=["window_start"])
 
 
-def fresh_share_by_genre(messages: DataFrame, outlet: Outlet, catalog: DataFrame) -> LiveTable:
+def fresh_share_by_genre(
+    messages: DataFrame, outlet: Outlet, catalog: DataFrame, lateness: str | None = None
+) -> LiveTable:
     """Keep each hour's number of verdicts and their Fresh share per genre. Titles are tallied before the join."""
-    verdicts = having(decode(messages), LINK).where(has_verdict())
+    verdicts = having(_timely(messages, lateness), LINK).where(has_verdict())
     tallies = verdicts.groupBy(F.window("msg_time", "1 hour"), LINK).agg(*verdict_tallies())
 
     def per_genre(per_title: DataFrame) -> DataFrame:
@@ -73,10 +80,16 @@ def fresh_share_by_genre(messages: DataFrame, outlet: Outlet, catalog: DataFrame
 
 
 def trending_titles(
-    messages: DataFrame, outlet: Outlet, catalog: DataFrame, period: str = "10 minutes", count: int = 5
+    messages: DataFrame,
+    outlet: Outlet,
+    catalog: DataFrame,
+    period: str = "10 minutes",
+    count: int = 5,
+    lateness: str | None = None,
 ) -> LiveTable:
     """Keep the most reviewed catalogued titles of every period; ties go to the lesser link."""
-    tallies = having(decode(messages), LINK).groupBy(F.window("msg_time", period), LINK).agg(review_count())
+    linked = having(_timely(messages, lateness), LINK)
+    tallies = linked.groupBy(F.window("msg_time", period), LINK).agg(review_count())
     titles = catalog.groupBy(LINK).agg(F.min("movie_title").alias("movie_title"))
 
     def leaders(per_title: DataFrame) -> DataFrame:
@@ -142,6 +155,11 @@ def publisher_sessions(messages: DataFrame, outlet: Outlet, silence: str = "5 mi
         return outlet.snapshots("publisher_sessions", sessions.drop("session_window"))
 
 
+def _timely(messages: DataFrame, lateness: str | None) -> DataFrame:
+    reviews = decode(messages)
+    return reviews.withWatermark("msg_time", lateness) if lateness else reviews
+
+
 def _with_bounds(windowed: DataFrame, **names: str) -> DataFrame:
     """Replace the `window` struct by its `start`, its `end` or both, under the given names."""
     bounds = [F.col("window")[bound].alias(name) for bound, name in names.items()]

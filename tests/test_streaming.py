@@ -1,7 +1,9 @@
-"""Streams across triggers: stops, replays and late messages."""
+"""Streams across triggers: stops, replays and late messages. The broken payloads are made up for the tests."""
 
 import json
+import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,7 +15,8 @@ from reelmill.schemas import CRITIC_REVIEWS
 from reelmill.sources.feeds import FolderFeed
 from reelmill.sources.stores import open_store
 from reelmill.streaming import outlet as outlets
-from reelmill.streaming import reports, tracking
+from reelmill.streaming import reports, tracking, windows
+from reelmill.streaming.messages import recover
 from reelmill.streaming.outlet import LiveTable, Outlet, await_all
 from tests.building import add_rows, at, critique, forget_last_commit, messages, table, title, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -49,7 +52,7 @@ class Scene:
     """A feed that a test adds messages to, and a job that resumes after each addition."""
 
     def __init__(self, spark, folder):
-        self.spark, self.data, self.output, self.sent = spark, write_tables(folder / "data"), folder / "out", 0
+        self.spark, self.data, self.output, self.sent = spark, str(folder / "data"), folder / "out", 0
 
     def send(self, *timed_payloads):
         add_rows(self.data, "critic_messages", messages(timed_payloads, first_offset=self.sent))
@@ -90,14 +93,17 @@ def test_the_live_reports_resume_into_a_database(spark, scene, database_url):
     catalog = table(spark, "movie_catalog", [title("m/a"), title("m/a"), title("m/b", "Beta"), title("m/c", "Gamma")])
     store = open_store(spark, database_url)
 
-    def run():
-        tables = reports.start_dashboard(scene.subscribe(), Outlet(spark, str(scene.output), store), catalog)
-        await_all(tables.values())
+    def run(interval=None):
+        outlet = Outlet(spark, str(scene.output), store, interval)
+        tables = reports.start_dashboard(scene.subscribe(maxFilesPerTrigger="1"), outlet, catalog)
+        await_all(tables.values(), one_trigger=interval is not None)
         return reports.dashboard_overview(tables)
 
-    for part in (EXAMPLE[:2], EXAMPLE[2:]):
-        scene.send(*part)
-        run()
+    scene.send(*EXAMPLE[:2])
+    os.utime(f"{scene.data}/critic_messages.parquet/part-0.parquet", (time.time() - 60,) * 2)
+    scene.send(*EXAMPLE[2:])
+    assert_same_rows(run(interval="1 day").where("report_name = 'publisher'"), [("publisher", "p1", 2)])
+    run()
     forget_last_commit(scene.output)
     windows = {"2023-12-31 23:59:30": 1, "2024-01-01 00:00:00": 2, "2024-01-01 00:00:30": 2, "2024-01-01 00:01:00": 1}
     expected = {"publisher": {"p1": 2, "p2": 1}, "title": {"m/a": 2, "m/b": 1}, "window": windows}
@@ -114,6 +120,29 @@ def test_the_window_report_falls_silent_behind_ten_rotten_windows(spark, scene):
     assert published[0].window_json == '{"start":"2024-01-01T00:01:00.000Z","end":"2024-01-01T00:02:00.000Z"}'
 
 
+def test_without_history_a_database_holds_only_the_newest_snapshot(spark, scene, database_url):
+    outlet = Outlet(spark, str(scene.output), open_store(spark, database_url), keep_history=False)
+    for _ in range(2):
+        scene.send((0, critique()))
+        reports.fresh_reviews_per_window(scene.subscribe(), outlet).result()
+    assert_same_rows(outlet.store.read("fresh_reviews_per_window").select("review_count"), [(2,), (2,)])
+
+
+def test_a_lateness_limit_freezes_old_windows(spark, scene):
+    for arrivals in ([(0, critique()), (7_200, critique())], [(1, critique()), (7_201, critique())]):
+        scene.send(*arrivals)
+        counts = windows.sliding_counts(scene.subscribe(), Outlet(spark, str(scene.output)), "1 hour").result()
+    expected = [(at(-30), 1), (at(0), 1), (at(7_170), 2), (at(7_200), 2)]
+    assert_same_rows(counts.select("window_start", "review_count"), expected)
+
+
+def test_quarantined_messages_with_python_escapes_are_recovered(spark, scene):
+    texts = ["no\xa0break", "C:\\x\xa0", "C:\\xa0 was never broken"]
+    scene.send(*((0, repr(critique(review_content=text)).encode()) for text in texts), (0, b"\\xa0 junk"))
+    archive = tracking.archive_messages(scene.subscribe(), Outlet(spark, str(scene.output))).result()
+    assert_same_rows(recover(archive).select("review_content"), zip(texts[:2]))
+
+
 def test_a_window_closes_once_and_ignores_later_arrivals(scene):
     first = [(at(-30), at(30), 1, 1, 0)]
     assert_same_rows(scene.run(streams.stream_closed_windows, (10, critique()), (659.999, b"junk")), first)
