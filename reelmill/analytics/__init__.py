@@ -1,5 +1,5 @@
 """The reports, as functions from DataFrames to a DataFrame.
 
-Unless a function says otherwise, `reviews` and `movies` are cleaned tables (see `reelmill.lake.cleaning`), while
+Unless a function says otherwise, `reviews` and `movies` are cleaned tables (see `reelmill.ingest.cleaning`), while
 `critic_reviews` and `catalog` are as they landed. Text is compared exactly, and repeated rows count.
 """

@@ -9,12 +9,12 @@ from reelmill.analytics.facts import total
 from reelmill.functions.critics import NOT_TOP, TOP, has_verdict
 from reelmill.functions.numbers import decimal_number
 from reelmill.functions.rows import fingerprint, nulls_as_empty
-from reelmill.lake.cleaning import is_sparse
+from reelmill.ingest.cleaning import is_sparse
+from reelmill.ingest.messages import intact_reviews
 from reelmill.operators.combine import union_all
 from reelmill.operators.records import json_field_types
 from reelmill.operators.running import with_earlier_max
 from reelmill.schemas import CRITIC_REVIEWS, LINK
-from reelmill.streaming.messages import intact_reviews
 
 
 def source_quality_report(

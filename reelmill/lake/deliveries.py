@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelmill.analytics.facts import merged_tallies, rating_tallies, with_numeric_rating
 from reelmill.functions.dates import written_date
 from reelmill.functions.rows import null_count
-from reelmill.lake.cleaning import clean_movies, is_sparse, recode_spoiler_flag
-from reelmill.lake.intake import parse_lines
+from reelmill.ingest.cleaning import clean_movies, is_sparse, recode_spoiler_flag
+from reelmill.ingest.intake import parse_lines
 from reelmill.lake.zones import DELIVERY_KEYS, CleanedZone
 from reelmill.schemas import REVIEWS, TABLES
 from reelmill.sources import folders
@@ -21,7 +21,7 @@ def merge_deliveries(cleaned: CleanedZone, name: str, lines: DataFrame) -> DataF
     """Upsert delivered lines into the cleaned `reviews` or `movies` table, and return the table.
 
     Lines that are broken, lack part of the key or are too sparse to be a review go to `<name>_quarantine`
-    with the reason, each once however often it is offered.
+    with the reason. A line is stored once, in either place, however often it is offered.
     """
     table = cleaned.mergeable(name)
     reason = F.when(F.col("broken"), "broken").when(null_count(DELIVERY_KEYS[name]) > 0, "missing_key")
@@ -31,17 +31,20 @@ def merge_deliveries(cleaned: CleanedZone, name: str, lines: DataFrame) -> DataF
     records = folders.materialize(parse_lines(lines, TABLES[name]).withColumns(judged))
 
     rejected = records.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-    _append_new_lines(rejected, cleaned.path(f"{name}_quarantine"))
-    usable = records.where(F.col("reason").isNull())
+    quarantine = cleaned.path(f"{name}_quarantine")
+    if folders.exists(cleaned.spark, quarantine):
+        rejected = _not_among(rejected, cleaned.spark.read.schema(rejected.schema).parquet(quarantine), lines)
+    rejected.write.parquet(quarantine, mode="append")
+
+    usable = _not_among(records.where(F.col("reason").isNull()), table.upserted_rows(), lines)
     table.upsert(recode_spoiler_flag(usable) if name == "reviews" else clean_movies(usable))
     return table.read()
 
 
-def _append_new_lines(lines: DataFrame, path: str) -> None:
-    spark = lines.sparkSession
-    if folders.exists(spark, path):
-        lines = lines.join(spark.read.schema(lines.schema).parquet(path), "line_id", "left_anti")
-    lines.write.parquet(path, mode="append")
+def _not_among(records: DataFrame, stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The records whose line is not stored yet. The lowest offered id lets the scan skip older deliveries."""
+    recent = stored.where(F.col("line_id") >= offered.agg(F.min("line_id")).scalar())
+    return records.join(recent, "line_id", "left_anti")
 
 
 def delivered_reviews(lines: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ class IncrementalMovieReport:
         fresh = delivered_reviews(lines).select("line_id", "delivery_date", "movie_id", "rating")
         if last > 0:
             counted = self.store.read(self.LEDGER).where(F.col(BATCH_ID) <= last)
-            fresh = fresh.join(counted, "line_id", "left_anti")
+            fresh = _not_among(fresh, counted, lines)
         self.store.append_batch(self.LEDGER, fresh, last + 1)
 
         added = self._tally(self.store.read_batch(self.LEDGER, last + 1, fresh.schema))

@@ -4,14 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from reelmill import schemas
-from reelmill.lake.cleaning import clean_movies, clean_reviews
+from reelmill.ingest.cleaning import clean_movies, clean_reviews
 from reelmill.operators.combine import run_together
+from reelmill.operators.upserts import UpsertTable
 from reelmill.sources import files, folders
 from reelmill.sources.tables import replace_table
-from reelmill.sources.upserts import UpsertTable
 
 SOURCE_FORMATS = {"reviews": "json", "movies": "json", "movie_catalog": "csv", "critic_reviews": "csv"}
 
@@ -29,17 +29,27 @@ class UnfinishedDataset(RuntimeError):
 
 
 def read_dataset(
-    spark: SparkSession, name: str, path: str, extra_columns: bool = False, multi_line: bool = True
+    spark: SparkSession,
+    name: str,
+    path: str,
+    extra_columns: bool = False,
+    multi_line: bool = True,
+    keep_unreadable: bool = False,
 ) -> DataFrame:
     """Read the files of a source dataset in its format, with its declared schema.
 
     With `extra_columns`, whatever else the files hold is kept too; for JSON, finding it takes an extra pass.
+    `keep_unreadable` adds a column with the text of each JSON line that does not fit the schema.
     """
     declared = schemas.TABLES[name]
     if SOURCE_FORMATS[name] == "csv":
         return files.read_csv(spark, path, None if extra_columns else declared, multi_line)
-    found = files.read_json_lines(spark, path).drop("_corrupt_record", *declared.names).schema if extra_columns else []
-    return files.read_json_lines(spark, path, StructType([*declared, *found]))
+    fields = list(declared)
+    if extra_columns:
+        fields += files.read_json_lines(spark, path).drop(files.UNREADABLE_LINE, *declared.names).schema
+    if keep_unreadable:
+        fields.append(StructField(files.UNREADABLE_LINE, StringType()))
+    return files.read_json_lines(spark, path, StructType(fields))
 
 
 def write_dataset(rows: DataFrame, name: str, path: str) -> None:
@@ -84,10 +94,13 @@ class RawZone(_Zone):
     multi_line: bool = True
 
     def land(self, sources: Mapping[str, str]) -> None:
-        """Copy each dataset from its source path, replacing the earlier copy. Every row lands, however odd."""
+        """Copy each dataset from its source path, replacing the earlier copy.
+
+        Every row lands, however odd, and a JSON line that cannot be read keeps its text for later repair.
+        """
 
         def copy(name: str) -> None:
-            write_dataset(self._read_files(name, sources[name]), name, self.path(name))
+            write_dataset(self._read_files(name, sources[name], keep_unreadable=True), name, self.path(name))
 
         run_together(self.spark, copy, sources)
 
@@ -95,8 +108,8 @@ class RawZone(_Zone):
         """Read a landed dataset."""
         return self._read_files(name, self._finished_path(name))
 
-    def _read_files(self, name: str, path: str) -> DataFrame:
-        return read_dataset(self.spark, name, path, self.extra_columns, self.multi_line)
+    def _read_files(self, name: str, path: str, keep_unreadable: bool = False) -> DataFrame:
+        return read_dataset(self.spark, name, path, self.extra_columns, self.multi_line, keep_unreadable)
 
 
 class CleanedZone(_Zone):

@@ -20,8 +20,9 @@ AUDIENCE_DAMPING = 10
 def recommend_movies(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR, count: int = 10) -> DataFrame:
     """For each user with reviews before the cut-off, `count` movies of that time which they had not reviewed.
 
-    Each movie of a user votes for those that its audience most often reviewed around the same time. Popular
-    movies fill any places that are left: of the `n + count` most popular, a user with n movies has `count` free.
+    Each movie of a user votes for those that its audience most often reviewed around the same time. All movies
+    are then ranked by votes, and after that by popularity. Of those without a vote only the `n + count` most
+    popular can reach the list of a user with n movies, so the ranking is exact without looking at the others.
     """
     early = dated(having(reviews, "user_id", "movie_id")).where(F.year("review_day") < cutoff_year)
     visits = materialize(early.groupBy("user_id", "movie_id").agg(F.min("review_day").alias("day")))

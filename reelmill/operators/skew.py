@@ -15,6 +15,9 @@ MAX_SLICES = 2_048
 # The bound on the broadcast list of hot keys. A key that misses the list holds under 1/4096 of the rows.
 MAX_HOT_KEYS = 4_096
 
+# Spark does not cut files into smaller splits than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The keys that are too large for one task, at most `MAX_HOT_KEYS`, each with its number of `_slices`."""
@@ -41,10 +44,14 @@ def every_slice(slices: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, the one that `explain("cost")` prints. It runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether Spark's own size estimate for the rows is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Tell whether the rows are within the session's limit for broadcasting."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_join(
@@ -88,6 +95,6 @@ def repeat_rows(rows: DataFrame, copies: str, rows_per_slice: int = 10_000) -> D
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of very few splits over all cores before heavy per-row work. A large scan is left as it is."""
+    """Before heavy per-row work, spread a scan that is too small to have a split for every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * MIN_SPLIT_BYTES else rows

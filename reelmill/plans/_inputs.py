@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.lake.cleaning import clean_movies, clean_reviews, drop_sparse_rows
+from reelmill.ingest.cleaning import clean_movies, clean_reviews, drop_sparse_rows
 from reelmill.sources.tables import read_table, stream_table
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.lake import deliveries, intake
+from reelmill.ingest import intake
+from reelmill.lake import deliveries
 from reelmill.lake.zones import CleanedZone
 from reelmill.plans import _inputs as inputs
 from reelmill.schemas import CRITIC_REVIEWS, REVIEWS

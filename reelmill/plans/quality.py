@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.analytics import quality
+from reelmill.ingest.messages import recover
 from reelmill.plans import _inputs as inputs
 from reelmill.schemas import LINK
 from reelmill.sources.tables import read_table
-from reelmill.streaming.messages import recover
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
 SELECT row_number() OVER (ORDER BY listed_rating DESC NULLS LAST, movie_id NULLS LAST)::INTEGER AS place, *
-FROM {{project_columns}} QUALIFY place <= 10
+FROM {{listed_ratings}} QUALIFY place <= 10

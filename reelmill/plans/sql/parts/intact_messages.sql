@@ -1,2 +1,2 @@
 SELECT coalesce(COLUMNS(*), '')
-FROM (SELECT * EXCLUDE (msg_partition, msg_offset, broken) FROM {{parse_json_payload}} WHERE NOT broken)
+FROM (SELECT * EXCLUDE (msg_partition, msg_offset, broken) FROM {{message_fields}} WHERE NOT broken)

@@ -1 +1 @@
-SELECT genre, avg(rating) AS avg_rating FROM {{explode_array}} GROUP BY genre
+SELECT genre, avg(rating) AS avg_rating FROM {{genre_entries}} GROUP BY genre

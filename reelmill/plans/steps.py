@@ -13,7 +13,8 @@ from reelmill.functions.critics import is_top_critic, unit_score
 from reelmill.functions.dates import release_year, window_json
 from reelmill.functions.durations import strict_minutes, strict_parts
 from reelmill.functions.numbers import ceil_to_multiple, decimal_number, whole_number
-from reelmill.lake import cleaning
+from reelmill.ingest import cleaning
+from reelmill.ingest.messages import decode, intact_reviews, unpack
 from reelmill.operators.ranking import sort_evenly, top_rows
 from reelmill.operators.skew import lookup_join
 from reelmill.plans import _inputs as inputs
@@ -22,7 +23,6 @@ from reelmill.sources import files
 from reelmill.sources.feeds import FolderFeed
 from reelmill.sources.folders import output_folder
 from reelmill.sources.tables import read_table, stream_table
-from reelmill.streaming.messages import decode, intact_reviews, unpack
 from reelmill.streaming.outlet import Outlet
 from reelmill.streaming.producer import publish_reviews
 from reelmill.streaming.reports import review_count, sliding_window
@@ -30,171 +30,171 @@ from reelmill.streaming.reports import review_count, sliding_window
 _POSITION = ("msg_partition", "msg_offset")
 
 
-def json_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_movies_as_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the movies as JSON lines, and return them as read back."""
     path = f"{output_folder(spark, output_dir)}/movies.json"
     files.write_json_lines(read_table(spark, data_dir, "movies"), path)
     return files.read_json_lines(spark, path, MOVIES)
 
 
-def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_critic_reviews_as_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the critic reviews as header CSV, and return them as read back."""
     path = f"{output_folder(spark, output_dir)}/critic_reviews.csv"
     files.write_csv(inputs.critic_reviews(spark, data_dir), path)
     return files.read_csv(spark, path, CRITIC_REVIEWS)
 
 
-def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows of the genre report, for a look before it is published."""
     return dashboard.rating_by_genre(inputs.movies(spark, data_dir)).orderBy("genre").limit(20)
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's id and listed rating, as they enter the comparison with user reviews."""
     return inputs.movies(spark, data_dir).select("movie_id", F.col("rating").alias("listed_rating"))
 
 
-def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_kept_by_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that cleaning keeps, before it changes any value."""
     return cleaning.drop_sparse_rows(read_table(spark, data_dir, "reviews"))
 
 
-def flag_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
+def recoded_spoiler_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's spoiler flag as given and as recoded."""
     flags = read_table(spark, data_dir, "reviews").withColumn("given_flag", F.col("is_spoiler"))
     return cleaning.recode_spoiler_flag(flags).select("movie_id", "user_id", "given_flag", "is_spoiler")
 
 
-def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's rating as given and as a number."""
     number = decimal_number(F.col("rating")).alias("rating_value")
     return read_table(spark, data_dir, "reviews").select("movie_id", "user_id", "rating", number)
 
 
-def explode_array(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of a movie's genre list, as the genre report counts them."""
     return inputs.movies(spark, data_dir).select("movie_id", F.explode("genre").alias("genre"), "rating")
 
 
-def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's release date and the year that is read from it."""
     year = release_year(F.col("release_date")).alias("year")
     return inputs.movies(spark, data_dir).select("movie_id", "release_date", year)
 
 
-def split_token(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's duration and the two pieces that are taken for its hours and minutes."""
     hours, minutes = strict_parts(F.col("duration"))
     pieces = [hours.alias("hours_text"), minutes.alias("minutes_text")]
     return inputs.movies(spark, data_dir).select("movie_id", "duration", *pieces)
 
 
-def duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's duration and its running time in minutes."""
-    return _running_times(spark, data_dir).select("movie_id", "duration", "minutes")
+    return _timed_movies(spark, data_dir).select("movie_id", "duration", "minutes")
 
 
-def ceil_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's running time and the quarter hour that it is reported under."""
-    return _running_times(spark, data_dir).select("movie_id", "minutes", "duration_group")
+    return _timed_movies(spark, data_dir).select("movie_id", "minutes", "duration_group")
 
 
-def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_and_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identified movies that have both a running-time group and a rating."""
-    return _running_times(spark, data_dir).select("movie_id", "duration_group", "rating").dropna("any")
+    return _timed_movies(spark, data_dir).select("movie_id", "duration_group", "rating").dropna("any")
 
 
-def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_review_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of all review ratings, against which the group means can be read."""
     return with_numeric_rating(inputs.reviews(spark, data_dir)).agg(F.avg("rating").alias("avg_rating"))
 
 
-def grouped_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean review rating of every movie, before the join drops those that are not listed."""
     return dashboard.reviews_per_movie(inputs.reviews(spark, data_dir)).select("movie_id", "avg_rating")
 
 
-def grouped_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_reviews_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed critic reviews per link, to set beside the stream's counts."""
     return inputs.critic_reviews(spark, data_dir).groupBy(LINK).agg(review_count())
 
 
-def grouped_count_and_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores_per_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per verdict, how many landed reviews give a score, and the mean of those on a known scale."""
     per_verdict = inputs.critic_reviews(spark, data_dir).groupBy("review_type")
     mean_score = F.avg(unit_score(F.col("review_score")))
     return per_verdict.agg(F.count("review_score").alias("scored_count"), mean_score.alias("avg_score"))
 
 
-def inner_join_using(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_reviews_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog row with landed reviews and their number: the batch twin of the per-title report."""
     titles = inputs.catalog(spark, data_dir).select(LINK, "movie_title")
-    return lookup_join(titles, grouped_count(spark, data_dir), LINK)
+    return lookup_join(titles, landed_reviews_per_link(spark, data_dir), LINK)
 
 
-def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_ratings_up_to_own(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every review, its movie's lowest rating up to its own, as a number and as text."""
     return dashboard.rating_extremes(inputs.reviews(spark, data_dir)).select("movie_id", "worst_rating", "worst_text")
 
 
-def running_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_ratings_up_to_own(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every review, its movie's highest rating up to its own, as a number and as text."""
     return dashboard.rating_extremes(inputs.reviews(spark, data_dir)).select("movie_id", "best_rating", "best_text")
 
 
-def partition_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_with_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review, uncleaned, with the number that its author wrote; 0 for an unknown author."""
     reviews = read_table(spark, data_dir, "reviews").select("user_id", "movie_id")
     counts = reviews.groupBy("user_id").agg(F.count("*").alias("user_count"))
     return lookup_join(reviews, counts, "user_id", "left").fillna(0)
 
 
-def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def movies_by_listed_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """All movies by listed rating, the highest first and the unrated last."""
-    return sort_evenly(project_columns(spark, data_dir), [F.desc("listed_rating")])
+    return sort_evenly(listed_ratings(spark, data_dir), [F.desc("listed_rating")])
 
 
-def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_listed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest listed ratings; ties go to the lesser id."""
-    return top_rows(project_columns(spark, data_dir), [F.desc("listed_rating"), F.asc_nulls_last("movie_id")], 10)
+    return top_rows(listed_ratings(spark, data_dir), [F.desc("listed_rating"), F.asc_nulls_last("movie_id")], 10)
 
 
-def parse_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's fields as text, and whether its payload is broken."""
     return unpack(inputs.messages(spark, data_dir)).select(*_POSITION, *CRITIC_REVIEWS.names, "broken")
 
 
-def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once for each of its two sliding windows, with the window's bounds as columns."""
     windowed = inputs.messages(spark, data_dir).select(*_POSITION, sliding_window())
     return windowed.select(*_POSITION, "window.*").toDF(*_POSITION, "window_start", "window_end")
 
 
-def struct_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sliding window under the text that report tables know it by, with its number of messages."""
     counts = inputs.messages(spark, data_dir).groupBy(sliding_window()).agg(review_count())
     return counts.select(window_json(F.col("window")).alias("window_json"), "review_count")
 
 
-def cast_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_critic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed review's score as given and as the whole number that the stream would make of it."""
     number = whole_number(F.col("review_score")).alias("whole_score")
     return inputs.critic_reviews(spark, data_dir).select(LINK, "critic_name", "review_score", number)
 
 
-def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_critic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that count as a top critic's."""
     top = decode(inputs.messages(spark, data_dir)).where(is_top_critic())
     return top.select(*_POSITION, "critic_name", "publisher_name")
 
 
-def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose score survives as a whole number."""
     scored = having(decode(inputs.messages(spark, data_dir)), "review_score")
     return scored.select(*_POSITION, "critic_name", "review_score")
 
 
-def publish_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trial_publication(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Send the landed critic reviews through a trial feed, and count per publisher what a subscriber would get."""
     outlet = Outlet(spark, f"{output_folder(spark, output_dir)}/trial")
     feed = FolderFeed(spark, outlet.path("feed"))
@@ -202,35 +202,35 @@ def publish_messages(spark: SparkSession, data_dir: str, output_dir: str | None
     return intact_reviews(feed.read()).groupBy("publisher_name").agg(review_count())
 
 
-def message_stream_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def message_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every message as a subscription delivers it: its position, its time and the size of its payload."""
     messages = FolderFeed(spark, f"{data_dir}/critic_messages.parquet").subscribe()
     receipts = messages.select(*_POSITION, "msg_time", F.length("payload").alias("payload_bytes"))
     return Outlet(spark, output_dir).append("message_receipts", receipts).result()
 
 
-def stream_static_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def titles_last_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every catalogued title with messages, how many have come and when the latest was sent."""
     per_link = decode(inputs.message_stream(spark, data_dir)).groupBy(LINK)
     titles = inputs.catalog(spark, data_dir).groupBy(LINK).agg(F.min("movie_title").alias("movie_title"))
     seen = per_link.agg(review_count(), F.max("msg_time").alias("last_time")).join(titles, LINK)
-    return Outlet(spark, output_dir).upserts("titles_seen", seen, key=[LINK]).result()
+    return Outlet(spark, output_dir).upserts("titles_last_seen", seen, key=[LINK]).result()
 
 
-def stream_running_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def verdict_spellings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The running count of messages per spelling of the verdict, which shows how many the reports pass over."""
     counts = decode(inputs.message_stream(spark, data_dir)).groupBy("review_type").agg(review_count())
     return Outlet(spark, output_dir).snapshots("verdict_spellings", counts).result()
 
 
-def stream_sliding_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed's rate: all messages per sliding window, whatever their payload."""
     counts = inputs.message_stream(spark, data_dir).groupBy(sliding_window()).agg(review_count())
     rate = counts.select(F.col("window.start").alias("window_start"), "review_count")
     return Outlet(spark, output_dir).upserts("feed_rate", rate, key=["window_start"]).result()
 
 
-def stream_ranked_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def busiest_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ten links with the most messages so far, catalogued or not."""
     counts = having(decode(inputs.message_stream(spark, data_dir)), LINK).groupBy(LINK).agg(review_count())
     table = Outlet(spark, output_dir).snapshots(
@@ -239,6 +239,6 @@ def stream_ranked_snapshot(spark: SparkSession, data_dir: str, output_dir: str |
     return table.result()
 
 
-def _running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def _timed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = inputs.movies(spark, data_dir).withColumn("minutes", strict_minutes(F.col("duration")))
     return timed.withColumn("duration_group", ceil_to_multiple(F.col("minutes"), dashboard.DURATION_GROUP_MINUTES))

@@ -6,12 +6,12 @@ Run again with the same `output_dir`, a job resumes and takes only the messages
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.ingest.messages import unpack
 from reelmill.plans import _inputs as inputs
 from reelmill.schemas import CRITIC_REVIEWS
 from reelmill.sources.feeds import FolderFeed
 from reelmill.sources.tables import stream_table
 from reelmill.streaming import producer, reports, scoring, tracking, windows
-from reelmill.streaming.messages import unpack
 from reelmill.streaming.outlet import Outlet
 
 

@@ -8,10 +8,13 @@ from reelmill.sources.tables import stream_path
 # RFC 4180 quoting: a quote is escaped by doubling it, and backslash and NUL are ordinary characters.
 CSV_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# A JSON schema with a text column of this name receives the text of each line that does not fit it.
+UNREADABLE_LINE = "_corrupt_record"
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read one object per line. A broken line becomes a row of nulls; without a schema, one is inferred."""
-    return spark.read.json(path, schema=schema, mode="PERMISSIVE")
+    return spark.read.json(path, schema=schema, mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE_LINE)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:

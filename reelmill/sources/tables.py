@@ -36,4 +36,4 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which stands for output that nothing has been written to yet."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

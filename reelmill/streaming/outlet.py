@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
+from reelmill.operators.upserts import UpsertTable
 from reelmill.schemas import with_columns
 from reelmill.sources.folders import output_folder
 from reelmill.sources.stores import BATCH_ID, FolderStore, Store
 from reelmill.sources.tables import no_rows
-from reelmill.sources.upserts import UpsertTable
 
 BATCHES_PER_COMPACTION = 50
 POLL_SECONDS = 0.1

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.lake.intake import parse_critic_files
+from reelmill.ingest.intake import parse_critic_files
+from reelmill.ingest.messages import encode
 from reelmill.schemas import CRITIC_REVIEWS
 from reelmill.sources.feeds import Feed
-from reelmill.streaming.messages import encode
 from reelmill.streaming.outlet import Outlet
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.critics import is_fresh, is_top_critic
 from reelmill.functions.dates import utc_text, window_json
+from reelmill.ingest.messages import decode
 from reelmill.operators.combine import union_all
 from reelmill.operators.skew import lookup_join
 from reelmill.schemas import LINK
-from reelmill.streaming.messages import decode
 from reelmill.streaming.outlet import LiveTable, Outlet, Step
 
 WINDOW_LENGTH, WINDOW_SLIDE = "60 seconds", "30 seconds"

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.ingest.messages import decode
 from reelmill.models.linear import with_probability, with_text_features
 from reelmill.models.text import saved_verdict_model
-from reelmill.streaming.messages import decode
 from reelmill.streaming.outlet import LiveTable, Outlet
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from reelmill.functions.critics import has_verdict, is_fresh
 from reelmill.functions.dates import utc_text
 from reelmill.functions.rows import fingerprint
-from reelmill.lake.intake import QUARANTINED, with_status
+from reelmill.ingest.intake import QUARANTINED, with_status
+from reelmill.ingest.messages import decode, intact_reviews, unpack
 from reelmill.schemas import CRITIC_REVIEWS, LINK
-from reelmill.streaming.messages import decode, intact_reviews, unpack
 from reelmill.streaming.outlet import LiveTable, Outlet
 
 # The copies of one review are thinned out in up to this many tasks before they meet in one.

@@ -11,10 +11,10 @@ from reelmill.analytics.facts import having, title_genres, total, verdict_tallie
 from reelmill.functions.critics import has_verdict, is_fresh, is_rotten, is_top_critic
 from reelmill.functions.numbers import ratio_of_sums
 from reelmill.functions.sketches import distinct_estimate
+from reelmill.ingest.messages import decode
 from reelmill.operators.ranking import top_per_group
 from reelmill.schemas import LINK
 from reelmill.session import setting
-from reelmill.streaming.messages import decode
 from reelmill.streaming.outlet import LiveTable, Outlet
 from reelmill.streaming.reports import review_count, sliding_window
 

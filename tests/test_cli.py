@@ -53,7 +53,7 @@ def test_jobs_are_listed_with_their_purpose(capsys):
         ("land --source {0} --raw {0}/raw --file ratings=x.json", "unknown datasets: ratings"),
         ("stream nonsense --feed {0} --output {0}/out", "unknown streaming jobs"),
         ("stream --feed {0} --output {0}/out", "--cleaned is needed"),
-        ("run top_k --data {0} --output {0}/out", "use --target"),
+        ("run feed_lateness_audit --data {0} --output {0}/out", "use --target"),
         ("report --cleaned {0} --target jdbc:none --password-env NOT_SET_ANYWHERE", "is not set"),
     ],
 )

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from reelmill.lake.cleaning import clean_reviews
+from reelmill.ingest.cleaning import clean_reviews
 from reelmill.lake.deliveries import IncrementalMovieReport, merge_deliveries
 from reelmill.lake.zones import CleanedZone
 from reelmill.plans import deliveries

@@ -20,7 +20,7 @@ SORTED_BY = {
     "top_critic_reviews_by_publisher": ("review_count", True),
     "top_critic_reviews_by_critic": ("review_count", True),
     "newest_fresh_windows": ("window_json", True),
-    "sort_rows": ("listed_rating", True),
+    "movies_by_listed_rating": ("listed_rating", True),
 }
 CASES = [
     *((name, "small_data") for name in DEFINITIONS),

@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill.ingest.messages import encode, unpack
 from reelmill.operators.records import json_field_types, parse_csv_files, parse_json
 from reelmill.schemas import CRITIC_REVIEWS
-from reelmill.streaming.messages import encode, unpack
 from tests.building import frame, table
 from tests.comparing import assert_same_rows
 

@@ -6,12 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from reelmill.operators.upserts import UpsertTable
 from reelmill.session import setting
 from reelmill.sources import files, folders
 from reelmill.sources.feeds import FolderFeed, KafkaFeed, messages_from_kafka, open_feed
 from reelmill.sources.stores import FolderStore, JdbcStore, open_store
 from reelmill.sources.tables import replace_table
-from reelmill.sources.upserts import UpsertTable
 from tests.building import at, frame
 from tests.comparing import assert_same_rows
 

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmill.ingest.messages import recover
 from reelmill.plans import streams
 from reelmill.plans.definitions import SQL_FOLDER, sql_definitions
 from reelmill.schemas import CRITIC_REVIEWS
@@ -16,7 +17,6 @@ from reelmill.sources.feeds import FolderFeed
 from reelmill.sources.stores import open_store
 from reelmill.streaming import outlet as outlets
 from reelmill.streaming import reports, tracking, windows
-from reelmill.streaming.messages import recover
 from reelmill.streaming.outlet import LiveTable, Outlet, await_all
 from tests.building import add_rows, at, critique, forget_last_commit, messages, table, title, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -111,6 +111,13 @@ def test_the_live_reports_resume_into_a_database(spark, scene, database_url):
     assert_same_rows(store.read("top_critic_reviews_by_publisher"), [("p1", 2, 0), ("p1", 2, 1), ("p2", 1, 1)])
 
 
+def test_titles_are_counted_before_they_are_catalogued(scene):
+    add_rows(scene.data, "movie_catalog", [])
+    assert scene.run(streams.critic_reviews_per_title, (0, critique())).isEmpty()
+    add_rows(scene.data, "movie_catalog", [title()])
+    assert_same_rows(scene.run(streams.critic_reviews_per_title, (1, critique())), [(2, "m/a", "Alpha")])
+
+
 def test_the_window_report_falls_silent_behind_ten_rotten_windows(spark, scene):
     assert scene.run(streams.fresh_reviews_per_window, *EXAMPLE).where("published").count() == 4
     rotten = [(minute * 60, critique(review_type="Rotten")) for minute in (2, 3, 4, 5)]

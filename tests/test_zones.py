@@ -33,6 +33,15 @@ def test_every_odd_row_lands_once_however_often_landing_runs(zones, tmp_path):
         assert_same_rows(raw.read(name), rows if file_format == "json" else [[v or None for v in row] for row in rows])
 
 
+def test_an_unreadable_json_line_lands_with_its_text(spark, zones, tmp_path):
+    # The cut-off line is made up for the test.
+    (tmp_path / "movies.json").write_text('{"movie_id": "cut\n{"movie_id": "m1", "genre": "War", "rating": 7}\n')
+    raw = zones[0]
+    raw.land({"movies": f"{tmp_path}/movies.json"})
+    assert_same_rows(raw.read("movies").select("movie_id", "genre", "rating"), [(None, None, None), ("m1", None, "7")])
+    assert spark.read.text(raw.path("movies")).where("value LIKE '%cut%'").count() == 1
+
+
 def test_accounts_measure_the_stored_zones(zones, sources):
     raw, cleaned, _ = zones
     raw.land(sources)
