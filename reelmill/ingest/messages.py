@@ -25,8 +25,9 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def intact_reviews(messages: DataFrame) -> DataFrame:
-    """The eight text fields of the readable messages. Null becomes empty, since senders use either for no value."""
-    return unpack(messages).where(~F.col("broken")).select(nulls_as_empty(CRITIC_REVIEWS.names))
+    """The position and text fields of the readable messages. Null becomes empty: senders use either for no value."""
+    readable = unpack(messages).where(~F.col("broken"))
+    return readable.select("msg_partition", "msg_offset", *nulls_as_empty(CRITIC_REVIEWS.names))
 
 
 def recover(messages: DataFrame) -> DataFrame:

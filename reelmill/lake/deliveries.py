@@ -79,7 +79,7 @@ class IncrementalMovieReport:
 
     def update(self, lines: DataFrame) -> None:
         """Add the delivered lines whose `line_id` has not been counted yet."""
-        last = self.store.last_batch_id(self.TOTALS)
+        last = self._last_batch()
         fresh = delivered_reviews(lines).select("line_id", "delivery_date", "movie_id", "rating")
         if last > 0:
             counted = self.store.read(self.LEDGER).where(F.col(BATCH_ID) <= last)
@@ -93,13 +93,19 @@ class IncrementalMovieReport:
 
     def read(self) -> DataFrame:
         """The current report: `movie_id`, `avg_rating`, `comment_count` and `last_delivery`."""
-        return self.store.read_batch(self.TOTALS, self.store.last_batch_id(self.TOTALS)).select(
+        return self.store.read_batch(self.TOTALS, self._last_batch()).select(
             "movie_id",
             F.try_divide("rating_sum", "rating_count").alias("avg_rating"),
             F.when(F.col("movie_id").isNull(), 0).otherwise(F.col("review_count")).alias("comment_count"),
             "last_delivery",
         )
 
+    def _last_batch(self) -> int:
+        last = self.store.last_batch_id(self.TOTALS)
+        if last is None:
+            raise ValueError("The report has not been built yet.")
+        return last
+
     @staticmethod
     def _tally(reviews: DataFrame) -> DataFrame:
         per_movie = with_numeric_rating(reviews).groupBy("movie_id")
@@ -120,10 +126,11 @@ def append_by_year(history: DataFrame, lines: DataFrame, outlet: Outlet) -> Live
         writer = reviews.withColumn(BATCH_ID, F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode="overwrite", partitionBy=["review_year", BATCH_ID])
 
+    delivered = delivered_reviews(lines).withColumn("review_year", review_year)
     history_mark = f"{path}/_history_stored"
     if not folders.exists(spark, history_mark):
-        store_batch(history.withColumn("review_year", review_year), HISTORY_BATCH)
+        undelivered = {"line_id": F.lit(None).cast("long"), "delivery_date": F.lit(None).cast("date")}
+        store_batch(history.withColumns({**undelivered, "review_year": review_year}), HISTORY_BATCH)
         folders.write_note(spark, history_mark, "")
-    delivered = delivered_reviews(lines).withColumn("review_year", review_year)
     query = outlet.start(name, delivered.writeStream.foreachBatch(store_batch))
     return LiveTable(query, lambda: spark.read.schema(delivered.schema).parquet(path))

@@ -1,12 +1,14 @@
 """Alternating iterations over a graph with two kinds of nodes, such as users and movies."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import ROWS_PER_SLICE, every_slice, hot_keys, some_slice, with_slice_count
-from reelmill.session import shuffle_width
+from reelmill.operators.combine import run_together
+from reelmill.operators.skew import MIN_HOT_ROWS, every_slice, hot_keys, some_slice, with_slice_count
+from reelmill.session import cached, shuffle_width
 from reelmill.sources.folders import materialize
 
 # The number of updates that are planned together before their result is written to the shared folder.
@@ -26,7 +28,7 @@ class Side:
 
 
 def alternate(
-    edges: DataFrame, first: Side, second: Side, start: Column, iterations: int, rows_per_slice: int = ROWS_PER_SLICE
+    edges: DataFrame, first: Side, second: Side, start: Column, iterations: int, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """Update `first`, then `second`, and so on; returns `first.key` and its `value` in the last iteration.
 
@@ -36,7 +38,7 @@ def alternate(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    hubs = {side.key: hot_keys(edges, [side.key], rows_per_slice) for side in (first, second)}
+    hubs = {side.key: hot_keys(edges, [side.key], min_hot_rows) for side in (first, second)}
     sliced_keys = [key for key, hot in hubs.items() if not hot.isEmpty()]
     for key in sliced_keys:
         edges = with_slice_count(edges, materialize(hubs[key]), _slices(key))
@@ -45,8 +47,10 @@ def alternate(
         slices = [F.max(_slices(side.key)).alias("_slices")] if side.key in sliced_keys else []
         return valued_edges.groupBy(side.key).agg(side.update.alias("value"), *slices)
 
-    placed = {key: _place(edges, key, key in sliced_keys) for key in hubs}
-    try:
+    with ExitStack() as caches:
+        placed = {key: caches.enter_context(cached(_place(edges, key, key in sliced_keys))) for key in hubs}
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        run_together(edges.sparkSession, lambda key: placed[key].count(), placed)
         values = update(Side(second.key, start), placed[second.key])
         sender, receiver = second, first
         for step in range(1, 2 * iterations):
@@ -55,9 +59,6 @@ def alternate(
             values = update(receiver, _send(values, placed[sender.key], sender.key))
             sender, receiver = receiver, sender
         return materialize(values.select(first.key, "value"))
-    finally:
-        for cached in placed.values():
-            cached.unpersist()
 
 
 def _slices(key: str) -> str:
@@ -65,14 +66,12 @@ def _slices(key: str) -> str:
 
 
 def _place(edges: DataFrame, key: str, sliced: bool) -> DataFrame:
-    """Cache the edges where the values of their `key` nodes will be sent."""
+    """Move the edges to where the values of their `key` nodes will be sent."""
     address = [key]
     if sliced:
-        edges = edges.withColumn("_slice", some_slice(edges.columns, _slices(key)))
+        edges = edges.withColumn("_slice", some_slice(_slices(key), *edges.columns))
         address.append("_slice")
-    cached = edges.repartition(shuffle_width(edges.sparkSession), *address).persist()
-    cached.count()
-    return cached
+    return edges.repartition(shuffle_width(edges.sparkSession), *address)
 
 
 def _send(values: DataFrame, edges: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def with_earlier_max(
-    rows: DataFrame, group: str, position: str, value: str, name: str, block_bits: int = 16
+    rows: DataFrame, group: str, position: str, value: str, name: str, block_bits: int = 14
 ) -> DataFrame:
     """Add the greatest `value` at any lower `position` of the row's group, null on its first row.
 

@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from reelmill.session import shuffle_width
 from reelmill.sources.folders import materialize
 
-# A key with more rows than this is cut into slices that different tasks work on.
-ROWS_PER_SLICE = 100_000
-MAX_SLICES = 2_048
+# A key is hot when it would fill more than half of an average shuffle partition, and has at least this many rows.
+MIN_HOT_ROWS = 10_000
 
-# The bound on the broadcast list of hot keys. A key that misses the list holds under 1/4096 of the rows.
-MAX_HOT_KEYS = 4_096
+# Slices are much smaller than a partition, so that it hardly matters when several hash to the same one.
+SLICES_PER_PARTITION = 8
 
 # Spark does not cut files into smaller splits than this.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """The keys that are too large for one task, at most `MAX_HOT_KEYS`, each with its number of `_slices`."""
-    large = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_slice)
-    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
-    return large.orderBy(F.desc("_rows"), *key).limit(MAX_HOT_KEYS).select(*key, slices.alias("_slices"))
+def hot_keys(rows: DataFrame, key: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """The keys that are too large for one task, each with the number of `_slices` to cut it into.
+
+    By their definition there are fewer than two per shuffle partition, so the list is safe to broadcast.
+    """
+    width = shuffle_width(rows.sparkSession)
+    large = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= min_hot_rows)
+    sized = large.withColumn("_partitions", F.col("_rows") / rows.agg(F.count("*")).scalar() * width)
+    slices = F.ceil(F.col("_partitions") * SLICES_PER_PARTITION).cast("int")
+    return sized.where(F.col("_partitions") > 0.5).select(*key, slices.alias("_slices")).limit(2 * width)
 
 
 def with_slice_count(rows: DataFrame, hot: DataFrame, name: str = "_slices") -> DataFrame:
@@ -34,8 +38,11 @@ def with_slice_count(rows: DataFrame, hot: DataFrame, name: str = "_slices") ->
     return joined.select(*rows.columns, F.coalesce("_hot_slices", F.lit(1)).alias(name))
 
 
-def some_slice(columns: Sequence[str], slices: str) -> Column:
-    """The slice that a row goes to. The partition id spreads even equal rows, and is the same in a retried task."""
+def some_slice(slices: str, *columns: str) -> Column:
+    """The slice that a row goes to, drawn from its partition's id and any given columns.
+
+    The id spreads even equal rows, needs no column to be read, and is the same in a retried task.
+    """
     return F.pmod(F.hash(F.spark_partition_id(), *columns), F.col(slices))
 
 
@@ -60,7 +67,7 @@ def lookup_join(
     key: str | Sequence[str],
     how: str = "inner",
     costly: bool = False,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Join rows, whose keys may be very uneven, to a lookup table of any size with few rows per key.
 
@@ -76,21 +83,21 @@ def lookup_join(
         rows = materialize(rows)
     if is_small(rows):
         return rows.join(lookup, key, how)
-    hot = hot_keys(rows, key, rows_per_slice)
-    salted = with_slice_count(rows, hot).withColumn("_slice", some_slice(rows.columns, "_slices"))
+    hot = hot_keys(rows, key, min_hot_rows)
+    salted = with_slice_count(rows, hot).withColumn("_slice", some_slice("_slices"))
     repeated = with_slice_count(lookup, hot).withColumn("_slice", every_slice("_slices"))
     return salted.join(repeated, [*key, "_slice"], how).drop("_slice", "_slices")
 
 
-def repeat_rows(rows: DataFrame, copies: str, rows_per_slice: int = 10_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, min_slice: int = 100) -> DataFrame:
     """Turn tallies back into rows: each row as often as its `copies` column says, which then numbers them from 1.
 
-    Large tallies are dealt out in slices first, so that no task has to produce all copies of one row.
+    A large tally n is first dealt out as about √n slices of √n copies, so no task has to produce all of them.
     """
-    first_copies = F.sequence(F.lit(1), F.col(copies), F.lit(rows_per_slice))
-    slices = rows.where(F.col(copies) > 0).withColumn("_first", F.explode(first_copies))
+    step = F.greatest(F.ceil(F.sqrt(copies)), F.lit(min_slice))
+    slices = rows.where(F.col(copies) > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), copies, step)))
     dealt = slices.repartition(shuffle_width(rows.sparkSession), *slices.columns)
-    last_copy = F.least(F.col("_first") + rows_per_slice - 1, F.col(copies))
+    last_copy = F.least(F.col("_first") + step - 1, F.col(copies))
     return dealt.withColumn(copies, F.explode(F.sequence("_first", last_copy))).drop("_first")
 
 

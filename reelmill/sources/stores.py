@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill.session import cached
 from reelmill.sources import folders
 from reelmill.sources.tables import no_rows, replace_table
 
@@ -136,9 +137,10 @@ class JdbcStore(Store):
 
         The rows are computed beforehand, so that the few connections do not limit the work that makes them.
         """
-        computed = folders.materialize(rows)
-        self._write(table, computed, "overwrite")
-        expected, stored = computed.count(), self._read(f"(SELECT count(*) AS n FROM {table}) counted").first()[0]
+        with cached(rows) as computed:
+            expected = computed.count()
+            self._write(table, computed, "overwrite")
+        stored = self._read(f"(SELECT count(*) AS n FROM {table}) counted").first()[0]
         if stored != expected:
             raise RuntimeError(f"{table} received {stored} rows instead of {expected}; run the job again.")
         return self._read(table)

@@ -118,7 +118,7 @@ class Outlet:
         """Keep a report that a stream cannot express, such as a ranking, by deriving it from upserted tallies.
 
         Both keys begin with the same period column. A trigger rewrites the report from the earliest period that
-        it changed, so older periods cost nothing. A row that `derive` has given must never disappear later.
+        it changed, and leaves older ones alone. A row that `derive` has given must never disappear later.
         """
         period = key[0]
         stored_tallies = self._keyed_table(f"{name}_tallies", tallies.schema, tally_key)

@@ -11,6 +11,7 @@ from reelmill.ingest.messages import decode
 from reelmill.operators.combine import union_all
 from reelmill.operators.skew import lookup_join
 from reelmill.schemas import LINK
+from reelmill.session import cached
 from reelmill.streaming.outlet import LiveTable, Outlet, Step
 
 WINDOW_LENGTH, WINDOW_SLIDE = "60 seconds", "30 seconds"
@@ -83,12 +84,9 @@ def fresh_reviews_per_window(messages: DataFrame, outlet: Outlet) -> LiveTable:
     schema = _leading_windows(counts).schema
 
     def write(result: DataFrame, batch_id: int) -> None:
-        leading = _leading_windows(result).persist()
-        try:
+        with cached(_leading_windows(result)) as leading:
             outlet.store_snapshot(audit, leading, batch_id)
             outlet.store_snapshot(name, _newest_first(leading.where(is_fresh())), batch_id)
-        finally:
-            leading.unpersist()
 
     query = outlet.start(name, counts.writeStream.outputMode("complete").foreachBatch(write))
     table = LiveTable(query, lambda: outlet.store.read_last_batch(audit, schema))

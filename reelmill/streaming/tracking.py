@@ -51,7 +51,7 @@ def distinct_reviews(messages: DataFrame, outlet: Outlet) -> LiveTable:
     reviews = intact_reviews(messages).select(
         "*",
         fingerprint(CRITIC_REVIEWS.names).alias("digest"),
-        F.pmod(F.spark_partition_id(), F.lit(DEDUPLICATION_LANES)).alias("lane"),
+        F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(DEDUPLICATION_LANES)).alias("lane"),
     )
     first_copies = reviews.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
     return outlet.append("distinct_reviews", first_copies.select(*CRITIC_REVIEWS.names))

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -54,6 +55,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(result, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The text of a result's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_columns(result: DataFrame) -> set[str]:
+    """The columns that a result's file scans read."""
+    scans = re.findall(r"FileScan \w+ \[(.*?)\]", plan_of(result))
+    assert scans, "the plan reads no file"
+    return set(re.findall(r"(\w+)#", ",".join(scans)))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [None if isinstance(value, float) else value for value in row]
     return repr(exact), [(value is None, round(value, 7) if isinstance(value, float) else 0) for value in row]

@@ -11,7 +11,7 @@ from tests.building import critique, line, messages, movie, review, title
 _pick = random.Random(7).choice
 
 MOVIE_IDS = ["m1", "m1", "m1", "m2", "m3", "m4", "m5", "M1", " m1", "", "unlisted", None]
-USER_IDS = [*(f"u{number}" for number in range(9)), "U1", "", "é", "\U0001f600", "￮", None, None]
+USER_IDS = [*(f"u{number}" for number in range(9)), "U1", "", "é", "\U0001f600", "\uffee", None, None]
 RATINGS = ["10", "10", "9", "9", "8", "2", "7.3", " 8 ", "\t9\n", "-1", "1e1", "", "N/A", "8/10", "6,5", "NaN", None]
 DATES = [
     *("7 March 2019", "07 march 2019", " 8 MARCH 2019 ", "28 February 2019", "29 February 2020", "1 March 2020"),

@@ -1,7 +1,5 @@
 """The dashboard reports on an example that is small enough to work out by hand."""
 
-import re
-
 import pytest
 
 from reelmill.analytics import dashboard
@@ -9,7 +7,7 @@ from reelmill.lake.publishing import REPORTS, publish_reports
 from reelmill.lake.zones import CleanedZone
 from reelmill.sources.stores import open_store
 from tests.building import movie, review, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, scanned_columns
 
 REVIEWS = [
     review("m1", "u1", "10", True),
@@ -60,8 +58,7 @@ def cleaned(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_is_right_and_reads_no_long_text(cleaned, name):
     report = REPORTS[name].compute(*map(cleaned.read, REPORTS[name].inputs))
-    scanned = " ".join(re.findall(r"ReadSchema: \S+", report._jdf.queryExecution().executedPlan().toString()))
-    assert scanned and not re.search("review_text|summary|review_date", scanned)
+    assert not scanned_columns(report) & {"review_text", "review_summary", "review_date", "plot_summary"}
     assert_same_rows(report, EXPECTED[name])
 
 

@@ -10,7 +10,7 @@ from reelmill.lake.zones import CleanedZone
 from reelmill.plans import deliveries
 from reelmill.sources.stores import FolderStore
 from tests.building import add_rows, forget_last_commit, line, movie, review, table, write_tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, scanned_columns
 
 
 def test_broken_lines_and_ragged_records_are_quarantined_as_they_came(spark, tmp_path):
@@ -41,13 +41,14 @@ def test_the_newest_movie_line_wins_in_any_order(spark, tmp_path):
     assert_same_rows(quarantine.select("line_id", "reason"), [(7, "missing_key"), (6, "broken")])
 
 
-def test_reports_see_merged_reviews_until_the_next_full_load(spark, tmp_path):
+def test_reports_see_merged_reviews_until_the_next_full_load(spark, tmp_path, nothing_is_small):
     cleaned, history = CleanedZone(spark, str(tmp_path)), table(spark, "reviews", [review(), review(user_id="u2")])
     cleaned.load("reviews", history)
     lines = [line(1, review(rating="1", is_spoiler=True)), line(2, {"movie_id": "m1", "user_id": "u2"})]
     merge_deliveries(cleaned, "reviews", table(spark, "review_lines", lines))
     merged = cleaned.read("reviews").select("user_id", "rating", "is_spoiler")
     assert_same_rows(merged, [("u1", "1", 1), ("u2", "7", 0)])
+    assert "review_text" not in scanned_columns(merged)
     assert spark.read.parquet(cleaned.path("reviews_quarantine")).first().reason == "sparse"
     cleaned.load("reviews", history)
     assert_same_rows(cleaned.read("reviews").select("rating"), [("7",), ("7",)])

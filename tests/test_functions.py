@@ -17,7 +17,7 @@ CASES = {
     numbers.decimal_number: {
         **{"7": 7.0, " 7.5\t": 7.5, "\r\n-1": -1.0, "+.5": 0.5, "5.": 5.0, "1e2": 100.0, "1" + "0" * 20: 1e20},
         **dict.fromkeys(["", "N/A", "7/10", "6,5", "NaN", "Infinity", "1e999", "9" * 400]),
-        **dict.fromkeys(["7d", "0x1p3", "٧", "7\xa0", "."]),
+        **dict.fromkeys(["7d", "0x1p3", "\u0667", "7\xa0", "."]),
     },
     numbers.whole_number: {
         **{"4": 4, "3.5": 3, "-1.5": -1, " +7\n": 7, "007": 7, "9223372036854775807.9": 2**63 - 1},
@@ -54,8 +54,8 @@ CASES = {
     },
     text.words: {
         "It's 2x GOOD,good": ["it", "s", "x", "good", "good"],
-        "Кино 映画 éa": ["кино", "映画", "e", "a"],
-        "İz ΟΔΟΣ.Α": ["i̇z", "οδος", "α"],
+        "Кино 映画 e\u0301a": ["кино", "映画", "e", "a"],
+        "İz ΟΔΟΣ.Α": ["i\u0307z", "οδος", "α"],
         "12 ...": [],
         None: None,
     },

@@ -6,7 +6,7 @@ import pytest
 
 from reelmill.plans.definitions import SQL_FOLDER, sql_definitions
 from reelmill.plans.registry import TABLE_JOBS
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 DEFINITIONS = sql_definitions(SQL_FOLDER)
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -49,7 +49,7 @@ def outcomes(request, spark):
 def test_job(request, outcomes, name, data):
     result, rows = outcomes[name, data].result()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     if name in DEFINITIONS:
         columns, expected = run_sql(request.getfixturevalue(data), DEFINITIONS[name])

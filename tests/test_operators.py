@@ -17,7 +17,7 @@ from reelmill.operators.running import with_earlier_max
 from reelmill.operators.skew import lookup_join, repeat_rows
 from reelmill.session import setting
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -36,7 +36,7 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_is_small, how):
     keys = ["hot"] * 60 + [None] * 30 + ["cold", "twice", "unknown"]
     rows = frame(spark, "key string, n int", [(key, index % 7) for index, key in enumerate(keys)])
     lookup = frame(spark, "key string, m int", zip(["hot", "cold", "twice", "twice", None, "unused"], range(6)))
-    salted, plain = lookup_join(rows, lookup, "key", how, rows_per_slice=5), rows.join(lookup, "key", how)
+    salted, plain = lookup_join(rows, lookup, "key", how, min_hot_rows=5), rows.join(lookup, "key", how)
     assert salted.columns == plain.columns
     assert_same_rows(salted, plain.collect())
 
@@ -45,18 +45,18 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_is_small, how):
 def test_a_salted_join_spreads_copies_of_one_row(spark, nothing_is_small, uncoalesced, key):
     rows = frame(spark, "key string", [(key,)] * 4_000).repartition(16)
     lookup = frame(spark, "key string, m int", [("hot", 1)])
-    assert largest_share(lookup_join(rows, lookup, "key", "left", rows_per_slice=50)) < 0.5
+    assert largest_share(lookup_join(rows, lookup, "key", "left", min_hot_rows=50)) < 0.5
 
 
 def test_a_small_lookup_is_broadcast_without_salt(spark):
     joined = lookup_join(spark.range(10**9), spark.range(3), "id")
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(joined)
     assert "BroadcastHashJoin" in plan and "_slice" not in plan
 
 
 def test_repeated_rows_are_numbered_and_spread(spark):
     tallies = {"big": 1_001, "exact": 20, "one": 1, "none": 0}
-    repeated = repeat_rows(frame(spark, "key string, n long", tallies.items()), "n", rows_per_slice=10)
+    repeated = repeat_rows(frame(spark, "key string, n long", tallies.items()), "n", min_slice=10)
     assert_same_rows(repeated, [(key, copy + 1) for key, count in tallies.items() for copy in range(count)])
     assert largest_share(repeated) < 0.3
 
@@ -67,7 +67,7 @@ def test_sorting_spreads_ties(spark, uncoalesced):
 
 def test_groups_are_cut_before_the_shuffle(spark):
     best = top_per_group(spark.range(100).withColumn("group", F.col("id") % 2), ["group"], [F.desc("id")], 2)
-    assert "row_number(), 2, Partial" in best._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 2, Partial" in plan_of(best)
     assert_same_rows(best, [(98, 0, 1), (96, 0, 2), (99, 1, 1), (97, 1, 2)])
 
 
@@ -104,7 +104,7 @@ def test_slicing_hubs_changes_no_value(spark, nothing_is_small):
         left = {key: sum(right[r] for name, r in pairs if name == key) for key, _ in pairs}
         right = {key: sum(left[name] for name, r in pairs if r == key) / 2 for _, key in pairs}
     sides = Side("l", F.sum("value")), Side("r", F.sum("value") / 2)
-    values = alternate(frame(spark, "l string, r string", pairs), *sides, F.lit(1.0), 3, rows_per_slice=4)
+    values = alternate(frame(spark, "l string, r string", pairs), *sides, F.lit(1.0), 3, min_hot_rows=4)
     assert_same_rows(values, left.items())
 
 

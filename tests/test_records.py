@@ -30,7 +30,7 @@ BROKEN = [
     *(b'{"text": "x"} junk', b'{"text": "x"}{}', b'{"text": "x"},{}', b'{"text": "x"}]}', b'{"text": "x"}}'),
     *(b"{'text': 'no\\xa0break'}", b"{'other': '\\U0001f3ac', 'text': 'x'}", b'{"text": "\xff"}', b'{"text": "a\tb"}'),
 ]
-AWKWARD_TEXT = st.text(st.sampled_from("a ,\"'\\\r\n\t#\x00\xa0 é\U0001f3ac"), max_size=6)
+AWKWARD_TEXT = st.text(st.sampled_from("a ,\"'\\\r\n\t#\x00\xa0\u2028é\U0001f3ac"), max_size=6)
 
 
 def parsed(spark, payloads):
