@@ -1,6 +1,6 @@
-"""Reach and length statistics from summaries of bounded size."""
+"""Reach and length statistics from small, mergeable summaries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.analytics.facts import dated, having, movie_genres, total
@@ -35,15 +35,20 @@ def genre_reach(sketches: DataFrame) -> DataFrame:
     return groups.agg(total("review_count"), estimate.alias("reviewer_estimate"))
 
 
-def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The median and tail of review length by year and spoiler flag, off by about `1 / accuracy` in rank."""
-    year = F.year(written_date(F.col("review_date"))).alias("review_year")
-    quantiles = F.percentile_approx(F.length("review_text"), [p / 100 for p in LENGTH_PERCENTILES], accuracy)
-    return (
-        having(reviews, "review_text")
-        .groupBy(year, "is_spoiler")
-        .agg(
-            F.count("*").alias("review_count"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(LENGTH_PERCENTILES)),
-        )
+def review_length_quantiles(reviews: DataFrame) -> DataFrame:
+    """The median and tail of review length by year and spoiler flag.
+
+    Lengths are small whole numbers, so the summary is their histogram. Unlike quantile sketches, which would
+    all be merged in one task per group, it is added up by many tasks, and its quantiles are exact.
+    """
+    group = ("review_year", "is_spoiler")
+    measured = having(reviews, "review_text").withColumns(
+        {"review_year": F.year(written_date(F.col("review_date"))), "length": F.length("review_text")}
+    )
+    shorter_first = Window.partitionBy(*group).orderBy("length")
+    histogram = measured.groupBy(*group, "length").count()
+    reached = histogram.withColumn(
+        "percent", 100 * F.sum("count").over(shorter_first) / F.sum("count").over(Window.partitionBy(*group))
     )
+    quantiles = [F.min(F.when(F.col("percent") >= p, F.col("length"))).alias(f"p{p}") for p in LENGTH_PERCENTILES]
+    return reached.groupBy(*group).agg(F.sum("count").alias("review_count"), *quantiles)

@@ -90,7 +90,7 @@ def approx_genre_reach(spark: SparkSession, data_dir: str, target: str | None =
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of review length by year, for spoiler and other reviews."""
-    return estimates.approx_review_length_quantiles(inputs.reviews(spark, data_dir))
+    return estimates.review_length_quantiles(inputs.reviews(spark, data_dir))
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:

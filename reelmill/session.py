@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Used only where neither spark-submit nor the cluster's defaults have chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,10 +23,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session; without `master`, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("reelmill").config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen, defaults = spark.conf.getAll, dict(SQL_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
+    chosen = spark.conf.getAll
+    for name, value in {**SQL_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}.items():
         if name not in chosen:
             spark.conf.set(name, value)
     return spark
@@ -35,9 +35,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. A local session that chose none gets one per core, not 200."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions for work that must not be coalesced because its rows are about to multiply."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of partitions for work that is spread by hand: at least one for every core."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructType
 
 from reelmill.operators.upserts import UpsertTable
 from reelmill.schemas import with_columns
+from reelmill.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from reelmill.sources.folders import output_folder
 from reelmill.sources.stores import BATCH_ID, FolderStore, Store
 from reelmill.sources.tables import no_rows
@@ -84,7 +85,9 @@ class Outlet:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer on the outlet's schedule, from the checkpoint of that name."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start()
+        # Spark never coalesces state partitions, so each needless one costs files on every trigger.
+        with setting(self.spark, SHUFFLE_PARTITIONS, str(shuffle_partitions(self.spark))):
+            return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start()
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> LiveTable:
         """Append final rows to a Parquet table; its commit log makes each row appear exactly once."""
