@@ -15,6 +15,7 @@ from reelmill.schemas import CRITIC_REVIEWS, DELIVERED_LINES
 from reelmill.session import build_session
 from reelmill.sources.feeds import open_feed
 from reelmill.sources.files import stream_csv
+from reelmill.sources.folders import OverlappingPaths
 from reelmill.sources.stores import Store, open_store
 from reelmill.streaming.outlet import Outlet, await_all
 from reelmill.streaming.producer import publish_reviews
@@ -51,6 +52,7 @@ OPTIONS = {
     "stop-after": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to run"},
     "dataset": {"choices": list(DELIVERY_KEYS), "help": "the cleaned table to merge into"},
     "lines": {"help": "Parquet table of delivered lines: line_id, delivery_date, line_text"},
+    "into": {"help": "folder of the new cleaned zone"},
     "csv": {"help": "header CSV file, or folder of such files, with critic reviews"},
     "feed": {"help": "kafka://host:port/topic, or a folder"},
     "feed-option": _repeatable("NAME=VALUE", "an option of the Kafka connector or the file source"),
@@ -98,6 +100,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     deliveries.merge_deliveries(CleanedZone(spark, args.cleaned), args.dataset, lines)
 
 
+def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a new cleaned zone in which all merged deliveries are plain rows."""
+    CleanedZone(spark, args.cleaned).fold_into(CleanedZone(spark, args.into))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the critic reviews in CSV files to the feed."""
     feed = open_feed(spark, args.feed, dict(args.feed_option))
@@ -199,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_report, ["cleaned", "target"], _DATABASE)
     command(_refresh, ["source", "raw", "cleaned", "target", "run-id"], ["stop-after", "file", *_READING, *_DATABASE])
     command(_merge, ["dataset", "lines", "cleaned"], [])
+    command(_fold, ["cleaned", "into"], [])
     command(_publish, ["csv", "feed", "output"], ["feed-option", "interval"])
     streaming = ["feed-option", "interval", "lateness", "latest-only"]
     stream = command(_stream, ["feed", "output"], [*streaming, "cleaned", "raw", *_READING, "target", *_DATABASE])
@@ -217,5 +225,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         args.action(build_session(args.master, dict(args.conf)), args)
-    except (UsageError, UnfinishedDataset) as error:
+    except (UsageError, UnfinishedDataset, OverlappingPaths) as error:
         parser.error(str(error))

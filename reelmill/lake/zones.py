@@ -98,6 +98,7 @@ class RawZone(_Zone):
 
         Every row lands, however odd, and a JSON line that cannot be read keeps its text for later repair.
         """
+        folders.require_apart(self.spark, sources.values(), map(self.path, sources))
 
         def copy(name: str) -> None:
             write_dataset(self._read_files(name, sources[name], keep_unreadable=True), name, self.path(name))
@@ -117,6 +118,7 @@ class CleanedZone(_Zone):
 
     def build(self, raw: RawZone) -> None:
         """Replace all cleaned tables from the raw zone."""
+        folders.require_apart(self.spark, map(raw.path, SOURCE_FORMATS), map(self.path, CLEANED_SCHEMAS))
         run_together(self.spark, lambda name: self.load(name, raw.read(name)), CLEANED_SCHEMAS)
 
     def load(self, name: str, raw_rows: DataFrame) -> DataFrame:
@@ -135,3 +137,11 @@ class CleanedZone(_Zone):
         schema = schemas.with_columns(CLEANED_SCHEMAS[name], delivery_date=DateType(), line_id=LongType())
         path = self._finished_path(name)
         return UpsertTable(self.spark, path, schema, DELIVERY_KEYS[name], version=("delivery_date", "line_id"))
+
+    def fold_into(self, other: "CleanedZone") -> None:
+        """Fill another zone with these tables, deliveries folded in. Do so now and then to keep reads cheap."""
+        for name in CLEANED_SCHEMAS:
+            if name in DELIVERY_KEYS:
+                self.mergeable(name).fold_into(other.path(name))
+            else:
+                replace_table(self.read(name), other.path(name))

@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts at the cost of the change, not of the table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,12 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, or let them replace the stored rows of their keys unless those are newer."""
-        rows.select(*self.schema.names).write.parquet(self._changes_path, mode="append")
+        if folders.exists(self.spark, self._part("folded")):
+            version = F.struct(*self.version)
+            folded = self._read_parts("folded").select(*self.key, version.alias("_folded"))
+            compared = lookup_join(rows, folded, self.key, "left")
+            rows = compared.where(F.col("_folded").isNull() | (version > F.col("_folded")))
+        rows.select(*self.schema.names).write.parquet(self._part("changes"), mode="append")
 
     def read(self) -> DataFrame:
         """The current table. The version columns are null on rows that no upsert has touched."""
@@ -44,22 +49,31 @@ class UpsertTable:
 
     def upserted_rows(self) -> DataFrame:
         """Every stored upsert, including those that were superseded since the last compaction."""
-        paths = [path for path in (self._changes_path, self._spare_path) if folders.exists(self.spark, path)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        return self._read_parts("changes", "spare")
 
     def compact(self) -> None:
         """Drop superseded upserts. Reads also cover the spare copy, so a stop at any step loses nothing."""
-        self._newest(self.upserted_rows()).write.parquet(self._spare_path, mode="append")
-        replace_table(self.spark.read.schema(self.schema).parquet(self._spare_path), self._changes_path)
-        replace_table(no_rows(self.spark, self.schema), self._spare_path)
+        self._newest(self.upserted_rows()).write.parquet(self._part("spare"), mode="append")
+        replace_table(self._read_parts("spare"), self._part("changes"))
+        replace_table(no_rows(self.spark, self.schema), self._part("spare"))
+
+    def fold_into(self, path: str) -> "UpsertTable":
+        """Write the current rows to another path as plain loaded rows, which can be read without a join.
 
-    @property
-    def _changes_path(self) -> str:
-        return f"{self.path}/_upserts/changes"
+        The new table remembers their versions, so an older upsert that comes later still loses.
+        """
+        folders.require_apart(self.spark, [self.path], [path])
+        folded = replace(self, path=path)
+        versioned = replace_table(self.read(), path).where(F.col(self.version[0]).isNotNull())
+        replace_table(versioned.select(*self.key, *self.version), folded._part("folded"))
+        return folded
 
-    @property
-    def _spare_path(self) -> str:
-        return f"{self.path}/_upserts/spare"
+    def _part(self, name: str) -> str:
+        return f"{self.path}/_upserts/{name}"
+
+    def _read_parts(self, *names: str) -> DataFrame:
+        paths = [path for path in map(self._part, names) if folders.exists(self.spark, path)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [F.desc(name) for name in self.version], 1, "_age").drop("_age")

@@ -26,8 +26,8 @@ class KafkaFeed:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self) -> DataFrame:
-        """The stream of messages. A topic's few partitions are split so that all cores share the decoding."""
-        reader = self.spark.readStream.format("kafka").option("subscribe", self.topic)
+        """The stream of messages, from the oldest one kept. All cores share the decoding of the few partitions."""
+        reader = self.spark.readStream.format("kafka").options(subscribe=self.topic, startingOffsets="earliest")
         reader = reader.option("minPartitions", self.spark.sparkContext.defaultParallelism)
         return messages_from_kafka(reader.options(**self._connection).load())
 

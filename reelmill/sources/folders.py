@@ -1,7 +1,9 @@
 """Small operations on any Hadoop-compatible file system, and scratch folders that all executors share."""
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,10 @@ from reelmill.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class OverlappingPaths(ValueError):
+    """A job was about to replace its own input."""
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -33,6 +39,18 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Refuse outputs that are, hold or lie within an input. Spark would empty them before it reads anything."""
+
+    def qualified(path: str) -> str:
+        file_system, hadoop_path = _resolve(spark, path)
+        return f"{file_system.makeQualified(hadoop_path).toString().rstrip('/')}/"
+
+    for read, written in itertools.product(map(qualified, inputs), map(qualified, outputs)):
+        if read.startswith(written) or written.startswith(read):
+            raise OverlappingPaths(f"{written} cannot be replaced while {read} is read from")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small bookkeeping file, or None if there is none."""
     file_system, hadoop_path = _resolve(spark, path)

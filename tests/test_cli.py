@@ -21,7 +21,8 @@ def test_from_source_files_to_batch_and_live_reports(spark, tmp_path, database_u
     command(f"land --source {source} {raw}")
     command(f"clean {raw} {cleaned}")
     command(f"merge --dataset movies --lines {data}/movie_lines.parquet {cleaned}")
-    command(f"report {cleaned} --target {database_url} --table rating_by_genre=genres")
+    command(f"fold {cleaned} --into {tmp_path}/folded")
+    command(f"report --cleaned {tmp_path}/folded --target {database_url} --table rating_by_genre=genres")
     assert_same_rows(spark.read.jdbc(database_url, "genres"), [("Drama", 9.0)])
 
     feed = f"--feed {tmp_path}/feed --output {tmp_path}/live"

@@ -41,6 +41,27 @@ def test_the_newest_movie_line_wins_in_any_order(spark, tmp_path):
     assert_same_rows(quarantine.select("line_id", "reason"), [(7, "missing_key"), (6, "broken")])
 
 
+def test_a_folded_table_is_plain_and_still_refuses_older_lines(spark, tmp_path):
+    cleaned, folded = CleanedZone(spark, f"{tmp_path}/old"), CleanedZone(spark, f"{tmp_path}/new")
+    cleaned.load("movies", table(spark, "movies", [movie("m1"), movie("m2"), movie("m3")]))
+    tuesday = [line(1, movie("m1", rating="2"), day=2), line(2, movie("m2", rating="2"), day=2)]
+    merge_deliveries(cleaned, "movies", table(spark, "movie_lines", tuesday))
+    cleaned.mergeable("movies").fold_into(folded.path("movies"))
+    assert_same_rows(spark.read.parquet(folded.path("movies")).select("rating"), [(2.0,), (2.0,), (7.0,)])
+
+    later = [line(3, movie("m1", rating="1")), line(4, movie("m2", rating="3"), day=3), line(5, movie("m3", rating=1))]
+    merged = merge_deliveries(folded, "movies", table(spark, "movie_lines", later))
+    assert_same_rows(merged.select("movie_id", "rating"), [("m1", 2.0), ("m2", 3.0), ("m3", 1.0)])
+
+
+def test_a_table_cannot_be_folded_onto_itself(spark, tmp_path):
+    cleaned = CleanedZone(spark, str(tmp_path))
+    cleaned.load("movies", table(spark, "movies", [movie()]))
+    with pytest.raises(ValueError, match="is read from"):
+        cleaned.mergeable("movies").fold_into(cleaned.path("movies"))
+    assert cleaned.read("movies").count() == 1
+
+
 def test_reports_see_merged_reviews_until_the_next_full_load(spark, tmp_path, nothing_is_small):
     cleaned, history = CleanedZone(spark, str(tmp_path)), table(spark, "reviews", [review(), review(user_id="u2")])
     cleaned.load("reviews", history)

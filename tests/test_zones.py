@@ -5,6 +5,7 @@ import pytest
 from reelmill.lake import accounts
 from reelmill.lake.refresh import refresh
 from reelmill.lake.zones import SOURCE_FORMATS, CleanedZone, RawZone, UnfinishedDataset, source_paths
+from reelmill.sources.folders import OverlappingPaths
 from reelmill.sources.stores import FolderStore
 from tests.building import movie, review, title, write_source_files
 from tests.comparing import assert_same_rows
@@ -75,6 +76,16 @@ def test_cleaning_refuses_a_half_written_raw_zone(zones, sources, tmp_path):
         cleaned.build(raw)
 
 
+def test_no_stage_replaces_its_own_input(spark, zones, sources):
+    raw = zones[0]
+    raw.land(sources)
+    with pytest.raises(OverlappingPaths):
+        raw.land({"movies": f"file:{raw.path('movies')}/"})
+    with pytest.raises(OverlappingPaths):
+        CleanedZone(spark, f"{raw.folder}/../raw").build(raw)
+    assert raw.read("movies").count() == 2
+
+
 def test_a_refresh_resumes_where_it_stopped(zones, sources):
     assert refresh(sources, *zones, run_id="monday", stop_after="cleaned") == ["raw", "cleaned"]
     assert refresh(sources, *zones, run_id="monday") == ["reports"]
