@@ -5,26 +5,14 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.text import has_form, strip
 
-# The month names that user reviews are dated with.
-MONTHS = "January,February,March,April,May,June,July,August,September,October,November,December"
-
 _YEAR = r"(?!0000)[0-9]{4}"
 _MONTH_OR_DAY = r"[0-9]{1,2}"
 
 
 def written_date(text: Column) -> Column:
     """Read a real calendar day written like `7 March 2019`, the month in any case."""
-    trimmed = strip(text)
-    day, year = F.substring_index(trimmed, " ", 1), F.substring_index(trimmed, " ", -1)
-    month = _month_number(F.substring_index(F.substring_index(trimmed, " ", 2), " ", -1))
-    iso_text = F.concat_ws("-", year, month.cast("string"), day)
-    return F.when(has_form(text, rf"{_MONTH_OR_DAY} [A-Za-z]++ {_YEAR}"), iso_text.try_cast("date"))
-
-
-def _month_number(name: Column) -> Column:
-    """1 to 12, or 0 for an unknown name. Only unusual spellings pay for case folding."""
-    as_written = F.find_in_set(name, F.lit(MONTHS))
-    return F.when(as_written > 0, as_written).otherwise(F.find_in_set(F.lower(name), F.lit(MONTHS.lower())))
+    well_formed = has_form(text, rf"{_MONTH_OR_DAY} [A-Za-z]++ {_YEAR}")
+    return F.when(well_formed, F.try_to_date(strip(text), "d MMMM yyyy"))
 
 
 def iso_date(text: Column) -> Column:

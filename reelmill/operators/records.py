@@ -8,8 +8,11 @@ from reelmill.functions.rows import evaluated_once
 from reelmill.schemas import with_columns
 from reelmill.sources.files import CSV_QUOTING
 
-# The JSON types by the name of the variant type they are read as; every other variant type is a number.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+# A string in double or in single quotes; groups 1 and 3 are the opening quote, 2 and 4 the rest.
+_JSON_STRING = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
+
+# The JSON types by the first character of a value's text, strings being marked with `s`. The rest are numbers.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 # A CSV field may begin with quoted text, and runs from there to the next comma, LF or CRLF.
 _CSV_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -23,19 +26,22 @@ def parse_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     type is null, which does not break the record.
     """
     typed = {field.name: field.dataType for field in schema if field.dataType != StringType()}
-    parsed = _with_object(rows, column, with_columns(schema, **dict.fromkeys(typed, VariantType())))
+    parsed = _with_object(rows, _utf8_text(column), with_columns(schema, **dict.fromkeys(typed, VariantType())))
     fields = {name: F.col("_object")[name] for name in schema.names}
     for name, data_type in typed.items():
-        fields[name] = F.when(_json_type(fields[name]) == data_type.typeName(), fields[name].try_cast(data_type))
+        fits = F.schema_of_variant(fields[name]).startswith(data_type.typeName().upper())
+        fields[name] = F.when(fits, fields[name].try_cast(data_type))
     return parsed.withColumns({**fields, "broken": F.col("_object").isNull()}).drop("_object")
 
 
 def json_field_types(rows: DataFrame, column: str) -> DataFrame:
     """One row per top-level field of each intact JSON object, adding its `field_name` and `json_type`.
 
-    No schema is needed. Of a field that an object gives twice, the last counts.
+    No schema is needed: all values are read as text, after a mark in every string has set `"7"` apart from `7`.
+    Of a field that an object gives twice, the last counts.
     """
-    parsed = _with_object(rows, column, MapType(StringType(), VariantType()))
+    marked = F.regexp_replace(_utf8_text(column), _JSON_STRING, "$1$3s$2$4")
+    parsed = _with_object(rows, marked, MapType(StringType(), StringType()))
     fields = parsed.select(
         *rows.columns,
         F.reverse(F.map_keys("_object")).alias("_names_backwards"),
@@ -43,7 +49,9 @@ def json_field_types(rows: DataFrame, column: str) -> DataFrame:
     )
     last_index = F.size("_names_backwards") - F.array_position("_names_backwards", F.col("field_name"))
     return fields.where(F.col("_index") == last_index).select(
-        *rows.columns, "field_name", _json_type(F.col("_value")).alias("json_type")
+        *rows.columns,
+        F.substr("field_name", F.lit(2)).alias("field_name"),
+        _json_type(F.col("_value")).alias("json_type"),
     )
 
 
@@ -61,13 +69,16 @@ def parse_csv_files(files: DataFrame, column: str, schema: StructType) -> DataFr
     return records.select(*others, F.inline(F.array(fields)), "record_text", field_count.alias("field_count"))
 
 
-def _with_object(rows: DataFrame, column: str, object_type: DataType) -> DataFrame:
-    """Add `_object`: the column parsed, or null unless it is exactly one JSON object.
+def _utf8_text(column: str) -> Column:
+    return F.try_validate_utf8(F.col(column).cast("string"))
+
+
+def _with_object(rows: DataFrame, text: Column, object_type: DataType) -> DataFrame:
+    """Add `_object`: the text parsed, or null unless it is exactly one JSON object.
 
     `from_json` stops after the first value and would overlook whatever follows. Inside an envelope that is
     read to its last field, trailing text shows as an error, a second item or a missing last field.
     """
-    text = F.try_validate_utf8(F.col(column).cast("string"))
     envelope = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit('],"read_to_end":true}')),
         StructType().add("items", ArrayType(object_type)).add("read_to_end", BooleanType()).add("error", StringType()),
@@ -80,7 +91,7 @@ def _with_object(rows: DataFrame, column: str, object_type: DataType) -> DataFra
     )
 
 
-def _json_type(value: Column) -> Column:
-    variant_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+def _json_type(marked_value: Column) -> Column:
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    return F.coalesce(names[variant_type], F.lit("number"))
+    by_first_character = F.coalesce(names[F.substring(marked_value, 1, 1)], F.lit("number"))
+    return F.when(marked_value.isNull(), "null").otherwise(by_first_character)

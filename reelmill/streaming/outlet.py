@@ -95,19 +95,21 @@ class Outlet:
         query = self.start(name, writer.partitionBy(*partition_by) if partition_by else writer)
         return LiveTable(query, lambda: self.spark.read.schema(rows.schema).parquet(self.path(name)))
 
-    def snapshots(self, name: str, report: DataFrame, finish: Step = lambda rows: rows) -> LiveTable:
+    def snapshots(
+        self, name: str, report: DataFrame, finish: Step = lambda rows: rows, keep_history: bool = True
+    ) -> LiveTable:
         """Append an aggregate's whole result on every trigger, marked with its batch. Reads give the newest."""
 
         def write(result: DataFrame, batch_id: int) -> None:
-            self.store_snapshot(name, finish(result), batch_id)
+            self.store_snapshot(name, finish(result), batch_id, keep_history)
 
         schema = finish(no_rows(self.spark, report.schema)).schema
         query = self.start(name, report.writeStream.outputMode("complete").foreachBatch(write))
         return LiveTable(query, lambda: self.store.read_last_batch(name, schema))
 
-    def store_snapshot(self, name: str, rows: DataFrame, batch_id: int) -> None:
+    def store_snapshot(self, name: str, rows: DataFrame, batch_id: int, keep_history: bool = True) -> None:
         """Store one trigger's result. Without history, it is always the same batch that is written again."""
-        self.store.append_batch(name, rows, batch_id if self.keep_history else 0)
+        self.store.append_batch(name, rows, batch_id if keep_history and self.keep_history else 0)
 
     def upserts(self, name: str, report: DataFrame, key: Sequence[str]) -> LiveTable:
         """Keep an aggregate's current row per key. A trigger writes only the keys that it changed."""

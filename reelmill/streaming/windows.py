@@ -152,7 +152,7 @@ def publisher_sessions(messages: DataFrame, outlet: Outlet, silence: str = "5 mi
     )
     # Without this, Spark shuffles every single message of a big publisher to one task before it merges them.
     with setting(messages.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-        return outlet.snapshots("publisher_sessions", sessions.drop("session_window"))
+        return outlet.snapshots("publisher_sessions", sessions.drop("session_window"), keep_history=False)
 
 
 def _timely(messages: DataFrame, lateness: str | None) -> DataFrame:

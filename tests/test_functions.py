@@ -75,16 +75,16 @@ def test_cases(spark, function, ansi):
         assert dict(zip(CASES[function], evaluate(spark, function, CASES[function]))) == CASES[function]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.text("0123456789 .-+/ehminMay\t", max_size=24) | st.text(), min_size=50, max_size=100))
 def test_no_text_makes_a_function_fail(spark, texts):
     evaluate(spark, lambda value: F.struct(*(function(value) for function in CASES)), texts)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.dates(DAY(1000, 1, 1)), min_size=20, max_size=50))
 def test_every_written_date_is_read_back(spark, days):
-    written = [f"{day.day} {dates.MONTHS.split(',')[day.month - 1]} {day.year}" for day in days]
+    written = [f"{day.day} {day:%B} {day.year}" for day in days]
     assert evaluate(spark, dates.written_date, written) == days
 
 

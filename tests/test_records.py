@@ -57,13 +57,18 @@ def test_filters_do_not_repeat_the_parsing(spark):
 
 
 def test_field_types_need_no_schema(spark):
-    texts = ['{"a": 1, "A": "1", "a": null, "b": {"c": 1.5}, "d": [], "e": false, "": 1e3}', "{}", '{"z": 1']
+    texts = [
+        '{"a": 1, "A": "1", "a": null, "b": {"c": 1.5, "c": 2}, "d": [], "e": false, "": -1e3}',
+        """{'it\\'s': '', "say \\"so\\"": '["x"]'}""",
+        "{}",
+        '{"z": 1',
+    ]
     found = json_field_types(frame(spark, "text string", [(text,) for text in texts]), "text").drop("text")
     types = {"a": "null", "A": "string", "b": "object", "d": "array", "e": "boolean", "": "number"}
-    assert_same_rows(found, types.items())
+    assert_same_rows(found, [*types.items(), ("it's", "string"), ('say "so"', "string")])
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.lists(AWKWARD_TEXT, min_size=1, max_size=3), min_size=30, max_size=60))
 def test_csv_records_come_back_as_written(spark, records):
     csv.writer(text := io.StringIO()).writerows([["a", "b"], *records])
@@ -86,7 +91,7 @@ def test_very_long_fields_are_read_whole(spark):
     assert_same_rows(csv_records(spark, 'a,b\n1,"' + field.replace('"', '""') + '"'), [(0, "1", field, 2)])
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(*[st.none() | AWKWARD_TEXT] * len(CRITIC_REVIEWS)), min_size=5, max_size=20))
 def test_a_published_review_decodes_to_itself(spark, reviews):
     sent = table(spark, "critic_reviews", [dict(zip(CRITIC_REVIEWS.names, review)) for review in reviews])
