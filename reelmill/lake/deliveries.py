@@ -11,7 +11,8 @@ from reelmill.ingest.intake import parse_lines
 from reelmill.lake.zones import DELIVERY_KEYS, CleanedZone
 from reelmill.schemas import REVIEWS, TABLES
 from reelmill.sources import folders
-from reelmill.sources.stores import BATCH_ID, Store
+from reelmill.sources.stores import Store
+from reelmill.sources.tables import BATCH_ID, replace_batch
 from reelmill.streaming.outlet import LiveTable, Outlet
 
 HISTORY_BATCH = -1
@@ -123,8 +124,7 @@ def append_by_year(history: DataFrame, lines: DataFrame, outlet: Outlet) -> Live
     review_year = F.year(written_date(F.col("review_date")))
 
     def store_batch(reviews: DataFrame, batch_id: int) -> None:
-        writer = reviews.withColumn(BATCH_ID, F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=["review_year", BATCH_ID])
+        replace_batch(reviews, path, "review_year", batch_id)
 
     delivered = delivered_reviews(lines).withColumn("review_year", review_year)
     history_mark = f"{path}/_history_stored"

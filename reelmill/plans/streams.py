@@ -11,7 +11,7 @@ from reelmill.plans import _inputs as inputs
 from reelmill.schemas import CRITIC_REVIEWS
 from reelmill.sources.feeds import FolderFeed
 from reelmill.sources.tables import stream_table
-from reelmill.streaming import producer, reports, scoring, tracking, windows
+from reelmill.streaming import producer, reports, scoring, tracking, verdicts, windows
 from reelmill.streaming.outlet import Outlet
 
 
@@ -114,12 +114,12 @@ def stream_distinct_reviews(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_latest_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each critic's current verdict on each title."""
-    return tracking.latest_verdicts(inputs.message_stream(spark, data_dir), Outlet(spark, output_dir)).result()
+    return verdicts.latest_verdicts(inputs.message_stream(spark, data_dir), Outlet(spark, output_dir)).result()
 
 
 def stream_verdict_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alerts for critics who reverse their verdict on a title within half an hour."""
-    return tracking.verdict_changes(inputs.message_stream(spark, data_dir), Outlet(spark, output_dir)).result()
+    return verdicts.verdict_changes(inputs.message_stream(spark, data_dir), Outlet(spark, output_dir)).result()
 
 
 def stream_verdict_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

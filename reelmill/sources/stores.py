@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelmill.session import cached
 from reelmill.sources import folders
-from reelmill.sources.tables import no_rows, replace_table
-
-BATCH_ID = "batch_id"
+from reelmill.sources.tables import BATCH_ID, no_rows, replace_table
 
 
 class Store(ABC):
@@ -46,6 +44,12 @@ class Store(ABC):
         batch_id = self.last_batch_id(name)
         return no_rows(self.spark, schema) if batch_id is None else self.read_batch(name, batch_id, schema)
 
+    def read_all_batches(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of every batch, without their marks."""
+        if self.last_batch_id(name) is None:
+            return no_rows(self.spark, schema)
+        return self.read(name, schema).drop(BATCH_ID)
+
 
 class FolderStore(Store):
     """One Parquet folder per table, and within it one partition per batch."""

@@ -1,6 +1,6 @@
 """Parquet tables. A data folder holds each input table as `<name>.parquet`, a file or a folder of files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from reelmill.schemas import TABLES
 from reelmill.sources import folders
 
+# The column that marks which batch of a stream or of an incremental job wrote a row.
+BATCH_ID = "batch_id"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema."""
@@ -34,6 +37,20 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def replace_batch(rows: DataFrame, path: str, partition: str, batch_id: int) -> None:
+    """Add a batch to a partitioned table, in a folder of its own per partition. A replay replaces only those."""
+    writer = rows.withColumn(BATCH_ID, F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=[partition, BATCH_ID])
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, partition: str, values: Iterable[int]
+) -> DataFrame:
+    """Read some partitions of a table without listing the others; those that do not exist have no rows."""
+    present = [folder for value in values if folders.exists(spark, folder := f"{path}/{partition}={value}")]
+    return spark.read.schema(schema).option("basePath", path).parquet(*present) if present else no_rows(spark, schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which stands for output that nothing has been written to yet."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

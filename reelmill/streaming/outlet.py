@@ -12,8 +12,8 @@ from reelmill.operators.upserts import UpsertTable
 from reelmill.schemas import with_columns
 from reelmill.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from reelmill.sources.folders import output_folder
-from reelmill.sources.stores import BATCH_ID, FolderStore, Store
-from reelmill.sources.tables import no_rows
+from reelmill.sources.stores import FolderStore, Store
+from reelmill.sources.tables import BATCH_ID, no_rows
 
 BATCHES_PER_COMPACTION = 50
 POLL_SECONDS = 0.1

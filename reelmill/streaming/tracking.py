@@ -1,14 +1,13 @@
-"""Jobs that follow single reviews on the stream: decoding, archiving, deduplication and changes of verdict."""
+"""Jobs that pass single reviews on: decoded, archived or deduplicated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.critics import has_verdict, is_fresh
 from reelmill.functions.dates import utc_text
 from reelmill.functions.rows import fingerprint
 from reelmill.ingest.intake import QUARANTINED, with_status
 from reelmill.ingest.messages import decode, intact_reviews, unpack
-from reelmill.schemas import CRITIC_REVIEWS, LINK
+from reelmill.schemas import CRITIC_REVIEWS
 from reelmill.streaming.outlet import LiveTable, Outlet
 
 # The copies of one review are thinned out in up to this many tasks before they meet in one.
@@ -55,59 +54,3 @@ def distinct_reviews(messages: DataFrame, outlet: Outlet) -> LiveTable:
     )
     first_copies = reviews.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
     return outlet.append("distinct_reviews", first_copies.select(*CRITIC_REVIEWS.names))
-
-
-def latest_verdicts(messages: DataFrame, outlet: Outlet) -> LiveTable:
-    """Keep each critic's current verdict on each title. A message that arrives late never overrides a newer one."""
-    latest = F.max(F.struct("msg_time", "msg_partition", "msg_offset", "review_type"))
-    current = (
-        _attributed_verdicts(messages)
-        .groupBy(LINK, "critic_name")
-        .agg(
-            latest["review_type"].alias("review_type"),
-            latest["msg_time"].alias("msg_time"),
-            F.count("*").alias("message_count"),
-        )
-    )
-    return outlet.upserts("latest_verdicts", current, key=[LINK, "critic_name"])
-
-
-def verdict_changes(
-    messages: DataFrame, outlet: Outlet, within_minutes: int = 30, lateness: str = "1 hour"
-) -> LiveTable:
-    """Append an alert for every two opposite verdicts of one critic on one title that follow each other closely.
-
-    The stream is joined with itself. The time slot and the opposed verdicts are part of the join key, so resends
-    of one verdict never meet, and a busy critic is spread over slots. Messages older than `lateness` are ignored.
-    """
-    span = F.make_dt_interval(mins=F.lit(within_minutes))
-
-    def slot(time: str) -> Column:
-        return F.floor(F.unix_seconds(time) / (60 * within_minutes))
-
-    verdicts = _attributed_verdicts(messages).select(LINK, "critic_name", "review_type", "msg_time")
-    verdicts = verdicts.withWatermark("msg_time", lateness)
-    firsts = verdicts.select(
-        LINK,
-        "critic_name",
-        (~is_fresh()).alias("turns_fresh"),
-        F.explode(F.array(slot("msg_time"), slot("msg_time") + 1)).alias("slot"),
-        F.col("msg_time").alias("first_time"),
-    )
-    seconds = verdicts.select(
-        LINK,
-        "critic_name",
-        is_fresh().alias("turns_fresh"),
-        slot("msg_time").alias("slot"),
-        F.col("msg_time").alias("second_time"),
-        F.col("review_type").alias("new_type"),
-    )
-    first_time, second_time = F.col("first_time"), F.col("second_time")
-    reversals = firsts.join(seconds, [LINK, "critic_name", "turns_fresh", "slot"]).where(
-        (second_time > first_time) & (second_time <= first_time + span)
-    )
-    return outlet.append("verdict_changes", reversals.select(LINK, "critic_name", first_time, second_time, "new_type"))
-
-
-def _attributed_verdicts(messages: DataFrame) -> DataFrame:
-    return decode(messages).where((F.col(LINK) != "") & (F.col("critic_name") != "") & has_verdict())

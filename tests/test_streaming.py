@@ -38,6 +38,7 @@ ORDER_INDEPENDENT = [
     streams.stream_archive_messages,
     streams.stream_distinct_reviews,
     streams.stream_latest_verdicts,
+    streams.stream_verdict_changes,
 ]
 EXAMPLE = [
     (10, critique("m/a", "c1", "Fresh")),
@@ -173,11 +174,14 @@ def test_a_reversal_is_reported_once_across_a_stop(scene):
     assert_same_rows(scene.run(streams.stream_verdict_changes), expected)
 
 
-def test_old_verdicts_leave_the_state_of_the_reversal_alert(spark, scene):
-    scene.send(*((second, critique()) for second in range(20)), (86_400, critique()))
-    alerts = tracking.verdict_changes(scene.subscribe(), Outlet(spark, str(scene.output)))
-    alerts.result()
-    assert 0 < alerts.query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+def test_the_reversal_alert_reads_only_nearby_slots_however_late_a_message_is(scene):
+    day = 86_400
+    scene.run(streams.stream_verdict_changes, (0, critique()), (day, critique()))
+    newest_slot = max((scene.output / "verdict_log").glob("slot=*"))
+    for path in newest_slot.rglob("*.parquet"):
+        path.write_text("made unreadable by the test")
+    alerts = scene.run(streams.stream_verdict_changes, (5, critique(review_type="Rotten")))
+    assert_same_rows(alerts, [("m/a", "c1", at(0), at(5), "Rotten")])
 
 
 def test_upserted_tables_are_compacted_as_they_grow(spark, scene, monkeypatch):
