@@ -122,7 +122,7 @@ class CleanedZone(_Zone):
         run_together(self.spark, lambda name: self.load(name, raw.read(name)), CLEANED_SCHEMAS)
 
     def load(self, name: str, raw_rows: DataFrame) -> DataFrame:
-        """Clean a dataset and replace its table, merged deliveries included. Returns the table as stored."""
+        """Clean a dataset and replace its table, which discards merged deliveries. Returns the table as stored."""
         rule = CLEANING_RULES.get(name)
         return replace_table(rule(raw_rows) if rule else raw_rows, self.path(name))
 

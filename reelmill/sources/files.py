@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmill.sources.folders import replacing
 from reelmill.sources.tables import stream_path
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and backslash and NUL are ordinary characters.
@@ -19,7 +20,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace a JSON-lines dataset."""
-    rows.write.json(path, mode="overwrite")
+    replacing(rows).json(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
@@ -43,11 +44,6 @@ def stream_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a header CSV dataset, keeping the spaces around values. Null and empty both become an empty field."""
-    rows.write.options(**CSV_QUOTING).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    replacing(rows).options(**CSV_QUOTING).csv(
+        path, header=True, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

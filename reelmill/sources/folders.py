@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmill.session import is_local
@@ -34,6 +34,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole folder and then marks it as committed, whatever the cluster's defaults are."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -65,7 +65,7 @@ class FolderStore(Store):
         return self.spark.read.load(f"{self.folder}/{name}", format="parquet", schema=schema)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.folder}/{name}/{BATCH_ID}={batch_id}", mode="overwrite")
+        folders.replacing(rows).parquet(f"{self.folder}/{name}/{BATCH_ID}={batch_id}")
 
     def read_batch(self, name: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
         return self.read(f"{name}/{BATCH_ID}={batch_id}", schema)

@@ -108,8 +108,10 @@ class Outlet:
         return LiveTable(query, lambda: self.store.read_last_batch(name, schema))
 
     def store_snapshot(self, name: str, rows: DataFrame, batch_id: int, keep_history: bool = True) -> None:
-        """Store one trigger's result. Without history, it is always the same batch that is written again."""
-        self.store.append_batch(name, rows, batch_id if keep_history and self.keep_history else 0)
+        """Store one trigger's result. Without history, it takes the place of the newest batch."""
+        if not (keep_history and self.keep_history):
+            batch_id = self.store.last_batch_id(name) or 0
+        self.store.append_batch(name, rows, batch_id)
 
     def upserts(self, name: str, report: DataFrame, key: Sequence[str]) -> LiveTable:
         """Keep an aggregate's current row per key. A trigger writes only the keys that it changed."""

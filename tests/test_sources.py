@@ -94,6 +94,13 @@ def test_an_empty_snapshot_is_still_the_newest(spark, store):
     assert store.read_last_batch("history", counts(spark).schema).isEmpty()
 
 
+def test_batches_are_marked_even_where_the_cluster_turns_markers_off(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    with setting(spark, "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"):
+        store.append_batch("history", counts(spark, a=1), 3)
+    assert store.last_batch_id("history") == 3
+
+
 def test_a_half_written_batch_is_not_the_newest(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     store.append_batch("history", counts(spark, a=1), 0)

@@ -136,6 +136,14 @@ def test_without_history_a_database_holds_only_the_newest_snapshot(spark, scene,
     assert_same_rows(outlet.store.read("fresh_reviews_per_window").select("review_count"), [(2,), (2,)])
 
 
+def test_history_can_be_turned_off_midway(spark, scene):
+    for keep_history in (True, True, False):
+        scene.send((0, critique()))
+        outlet = Outlet(spark, str(scene.output), keep_history=keep_history)
+        newest = reports.top_critic_reviews_by_publisher(scene.subscribe(), outlet).result()
+    assert_same_rows(newest, [("p1", 3)])
+
+
 def test_a_lateness_limit_freezes_old_windows(spark, scene):
     for arrivals in ([(0, critique()), (7_200, critique())], [(1, critique()), (7_201, critique())]):
         scene.send(*arrivals)
