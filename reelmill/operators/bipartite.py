@@ -39,9 +39,9 @@ def alternate(
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     hubs = {side.key: hot_keys(edges, [side.key], min_hot_rows) for side in (first, second)}
-    sliced_keys = [key for key, hot in hubs.items() if not hot.isEmpty()]
+    sliced_keys = [key for key, hot in hubs.items() if hot is not None]
     for key in sliced_keys:
-        edges = with_slice_count(edges, materialize(hubs[key]), _slices(key))
+        edges = with_slice_count(edges, hubs[key], _slices(key))
 
     def update(side: Side, valued_edges: DataFrame) -> DataFrame:
         slices = [F.max(_slices(side.key)).alias("_slices")] if side.key in sliced_keys else []

@@ -1,60 +1,56 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.skew import lookup_join
-from reelmill.sources.folders import materialize
+from reelmill.sources.folders import Scratch, materialize
+
+# The first steps merge into the least neighbour, which collapses stars and cliques at once.
+ORDERED_STEPS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, a stored table of two non-null columns, with their `component`.
+    """Label each `node` of an undirected graph, a stored table of two non-null columns, with its `component`.
 
-    In each step all nodes draw a hash, and every node merges into the lowest-drawing one nearby. That removes a
-    constant part of the nodes whatever the graph's shape, so even a long chain takes only logarithmically many
-    steps, each on less data. A task holds one Arrow batch of edges at a time. A label is one of its nodes.
+    In each step all nodes draw a hash, and every node merges into the lowest-drawing one among itself and its
+    neighbours. That removes a constant part of the nodes whatever the graph's shape, so even a long chain takes
+    only logarithmically many steps, each on less data. A component's label is its least node.
     """
-    remaining = edges.toDF("node", "neighbour")
-    merges = []
-    while not merges or not remaining.isEmpty():
-        merges.append(materialize(_merge_targets(remaining, seed=len(merges))))
-        remaining = materialize(_contract(remaining, merges[-1]))
-    labels = merges[0]
-    for merge in merges[1:]:
-        followed = lookup_join(labels, merge.toDF("component", "merged_into"), "component", "left", costly=True)
-        labels = followed.select("node", F.coalesce("merged_into", "component").alias("component"))
-    return materialize(labels)
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-drawing node that any one batch of edges connects it with."""
-
-    def offers_within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def root(parents: dict, end: tuple) -> tuple:
-            while parents.setdefault(end, end) != end:
-                parents[end] = parents[parents[end]]
-                end = parents[end]
-            return end
-
-        for batch in batches:
-            parents = {}
-            for ends in zip(zip(batch.node_draw, batch.node), zip(batch.neighbour_draw, batch.neighbour)):
-                lower, higher = sorted(root(parents, end) for end in ends)
-                parents[higher] = lower
-            yield pd.DataFrame([(end[1], *root(parents, end)) for end in parents], columns=["node", "draw", "target"])
-
-    node_type = edges.schema["node"].dataType.simpleString()
-    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in edges.columns})
-    offers = drawn.mapInPandas(offers_within, f"node {node_type}, draw long, target {node_type}")
-    return offers.groupBy("node").agg(F.min_by("target", "draw").alias("component"))
-
-
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """The distinct edges between merged nodes; those within one merged node are gone."""
-    half = lookup_join(edges, targets.toDF("node", "one"), "node").select("neighbour", "one")
-    moved = lookup_join(half, targets.toDF("neighbour", "other"), "neighbour", costly=True)
+    with Scratch(edges.sparkSession) as scratch:
+        remaining = edges.toDF("node", "neighbour")
+        merges = []
+        while not merges or not remaining.isEmpty():
+            step = len(merges)
+            draw = F.col("neighbour") if step < ORDERED_STEPS else F.xxhash64(F.lit(step), "neighbour")
+            merges.append(scratch.store(_merge_targets(remaining, draw)))
+            remaining = _contract(remaining, merges[-1], scratch)
+        labels = merges[-1]
+        for merge in reversed(merges[:-1]):
+            labels = scratch.store(_relabel(merge, labels))
+        if len(merges) > ORDERED_STEPS:
+            labels = _relabel(labels, scratch.store(labels.groupBy("component").agg(F.min("node").alias("least"))))
+        return materialize(labels)
+
+
+def _merge_targets(edges: DataFrame, draw: Column) -> DataFrame:
+    """For each node, the lowest-drawing one among itself and its neighbours."""
+    ends = edges.select(F.array("node", "neighbour").alias("ends"))
+    offers = ends.withColumn("node", F.explode("ends")).select("node", F.explode("ends").alias("neighbour"))
+    return offers.groupBy("node").agg(F.min_by("neighbour", draw).alias("component"))
+
+
+def _contract(edges: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace the edges by the distinct ones between merged nodes; those within one merged node are gone."""
+    half = scratch.store(lookup_join(edges, targets.toDF("node", "one"), "node").select("neighbour", "one"))
+    moved = lookup_join(half, targets.toDF("neighbour", "other"), "neighbour")
     ends = moved.select(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbour"))
-    return ends.where(F.col("node") != F.col("neighbour")).distinct()
+    contracted = scratch.store(ends.where(F.col("node") != F.col("neighbour")).distinct())
+    scratch.release(edges, half)
+    return contracted
+
+
+def _relabel(labels: DataFrame, renamings: DataFrame) -> DataFrame:
+    """Apply a table of old and new labels; a label that it does not list stays."""
+    followed = lookup_join(labels, renamings.toDF("component", "renamed"), "component", "left")
+    return followed.select("node", F.coalesce("renamed", "component").alias("component"))

@@ -1,15 +1,18 @@
 """Joins and expansions that stay balanced when one key holds a large part of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmill.session import shuffle_width
 from reelmill.sources.folders import materialize
+from reelmill.sources.tables import small_table
 
 # A key is hot when it would fill more than half of an average shuffle partition, and has at least this many rows.
 MIN_HOT_ROWS = 10_000
+SAMPLED_HOT_ROWS = 100
 
 # Slices are much smaller than a partition, so that it hardly matters when several hash to the same one.
 SLICES_PER_PARTITION = 8
@@ -18,20 +21,29 @@ SLICES_PER_PARTITION = 8
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """The keys that are too large for one task, each with the number of `_slices` to cut it into.
+def hot_keys(rows: DataFrame, key: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
+    """The keys that are too large for one task, each with the number of `_slices` to cut it into; None if none is.
 
-    By their definition there are fewer than two per shuffle partition, so the list is safe to broadcast.
+    Sizes are estimated in one pass, from a sample in which the smallest hot key still shows about a hundred
+    times. They only decide how rows are spread. By their definition there are fewer than two hot keys per
+    shuffle partition, so the list is safe to collect and broadcast.
     """
-    width = shuffle_width(rows.sparkSession)
-    large = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= min_hot_rows)
-    sized = large.withColumn("_partitions", F.col("_rows") / rows.agg(F.count("*")).scalar() * width)
-    slices = F.ceil(F.col("_partitions") * SLICES_PER_PARTITION).cast("int")
-    return sized.where(F.col("_partitions") > 0.5).select(*key, slices.alias("_slices")).limit(2 * width)
-
-
-def with_slice_count(rows: DataFrame, hot: DataFrame, name: str = "_slices") -> DataFrame:
+    spark = rows.sparkSession
+    width = shuffle_width(spark)
+    rate = min(1.0, SAMPLED_HOT_ROWS / min_hot_rows)
+    tallies = rows.select(*key).sample(rate, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
+    total = Observation()
+    large = tallies.observe(total, F.sum("_rows").alias("rows")).where(F.col("_rows") >= min_hot_rows * rate)
+    largest = large.orderBy(F.desc("_rows")).limit(2 * width).collect()
+    sized = [(*row[:-1], row[-1] / total.get["rows"] * width) for row in largest]
+    hot = [(*value, math.ceil(partitions * SLICES_PER_PARTITION)) for *value, partitions in sized if partitions > 0.5]
+    return small_table(spark, hot, large.select(*key, F.lit(0).alias("_slices")).schema) if hot else None
+
+
+def with_slice_count(rows: DataFrame, hot: DataFrame | None, name: str = "_slices") -> DataFrame:
     """Add the number of slices of each row's key: that in `hot`, the result of `hot_keys`, or else 1."""
+    if hot is None:
+        return rows.withColumn(name, F.lit(1))
     key = hot.columns[:-1]
     listed = F.broadcast(hot.toDF(*(f"_hot_{part}" for part in key), "_hot_slices"))
     joined = rows.join(listed, [F.col(part).eqNullSafe(F.col(f"_hot_{part}")) for part in key], "left")
@@ -81,9 +93,9 @@ def lookup_join(
         return rows.join(lookup, key, how)
     if costly:
         rows = materialize(rows)
-    if is_small(rows):
+    hot = None if is_small(rows) else hot_keys(rows, key, min_hot_rows)
+    if hot is None:
         return rows.join(lookup, key, how)
-    hot = hot_keys(rows, key, min_hot_rows)
     salted = with_slice_count(rows, hot).withColumn("_slice", some_slice("_slices"))
     repeated = with_slice_count(lookup, hot).withColumn("_slice", every_slice("_slices"))
     return salted.join(repeated, [*key, "_slice"], how).drop("_slice", "_slices")

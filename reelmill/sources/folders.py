@@ -8,9 +8,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmill.session import is_local
+from reelmill.session import is_local, setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class OverlappingPaths(ValueError):
@@ -45,14 +46,16 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
-    """Refuse outputs that are, hold or lie within an input. Spark would empty them before it reads anything."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
-    def qualified(path: str) -> str:
-        file_system, hadoop_path = _resolve(spark, path)
-        return f"{file_system.makeQualified(hadoop_path).toString().rstrip('/')}/"
 
-    for read, written in itertools.product(map(qualified, inputs), map(qualified, outputs)):
+def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Refuse outputs that are, hold or lie within an input. Spark would empty them before it reads anything."""
+    sides = ([f"{qualified(spark, path)}/" for path in paths] for paths in (inputs, outputs))
+    for read, written in itertools.product(*sides):
         if read.startswith(written) or written.startswith(read):
             raise OverlappingPaths(f"{written} cannot be replaced while {read} is read from")
 
@@ -71,10 +74,15 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a small bookkeeping file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file."""
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -116,9 +124,45 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute rows once into a shared scratch table: lineage is cut and a lost executor costs nothing.
 
-    The table is read back with the rows' own schema, or with another of the same physical layout.
+    The table is read back with the rows' own schema, or with another of the same physical layout. It lasts as
+    long as the application, so tables that only lead up to a result belong in a `Scratch`.
     """
+    return _store(rows, f"{scratch_folder(rows.sparkSession)}/rows", schema)
+
+
+def _store(rows: DataFrame, path: str, schema: StructType | None) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(schema or rows.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables in a new shared folder, which is removed at the end of the `with` block."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        file_system, hadoop_path = _resolve(self._spark, self._folder)
+        file_system.cancelDeleteOnExit(hadoop_path)
+        file_system.delete(hadoop_path, True)
+
+    def store(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Like `materialize`, for a table that nothing reads after the block."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        table = _store(rows, path, schema)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free the space of tables before the block ends. Any that `store` did not return are left alone."""
+        for table in tables:
+            if table in self._paths:
+                file_system, hadoop_path = _resolve(self._spark, self._paths.pop(table))
+                file_system.delete(hadoop_path, True)

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.schemas import TABLES
@@ -54,3 +56,10 @@ def read_partitions(
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which stands for output that nothing has been written to yet."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A few local rows as a table that lives in the plan itself, so reading it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
