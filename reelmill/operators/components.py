@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import lookup_join
+from reelmill.operators.skew import is_small, lookup_join
 from reelmill.sources.folders import Scratch, materialize
 
 # The first steps merge into the least neighbour, which collapses stars and cliques at once.
@@ -27,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             remaining = _contract(remaining, merges[-1], scratch)
         labels = merges[-1]
         for merge in reversed(merges[:-1]):
-            labels = scratch.store(_relabel(merge, labels))
+            labels = _relabel(merge, labels if labels is merges[-1] else scratch.store(labels))
         if len(merges) > ORDERED_STEPS:
+            labels = scratch.store(labels)
             labels = _relabel(labels, scratch.store(labels.groupBy("component").agg(F.min("node").alias("least"))))
         return materialize(labels)
 
@@ -42,7 +43,8 @@ def _merge_targets(edges: DataFrame, draw: Column) -> DataFrame:
 
 def _contract(edges: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace the edges by the distinct ones between merged nodes; those within one merged node are gone."""
-    half = scratch.store(lookup_join(edges, targets.toDF("node", "one"), "node").select("neighbour", "one"))
+    half = lookup_join(edges, targets.toDF("node", "one"), "node").select("neighbour", "one")
+    half = half if is_small(targets) else scratch.store(half)
     moved = lookup_join(half, targets.toDF("neighbour", "other"), "neighbour")
     ends = moved.select(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbour"))
     contracted = scratch.store(ends.where(F.col("node") != F.col("neighbour")).distinct())
