@@ -47,36 +47,42 @@ def link_classes(
         tiled = routed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         tiles = tiled.drop("other", "others").repartition(shuffle_width(spark), "low", "high").groupBy("low", "high")
         answers = scratch.store(tiles.applyInArrow(judge, "item long, links long, root long"))
-        components = connected_components(answers.select("item", "root")).toDF("item", "component")
-        linked = scratch.store(answers.groupBy("item").agg(F.sum("links").alias("links")).join(components, "item"))
+        classes = lookup_join(members, _merge_answers(answers, scratch), "item", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-        classes = lookup_join(members, linked, "item", "left")
         component = F.coalesce("component", "item", "id")
         return materialize(classes.select("id", n_links.alias("n_links"), component.alias("component")))
 
 
 def _routes(buckets: DataFrame, block_items: int, scratch: Scratch) -> DataFrame:
-    """Each `item` that shares a bucket, its own `block`, and as `others` all blocks that it shares one with."""
+    """Each `item` that shares a bucket, its own `block`, and as `others` all blocks that it may share one with."""
     spans = buckets.groupBy("bucket").agg(F.min("item").alias("leader"), F.count("*").alias("items"))
     leaders = scratch.store(spans.where(F.col("items") > 1).drop("items"))
-    entries = scratch.store(lookup_join(buckets, leaders, "bucket"))
-
-    # An item's family is the least item within two buckets' reach. Any choice would be right; this one puts nearly
-    # every group of near copies into one block, and cannot chain up unrelated groups.
-    nearest = scratch.store(entries.groupBy("item").agg(F.min("leader").alias("family")).toDF("leader", "family"))
+    # From here on a bucket goes by its least item, which folds the many buckets of a group into a few.
     load = F.greatest(F.max("load"), F.lit(1 / block_items)).cast("decimal(18, 9)")
-    reached = lookup_join(entries, nearest, "leader").groupBy("item")
-    families = scratch.store(reached.agg(F.min("family").alias("family"), load.alias("load")))
-    sizes = scratch.store(families.groupBy("family").agg(F.ceil(F.sum("load")).cast("long").alias("blocks")))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("item"), "blocks"))
-    blocks = lookup_join(families, sizes, "family").select("item", block.alias("block"))
-
-    placed = scratch.store(entries.select("item", "bucket").join(blocks, "item"))
-    present = scratch.store(placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks")))
-    others = F.array_distinct(F.flatten(F.collect_set("blocks")))
-    routes = scratch.store(lookup_join(placed, present, "bucket").groupBy("item", "block").agg(others.alias("others")))
-    scratch.release(leaders, entries, nearest, families, sizes, placed, present)
-    return routes
+    shared = lookup_join(buckets, leaders, "bucket").groupBy("item")
+    # Any choice of family would be right. This one puts nearly every group of near copies into one block.
+    figures = F.min("leader").alias("family"), F.collect_set("leader").alias("leaders"), load.alias("load")
+    families = scratch.store(shared.agg(*figures))
+
+    sizes = families.groupBy("family").agg(F.ceil(F.sum("load")).cast("long").alias("parts"))
+    sized = lookup_join(families, scratch.store(sizes.where(F.col("parts") > 1)), "family", "left")
+    block = F.xxhash64("family", F.pmod(F.xxhash64("item"), "parts"))
+    placed = sized.select("item", block.alias("block"), F.explode("leaders").alias("leader"))
+    present = placed.groupBy("leader").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    reached = lookup_join(placed, scratch.store(present.where(F.size("blocks") > 1)), "leader", "left")
+    others = F.array_union(F.array("block"), F.flatten(F.collect_set("blocks")))
+    return reached.groupBy("item", "block").agg(others.alias("others"))
+
+
+def _merge_answers(answers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each linked `item` with all its `links` and its `component`. Only what spans several tiles is left to connect."""
+    figures = F.sum("links").alias("links"), F.min("root").alias("node"), F.collect_set("root").alias("roots")
+    linked = scratch.store(answers.groupBy("item").agg(*figures))
+    bridges = linked.where(F.size("roots") > 1).select("node", F.explode("roots"))
+    if bridges.isEmpty():
+        return linked.select("item", "links", F.col("node").alias("component"))
+    labelled = lookup_join(linked, connected_components(bridges), "node", "left")
+    return labelled.select("item", "links", F.coalesce("component", "node").alias("component"))
 
 
 def _judge_tile(compare: Comparison, tile: pa.Table) -> pa.Table:
