@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.llm.decontamination import flag_contaminated
 from reelmill.llm.embeddings import embedding_classes
 from reelmill.llm.jaccard import jaccard_classes
 from reelmill.llm.language import identify_languages, train_language_model
@@ -67,6 +68,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, and whether it holds an item of the benchmark."""
+    return flag_contaminated(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
 def token_record_digests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token records, and give each one's place, length and checksum as read back."""
     folder = output_folder(spark, output_dir)
