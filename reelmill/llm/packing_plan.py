@@ -70,38 +70,49 @@ def linear_groups(histogram: dict[int, int], groups: int) -> dict[int, deque]:
 
 
 def best_configurations(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = 5e-4
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = 5e-4, max_passes: int = 200
 ) -> list[tuple[np.ndarray, int]]:
     """Cover the demand for descending sizes with the fewest sequences: configurations and their whole uses.
 
     This is the cutting-stock program, solved by column generation (Gilmore and Gomory, 1961): a knapsack proposes
     configurations that are worth more than a sequence at the current prices, and simplex steps take them in.
-    It ends within the share `tolerance`, plus one sequence, of a lower bound.
+    It ends within the share `tolerance`, plus one sequence, of a lower bound. Every solution on the way covers the
+    demand too, so if rounding errors should keep it from getting there, it ends with the last after `max_passes`.
     """
     if not len(sizes):
         return []
     # A slight, uneven surplus keeps the simplex method from stalling on ties.
-    surplus = 1 + 1e-7 * (1 + np.random.default_rng(0).random(len(sizes)))
-    basis, uses = _greedy_basis(sizes, demand * surplus, capacity)
-    while True:
+    wanted = demand * (1 + 1e-7 * (1 + np.random.default_rng(0).random(len(sizes))))
+    basis, uses = _greedy_basis(sizes, wanted, capacity)
+    lower_bound = sizes @ wanted / capacity
+    for _ in range(max_passes):
         inverse = np.linalg.inv(basis)
-        prices = inverse.sum(axis=0)
-        proposals = _knapsacks(sizes, prices, capacity)
-        lower_bound = max(uses.sum() / (proposals @ prices).max(), (sizes * surplus) @ demand / capacity)
+        proposals = _knapsacks(sizes, inverse.sum(axis=0), capacity)
+        lower_bound = max(lower_bound, uses.sum() / _worth(proposals, inverse).max())
         if uses.sum() <= (1 + tolerance) * lower_bound + 1:
-            whole = np.floor(uses).astype(np.int64)
-            return [(basis[:, column].astype(np.int64), int(whole[column])) for column in np.flatnonzero(whole > 0)]
-        while (worth := proposals @ prices).max() > 1 + tolerance / 2:
-            entering = proposals[worth.argmax()]
-            direction = inverse @ entering
-            limits = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > 1e-7)
-            leaving = limits.argmin()
-            uses = np.maximum(uses - limits[leaving] * direction, 0)
-            uses[leaving], basis[:, leaving] = limits[leaving], entering
-            pivot_row = inverse[leaving] / direction[leaving]
-            inverse -= np.outer(direction, pivot_row)
-            inverse[leaving] = pivot_row
-            prices = inverse.sum(axis=0)
+            break
+        for _ in proposals:
+            if (worth := _worth(proposals, inverse)).max() <= 1 + tolerance / 2:
+                break
+            _pivot(basis, inverse, uses, proposals[worth.argmax()])
+    return [(basis[:, column].astype(np.int64), int(uses[column])) for column in np.flatnonzero(uses >= 1)]
+
+
+def _worth(configurations: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+    """What the configurations' pieces cost in the current solution, in sequences."""
+    return np.einsum("ij,j->i", configurations, inverse.sum(axis=0))
+
+
+def _pivot(basis: np.ndarray, inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> None:
+    """Use a new configuration as often as possible. It takes the place of one that is then used no more."""
+    direction = np.einsum("ij,j->i", inverse, entering)
+    limits = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > 1e-6)
+    leaving = limits.argmin()
+    uses[:] = np.maximum(uses - limits[leaving] * direction, 0)
+    uses[leaving], basis[:, leaving] = limits[leaving], entering
+    pivot_row = inverse[leaving] / direction[leaving]
+    inverse -= np.outer(direction, pivot_row)
+    inverse[leaving] = pivot_row
 
 
 def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
