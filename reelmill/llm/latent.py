@@ -86,26 +86,33 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return weights, int(counts[-1]) * STRIDE
 
 
-def latent_space(texts: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 1) -> np.ndarray:
-    """The matrix that takes word counts to the leading singular directions of the TF-IDF passages.
+def singular_directions(texts: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 1) -> np.ndarray:
+    """The leading right singular vectors of the TF-IDF passages as columns, each over its singular value.
 
-    `texts` has a `text` and the `weight` of its passages, and is read once per pass. The first direction, which all
-    passages share, is damped, and all are scaled by their inverse singular values. Each word's vector then
-    gets its IDF as its length, so that no single word with a direction of its own decides a cosine.
+    `texts` has a `text` and the `weight` of its passages, and is read once per pass.
     """
     product = np.random.default_rng(0).standard_normal((FEATURES + 1, rank + _OVERSAMPLING), np.float32)
     for _ in range(2 + power_iterations):
-        basis = product @ _inverse_root(product.T @ product, product.shape[1])
+        basis = product @ _inverse_root(product.T @ product.astype(np.float64), product.shape[1], noise=1e-11)
         product = idf[:, None] * _gram_times(texts, idf[:, None] * basis)
-    vectors = basis @ _inverse_root(basis.T @ product, rank)
-    vectors[:, -1] *= _FIRST_DIRECTION_WEIGHT
+    return basis @ _inverse_root(basis.T @ product.astype(np.float64), rank, noise=1e-6)
+
+
+def latent_space(texts: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
+    """The matrix that takes word counts to latent vectors.
+
+    The first singular direction, which all passages share, is damped. Each word's vector then gets its IDF as its
+    length, so that no single word with a direction of its own decides a cosine.
+    """
+    vectors = singular_directions(texts, idf, rank)
+    vectors[:, 0] *= _FIRST_DIRECTION_WEIGHT
     return vectors * (idf / (np.linalg.norm(vectors, axis=1) + 1e-30))[:, None]
 
 
-def _inverse_root(symmetric: np.ndarray, rank: int) -> np.ndarray:
-    """The leading eigenvectors over the roots of their eigenvalues; those that are only rounding noise become zero."""
-    values, vectors = (part[..., -rank:] for part in np.linalg.eigh(symmetric.astype(np.float64)))
-    return (vectors / np.sqrt(np.where(values > 1e-6 * values[-1], values, np.inf))).astype(np.float32)
+def _inverse_root(symmetric: np.ndarray, rank: int, noise: float) -> np.ndarray:
+    """The leading eigenvectors over the roots of their eigenvalues; those within the rounding `noise` become zero."""
+    values, vectors = (part[..., ::-1][..., :rank] for part in np.linalg.eigh(symmetric))
+    return (vectors / np.sqrt(np.where(values > noise * values[0], values, np.inf))).astype(np.float32)
 
 
 def _gram_times(texts: DataFrame, matrix: np.ndarray) -> np.ndarray:
