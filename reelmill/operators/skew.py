@@ -17,9 +17,6 @@ SAMPLED_HOT_ROWS = 100
 # Slices are much smaller than a partition, so that it hardly matters when several hash to the same one.
 SLICES_PER_PARTITION = 8
 
-# Spark does not cut files into smaller splits than this.
-MIN_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def hot_keys(rows: DataFrame, key: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
     """The keys that are too large for one task, each with the number of `_slices` to cut it into; None if none is.
@@ -116,4 +113,6 @@ def repeat_rows(rows: DataFrame, copies: str, min_slice: int = 100) -> DataFrame
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before heavy per-row work, spread a scan that is too small to have a split for every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * MIN_SPLIT_BYTES else rows
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    smallest_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * smallest_split else rows
