@@ -7,6 +7,8 @@ from reelmill.functions.text import has_form, strip
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _MONTH_OR_DAY = r"[0-9]{1,2}"
+_TIME = r"[ T](?:[01]?[0-9]|2[0-3]):[0-5]?[0-9](?::[0-5]?[0-9](?:\.[0-9]++)?)?"
+_ZONE = r" ?(?:Z|UTC|GMT|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
 def written_date(text: Column) -> Column:
@@ -22,7 +24,7 @@ def iso_date(text: Column) -> Column:
 
 def release_year(text: Column, allow_time: bool = True) -> Column:
     """The year of `1994`, `1994-10` or `1994-10-14`; with `allow_time`, a time may follow a full date."""
-    time = r"(?s:[ T].*)?" if allow_time else ""
+    time = f"(?:{_TIME}(?:{_ZONE})?)?" if allow_time else ""
     form = rf"{_YEAR}(?:-{_MONTH_OR_DAY}(?:-{_MONTH_OR_DAY}{time})?)?"
     return F.when(has_form(text, form), F.year(text.try_cast("date")))
 

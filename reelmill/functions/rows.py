@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def null_count(columns: Sequence[str]) -> Column:
     """How many of the columns are null. Empty text and NaN are values, unlike in `dropna`."""
     return sum((F.col(name).isNull().cast("int") for name in columns), F.lit(0))

@@ -1,58 +1,65 @@
 """Reading JSON and CSV records that arrive inside a text column."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 from reelmill.functions.rows import evaluated_once
-from reelmill.schemas import with_columns
+from reelmill.schemas import UNDECLARED
 from reelmill.sources.files import CSV_QUOTING
 
+# Marks that are put into a record before it is parsed. They are random, so that no sender can forge them.
+_STRING_MARK, _NUMBER_MARK, _END_MARK = (f"{kind}{secrets.token_hex(6)}{kind}" for kind in "snz")
+
 # A string in double or in single quotes; groups 1 and 3 are the opening quote, 2 and 4 the rest.
 _JSON_STRING = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# The next number outside strings is group 6, and all that comes before it group 1.
+_NEXT_NUMBER = rf"""\G((?:[^"'0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,}}\]])"""
+# Spark keeps the spelling of whole numbers, so only records with something like this need theirs protected.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 
-# The JSON types by the first character of a value's text, strings being marked with `s`. The rest are numbers.
+# The JSON types by the first character of a marked value's text. The rest are numbers.
 _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 # A CSV field may begin with quoted text, and runs from there to the next comma, LF or CRLF.
 _CSV_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 
 
-def parse_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
+def parse_json(rows: DataFrame, column: str, schema: StructType, undeclared: bool = False) -> DataFrame:
     """Add the fields of the JSON object in a text or binary column, and the flag `broken`.
 
     Strings may stand in single quotes. Anything but exactly one complete object in UTF-8 is broken and has
-    only null fields. A text field takes any value as its JSON text; a boolean or list field that holds another
-    type is null, which does not break the record.
+    only null fields. A text field takes any value as its JSON text, numbers as they were spelled; a boolean or
+    list field that holds another type is null, which does not break the record. Of a field given twice, the last
+    counts. With `undeclared`, a map of that name holds the JSON text of all other fields, if there are any.
     """
-    typed = {field.name: field.dataType for field in schema if field.dataType != StringType()}
-    parsed = _with_object(rows, _utf8_text(column), with_columns(schema, **dict.fromkeys(typed, VariantType())))
-    fields = {name: F.col("_object")[name] for name in schema.names}
-    for name, data_type in typed.items():
-        fits = F.schema_of_variant(fields[name]).startswith(data_type.typeName().upper())
-        fields[name] = F.when(fits, fields[name].try_cast(data_type))
-    return parsed.withColumns({**fields, "broken": F.col("_object").isNull()}).drop("_object")
+    mark = _STRING_MARK if undeclared or any(field.dataType != StringType() for field in schema) else ""
+    fields = {field.name: _typed(_value_of(F.lit(mark + field.name)), field.dataType) for field in schema}
+    if undeclared:
+        others = F.array_except("_names", F.lit([mark + name for name in schema.names]))
+        entries = F.transform(others, lambda name: F.struct(_unmarked(name), _json_text(_value_of(name))))
+        fields[UNDECLARED] = F.when(F.size(others) > 0, F.map_from_entries(entries))
+    parsed = _with_fields(rows, column, mark)
+    return parsed.withColumns({**fields, "broken": F.col("_names").isNull()}).drop("_names", "_values")
 
 
 def json_field_types(rows: DataFrame, column: str) -> DataFrame:
     """One row per top-level field of each intact JSON object, adding its `field_name` and `json_type`.
 
-    No schema is needed: all values are read as text, after a mark in every string has set `"7"` apart from `7`.
-    Of a field that an object gives twice, the last counts.
+    No schema is needed. Of a field that an object gives twice, the last counts.
     """
-    marked = F.regexp_replace(_utf8_text(column), _JSON_STRING, "$1$3s$2$4")
-    parsed = _with_object(rows, marked, MapType(StringType(), StringType()))
-    fields = parsed.select(
-        *rows.columns,
-        F.reverse(F.map_keys("_object")).alias("_names_backwards"),
-        F.posexplode("_object").alias("_index", "field_name", "_value"),
-    )
-    last_index = F.size("_names_backwards") - F.array_position("_names_backwards", F.col("field_name"))
-    return fields.where(F.col("_index") == last_index).select(
-        *rows.columns,
-        F.substr("field_name", F.lit(2)).alias("field_name"),
-        _json_type(F.col("_value")).alias("json_type"),
-    )
+    fields = _with_fields(rows, column, _STRING_MARK).withColumn("_name", F.explode(F.array_distinct("_names")))
+    name = F.col("_name")
+    return fields.select(*rows.columns, _unmarked(name).alias("field_name"), _json_type(_value_of(name)).alias("json_type"))
+
+
+def json_numbers(json_text: Column) -> Column:
+    """The numbers at any depth of a JSON value, as doubles. Those in quotes are text and do not count."""
+    numbers = F.regexp_extract_all(F.regexp_replace(json_text, _JSON_STRING, ""), F.lit(_JSON_NUMBER), 0)
+    return numbers.cast("array<double>")
 
 
 def parse_csv_files(files: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -69,28 +76,53 @@ def parse_csv_files(files: DataFrame, column: str, schema: StructType) -> DataFr
     return records.select(*others, F.inline(F.array(fields)), "record_text", field_count.alias("field_count"))
 
 
-def _utf8_text(column: str) -> Column:
-    return F.try_validate_utf8(F.col(column).cast("string"))
-
-
-def _with_object(rows: DataFrame, text: Column, object_type: DataType) -> DataFrame:
-    """Add `_object`: the text parsed, or null unless it is exactly one JSON object.
+def _with_fields(rows: DataFrame, column: str, string_mark: str) -> DataFrame:
+    """Add `_names` and `_values`: the object's fields as text, last first, or null unless there is exactly one object.
 
-    `from_json` stops after the first value and would overlook whatever follows. Inside an envelope that is
-    read to its last field, trailing text shows as an error, a second item or a missing last field.
+    A mark in every string sets `"true"` apart from `true`, and numbers are put in marked quotes to keep their
+    spelling. `from_json` stops after the first value and would overlook whatever follows. So the record becomes
+    the first item of a list whose second and last item must be the end mark.
     """
+    text = F.try_validate_utf8(F.col(column).cast("string"))
+    if string_mark:
+        text = F.regexp_replace(text, _JSON_STRING, f"$1$3{string_mark}$2$4")
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$6"')
+    text = F.when(F.col(column).cast("string").rlike(_RESPELLED_NUMBER), quoted).otherwise(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"read_to_end":true}')),
-        StructType().add("items", ArrayType(object_type)).add("read_to_end", BooleanType()).add("error", StringType()),
+        F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f',{{"{_END_MARK}":null}}]}}')),
+        f"{_END_MARK} array<map<string, string>>, error string",
         {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"},
     )
-    parsed = F.col("_envelope")
-    intact = parsed["error"].isNull() & parsed["read_to_end"] & (F.size(parsed["items"]) == 1)
+    items = F.col("_envelope")[_END_MARK]
+    intact = F.col("_envelope")["error"].isNull() & F.map_contains_key(F.get(items, 1), _END_MARK)
+    record = F.when(intact, F.get(items, 0))
     return rows.withColumn("_envelope", evaluated_once(envelope)).select(
-        *rows.columns, F.when(intact, F.get(parsed["items"], 0)).alias("_object")
+        *rows.columns, F.reverse(F.map_keys(record)).alias("_names"), F.reverse(F.map_values(record)).alias("_values")
     )
 
 
+def _value_of(name: Column) -> Column:
+    return F.get("_values", F.array_position("_names", name).cast("int") - 1)
+
+
+def _typed(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, BooleanType):
+        return F.when(value.isin("true", "false"), value == "true")
+    if isinstance(data_type, ArrayType):
+        return F.transform(F.from_json(F.when(value.startswith("["), value), data_type), _unmarked)
+    return _unmarked(value)
+
+
+def _unmarked(value: Column) -> Column:
+    unquoted = F.regexp_replace(value, f'"?{_NUMBER_MARK}({_JSON_NUMBER})"?', "$1")
+    return F.replace(F.when(value.contains(_NUMBER_MARK), unquoted).otherwise(value), F.lit(_STRING_MARK))
+
+
+def _json_text(value: Column) -> Column:
+    in_quotes = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    return _unmarked(F.when(value.startswith(_STRING_MARK), in_quotes).otherwise(value))
+
+
 def _json_type(marked_value: Column) -> Column:
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     by_first_character = F.coalesce(names[F.substring(marked_value, 1, 1)], F.lit("number"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -83,3 +84,12 @@ TABLES = {
 
 # The column that identifies a title in the catalog and in critic reviews.
 LINK = "rotten_tomatoes_link"
+
+# The column that carries whatever a row holds beyond its declared columns: each value's JSON or CSV text by name.
+# A map, unlike further columns, keeps `Rating` apart from `rating` and lets one field have several types.
+UNDECLARED = "undeclared"
+
+
+def with_undeclared(schema: StructType) -> StructType:
+    """Return `schema` with the column for undeclared values at its end."""
+    return with_columns(schema, **{UNDECLARED: MapType(_TEXT, _TEXT)})

@@ -35,6 +35,8 @@ CASES = {
     dates.release_year: {
         **dict.fromkeys(["1994", "1994-10", " 1994-1-2 ", "1994-10-14 10:00:00", "1994-10-14T10:00"], 1994),
         **dict.fromkeys(["", "94", "19940", "1994-13", "2011-02-30", "14/10/1998", "1994-10 10:00"]),
+        **dict.fromkeys(["1994-10-14T23:59:59.5Z", "1994-10-14 8:05+02:00"], 1994),
+        **dict.fromkeys(["1994-10-14 (USA)", "1994-10-14TBA", "1994-10-14 or 1995", "1994-10-14 25:00", "1994-10-14T"]),
     },
     durations.strict_minutes: {
         **{"2h 22min": 142.0, "2h 22": 142.0, "1.5h 0min": 90.0, "2hours 5minutes": 125.0},

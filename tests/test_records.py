@@ -23,8 +23,15 @@ INTACT = {
     b'{"Text": "x", "error": "x", "items": [], "read_to_end": false}': (None, None, None),
     b'{"t\\u0065xt": "\\ud83c\\udfac"}': ("\U0001f3ac", None, None),
     b"{}": (None, None, None),
+    b'{"text": 7.50, "list": [1e1, -0, {"a": 0.10}]}': ("7.50", None, ["1e1", "-0", '{"a":0.10}']),
+    b"{'x': 'a: 1.0,', 'text': 1e999 , 'flag': false}": ("1e999", False, None),
+    b'{"text": 0.12345678901234567890123}': ("0.12345678901234567890123", None, None),
+    b'{"text": [1.50, "2.50", {"k": true}]}': ('[1.50,"2.50",{"k":true}]', None, None),
+    b'{"text": "x: 1.50,", "flag": {"a": 1, "a": 2}}': ("x: 1.50,", None, None),
 }
 BROKEN = [
+    *(b'{"text":"m"}],"x":[1', b'{"text":"m"}],"read_to_end":true} junk', b'{"text":"a"}],"items":[{"text":"b"}'),
+    *(b'{"text":"m"},{}],"x":[1', b'{"text": 01.5}', b'{"text": 1.}', b'{"text": 1.5 2}', b"{1.5: 2.5}"),
     *(None, b"", b" ", b"junk", b"null", b"7", b'"text"', b'[{"text": "x"}]'),
     *(b'{"text": "x"', b'{"text": "x', b'"text": "x"}', b'{"text": "x",}', b"{text: 1}", b'{"text": NaN}'),
     *(b'{"text": "x"} junk', b'{"text": "x"}{}', b'{"text": "x"},{}', b'{"text": "x"}]}', b'{"text": "x"}}'),
@@ -47,13 +54,19 @@ def test_intact_records_give_their_fields(spark):
     assert_same_rows(parsed(spark, INTACT), [(payload, *fields, False) for payload, fields in INTACT.items()])
 
 
+def test_text_fields_read_the_same_without_typed_neighbours(spark):
+    rows = frame(spark, "payload binary", zip([*INTACT, *BROKEN]))
+    expected = [*((payload, fields[0], False) for payload, fields in INTACT.items()), *((p, None, True) for p in BROKEN)]
+    assert_same_rows(parse_json(rows, "payload", StructType.fromDDL("text string")), expected)
+
+
 def test_anything_but_one_whole_object_is_broken(spark):
     assert_same_rows(parsed(spark, BROKEN), [(payload, None, None, None, True) for payload in BROKEN])
 
 
 def test_filters_do_not_repeat_the_parsing(spark):
     filtered = parsed(spark, INTACT).where((F.col("text") == "x") & F.col("flag"))
-    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField") == 1
 
 
 def test_field_types_need_no_schema(spark):
