@@ -61,9 +61,10 @@ class RatingEffects:
         ratings = stored.select("movie_id", "user_id", "rating")
         return cls(ratings, ratings.agg(F.avg("rating")).first()[0], damping)
 
-    def movie_effects(self, iterations: int) -> DataFrame:
+    def movie_effects(self, iterations: int, tolerance: float | None = None) -> DataFrame:
         """Fit effects and biases in turn, starting from no bias; returns `movie_id` and its effect as `value`."""
-        return alternate(self.ratings, self._side("movie_id"), self._side("user_id"), F.lit(0.0), iterations)
+        sides = self._side("movie_id"), self._side("user_id")
+        return alternate(self.ratings, *sides, F.lit(0.0), iterations, tolerance=tolerance)
 
     def user_biases(self, movie_effects: DataFrame) -> DataFrame:
         """The biases that go with the given effects; returns `user_id` and its bias as `value`."""

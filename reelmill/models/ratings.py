@@ -15,20 +15,27 @@ from reelmill.sources.folders import materialize
 
 GENRE_FEATURES = 1 << 14
 
-# Running time and release year enter as distances from a typical value, in units about as large as a genre's 0 or 1.
-TYPICAL_MINUTES, LONGEST_MINUTES, MINUTES_PER_UNIT = 110, 300, 30
+# Running time enters as the logarithm of its ratio to a typical one, and the release year as a distance. Both are in
+# units about as large as a genre's 0 or 1.
+TYPICAL_MINUTES, LENGTH_RATIO_PER_UNIT = 110, 1.3
 YEARS_PER_UNIT = 30
 
+# Damping makes the effects converge long before this; the limit only ensures an end.
+MAX_ITERATIONS = 1_000
 
-def predict_user_ratings(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR, iterations: int = 3) -> DataFrame:
+
+def predict_user_ratings(
+    reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR, tolerance: float = 0.01
+) -> DataFrame:
     """Predict each rating from the cut-off on as the earlier mean, plus the movie's effect and the user's bias.
 
-    A movie or user without earlier ratings adds nothing to the mean.
+    A movie or user without earlier ratings adds nothing to the mean. Fitting ends when the effects move by less
+    than `tolerance` rating points on average.
     """
     facts = rated(dated(having(reviews, "movie_id", "user_id")))
     ratings = materialize(facts.select("user_id", "movie_id", "rating", F.year("review_day").alias("year")))
     model = RatingEffects.of(ratings.where(F.col("year") < cutoff_year))
-    effects = model.movie_effects(iterations)
+    effects = model.movie_effects(MAX_ITERATIONS, tolerance)
 
     later = ratings.where(F.col("year") >= cutoff_year)
     later = lookup_join(later, model.user_biases(effects).toDF("user_id", "bias"), "user_id", "left")
@@ -40,11 +47,11 @@ def predict_user_ratings(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YE
 def predict_listed_rating(movies: DataFrame, cutoff_year: int = 2020) -> DataFrame:
     """Predict the listed rating of movies released from the cut-off on, from genres, running time and year."""
     released = movies.withColumn("release_year", release_year(F.col("release_date"), allow_time=False))
-    minutes = F.least(F.coalesce(lenient_minutes(F.col("duration")), F.lit(TYPICAL_MINUTES)), F.lit(LONGEST_MINUTES))
+    minutes = lenient_minutes(F.col("duration"))
     genres = F.transform(F.array_compact("genre"), lambda genre: F.lower(F.trim(genre)))
     traits = {
         "genres": F.coalesce(genres, F.array()),
-        "length": (minutes - TYPICAL_MINUTES) / MINUTES_PER_UNIT,
+        "length": F.coalesce(F.log(LENGTH_RATIO_PER_UNIT, minutes / TYPICAL_MINUTES), F.lit(0.0)),
         "era": (F.col("release_year") - cutoff_year) / YEARS_PER_UNIT,
     }
     genre_flags = HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=GENRE_FEATURES, binary=True)

@@ -1,28 +1,31 @@
 """Item-to-item recommendations. Work grows with the number of reviews; users are never scored against all movies."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.analytics.facts import dated, having
 from reelmill.models import REVIEW_CUTOFF_YEAR
 from reelmill.operators.combine import union_all
 from reelmill.operators.ranking import number_rows, top_per_group
-from reelmill.operators.skew import hot_keys, lookup_join, repeat_rows, with_slice_count
+from reelmill.operators.skew import lookup_join, repeat_rows
 from reelmill.sources.folders import materialize
 
-# Two movies are seen together when a user reviews them at most this many reviews apart.
-CONTEXT_REVIEWS = 4
+# All histories are laid end to end and read in blocks of this many reviews, so no user is too active for a task.
+BLOCK_REVIEWS = 5_000
 
 # Added to a movie's audience, so that a coincidence among a handful of users counts for little.
 AUDIENCE_DAMPING = 10
 
 
-def recommend_movies(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR, count: int = 10) -> DataFrame:
+def recommend_movies(
+    reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR, count: int = 10, context: int = 4, companions: int = 10
+) -> DataFrame:
     """For each user with reviews before the cut-off, `count` movies of that time which they had not reviewed.
 
-    Each movie of a user votes for those that its audience most often reviewed around the same time. All movies
-    are then ranked by votes, and after that by popularity. Of those without a vote only the `n + count` most
-    popular can reach the list of a user with n movies, so the ranking is exact without looking at the others.
+    Each movie of a user votes for its `companions`: those that its audience most often reviewed at most `context`
+    reviews apart from it. All movies are then ranked by votes, and after that by popularity. Of those without a vote
+    only the `n + count` most popular can reach the list of a user with n movies, so the ranking is exact without
+    looking at the others.
     """
     early = dated(having(reviews, "user_id", "movie_id")).where(F.year("review_day") < cutoff_year)
     visits = materialize(early.groupBy("user_id", "movie_id").agg(F.min("review_day").alias("day")))
@@ -32,7 +35,7 @@ def recommend_movies(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR,
     history = materialize(lookup_join(visits, movies, "movie_id").drop("movie_id"))
 
     reviewed = history.select("user_id", "movie")
-    voted = lookup_join(reviewed, _companions(history, count), "movie")
+    voted = lookup_join(reviewed, _companions(history, context, companions), "movie")
     votes = voted.select("user_id", F.col("companion").alias("movie"), "vote")
     fillers = repeat_rows(reviewed.groupBy("user_id").agg((F.count("*") + count).alias("movie")), "movie")
     offers = union_all([votes, fillers, reviewed.withColumn("seen", F.lit(1))])
@@ -42,14 +45,20 @@ def recommend_movies(reviews: DataFrame, cutoff_year: int = REVIEW_CUTOFF_YEAR,
     return lookup_join(chosen, movies, "movie", costly=True).select("user_id", "place", "movie_id")
 
 
-def _companions(history: DataFrame, count: int) -> DataFrame:
+def _companions(history: DataFrame, context: int, count: int) -> DataFrame:
     """The model: each movie's `count` likeliest companions. Votes are decimals, so their sums repeat exactly."""
-    # The history of an extremely active user is read as several interleaved ones.
-    strands = with_slice_count(history, hot_keys(history, ["user_id"]), "strands")
-    timeline = Window.partitionBy("user_id", F.pmod(F.hash("movie"), "strands")).orderBy("day", "movie")
-    around = [F.lag("movie", step).over(timeline) for step in range(-CONTEXT_REVIEWS, CONTEXT_REVIEWS + 1) if step]
+
+    def block(shift: int) -> Column:
+        return F.floor((F.col("number") + shift) / BLOCK_REVIEWS)
+
+    # A review near the edge of its block is also seen from the next one, so the blocks change no neighbour.
+    numbered = number_rows(history, ["user_id", "day", "movie"], "number")
+    blocked = numbered.withColumn("block", F.explode(F.sequence(block(-context), block(context))))
+    timeline = Window.partitionBy("user_id", "block").orderBy("number")
+    around = [F.lag("movie", step).over(timeline) for step in range(-context, context + 1) if step]
     together = (
-        strands.withColumn("around", F.array(*around))
+        blocked.withColumn("around", F.array(*around))
+        .where(F.col("block") == block(0))
         .select("movie", "audience", F.explode("around").alias("companion"))
         .groupBy("movie", "audience", "companion")
         .count()

@@ -1,50 +1,45 @@
 """Audience segments: users grouped by the genres they review."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.analytics.facts import having, movie_genres
 from reelmill.models.linear import training_set
+from reelmill.models.vectors import materialize_vectors, sparse_features
 from reelmill.operators.combine import run_together
+from reelmill.operators.ranking import number_rows
 from reelmill.operators.skew import lookup_join
-from reelmill.sources.folders import materialize
-
-# The most common genres each get a dimension of the profile; any further ones share the last.
-MAX_DIMENSIONS = 64
+from reelmill.sources.folders import Scratch
 
 # k-means can settle in a poor optimum, so it runs from several seeds and the tightest result is kept.
 SEEDS = (1, 2, 3)
 
 
 def taste_profiles(reviews: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
-    """Users with enough movies that have a genre: `movie_count`, and `profile`, the fraction of them per genre."""
-    listed = movie_genres(movies)
-    common = listed.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(MAX_DIMENSIONS - 1)
-    names = [row.genre for row in common.collect()]
-    dimension = F.array_position(F.lit(names).cast("array<string>"), F.col("genre")).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), dimension)
-    flags = listed.groupBy("movie_id").agg(F.bit_or(flag).alias("genre_flags"))
-
-    reviewed = materialize(having(reviews, "user_id", "movie_id").select("user_id", "movie_id").distinct())
-    fractions = [F.sum(F.bit_get("genre_flags", F.lit(bit))) / F.count("*") for bit in range(len(names) + 1)]
-    return (
-        lookup_join(reviewed, flags, "movie_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("movie_count"), F.array(*fractions).alias("profile"))
-        .where(F.col("movie_count") >= min_movies)
-    )
+    """Users with enough movies that have a genre: `movie_count`, and as `features` the fraction of them per genre."""
+    with Scratch(reviews.sparkSession) as scratch:
+        listed = scratch.store(movie_genres(movies))
+        genres = scratch.store(number_rows(listed.select("genre").distinct(), ["genre"], "number"))
+        numbers = lookup_join(listed, genres, "genre").groupBy("movie_id").agg(F.collect_list("number").alias("numbers"))
+        reviewed = scratch.store(having(reviews, "user_id", "movie_id").select("user_id", "movie_id").distinct())
+        seen = lookup_join(reviewed, numbers, "movie_id").select("user_id", F.posexplode("numbers").alias("place", "number"))
+        # A movie is counted along with the first of its genres.
+        tallies = seen.groupBy("user_id", "number").agg(
+            F.count("*").alias("movies"), F.count_if(F.col("place") == 0).alias("firsts")
+        )
+        sized = tallies.withColumn("movie_count", F.sum("firsts").over(Window.partitionBy("user_id")))
+        profile = sparse_features(F.col("number") - 1, F.col("movies") / F.col("movie_count"), genres.count())
+        regulars = sized.where(F.col("movie_count") >= min_movies).groupBy("user_id", "movie_count")
+        return materialize_vectors(regulars.agg(profile))
 
 
 def taste_segments(reviews: DataFrame, movies: DataFrame, segments: int = 6, min_movies: int = 5) -> DataFrame:
     """Cluster regular users by their genre profile; returns `user_id`, `movie_count` and `segment`, from 0."""
-    profiles = materialize(taste_profiles(reviews, movies, min_movies))
-    lowest, highest = profiles.agg(F.min("profile"), F.max("profile")).first()
+    points = taste_profiles(reviews, movies, min_movies)
+    lowest, highest = points.agg(F.min(F.xxhash64("features")), F.max(F.xxhash64("features"))).first()
     if lowest == highest:
-        return profiles.select("user_id", "movie_count", F.lit(0).alias("segment"))
-
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        return points.select("user_id", "movie_count", F.lit(0).alias("segment"))
     with training_set(points.select("features")) as (training, _):
         fits = run_together(points.sparkSession, lambda seed: KMeans(k=segments, seed=seed).fit(training), SEEDS)
     best = min(fits.values(), key=lambda model: model.summary.trainingCost)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from reelmill.operators.combine import run_together
 from reelmill.operators.skew import MIN_HOT_ROWS, every_slice, hot_keys, some_slice, with_slice_count
 from reelmill.session import cached, shuffle_width
-from reelmill.sources.folders import materialize
+from reelmill.sources.folders import Scratch, materialize
 
-# The number of updates that are planned together before their result is written to the shared folder.
-UPDATES_PER_CUT = 5
+# The number of updates that are planned together before their result is written to the shared folder. It is even,
+# so that what is written are always the values of the first side.
+UPDATES_PER_CUT = 4
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,20 @@ class Side:
 
 
 def alternate(
-    edges: DataFrame, first: Side, second: Side, start: Column, iterations: int, min_hot_rows: int = MIN_HOT_ROWS
+    edges: DataFrame,
+    first: Side,
+    second: Side,
+    start: Column,
+    iterations: int,
+    min_hot_rows: int = MIN_HOT_ROWS,
+    tolerance: float | None = None,
 ) -> DataFrame:
     """Update `first`, then `second`, and so on; returns `first.key` and its `value` in the last iteration.
 
     The nodes of `second` begin at `start`, a constant or an aggregate over their edges. `edges` should be a
     stored table without null keys. They are partitioned once for each side, hubs in slices, and stay in place:
-    an update shuffles only node values and partial aggregates.
+    an update shuffles only node values and partial aggregates. With a `tolerance`, the iterations end early once
+    the values move by less than that on average.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -47,20 +55,29 @@ def alternate(
         slices = [F.max(_slices(side.key)).alias("_slices")] if side.key in sliced_keys else []
         return valued_edges.groupBy(side.key).agg(side.update.alias("value"), *slices)
 
-    with ExitStack() as caches:
+    with ExitStack() as caches, Scratch(edges.sparkSession) as scratch:
         placed = {key: caches.enter_context(cached(_place(edges, key, key in sliced_keys))) for key in hubs}
         # Spark relies on the partitioning of a cached table only once it is filled.
         run_together(edges.sparkSession, lambda key: placed[key].count(), placed)
         values = update(Side(second.key, start), placed[second.key])
-        sender, receiver = second, first
+        sender, receiver, stored = second, first, None
         for step in range(1, 2 * iterations):
             if step % UPDATES_PER_CUT == 0:
-                values = materialize(values)
+                values = scratch.store(values)
+                if tolerance is not None and stored is not None and _movement(stored, values, first.key) < tolerance:
+                    break
+                scratch.release(stored)
+                stored = values
             values = update(receiver, _send(values, placed[sender.key], sender.key))
             sender, receiver = receiver, sender
         return materialize(values.select(first.key, "value"))
 
 
+def _movement(before: DataFrame, after: DataFrame, key: str) -> float:
+    both = after.join(before.select(key, F.col("value").alias("before")), key)
+    return both.agg(F.avg(F.abs(F.col("value") - F.col("before")))).fillna(0).first()[0]
+
+
 def _slices(key: str) -> str:
     return f"_{key}_slices"
 

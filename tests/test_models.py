@@ -10,8 +10,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelmill.models import recommendations
 from reelmill.models.topics import review_topics
 from reelmill.plans import learning, streams
+from reelmill.session import SHUFFLE_PARTITIONS, setting
 from tests.building import add_rows, critique, messages, movie, review, table, write_tables
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
@@ -130,6 +132,34 @@ def test_recommendations_beat_the_most_popular_movies(spark, large_data):
     assert fmean(offered[user] != baseline[user] for user in baseline) > 0.9
 
 
+def test_a_very_active_user_gets_the_same_model_however_the_work_is_split(spark, monkeypatch):
+    draw = random.Random(6)
+    seen = [*((number, "hub") for number in range(12_000)), *((draw.randrange(12_000), n % 60) for n in range(300))]
+    reviews = table(spark, "reviews", [review(f"m{number}", f"u{user}") for number, user in seen])
+    results = []
+    for partitions, block in ((4, 1_000_000), (16, 7)):
+        monkeypatch.setattr(recommendations, "BLOCK_REVIEWS", block)
+        with setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
+            results.append(rows_of(recommendations.recommend_movies(reviews)))
+    assert_same_rows(*results)
+
+
+def test_every_one_of_a_hundred_genres_tells_tastes_apart(spark, tmp_path):
+    common = [movie(f"common{n}", [f"g{genre}" for genre in range(94)]) for n in range(9)]
+    rare = [movie(f"{taste}-{n}", [f"rare{taste}"]) for taste in range(6) for n in range(5)]
+    reviews = [review(f"{user % 6}-{n}", str(user)) for user in range(300) for n in range(5)]
+    found = rows_of(learning.reviewer_taste_segments(spark, write_tables(tmp_path, reviews=reviews, movies=common + rare)))
+    assert len({segment for *_, segment in found}) == len({(int(user) % 6, segment) for user, _, segment in found}) == 6
+
+
+def test_no_word_and_no_movie_is_left_out_of_the_themes(spark):
+    draw = random.Random(7)
+    texts = [" ".join("".join(draw.choices("abcdefghij", k=9)) for _ in range(3_000)) for _ in range(9)]
+    reviews = [review(f"m{min(number, 4)}", review_summary=None, review_text=text) for number, text in enumerate(texts)]
+    found = review_topics(table(spark, "reviews", [*reviews, review("plain", review_summary="it", review_text="is")]), passes=3)
+    assert found.toPandas().groupby("movie_id").weight.sum().tolist() == pytest.approx([1] * 6)
+
+
 def test_segments_explain_most_differences_in_taste(spark, small_data):
     reviewed = """SELECT DISTINCT user_id, movie_id, genre FROM {{kept_reviews}} JOIN {{movie_genres}} USING (movie_id)
                   WHERE user_id NOTNULL"""
