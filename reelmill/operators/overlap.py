@@ -1,8 +1,9 @@
 """Exact overlaps between the member sets of items: nearest neighbours and frequent sets.
 
-Items are never compared with all other items. They meet only inside a member's basket, in blocks of bounded
-size. The largest baskets, the hubs, are not paired up at all: each item carries a bit mask of its hubs, and two
-items share as many hubs as their masks share bits. Nothing is capped or sampled.
+Items meet inside a member's basket, in blocks of bounded size. The largest baskets, the hubs, are not paired up:
+each item carries a bit mask of its hubs, and two items share as many hubs as their masks share bits. Masks are
+shelved by their first bits, and an item visits only the shelves that can hold a good enough partner. Nothing is
+capped or sampled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,12 @@ from reelmill.sources.folders import materialize
 BLOCK_SIZE = 1_000
 MAX_HUBS = 64
 
+# A shelf is meant for about 2 ** 3 items, but there are never more than 2 ** 12 shelves.
+SHELF_ITEM_BITS, MAX_SHELF_BITS = 3, 12
+
+# The shelves that differ from an item's own in at most this many bits are searched first, to learn what is enough.
+NEAR_SHELF_BITS = 2
+
 
 class Overlaps:
     """The overlaps of at least `min_shared` members in a table of two non-null columns: member, then item."""
@@ -39,24 +46,18 @@ class Overlaps:
         """
         pairs = _both_ways(self._basket_pairs())
         if len(self.hubs) >= self.min_shared:
-            # Among items that only hubs connect, the order is the same for all items of one mask. One of its
-            # leaders may be the item itself, hence one more.
-            closeness = [F.desc(F.col("shared") ** 2 / F.col("size")), "item"]
-            leaders = top_per_group(self._hub_partners(), ["hubs"], closeness, count + 1)
-            pairs = _merge(pairs, self._hub_pairs(leaders))
-        named = self._name(pairs, "a", "b").select(
-            F.col("item_a").alias("item"),
-            F.col("item_b").alias("neighbour"),
-            "shared",
-            (F.col("shared") / F.sqrt(F.col("size_a").cast("double") * F.col("size_b"))).alias("similarity"),
-        )
-        return top_per_group(named, ["item"], [F.round("similarity", 9).desc(), "neighbour"], count)
+            pairs = materialize(pairs)
+            pairs = _merge(pairs, self._best_hub_pairs(self._ranked(pairs, count), count))
+        names = F.col("item_a").alias("item"), F.col("item_b").alias("neighbour")
+        return self._ranked(pairs, count).select(*names, "shared", _similarity().alias("similarity"), "place")
 
     def frequent_sets(self) -> DataFrame:
         """All pairs and triples that enough members share: `shared`, and `items`, a sorted array of (item, size)."""
         pairs = self._basket_pairs()
         if len(self.hubs) >= self.min_shared:
-            pairs = _merge(pairs, self._hub_pairs(self._hub_partners()).where(F.col("a") < F.col("b")))
+            shelved = self._shelved_items()
+            met = self._visit(self._reachable_shelves(_as_side(shelved, "a"), shelved), shelved)
+            pairs = _merge(pairs, met.where(F.col("a") < F.col("b")).select("a", "b", "shared"))
         pairs = materialize(pairs)
         sets = pairs.select(F.array("a", "b").alias("ids"), "shared").union(self._triples(pairs))
         entries = lookup_join(sets.withColumn("id", F.explode("ids")), self.items, "id", costly=True)
@@ -86,27 +87,65 @@ class Overlaps:
         shared_hubs = F.max(F.bit_count(F.col("one.hubs").bitwiseAND(F.col("other.hubs"))))
         return self._enough(self._meetings_outside_hubs(), shared=F.count("*") + shared_hubs)
 
-    def _hub_partners(self) -> DataFrame:
-        """For each mask `hubs`, the items that share enough of its hubs. Masks are paired here, not items."""
-        masks = materialize(self.items.where(F.bit_count("hubs") >= self.min_shared).select("hubs").distinct())
-        entries = masks.select(self._each_hub("hubs"), F.struct(F.col("hubs").alias("id")).alias("entry"))
-        different = _both_ways(self._enough(_meetings(entries, self.block_size), shared=F.count("*")))
-        linked = different.union(masks.select("hubs", "hubs", F.bit_count("hubs"))).withColumnRenamed("a", "hubs")
-        return lookup_join(self.items.withColumnRenamed("hubs", "b"), linked, "b").drop("b")
+    def _ranked(self, pairs: DataFrame, count: int) -> DataFrame:
+        return top_per_group(self._name(pairs, "a", "b"), ["a"], _best_first(), count)
+
+    def _best_hub_pairs(self, ordinary: DataFrame, count: int) -> DataFrame:
+        """All pairs that hubs alone may put among an item's best, given its best `ordinary` pairs.
 
-    def _hub_pairs(self, partners: DataFrame) -> DataFrame:
-        origins = self.items.select("hubs", F.col("id").alias("a"))
-        pairs = lookup_join(origins, partners.select("hubs", F.col("id").alias("b"), "shared"), "hubs")
-        return pairs.where(F.col("a") != F.col("b")).drop("hubs")
+        Items of one mask and size are alike to the hubs, so they search as one kind, and only the first few by name
+        can be chosen. One of a kind's best partners may be the item itself, hence one more than `count`.
+        """
+        shelved, kind = self._shelved_items(), ["hubs_a", "size_a", "shelf_a"]
+        partners = materialize(top_per_group(shelved, ["hubs", "size"], ["item"], count + 1).drop("place"))
+        last_place = ordinary.where(F.col("place") == count).select("a", _rounded(_similarity()).alias("floor"))
+        floors = _as_side(shelved, "a").join(last_place, "a", "left").fillna(0, "floor")
+        kinds = materialize(floors.groupBy(kind).agg(F.min("floor").alias("floor")))
+
+        def search(searching: DataFrame, wanted: Column) -> DataFrame:
+            # A partner that shares `most` hubs has at least those members, and the hubs of its shelf besides.
+            foreign = F.bit_count(F.col("shelf_b").bitwiseAND(F.bitwise_not("hubs_a")))
+            ceiling = _similarity(F.col("most"), F.greatest("least_size", F.col("most") + foreign))
+            shelves = self._reachable_shelves(searching, partners).where(wanted & (ceiling >= F.col("floor") - 1e-9))
+            met = self._visit(shelves, partners).where(_similarity() >= F.col("floor") - 1e-9)
+            return top_per_group(met, kind, _best_first(), count + 1)
+
+        is_near = F.bit_count(F.col("shelf_a").bitwiseXOR(F.col("shelf_b"))) <= NEAR_SHELF_BITS
+        near = materialize(search(kinds, is_near))
+        reached = near.where(F.col("place") == count + 1).select(*kind, _rounded(_similarity()).alias("floor"))
+        raised = materialize(kinds.union(reached).groupBy(kind).agg(F.max("floor").alias("floor")))
+        best = near.unionByName(search(raised, ~is_near)).select(*kind, "b", "shared")
+        pairs = lookup_join(_as_side(shelved, "a"), best, kind)
+        return pairs.where(F.col("a") != F.col("b")).select("a", "b", "shared")
+
+    def _shelved_items(self) -> DataFrame:
+        """The items with enough hubs, each with its `shelf`."""
+        items = self.items.where(F.bit_count("hubs") >= self.min_shared)
+        bits = min(max(items.count().bit_length() - SHELF_ITEM_BITS, 0), MAX_SHELF_BITS)
+        return items.withColumn("shelf", F.col("hubs").bitwiseAND((1 << bits) - 1))
+
+    def _reachable_shelves(self, origins: DataFrame, partners: DataFrame) -> DataFrame:
+        """Each origin with every shelf on which it can share enough hubs: at `most` how many, and the `least_size`."""
+        shelves = partners.groupBy(F.col("shelf").alias("shelf_b")).agg(
+            F.bit_or("hubs").alias("any_hubs"), F.min("size").alias("least_size")
+        )
+        spread = origins.repartition(shuffle_width(origins.sparkSession))
+        offered = spread.withColumn("shelves", shelves.agg(F.collect_list(F.struct("*"))).scalar())
+        listed = offered.select(*origins.columns, F.inline("shelves"))
+        most = F.bit_count(F.col("hubs_a").bitwiseAND(F.col("any_hubs")))
+        return listed.withColumn("most", most).where(F.col("most") >= self.min_shared)
+
+    def _visit(self, visits: DataFrame, partners: DataFrame) -> DataFrame:
+        """The partners on the visited shelves that have enough hubs `shared` with the visitor."""
+        met = lookup_join(visits, _as_side(partners, "b"), "shelf_b")
+        shared = F.bit_count(F.col("hubs_a").bitwiseAND(F.col("hubs_b"))).cast("long")
+        return met.withColumn("shared", shared).where(F.col("shared") >= self.min_shared)
 
     def _triples(self, pairs: DataFrame) -> DataFrame:
         """Count triples as meetings among the frequent partners that a member holds of the rarest item `a`."""
-        ends = F.col("one.id").alias("a"), F.col("other.id").alias("b")
-        met = self._meetings_outside_hubs().select("member", *ends)
-        held = lookup_join(met, pairs, ["a", "b"], "left_semi", costly=True)
-        if self.hubs:
-            masked = self._name(pairs, "a", "b").withColumn("hubs", F.col("hubs_a").bitwiseAND(F.col("hubs_b")))
-            held = held.unionByName(masked.select(self._each_hub("hubs"), "a", "b"))
+        holdings = materialize(lookup_join(self.memberships, self.items, "item").select("member", "id"))
+        offered = lookup_join(holdings.toDF("member", "a"), pairs, "a")
+        held = offered.join(holdings.toDF("member", "b"), ["member", "b"], "left_semi")
         entries = held.select(
             F.struct("member", F.col("a").alias("rarest")).alias("member"),
             F.struct(F.col("b").alias("id")).alias("entry"),
@@ -118,17 +157,30 @@ class Overlaps:
         pairs = meetings.groupBy(*scope, F.col("one.id").alias("a"), F.col("other.id").alias("b"))
         return pairs.agg(shared.alias("shared")).where(F.col("shared") >= self.min_shared)
 
-    def _each_hub(self, mask: str) -> Column:
-        return F.explode(F.filter(F.lit(self.hubs), lambda _, bit: F.bit_get(mask, bit) == 1)).alias("member")
-
     def _name(self, rows: DataFrame, *ids: str) -> DataFrame:
         """Add `item_x`, `size_x` and `hubs_x` for each id column x."""
         for name in ids:
-            described = self.items.toDF(f"item_{name}", f"size_{name}", f"hubs_{name}", name)
-            rows = lookup_join(rows, described, name, costly=True)
+            rows = lookup_join(rows, _as_side(self.items, name), name, costly=True)
         return rows
 
 
+def _as_side(items: DataFrame, side: str) -> DataFrame:
+    """Items as one side of a pair: the id takes the side's name, and all other columns take it as their suffix."""
+    return items.toDF(*(side if name == "id" else f"{name}_{side}" for name in items.columns))
+
+
+def _similarity(shared: Column | str = "shared", size_b: Column | str = "size_b") -> Column:
+    return F.try_divide(shared, F.sqrt(F.try_multiply(F.col("size_a").cast("double"), size_b)))
+
+
+def _rounded(similarity: Column) -> Column:
+    return F.round(similarity, 9)
+
+
+def _best_first() -> list[Column]:
+    return [_rounded(_similarity()).desc(), F.col("item_b")]
+
+
 def _large_baskets(memberships: DataFrame, block_size: int) -> DataFrame:
     blocks = F.ceil(F.count("*") / block_size).cast("int")
     return memberships.groupBy("member").agg(blocks.alias("blocks")).where(F.col("blocks") > 1)

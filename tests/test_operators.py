@@ -18,6 +18,7 @@ from reelmill.operators.skew import lookup_join, repeat_rows
 from reelmill.session import setting
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of
+from tests.watching import PYTHON_OPERATORS, written_plans
 
 
 @pytest.fixture
@@ -89,12 +90,13 @@ def test_components_of_a_chain_a_star_and_a_loop(request, spark, salted):
     edges = [*((n, n + 1) for n in range(150)), *((1_000, n) for n in range(1_001, 1_050)), (2_000, 2_000)]
     random.Random(2).shuffle(edges)
     members = defaultdict(set)
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "25"):
+    with written_plans() as plans:
         labels = connected_components(frame(spark, "a long, b long", edges)).collect()
     for node, component in labels:
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(151)), set(range(1_000, 1_050)), {2_000}]
-    assert len(labels) == 202
+    assert len(labels) == 202 and all(component == min(nodes) for component, nodes in members.items())
+    assert not [operator for operator in PYTHON_OPERATORS for plan in plans if operator in plan]
 
 
 def test_slicing_hubs_changes_no_value(spark, nothing_is_small):
@@ -130,6 +132,8 @@ def random_memberships(large_baskets: int) -> dict[str, set[str]]:
 @pytest.mark.parametrize(("large_baskets", "max_hubs"), [(0, 64), (2, 64), (5, 64), (6, 4), (66, 64)])
 def test_overlaps_are_exact_with_any_number_of_hubs(spark, monkeypatch, large_baskets, max_hubs):
     monkeypatch.setattr(overlap, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(overlap, "SHELF_ITEM_BITS", 1)
+    monkeypatch.setattr(overlap, "NEAR_SHELF_BITS", large_baskets % 2)
     members_of = random_memberships(large_baskets)
     rows = [(member, item) for item, members in members_of.items() for member in members]
     overlaps = overlap.Overlaps(frame(spark, "m string, i string", rows * 2), min_shared=3, block_size=6)
@@ -149,3 +153,11 @@ def test_overlaps_are_exact_with_any_number_of_hubs(spark, monkeypatch, large_ba
     sets = [chosen for size in (2, 3) for chosen in itertools.combinations(sorted(members_of), size)]
     frequent = [(shared(*chosen), list(chosen), list(map(shared, chosen))) for chosen in sets if shared(*chosen) >= 3]
     assert_same_rows(overlaps.frequent_sets().select("shared", "items.item", "items.size"), frequent)
+
+
+def test_a_near_tie_among_hub_partners_goes_to_the_lesser_name(spark):
+    rows = [(f"hub{hub}", item) for hub in range(3) for item in "abcde"]
+    overlaps = overlap.Overlaps(frame(spark, "m string, i string", rows), min_shared=3, block_size=2)
+    # Audiences this large are made up: their similarities differ only beyond the ninth decimal.
+    overlaps.items = overlaps.items.withColumn("size", (10**8 - F.ascii("item")).cast("long"))
+    assert_same_rows(overlaps.nearest(1).select("item", "neighbour"), zip("abcde", "baaaa"))
