@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import decimal_number
 from reelmill.functions.rows import null_count
+from reelmill.schemas import UNDECLARED
 
 MAX_NULLS = 2
 
@@ -16,9 +17,12 @@ def is_sparse(columns: Sequence[str], max_nulls: int = MAX_NULLS) -> Column:
     return null_count(columns) > max_nulls
 
 
-def drop_sparse_rows(rows: DataFrame, max_nulls: int = MAX_NULLS) -> DataFrame:
-    """Keep the rows with at most `max_nulls` nulls over all their columns."""
-    return rows.where(~is_sparse(rows.columns, max_nulls))
+def drop_sparse_rows(rows: DataFrame, max_nulls: int = MAX_NULLS, undeclared_count: int = 0) -> DataFrame:
+    """Keep the rows with at most `max_nulls` nulls over all columns, the dataset's undeclared ones included."""
+    nulls = null_count([name for name in rows.columns if name != UNDECLARED])
+    if undeclared_count:
+        nulls += undeclared_count - F.coalesce(F.array_size(F.array_compact(F.map_values(UNDECLARED))), F.lit(0))
+    return rows.where(nulls <= max_nulls)
 
 
 def recode_spoiler_flag(reviews: DataFrame) -> DataFrame:
@@ -26,9 +30,9 @@ def recode_spoiler_flag(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("is_spoiler", F.coalesce(F.col("is_spoiler").cast("int"), F.lit(0)))
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
+def clean_reviews(reviews: DataFrame, undeclared_count: int = 0) -> DataFrame:
     """Drop sparse reviews, then recode the flag; in that order, so that a missing flag counts as a null."""
-    return recode_spoiler_flag(drop_sparse_rows(reviews))
+    return recode_spoiler_flag(drop_sparse_rows(reviews, undeclared_count=undeclared_count))
 
 
 def clean_movies(movies: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from reelmill.sources.tables import replace_table
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, undeclared: bool = False) -> DataFrame:
     """Add the fields of `schema` and the flag `broken` to every delivered line that is not blank."""
-    return parse_json(lines.where(~is_blank(F.col("line_text"))), "line_text", schema)
+    return parse_json(lines.where(~is_blank(F.col("line_text"))), "line_text", schema, undeclared)
 
 
 def parse_critic_files(files: DataFrame) -> DataFrame:

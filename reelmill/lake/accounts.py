@@ -1,14 +1,17 @@
 """Control totals measured on stored data, which show that a stage lost and invented nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
+from reelmill.functions.rows import named
 from reelmill.lake.publishing import REPORTS
 from reelmill.lake.zones import CLEANED_SCHEMAS, SOURCE_FORMATS, CleanedZone, RawZone
 from reelmill.operators.combine import union_all
+from reelmill.operators.records import json_numbers
+from reelmill.schemas import UNDECLARED
 from reelmill.sources.stores import Store
 
 
@@ -36,19 +39,61 @@ def _size(field: StructField) -> Column:
 
 
 def landing_account(raw: RawZone) -> DataFrame:
-    """The column totals of every dataset in the raw zone."""
-    return union_all(column_totals(name, raw.read(name)) for name in SOURCE_FORMATS)
+    """The totals of the declared columns of every dataset in the raw zone."""
+    return union_all(column_totals(name, raw.read(name).drop(UNDECLARED)) for name in SOURCE_FORMATS)
+
+
+def cleaning_account(cleaned: CleanedZone, names: Iterable[str] = CLEANED_SCHEMAS) -> DataFrame:
+    """Each declared column's rows and non-null values before and after cleaning."""
+
+    def totals(name: str) -> DataFrame:
+        before = cleaned.raw_counts(name)
+        counts = F.map_from_arrays(F.lit(list(before)), F.lit(list(before.values())).cast("array<long>"))
+        return column_totals(name, cleaned.read(name).drop(UNDECLARED)).select(
+            "dataset",
+            "column_name",
+            counts["rows"].alias("raw_rows"),
+            F.col("row_count").alias("clean_rows"),
+            counts[F.col("column_name")].alias("raw_filled"),
+            F.col("filled_count").alias("clean_filled"),
+        )
+
+    return union_all(map(totals, names))
+
+
+def undeclared_account(raw: RawZone, cleaned: CleanedZone, name: str) -> DataFrame:
+    """Like `cleaning_account` for a JSON dataset's undeclared columns, with the `number_sum` of their cleaned values."""
+    before = raw.read(name).select(F.explode(UNDECLARED).alias("column_name", "raw"))
+    after = cleaned.read(name).select(F.explode(UNDECLARED).alias("column_name", "clean"))
+    numbers = F.aggregate(json_numbers(F.col("clean")), F.lit(0.0), lambda total, number: total + number)
+    return (
+        union_all([before, after])
+        .groupBy(F.lit(name).alias("dataset"), "column_name")
+        .agg(
+            F.lit(cleaned.raw_counts(name)["rows"]).cast("long").alias("raw_rows"),
+            F.lit(cleaned.read(name).count()).cast("long").alias("clean_rows"),
+            F.count("raw").alias("raw_filled"),
+            F.count("clean").alias("clean_filled"),
+            F.coalesce(F.sum(numbers), F.lit(0.0)).alias("number_sum"),
+        )
+    )
 
 
-def cleaning_account(raw: RawZone, cleaned: CleanedZone) -> DataFrame:
-    """Each column's rows and non-null values before and after cleaning."""
+def report_column_account(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column of the stored reports: its rows, its non-null values and, if they are numbers, their sum."""
 
-    def totals(zone: RawZone | CleanedZone, prefix: str) -> DataFrame:
-        measured = union_all(column_totals(name, zone.read(name)) for name in CLEANED_SCHEMAS)
-        return measured.withColumnsRenamed({"row_count": f"{prefix}_rows", "filled_count": f"{prefix}_filled"})
+    def totals(field: StructField) -> Column:
+        values = named(field.name)
+        numbers = values if isinstance(field.dataType, NumericType) else F.lit(None)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(values).alias("filled_count"),
+            F.sum(numbers.cast("double")).alias("value_sum"),
+        )
 
-    both = totals(raw, "raw").join(totals(cleaned, "clean"), ["dataset", "column_name"])
-    return both.select("dataset", "column_name", "raw_rows", "clean_rows", "raw_filled", "clean_filled")
+    measured = {name: rows.agg(F.array(*map(totals, rows.schema)).alias("columns")) for name, rows in stored.items()}
+    return union_all(rows.select(F.lit(name).alias("report_name"), F.inline("columns")) for name, rows in measured.items())
 
 
 def report_account(stored: Mapping[str, DataFrame]) -> DataFrame:

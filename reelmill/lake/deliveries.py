@@ -29,16 +29,16 @@ def merge_deliveries(cleaned: CleanedZone, name: str, lines: DataFrame) -> DataF
     if name == "reviews":
         reason = reason.when(is_sparse(REVIEWS.names), "sparse")
     judged = {"reason": reason, "line_text": F.when(reason.isNotNull(), F.col("line_text"))}
-    records = folders.materialize(parse_lines(lines, TABLES[name]).withColumns(judged))
-
-    rejected = records.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-    quarantine = cleaned.path(f"{name}_quarantine")
-    if folders.exists(cleaned.spark, quarantine):
-        rejected = _not_among(rejected, cleaned.spark.read.schema(rejected.schema).parquet(quarantine), lines)
-    rejected.write.parquet(quarantine, mode="append")
-
-    usable = _not_among(records.where(F.col("reason").isNull()), table.upserted_rows(), lines)
-    table.upsert(recode_spoiler_flag(usable) if name == "reviews" else clean_movies(usable))
+    with folders.Scratch(cleaned.spark) as scratch:
+        records = scratch.store(parse_lines(lines, TABLES[name], undeclared=True).withColumns(judged))
+        rejected = records.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+        quarantine = cleaned.path(f"{name}_quarantine")
+        if folders.exists(cleaned.spark, quarantine):
+            rejected = _not_among(rejected, cleaned.spark.read.schema(rejected.schema).parquet(quarantine), lines)
+        rejected.write.parquet(quarantine, mode="append")
+
+        usable = _not_among(records.where(F.col("reason").isNull()), table.upserted_rows(), lines)
+        table.upsert(recode_spoiler_flag(usable) if name == "reviews" else clean_movies(usable))
     return table.read()
 
 
@@ -59,7 +59,7 @@ class IncrementalMovieReport:
 
     Each update is one batch in two tables. The ledger gets the lines that no earlier batch has counted, and then
     the totals get their new state. Only the second write makes the batch count, so an update that stops between
-    the two is simply done again.
+    the two is simply done again. Only the two newest states of the totals are kept.
     """
 
     TOTALS, LEDGER = "reviews_per_movie_totals", "reviews_per_movie_ledger"
@@ -90,7 +90,7 @@ class IncrementalMovieReport:
         added = self._tally(self.store.read_batch(self.LEDGER, last + 1, fresh.schema))
         both = self.store.read_batch(self.TOTALS, last, added.schema).unionByName(added)
         totals = both.groupBy("movie_id").agg(*merged_tallies(), F.max("last_delivery").alias("last_delivery"))
-        self.store.append_batch(self.TOTALS, totals, last + 1)
+        self.store.append_batch(self.TOTALS, totals, last + 1, retire=last - 1 if last else None)
 
     def read(self) -> DataFrame:
         """The current report: `movie_id`, `avg_rating`, `comment_count` and `last_delivery`."""

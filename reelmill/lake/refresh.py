@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from reelmill.lake.publishing import publish_reports
+from reelmill.lake.publishing import REPORTS, publish_reports
 from reelmill.lake.zones import CLEANED_SCHEMAS, CleanedZone, RawZone
 from reelmill.sources import folders
 from reelmill.sources.stores import Store
@@ -29,7 +29,8 @@ def refresh(
         "cleaned": lambda: cleaned.build(raw),
         "reports": lambda: publish_reports(cleaned, reports),
     }
-    intact = {"raw": all(map(raw.holds, sources)), "cleaned": all(map(cleaned.holds, CLEANED_SCHEMAS)), "reports": True}
+    outputs = {"raw": (raw, sources), "cleaned": (cleaned, CLEANED_SCHEMAS), "reports": (reports, REPORTS)}
+    intact = {stage: all(map(place.holds, names)) for stage, (place, names) in outputs.items()}
     spark, journal = raw.spark, f"{raw.folder}/_refresh_journal"
     entries = [f"{stage} finished by {run_id}\n" for stage in STAGES]
     recorded = (folders.read_note(spark, journal) or "").splitlines(keepends=True)

@@ -1,17 +1,24 @@
 """The raw zone, a faithful copy of the source files, and the cleaned zone, the Parquet tables that reports read."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructType
 
 from reelmill import schemas
+from reelmill.functions.rows import named
 from reelmill.ingest.cleaning import clean_movies, clean_reviews
+from reelmill.ingest.intake import parse_lines
 from reelmill.operators.combine import run_together
 from reelmill.operators.upserts import UpsertTable
+from reelmill.schemas import UNDECLARED, with_undeclared
 from reelmill.sources import files, folders
-from reelmill.sources.tables import replace_table
+from reelmill.sources.tables import no_rows, replace_table
 
 SOURCE_FORMATS = {"reviews": "json", "movies": "json", "movie_catalog": "csv", "critic_reviews": "csv"}
 
@@ -20,7 +27,6 @@ CLEANED_SCHEMAS = {
     "movies": schemas.CLEANED_MOVIES,
     "movie_catalog": schemas.MOVIE_CATALOG,
 }
-CLEANING_RULES = {"reviews": clean_reviews, "movies": clean_movies}
 DELIVERY_KEYS = {"reviews": ("movie_id", "user_id"), "movies": ("movie_id",)}
 
 
@@ -29,27 +35,23 @@ class UnfinishedDataset(RuntimeError):
 
 
 def read_dataset(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    extra_columns: bool = False,
-    multi_line: bool = True,
-    keep_unreadable: bool = False,
+    spark: SparkSession, name: str, path: str, undeclared: bool = False, multi_line: bool = True, own: bool = False
 ) -> DataFrame:
-    """Read the files of a source dataset in its format, with its declared schema.
+    """Read the files of a source dataset in its format: its declared columns and, if asked for, `undeclared`.
 
-    With `extra_columns`, whatever else the files hold is kept too; for JSON, finding it takes an extra pass.
-    `keep_unreadable` adds a column with the text of each JSON line that does not fit the schema.
+    A JSON line that is not exactly one object gives no row. `multi_line` and `own` are those of `read_csv`.
     """
     declared = schemas.TABLES[name]
-    if SOURCE_FORMATS[name] == "csv":
-        return files.read_csv(spark, path, None if extra_columns else declared, multi_line)
-    fields = list(declared)
-    if extra_columns:
-        fields += files.read_json_lines(spark, path).drop(files.UNREADABLE_LINE, *declared.names).schema
-    if keep_unreadable:
-        fields.append(StructField(files.UNREADABLE_LINE, StringType()))
-    return files.read_json_lines(spark, path, StructType(fields))
+    columns = with_undeclared(declared) if undeclared else declared
+    if SOURCE_FORMATS[name] == "json":
+        return parse_lines(files.read_lines(spark, path), declared, undeclared).where("NOT broken").select(columns.names)
+    rows = files.read_csv(spark, path, multi_line=multi_line, own=own)
+    if not rows.columns:
+        return no_rows(spark, columns)
+    others = [header for header in rows.columns if header not in declared.names]
+    entries = [part for header in others for part in (F.lit(header), named(header))]
+    rest = F.create_map(*entries) if others else F.lit(None).cast("map<string, string>")
+    return rows.select(*declared.names, rest.alias(UNDECLARED)).select(columns.names)
 
 
 def write_dataset(rows: DataFrame, name: str, path: str) -> None:
@@ -86,57 +88,88 @@ class _Zone:
 class RawZone(_Zone):
     """One folder per source dataset, in the source's format.
 
-    With `extra_columns`, undeclared columns pass through landing and cleaning, where their nulls count too.
-    Turning `multi_line` off lets many tasks share one large CSV file, if it has no line breaks inside quotes.
+    Undeclared columns always land. They are also read and cleaned, where their nulls count too, unless the zone is
+    opened `declared_only`. Turning `multi_line` off lets many tasks share one large CSV source file, if it has no
+    line breaks inside quotes.
     """
 
-    extra_columns: bool = False
+    declared_only: bool = False
     multi_line: bool = True
 
     def land(self, sources: Mapping[str, str]) -> None:
         """Copy each dataset from its source path, replacing the earlier copy.
 
-        Every row lands, however odd, and a JSON line that cannot be read keeps its text for later repair.
+        JSON lines land as the very text they were, broken ones too. CSV rows land in files of bounded size.
         """
         folders.require_apart(self.spark, sources.values(), map(self.path, sources))
 
         def copy(name: str) -> None:
-            write_dataset(self._read_files(name, sources[name], keep_unreadable=True), name, self.path(name))
+            if SOURCE_FORMATS[name] == "csv":
+                rows = files.read_csv(self.spark, sources[name], multi_line=self.multi_line)
+                files.write_csv(rows if rows.columns else no_rows(self.spark, schemas.TABLES[name]), self.path(name))
+            else:
+                files.write_lines(files.read_lines(self.spark, sources[name]), self.path(name))
+            if name == "reviews":
+                self.undeclared_count(name)
 
         run_together(self.spark, copy, sources)
 
     def read(self, name: str) -> DataFrame:
-        """Read a landed dataset."""
-        return self._read_files(name, self._finished_path(name))
+        """Read the records of a landed dataset."""
+        return read_dataset(self.spark, name, self._finished_path(name), not self.declared_only, own=True)
+
+    def broken_lines(self, name: str) -> DataFrame:
+        """The `line_text` of the landed JSON lines that give no record, for repair."""
+        lines = files.read_lines(self.spark, self._finished_path(name))
+        return parse_lines(lines, StructType()).where("broken").select("line_text")
 
-    def _read_files(self, name: str, path: str, keep_unreadable: bool = False) -> DataFrame:
-        return read_dataset(self.spark, name, path, self.extra_columns, self.multi_line, keep_unreadable)
+    def undeclared_count(self, name: str) -> int:
+        """The number of a dataset's undeclared columns. It is counted once, and kept beside the files."""
+        if self.declared_only:
+            return 0
+        note = f"{self._finished_path(name)}/_undeclared_count"
+        if not folders.read_note(self.spark, note):
+            names = self.read(name).select(F.explode(F.map_keys(UNDECLARED))).distinct()
+            folders.write_note(self.spark, note, str(names.count()))
+        return int(folders.read_note(self.spark, note))
 
 
 class CleanedZone(_Zone):
     """One Parquet table per dataset, so that a report reads only the columns it needs."""
 
-    def build(self, raw: RawZone) -> None:
-        """Replace all cleaned tables from the raw zone."""
-        folders.require_apart(self.spark, map(raw.path, SOURCE_FORMATS), map(self.path, CLEANED_SCHEMAS))
-        run_together(self.spark, lambda name: self.load(name, raw.read(name)), CLEANED_SCHEMAS)
+    def build(self, raw: RawZone, names: Collection[str] = CLEANED_SCHEMAS) -> None:
+        """Replace cleaned tables from the raw zone, which is parsed once and counted on the way."""
+        folders.require_apart(self.spark, map(raw.path, SOURCE_FORMATS), map(self.path, names))
+
+        def clean(name: str) -> None:
+            seen, filled = Observation(), (F.count(column).alias(column) for column in CLEANED_SCHEMAS[name].names)
+            rows = raw.read(name).observe(seen, F.count("*").alias("rows"), *filled)
+            self.load(name, rows, raw.undeclared_count(name) if name == "reviews" else 0)
+            folders.write_note(self.spark, f"{self.path(name)}/_raw_counts", json.dumps(seen.get))
 
-    def load(self, name: str, raw_rows: DataFrame) -> DataFrame:
+        run_together(self.spark, clean, names)
+
+    def raw_counts(self, name: str) -> dict[str, int]:
+        """What `build` read from the raw zone: the number of `rows`, and of non-null values per declared column."""
+        return json.loads(folders.read_note(self.spark, f"{self._finished_path(name)}/_raw_counts"))
+
+    def load(self, name: str, raw_rows: DataFrame, undeclared_count: int = 0) -> DataFrame:
         """Clean a dataset and replace its table, which discards merged deliveries. Returns the table as stored."""
-        rule = CLEANING_RULES.get(name)
-        return replace_table(rule(raw_rows) if rule else raw_rows, self.path(name))
+        rules = {"reviews": partial(clean_reviews, undeclared_count=undeclared_count), "movies": clean_movies}
+        return replace_table(rules[name](raw_rows) if name in rules else raw_rows, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """Read a cleaned table as it stands after all merged deliveries."""
+    def read(self, name: str, as_of: date | None = None) -> DataFrame:
+        """Read a cleaned table, `undeclared` included, after all merged deliveries or after those up to a day."""
+        schema = with_undeclared(CLEANED_SCHEMAS[name])
         if name in DELIVERY_KEYS:
-            return self.mergeable(name).read().select(*CLEANED_SCHEMAS[name].names)
-        return self.spark.read.schema(CLEANED_SCHEMAS[name]).parquet(self._finished_path(name))
+            return self.mergeable(name).read(F.col("delivery_date") <= as_of if as_of else None).select(schema.names)
+        return self.spark.read.schema(schema).parquet(self._finished_path(name))
 
     def mergeable(self, name: str) -> UpsertTable:
         """The reviews or movies table, open for deliveries: per key, the last line of the latest delivery wins."""
-        schema = schemas.with_columns(CLEANED_SCHEMAS[name], delivery_date=DateType(), line_id=LongType())
-        path = self._finished_path(name)
-        return UpsertTable(self.spark, path, schema, DELIVERY_KEYS[name], version=("delivery_date", "line_id"))
+        versions = {"delivery_date": DateType(), "line_id": LongType()}
+        schema = schemas.with_columns(with_undeclared(CLEANED_SCHEMAS[name]), **versions)
+        return UpsertTable(self.spark, self._finished_path(name), schema, DELIVERY_KEYS[name], list(versions))
 
     def fold_into(self, other: "CleanedZone") -> None:
         """Fill another zone with these tables, deliveries folded in. Do so now and then to keep reads cheap."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,9 +37,9 @@ class UpsertTable:
             rows = compared.where(F.col("_folded").isNull() | (version > F.col("_folded")))
         rows.select(*self.schema.names).write.parquet(self._part("changes"), mode="append")
 
-    def read(self) -> DataFrame:
-        """The current table. The version columns are null on rows that no upsert has touched."""
-        upserted = self.upserted_rows()
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current table, or what it would be with `only` some upserts. Untouched rows have a null version."""
+        upserted = self.upserted_rows(only)
         current = self._newest(upserted)
         if not folders.is_committed(self.spark, self.path):
             return current
@@ -47,13 +47,14 @@ class UpsertTable:
         untouched = lookup_join(loaded, upserted.select(*self.key).distinct(), self.key, "left_anti")
         return current.unionByName(untouched)
 
-    def upserted_rows(self) -> DataFrame:
-        """Every stored upsert, including those that were superseded since the last compaction."""
-        return self._read_parts("changes", "spare")
+    def upserted_rows(self, only: Column | None = None) -> DataFrame:
+        """Every stored upsert, or `only` some, including those that were superseded since the last compaction."""
+        rows = self._read_parts("changes", "spare")
+        return rows if only is None else rows.where(only)
 
-    def compact(self) -> None:
-        """Drop superseded upserts. Reads also cover the spare copy, so a stop at any step loses nothing."""
-        self._newest(self.upserted_rows()).write.parquet(self._part("spare"), mode="append")
+    def compact(self, only: Column | None = None) -> None:
+        """Keep the current upserts, or those among `only` some. Reads cover the spare copy, so a stop loses nothing."""
+        self._newest(self.upserted_rows(only)).write.parquet(self._part("spare"), mode="append")
         replace_table(self._read_parts("spare"), self._part("changes"))
         replace_table(no_rows(self.spark, self.schema), self._part("spare"))
 

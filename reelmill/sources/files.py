@@ -1,21 +1,38 @@
 """JSON-lines and header CSV files, read and written so that every value comes back unchanged."""
 
+import csv
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from reelmill.sources.folders import replacing
-from reelmill.sources.tables import stream_path
+from reelmill.sources.folders import first_line_and_size, replacing
+from reelmill.sources.tables import no_rows, stream_path
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and backslash and NUL are ordinary characters.
 CSV_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A JSON schema with a text column of this name receives the text of each line that does not fit it.
-UNREADABLE_LINE = "_corrupt_record"
+# A CSV file is one task's work, so none is written with more rows than this.
+CSV_ROWS_PER_FILE = 250_000
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read every line of text files as `line_text`. Only LF ends a line."""
+    return spark.read.text(path, lineSep="\n").toDF("line_text")
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Replace a dataset of text files by the values of `line_text`."""
+    replacing(lines.select("line_text")).text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read one object per line. A broken line becomes a row of nulls; without a schema, one is inferred."""
-    return spark.read.json(path, schema=schema, mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE_LINE)
+    """Read what `write_json_lines` has written. For files from elsewhere, `parse_lines` also tells broken lines."""
+    return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
@@ -23,27 +40,66 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     replacing(rows).json(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True, own: bool = False
+) -> DataFrame:
     """Read header CSV as text, an empty field being null.
 
-    Without a schema the header names the columns. With one, a header that disagrees is an error, which is
-    better than values under the wrong names. `multi_line` allows line breaks inside quotes but makes each
-    file one task's work; turn it off for very large files that have none.
+    Without a schema each file's header names its columns. With one, a header that disagrees is an error, which is
+    better than values under the wrong names. Each file's line end is taken from its header, so that line breaks
+    inside quotes stay as they are; of `own` files, those of `write_csv`, only the first is looked at.
+
+    `multi_line` allows such line breaks but makes each file one task's work, so the rows of a large file are spread
+    over all tasks right after it is read. Turn it off for very large files that have none.
     """
-    return spark.read.options(**CSV_QUOTING).csv(
-        path, schema=schema, header=True, enforceSchema=False, multiLine=multi_line
-    )
 
+    def read(paths: list[str], header: bytes) -> DataFrame:
+        reader = spark.read.options(**_csv_options(header, multi_line))
+        if schema:
+            return reader.csv(paths, schema=schema)
+        names = next(csv.reader([header.decode("utf-8-sig", "replace")]))
+        return reader.csv(paths, schema=StructType([StructField(name, StringType()) for name in names]), enforceSchema=True)
 
-def stream_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read header CSV files as a stream, which also picks up files that are added later."""
-    return spark.readStream.options(**CSV_QUOTING).csv(
-        stream_path(spark, path), schema=schema, header=True, enforceSchema=False, multiLine=True
-    )
+    by_header, largest = _csv_files(spark, path, 1 if own else None)
+    if not by_header:
+        return no_rows(spark, schema or StructType())
+    parts = [read([path] if own else paths, header) for header, paths in by_header.items()]
+    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.hint("rebalance") if multi_line and largest > split_bytes else rows
+
+
+def stream_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read header CSV files as a stream, which also picks up files that are added later.
+
+    If all files that are there at the start end their lines in CRLF, later ones must too.
+    """
+    headers, _ = _csv_files(spark, path)
+    is_crlf = bool(headers) and all(header.endswith(b"\r\n") for header in headers)
+    options = _csv_options(b"\r\n" if is_crlf else b"", multi_line)
+    return spark.readStream.options(**options).csv(stream_path(spark, path), schema=schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a header CSV dataset, keeping the spaces around values. Null and empty both become an empty field."""
-    replacing(rows).options(**CSV_QUOTING).csv(
+    replacing(rows).options(**CSV_QUOTING, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(
         path, header=True, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def _csv_files(spark: SparkSession, path: str, limit: int | None = None) -> tuple[dict[bytes, list[str]], int]:
+    """The files at a path, or the first few, by their header line, and the size of the largest."""
+    uris = sorted(spark.read.text(path).inputFiles())[:limit]
+    by_header, largest = defaultdict(list), 0
+    with ThreadPoolExecutor() as pool:
+        for uri, (header, size) in zip(uris, pool.map(partial(first_line_and_size, spark), uris)):
+            if header:
+                by_header[header].append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri)))
+            largest = max(largest, size)
+    return by_header, largest
+
+
+def _csv_options(header: bytes, multi_line: bool) -> dict:
+    options = {**CSV_QUOTING, "header": True, "enforceSchema": False, "multiLine": multi_line}
+    line_end = header[len(header.rstrip(b"\r\n")) :].decode()
+    return options | {"lineSep": line_end} if multi_line and line_end else options

@@ -72,6 +72,20 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_line_and_size(spark: SparkSession, uri: str, max_bytes: int = 65_536) -> tuple[bytes, int]:
+    """The first line of a file that `DataFrame.inputFiles` has named, with its line end, and the file's size."""
+    file_system, hadoop_path = _resolve(spark, spark._jvm.java.net.URI(uri))
+    stream = file_system.open(hadoop_path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    try:
+        if codec := codecs.getCodec(hadoop_path):
+            stream = codec.createInputStream(stream)
+        head = bytes(stream.readNBytes(max_bytes))
+    finally:
+        stream.close()
+    return b"".join(head.lstrip(b"\r\n").splitlines(keepends=True)[:1]), file_system.getFileStatus(hadoop_path).getLen()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a small bookkeeping file."""
     write_bytes(spark, path, text.encode())

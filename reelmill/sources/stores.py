@@ -4,6 +4,8 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,8 +30,15 @@ class Store(ABC):
         """Read a table; giving the schema saves looking it up."""
 
     @abstractmethod
-    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Append rows marked with `batch_id`. Writing a batch again replaces it, so a replay adds no copy."""
+    def holds(self, name: str) -> bool:
+        """Tell whether a table that is replaced whole is there and completely written."""
+
+    @abstractmethod
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int, retire: int | None = None) -> None:
+        """Append rows marked with `batch_id`. Writing a batch again replaces it, so a replay adds no copy.
+
+        The rows take the place of the older batch `retire`, which is emptied only once they are safely stored.
+        """
 
     @abstractmethod
     def last_batch_id(self, name: str) -> int | None:
@@ -64,8 +73,16 @@ class FolderStore(Store):
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         return self.spark.read.load(f"{self.folder}/{name}", format="parquet", schema=schema)
 
-    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+    def holds(self, name: str) -> bool:
+        return folders.is_committed(self.spark, f"{self.folder}/{name}")
+
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int, retire: int | None = None) -> None:
+        if retire is not None and self.holds(f"{name}/{BATCH_ID}={batch_id}"):
+            # A replay is about to overwrite the only snapshot, so the retired batch holds a copy meanwhile.
+            self.append_batch(name, self.read_batch(name, batch_id), retire)
         folders.replacing(rows).parquet(f"{self.folder}/{name}/{BATCH_ID}={batch_id}")
+        if retire is not None and self.holds(f"{name}/{BATCH_ID}={retire}"):
+            self.append_batch(name, no_rows(self.spark, rows.schema), retire)
 
     def read_batch(self, name: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
         return self.read(f"{name}/{BATCH_ID}={batch_id}", schema)
@@ -80,42 +97,51 @@ class FolderStore(Store):
 class JdbcStore(Store):
     """Tables in PostgreSQL or another database that quotes names the standard way.
 
-    `options` are Spark's JDBC options, credentials included. `table_names` gives a report another table
-    name, for dashboards that already read one. The batches of all tables are logged in `report_batches`.
+    `options` are Spark's JDBC options, credentials included. Executors only ever fill staging tables; once such a
+    table is verified, one transaction moves its rows in. The batches of all tables are logged in `report_batches`.
     """
 
     BATCH_LOG = "report_batches"
     DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        options: Mapping[str, str] | None = None,
-        table_names: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         super().__init__(spark)
         self.url = url
         self.options = {**self.DEFAULT_OPTIONS, **(options or {})}
-        self.table_names = dict(table_names or {})
         # Creating the log right away also reveals wrong connection settings before any long job has run.
         log_entry = spark.range(0).select(F.lit("").alias("report"), F.col("id").alias(BATCH_ID))
         self._write(self.BATCH_LOG, log_entry, "append", createTableColumnTypes="report VARCHAR(256)")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._load_exactly(self._table(name), rows)
+        table = self._table(name)
+        staged = self._load_exactly(f"{table}_staging", rows)
+        create = f"CREATE TABLE {table} AS SELECT * FROM {table}_staging WITH NO DATA"
+        if not self.holds(name):
+            clearing = [create]
+        elif self._read(table).dtypes == staged.dtypes:
+            clearing = [f"DELETE FROM {table}"]
+        else:
+            clearing = [f"DROP TABLE {table}", create]
+        self._run_transaction(*clearing, f"INSERT INTO {table} SELECT * FROM {table}_staging")
+        return self._read(table)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         return self._read(self._table(name))
 
-    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Executors fill a staging table; one transaction then swaps the batch in and logs it."""
+    def holds(self, name: str) -> bool:
+        try:
+            self.read(name)
+        except (AnalysisException, Py4JJavaError):
+            return False
+        return True
+
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int, retire: int | None = None) -> None:
         table = self._table(name)
         marked = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         staged = self._load_exactly(f"{table}_staging", marked)
         self._write(table, no_rows(self.spark, staged.schema), "append")
         self._run_transaction(
-            f'DELETE FROM {table} WHERE "{BATCH_ID}" = {batch_id:d}',
+            f'DELETE FROM {table} WHERE "{BATCH_ID}" IN ({batch_id:d}, {batch_id if retire is None else retire:d})',
             f"INSERT INTO {table} SELECT * FROM {table}_staging",
             f"""DELETE FROM {self.BATCH_LOG} WHERE "report" = '{table}' AND "{BATCH_ID}" = {batch_id:d}""",
             f"INSERT INTO {self.BATCH_LOG} VALUES ('{table}', {batch_id:d})",
@@ -124,11 +150,11 @@ class JdbcStore(Store):
     def last_batch_id(self, name: str) -> int | None:
         return self._read(self.BATCH_LOG).where(F.col("report") == self._table(name)).agg(F.max(BATCH_ID)).first()[0]
 
-    def _table(self, name: str) -> str:
-        table = self.table_names.get(name, name)
-        if not re.fullmatch(r"\w+(\.\w+)?", table):
-            raise ValueError(f"Not a plain table name: {table!r}")
-        return table
+    @staticmethod
+    def _table(name: str) -> str:
+        if not re.fullmatch(r"\w+(\.\w+)?", name):
+            raise ValueError(f"Not a plain table name: {name!r}")
+        return name
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=self.options)
@@ -167,13 +193,53 @@ class JdbcStore(Store):
             connection.close()
 
 
-def open_store(
-    spark: SparkSession,
-    target: str | None,
-    options: Mapping[str, str] | None = None,
-    table_names: Mapping[str, str] | None = None,
-) -> Store:
+class RenamingStore(Store):
+    """Keeps reports in another store under the table and column names that existing dashboards read.
+
+    `tables` maps a report to its table, and `columns` a report to new names for its columns. Whatever they do not
+    mention keeps its name. Jobs write and read back their own names.
+    """
+
+    def __init__(self, target: Store, tables: Mapping[str, str], columns: Mapping[str, Mapping[str, str]]):
+        super().__init__(target.spark)
+        self.target, self.tables, self.columns = target, tables, columns
+
+    def table(self, name: str) -> str:
+        """The name of a report's table in the target."""
+        return self.tables.get(name, name)
+
+    def stored_schema(self, name: str, schema: StructType | None) -> StructType | None:
+        """A report's schema as it is in the target."""
+        return schema and self._forth(name, no_rows(self.spark, schema)).schema
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._back(name, self.target.replace(self.table(name), self._forth(name, rows)))
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return self._back(name, self.target.read(self.table(name), self.stored_schema(name, schema)))
+
+    def read_batch(self, name: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
+        return self._back(name, self.target.read_batch(self.table(name), batch_id, self.stored_schema(name, schema)))
+
+    def holds(self, name: str) -> bool:
+        return self.target.holds(self.table(name))
+
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int, retire: int | None = None) -> None:
+        self.target.append_batch(self.table(name), self._forth(name, rows), batch_id, retire)
+
+    def last_batch_id(self, name: str) -> int | None:
+        return self.target.last_batch_id(self.table(name))
+
+    def _forth(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.toDF(*(self.columns.get(name, {}).get(column, column) for column in rows.columns))
+
+    def _back(self, name: str, rows: DataFrame) -> DataFrame:
+        own = {stored: column for column, stored in self.columns.get(name, {}).items()}
+        return rows.toDF(*(own.get(column, column) for column in rows.columns))
+
+
+def open_store(spark: SparkSession, target: str | None, options: Mapping[str, str] | None = None) -> Store:
     """The store at a `jdbc:` URL or in a folder; without a target, one in a scratch folder."""
     if target and target.startswith("jdbc:"):
-        return JdbcStore(spark, target, options, table_names)
+        return JdbcStore(spark, target, options)
     return FolderStore(spark, folders.output_folder(spark, target))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmill.functions.rows import named
 from reelmill.schemas import TABLES
 from reelmill.sources import folders
 
@@ -36,7 +37,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole table at the path, and return it as stored."""
     folders.replacing(rows).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))
 
 
 def replace_batch(rows: DataFrame, path: str, partition: str, batch_id: int) -> None:

@@ -4,13 +4,14 @@ import itertools
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.operators.upserts import UpsertTable
 from reelmill.session import setting
 from reelmill.sources import files, folders
 from reelmill.sources.feeds import FolderFeed, KafkaFeed, messages_from_kafka, open_feed
-from reelmill.sources.stores import FolderStore, JdbcStore, open_store
+from reelmill.sources.stores import FolderStore, JdbcStore, RenamingStore, open_store
 from reelmill.sources.tables import replace_table
 from tests.building import at, frame
 from tests.comparing import assert_same_rows
@@ -109,7 +110,7 @@ def test_a_half_written_batch_is_not_the_newest(spark, tmp_path):
 
 
 def test_database_tables_can_be_renamed_but_not_into_sql(spark, database_url):
-    store = JdbcStore(spark, database_url, table_names={"report": "legacy_name", "bad": "x; DROP TABLE y"})
+    store = RenamingStore(JdbcStore(spark, database_url), {"report": "legacy_name", "bad": "x; DROP TABLE y"}, {})
     store.replace("report", counts(spark, a=1))
     assert_same_rows(spark.read.jdbc(database_url, "legacy_name"), [("a", 1)])
     with pytest.raises(ValueError, match="plain table name"):
@@ -118,11 +119,47 @@ def test_database_tables_can_be_renamed_but_not_into_sql(spark, database_url):
 
 def test_rows_inserted_twice_never_reach_a_report_table(spark, database_url, monkeypatch):
     store = JdbcStore(spark, database_url)
+    store.replace("report", counts(spark, b=2))
     write = store._write
     monkeypatch.setattr(store, "_write", lambda table, rows, mode: write(table, rows.union(rows), mode))
     with pytest.raises(RuntimeError, match="2 rows instead of 1"):
         store.append_batch("history", counts(spark, a=1), 0)
     assert store.last_batch_id("history") is None
+    with pytest.raises(RuntimeError, match="2 rows instead of 1"):
+        store.replace("report", counts(spark, a=1))
+    assert_same_rows(store.read("report"), [("b", 2)])
+    assert store.holds("report") and not store.holds("history")
+
+
+def test_a_failed_write_leaves_the_previous_snapshot_readable(spark, store):
+    failing = counts(spark, a=0).repartition(2).withColumn("n", F.raise_error(F.lit("disk full")).cast("long"))
+    for batch_id in (0, 1):
+        store.append_batch("latest", counts(spark, a=batch_id), batch_id, retire=batch_id - 1)
+    assert_same_rows(store.read("latest").select("n"), [(1,)])
+    for replayed_or_new in (1, 2):
+        with pytest.raises(Exception, match="disk full"):
+            store.append_batch("latest", failing, replayed_or_new, retire=replayed_or_new - 1)
+        assert_same_rows(store.read_last_batch("latest", failing.schema), [("a", 1)])
+
+
+def test_columns_are_stored_under_other_names_and_read_back_under_their_own(spark, store):
+    renaming = RenamingStore(store, {"live": "old_live"}, dict.fromkeys(["report", "live"], {"n": "avg(N.x)"}))
+    store.replace("report", counts(spark, b=2))
+    assert renaming.replace("report", counts(spark, a=1)).columns == ["name", "n"]
+    assert store.read("report").first().asDict() == {"name": "a", "avg(N.x)": 1}
+    renaming.append_batch("live", counts(spark, a=1), 0)
+    assert store.read("old_live").columns == ["name", "avg(N.x)", "batch_id"]
+    assert_same_rows(renaming.read_last_batch("live", counts(spark).schema).select("n"), [(1,)])
+
+
+def test_scratch_tables_are_gone_once_released(spark):
+    with folders.Scratch(spark) as scratch:
+        early, late = scratch.store(counts(spark, a=1)), scratch.store(counts(spark, b=2))
+        kept = folders.materialize(late)
+        scratch.release(early, kept)
+        assert [folders.exists(spark, table.inputFiles()[0]) for table in (early, late)] == [False, True]
+    assert not folders.exists(spark, late.inputFiles()[0])
+    assert_same_rows(kept, [("b", 2)])
 
 
 def test_upserts_commute_repeat_and_compact(spark, tmp_path):

@@ -5,11 +5,14 @@ import pytest
 from reelmill.lake import accounts
 from reelmill.lake.refresh import refresh
 from reelmill.lake.zones import SOURCE_FORMATS, CleanedZone, RawZone, UnfinishedDataset, source_paths
+from reelmill.session import setting
+from reelmill.sources import files
 from reelmill.sources.folders import OverlappingPaths
 from reelmill.sources.stores import FolderStore
 from tests.building import movie, review, title, write_source_files
 from tests.comparing import assert_same_rows
 from tests.odd_rows import ODD_TABLES
+from tests.watching import written_plans
 
 
 @pytest.fixture
@@ -30,17 +33,48 @@ def test_every_odd_row_lands_once_however_often_landing_runs(zones, tmp_path):
     raw.land(odd_sources)
     raw.land(odd_sources)
     for name, file_format in SOURCE_FORMATS.items():
-        rows = [tuple(row.values()) for row in ODD_TABLES[name]]
+        rows = [(*row.values(), None) for row in ODD_TABLES[name]]
         assert_same_rows(raw.read(name), rows if file_format == "json" else [[v or None for v in row] for row in rows])
 
 
-def test_an_unreadable_json_line_lands_with_its_text(spark, zones, tmp_path):
-    # The cut-off line is made up for the test.
-    (tmp_path / "movies.json").write_text('{"movie_id": "cut\n{"movie_id": "m1", "genre": "War", "rating": 7}\n')
+def test_every_broken_json_line_lands_with_its_text(zones, tmp_path):
+    # The broken lines are made up for the test.
+    broken = ['{"movie_id": "cut', '{"movie_id":"m5"}{"movie_id":"m6"}', "[]", '[{"movie_id":"m7"},{"movie_id":"m8"}]']
+    (tmp_path / "movies.json").write_text("\n".join([*broken, '{"movie_id": "m1", "genre": "War", "rating": 7.50}\r', ""]))
     raw = zones[0]
     raw.land({"movies": f"{tmp_path}/movies.json"})
-    assert_same_rows(raw.read("movies").select("movie_id", "genre", "rating"), [(None, None, None), ("m1", None, "7")])
-    assert spark.read.text(raw.path("movies")).where("value LIKE '%cut%'").count() == 1
+    assert_same_rows(raw.read("movies").select("movie_id", "genre", "rating"), [("m1", None, "7.50")])
+    assert_same_rows(raw.broken_lines("movies"), zip(broken))
+
+
+def test_quoted_line_breaks_land_as_they_are_whatever_ends_a_files_lines(zones, tmp_path):
+    folder = tmp_path / "mixed 100%"
+    folder.mkdir()
+    for name, end in (("windows [1].csv", "\r\n"), ("unix.csv", "\n")):
+        (folder / name).write_bytes(f'{",".join(title())}{end}m/a,"one\r\ntwo\nthree",,,,,70{end}'.encode())
+    zones[0].land({"movie_catalog": str(folder)})
+    landed = zones[0].read("movie_catalog").select("movie_title", "audience_rating")
+    assert_same_rows(landed, [("one\r\ntwo\nthree", "70")] * 2)
+
+
+@pytest.mark.parametrize("limit", ["rows", "bytes"])
+def test_one_large_csv_file_lands_as_many(spark, zones, tmp_path, monkeypatch, limit):
+    folder = write_source_files(tmp_path, movie_catalog=[title(f"m/{number}") for number in range(400)])
+    monkeypatch.setattr(files, "CSV_ROWS_PER_FILE", 100 if limit == "rows" else 400)
+    split_size = setting(spark, "spark.sql.files.maxPartitionBytes", "1k" if limit == "bytes" else "1g")
+    with split_size, setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        zones[0].land({"movie_catalog": f"{folder}/movie_catalog.csv"})
+    landed = zones[0].read("movie_catalog")
+    assert len(landed.inputFiles()) >= 4 and landed.count() == 400
+
+
+def test_cleaning_and_its_account_parse_the_raw_zone_once(zones, sources):
+    raw, cleaned, _ = zones
+    raw.land(sources)
+    with written_plans() as plans:
+        cleaned.build(raw)
+        accounts.cleaning_account(cleaned).collect()
+    assert sum(plan.count("FileScan text") + plan.count("FileScan csv") for plan in plans) == 3
 
 
 def test_accounts_measure_the_stored_zones(zones, sources):
@@ -53,19 +87,30 @@ def test_accounts_measure_the_stored_zones(zones, sources):
     assert landed["movies", "genre"] == (2, 1, 2)
     assert landed["movie_catalog", "genres"] == (1, 0, 0)
     assert landed["critic_reviews", "critic_name"] == (0, 0, 0)
-    changed = {tuple(row[:2]): tuple(row[2:]) for row in accounts.cleaning_account(raw, cleaned).collect()}
+    changed = {tuple(row[:2]): tuple(row[2:]) for row in accounts.cleaning_account(cleaned).collect()}
     assert changed["reviews", "is_spoiler"] == (3, 2, 2, 2)
     assert changed["movies", "rating"] == (2, 2, 2, 1)
 
 
-def test_extra_columns_pass_through_and_count_as_nulls(spark, zones, tmp_path):
-    reviews = [review(helpful=3), review(None, None, helpful=None)]
-    folder = write_source_files(tmp_path, reviews=reviews, movie_catalog=[{"studio": "North"} | title()])
-    raw, cleaned = RawZone(spark, zones[0].folder, extra_columns=True), zones[1]
+def test_undeclared_columns_pass_through_count_as_nulls_and_survive_folding(spark, zones, tmp_path):
+    reviews = [
+        review(helpful=[3, {"of": 4.5, "said": "9"}], Rating='"8"'),
+        review("m2"),
+        review("m3", None, helpful=None),
+        review("m4", None, helpful=1),
+    ]
+    folder = write_source_files(tmp_path, reviews=reviews, movie_catalog=[{"the.studio": "North"} | title()])
+    raw, cleaned, folded = *zones[:2], CleanedZone(spark, f"{tmp_path}/folded")
     raw.land(source_paths(folder))
     cleaned.build(raw)
-    assert_same_rows(spark.read.parquet(cleaned.path("reviews")).select("helpful"), [(3,)])
-    assert_same_rows(cleaned.read("movie_catalog"), [tuple(title().values())])
+    cleaned.fold_into(folded)
+    kept = {"m1": {"helpful": '[3,{"of":4.5,"said":"9"}]', "Rating": r'"\"8\""'}, "m2": None, "m4": {"helpful": "1"}}
+    assert dict(folded.read("reviews").select("movie_id", "undeclared").collect()) == kept
+    assert_same_rows(folded.read("movie_catalog"), [(*title().values(), {"the.studio": "North"})])
+    account = [("reviews", "helpful", 4, 3, 2, 2, 8.5), ("reviews", "Rating", 4, 3, 1, 1, 0.0)]
+    assert_same_rows(accounts.undeclared_account(raw, cleaned, "reviews"), account)
+    cleaned.build(RawZone(spark, raw.folder, declared_only=True), ["reviews"])
+    assert cleaned.read("reviews").where("undeclared IS NULL").count() == 4
 
 
 def test_cleaning_refuses_a_half_written_raw_zone(zones, sources, tmp_path):
@@ -86,12 +131,14 @@ def test_no_stage_replaces_its_own_input(spark, zones, sources):
     assert raw.read("movies").count() == 2
 
 
-def test_a_refresh_resumes_where_it_stopped(zones, sources):
+def test_a_refresh_resumes_where_it_stopped(zones, sources, tmp_path):
     assert refresh(sources, *zones, run_id="monday", stop_after="cleaned") == ["raw", "cleaned"]
     assert refresh(sources, *zones, run_id="monday") == ["reports"]
     assert refresh(sources, *zones, run_id="monday") == []
     counts = {tuple(row[:2]): row[2] for row in accounts.zone_account(*zones).collect()}
     assert (len(counts), counts["raw", "reviews"], counts["reports", "user_activity"]) == (16, 3, 2)
+    (tmp_path / "reports" / "user_activity" / "_SUCCESS").unlink()
+    assert refresh(sources, *zones, run_id="monday") == ["reports"]
     assert refresh(sources, *zones, run_id="tuesday", stop_after="raw") == ["raw"]
 
 
