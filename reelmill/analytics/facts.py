@@ -87,3 +87,8 @@ def movie_genres(movies: DataFrame) -> DataFrame:
 def title_genres(catalog: DataFrame) -> DataFrame:
     """The distinct pairs of link and `genre`, over all rows that list the title."""
     return having(catalog, LINK).select(LINK, F.explode(comma_list(F.col("genres"))).alias("genre")).distinct()
+
+
+def least_titles(catalog: DataFrame) -> DataFrame:
+    """One `movie_title` per link: the least of those that the catalog gives it."""
+    return catalog.groupBy(LINK).agg(F.min("movie_title").alias("movie_title"))

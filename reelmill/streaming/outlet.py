@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructType
 from reelmill.operators.upserts import UpsertTable
 from reelmill.schemas import with_columns
 from reelmill.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
-from reelmill.sources.folders import output_folder
+from reelmill.sources.folders import Scratch, output_folder
 from reelmill.sources.stores import FolderStore, Store
 from reelmill.sources.tables import BATCH_ID, no_rows
 
@@ -20,6 +20,9 @@ POLL_SECONDS = 0.1
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Reads a table as it stood before the current batch. Its argument is a condition that spares it reading old upserts.
+Earlier = Callable[[Column], DataFrame]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -95,23 +98,19 @@ class Outlet:
         query = self.start(name, writer.partitionBy(*partition_by) if partition_by else writer)
         return LiveTable(query, lambda: self.spark.read.schema(rows.schema).parquet(self.path(name)))
 
-    def snapshots(
-        self, name: str, report: DataFrame, finish: Step = lambda rows: rows, keep_history: bool = True
-    ) -> LiveTable:
+    def snapshots(self, name: str, report: DataFrame, finish: Step = lambda rows: rows) -> LiveTable:
         """Append an aggregate's whole result on every trigger, marked with its batch. Reads give the newest."""
 
         def write(result: DataFrame, batch_id: int) -> None:
-            self.store_snapshot(name, finish(result), batch_id, keep_history)
+            self.store_snapshot(name, finish(result), batch_id)
 
         schema = finish(no_rows(self.spark, report.schema)).schema
         query = self.start(name, report.writeStream.outputMode("complete").foreachBatch(write))
         return LiveTable(query, lambda: self.store.read_last_batch(name, schema))
 
-    def store_snapshot(self, name: str, rows: DataFrame, batch_id: int, keep_history: bool = True) -> None:
-        """Store one trigger's result. Without history, it takes the place of the newest batch."""
-        if not (keep_history and self.keep_history):
-            batch_id = self.store.last_batch_id(name) or 0
-        self.store.append_batch(name, rows, batch_id)
+    def store_snapshot(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Store one trigger's result. Without history, it then takes the place of the one before it."""
+        self.store.append_batch(name, rows, batch_id, retire=None if self.keep_history else batch_id - 1)
 
     def upserts(self, name: str, report: DataFrame, key: Sequence[str]) -> LiveTable:
         """Keep an aggregate's current row per key. A trigger writes only the keys that it changed."""
@@ -119,13 +118,46 @@ class Outlet:
         writer = report.writeStream.outputMode("update").foreachBatch(lambda rows, batch: _upsert(table, rows, batch))
         return LiveTable(self.start(name, writer), lambda: table.read().drop(BATCH_ID))
 
+    def merges(
+        self,
+        name: str,
+        rows: DataFrame,
+        condense: Step,
+        merge: Callable[[DataFrame, Earlier], DataFrame],
+        schema: StructType,
+        key: Sequence[str],
+    ) -> LiveTable:
+        """Keep a table whose state is the table itself, so that a trigger writes only the rows that it changes.
+
+        Each batch is condensed and stored, and `merge` makes the changed rows of that and the earlier table. It never
+        sees what its own batch has written, so a replay gives the same rows again.
+        """
+        table = self._keyed_table(name, schema, key)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            is_earlier = F.col(BATCH_ID) < batch_id
+            if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+                table.compact(is_earlier)
+            with Scratch(self.spark) as scratch:
+                changed = merge(scratch.store(condense(batch)), lambda only: table.read(is_earlier & only).drop(BATCH_ID))
+                table.upsert(changed.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
+
+        return LiveTable(self.start(name, rows.writeStream.foreachBatch(write)), lambda: table.read().drop(BATCH_ID))
+
     def derived_upserts(
-        self, name: str, tallies: DataFrame, tally_key: Sequence[str], derive: Step, key: Sequence[str]
+        self,
+        name: str,
+        tallies: DataFrame,
+        tally_key: Sequence[str],
+        derive: Step,
+        key: Sequence[str],
+        cumulative: bool = False,
     ) -> LiveTable:
         """Keep a report that a stream cannot express, such as a ranking, by deriving it from upserted tallies.
 
-        Both keys begin with the same period column. A trigger rewrites the report from the earliest period that
-        it changed, and leaves older ones alone. A row that `derive` has given must never disappear later.
+        Both keys begin with the same period column. A trigger derives the report from the earliest period that
+        it changed, and reads no older tallies. A `cumulative` report has the columns of its tallies, and its last
+        unchanged period stands in for all older ones. A row that `derive` has given must never disappear later.
         """
         period = key[0]
         stored_tallies = self._keyed_table(f"{name}_tallies", tallies.schema, tally_key)
@@ -134,7 +166,11 @@ class Outlet:
         def write(changed: DataFrame, batch_id: int) -> None:
             _upsert(stored_tallies, changed, batch_id)
             since = stored_tallies.upserted_rows().where(F.col(BATCH_ID) == batch_id).agg(F.min(period)).scalar()
-            _upsert(report, derive(stored_tallies.read()).where(F.col(period) >= since), batch_id)
+            recent = stored_tallies.read(F.col(period) >= since)
+            if cumulative:
+                last_unchanged = report.upserted_rows(F.col(period) < since).agg(F.max(period)).scalar()
+                recent = recent.unionByName(report.read(F.col(period) == last_unchanged))
+            _upsert(report, derive(recent).where(F.col(period) >= since), batch_id)
 
         query = self.start(name, tallies.writeStream.outputMode("update").foreachBatch(write))
         return LiveTable(query, lambda: report.read().drop(BATCH_ID))

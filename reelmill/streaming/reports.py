@@ -17,6 +17,13 @@ from reelmill.streaming.outlet import LiveTable, Outlet, Step
 WINDOW_LENGTH, WINDOW_SLIDE = "60 seconds", "30 seconds"
 WINDOWS_SHOWN = 10
 
+# The tables of the reports that `start_dashboard` starts.
+LIVE_REPORTS = {
+    "publisher": "top_critic_reviews_by_publisher",
+    "title": "critic_reviews_per_title",
+    "window": "newest_fresh_windows",
+}
+
 
 def sliding_window() -> Column:
     """The two overlapping windows that a message falls in. They are aligned to the epoch and exclude their end."""

@@ -43,7 +43,12 @@ def archive_account(archive: DataFrame) -> DataFrame:
 
 
 def distinct_reviews(messages: DataFrame, outlet: Outlet) -> LiveTable:
-    """Append each review the first time it comes, however much later and in whatever spelling it is resent.
+    """Append each review the first time it comes, however much later and in whatever spelling it is resent."""
+    return outlet.append("distinct_reviews", first_copies(messages).select(*CRITIC_REVIEWS.names))
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """The stream of readable reviews without resends, each with the `digest` of its fields.
 
     State holds digests, not texts. Deduplicating per lane first keeps a flood of copies away from a single task.
     """
@@ -52,5 +57,4 @@ def distinct_reviews(messages: DataFrame, outlet: Outlet) -> LiveTable:
         fingerprint(CRITIC_REVIEWS.names).alias("digest"),
         F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(DEDUPLICATION_LANES)).alias("lane"),
     )
-    first_copies = reviews.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
-    return outlet.append("distinct_reviews", first_copies.select(*CRITIC_REVIEWS.names))
+    return reviews.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])

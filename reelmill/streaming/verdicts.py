@@ -1,19 +1,22 @@
 """Following each critic's verdict on each title."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from reelmill.functions.critics import FRESH, ROTTEN, has_verdict, is_fresh, is_rotten
 from reelmill.ingest.messages import decode
-from reelmill.operators.skew import lookup_join
+from reelmill.operators.skew import SLICES_PER_PARTITION, every_slice, lookup_join, repeat_rows
 from reelmill.schemas import LINK, with_columns
-from reelmill.session import cached
+from reelmill.session import cached, shuffle_width
 from reelmill.sources.tables import BATCH_ID, no_rows, read_partitions, replace_batch
 from reelmill.streaming.outlet import LiveTable, Outlet
 
 _KEY = (LINK, "critic_name")
 
+# The comparisons of one critic and title are cut into slices of about this many.
+PAIRS_PER_SLICE = 100_000
+
 
 def latest_verdicts(messages: DataFrame, outlet: Outlet) -> LiveTable:
     """Keep each critic's current verdict on each title. A message that arrives late never overrides a newer one."""
@@ -49,9 +52,9 @@ def verdict_changes(messages: DataFrame, outlet: Outlet, within_minutes: int = 3
             slots = {row.slot + step for row in arrived.select("slot").distinct().collect() for step in (-1, 0, 1)}
         nearby = read_partitions(outlet.spark, log, log_schema, "slot", slots)
         with cached(_contested(nearby, batch_id)) as contested:
-            outlet.store.append_batch(name, _reversals(contested, batch_id, span_micros), batch_id)
+            outlet.store.append_batch(name, _reversals(contested, span_micros), batch_id)
 
-    schema = _reversals(no_rows(outlet.spark, log_schema), 0, span_micros).schema
+    schema = _reversals(_contested(no_rows(outlet.spark, log_schema), 0), span_micros).schema
     query = outlet.start(name, verdicts.writeStream.foreachBatch(write))
     return LiveTable(query, lambda: outlet.store.read_all_batches(name, schema))
 
@@ -61,29 +64,38 @@ def _attributed_verdicts(messages: DataFrame) -> DataFrame:
 
 
 def _contested(logged: DataFrame, batch_id: int) -> DataFrame:
-    """The verdicts of those critics and titles that have both kinds, and at least one from this batch."""
-    is_contested = F.bool_or(is_fresh()) & F.bool_or(is_rotten()) & (F.max(BATCH_ID) == batch_id)
-    keys = logged.groupBy(*_KEY).agg(is_contested.alias("is_contested")).where("is_contested")
-    return lookup_join(logged, keys, _KEY, "left_semi")
-
-
-def _reversals(logged: DataFrame, batch_id: int, span_micros: int) -> DataFrame:
-    """The close pairs of opposite verdicts that this batch completes, so that each is reported exactly once.
+    """The verdicts of those critics and titles that have both kinds, and at least one from this batch.
 
-    Both sides come straight from a shuffle, which lets Spark split a skewed partition of either.
+    Equal verdicts become one row, with the number of `copies`, the `old` ones among them, and their key's `slices`.
     """
-
-    def side(verdict: str, prefix: str) -> DataFrame:
-        renamed = {"msg_time": f"{prefix}_time", BATCH_ID: f"{prefix}_batch"}
-        return logged.where(F.col("review_type") == verdict).drop("review_type").withColumnsRenamed(renamed)
-
-    neighbouring = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-    pairs = side(FRESH, "fresh").join(side(ROTTEN, "rotten").withColumn("slot", neighbouring), [*_KEY, "slot"])
-    gap = F.unix_micros("fresh_time") - F.unix_micros("rotten_time")
-    is_new = F.greatest("fresh_batch", "rotten_batch") == batch_id
-    return pairs.where(is_new & F.abs(gap).between(1, span_micros)).select(
+    pairs = F.count_if(is_fresh()).cast("double") * F.count_if(is_rotten())
+    most_slices = shuffle_width(logged.sparkSession) * SLICES_PER_PARTITION
+    slices = F.least(F.ceil(pairs / PAIRS_PER_SLICE), F.lit(most_slices))
+    keys = logged.groupBy(*_KEY).agg(F.when(F.max(BATCH_ID) == batch_id, slices).alias("slices")).where("slices > 0")
+    equal = lookup_join(logged, keys, _KEY).groupBy(*_KEY, "slices", "slot", "review_type", "msg_time")
+    return equal.agg(F.count("*").alias("copies"), F.count_if(F.col(BATCH_ID) < batch_id).alias("old"))
+
+
+def _reversals(contested: DataFrame, span_micros: int) -> DataFrame:
+    """The close pairs of opposite verdicts that this batch completes, so that each is reported exactly once."""
+    return repeat_rows(_tallied_reversals(contested, span_micros), "copies").drop("copies")
+
+
+def _tallied_reversals(contested: DataFrame, span_micros: int) -> DataFrame:
+    def side(verdict: str, prefix: str, slot: Column, part: Column) -> DataFrame:
+        rows = contested.where(F.col("review_type") == verdict).withColumn("slot", slot).withColumn("slice", part)
+        own = F.struct("msg_time", "copies", "old").alias(prefix)
+        return rows.select(*address, own).repartition(shuffle_width(contested.sparkSession), *address)
+
+    address, slot = [*_KEY, "slot", "slice"], F.col("slot")
+    fresh = side(FRESH, "fresh", slot, F.pmod(F.xxhash64("msg_time"), "slices"))
+    rotten = side(ROTTEN, "rotten", F.explode(F.sequence(slot - 1, slot + 1)), every_slice("slices"))
+    gap = F.unix_micros("fresh.msg_time") - F.unix_micros("rotten.msg_time")
+    pairs = fresh.join(rotten.hint("shuffle_merge"), address).where(F.abs(gap).between(1, span_micros))
+    return pairs.select(
         *_KEY,
-        F.least("fresh_time", "rotten_time").alias("first_time"),
-        F.greatest("fresh_time", "rotten_time").alias("second_time"),
+        F.least("fresh.msg_time", "rotten.msg_time").alias("first_time"),
+        F.greatest("fresh.msg_time", "rotten.msg_time").alias("second_time"),
         F.when(gap > 0, FRESH).otherwise(ROTTEN).alias("new_type"),
+        (F.col("fresh.copies") * F.col("rotten.copies") - F.col("fresh.old") * F.col("rotten.old")).alias("copies"),
     )

@@ -4,18 +4,21 @@ Where `lateness` is optional, leaving it out lets a message correct its period h
 such as "1 hour", makes the job forget older periods and ignore messages for them, which bounds its state.
 """
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.analytics.facts import having, title_genres, total, verdict_tallies
+from reelmill.analytics.facts import having, least_titles, title_genres, total, verdict_tallies
 from reelmill.functions.critics import has_verdict, is_fresh, is_rotten, is_top_critic
 from reelmill.functions.numbers import ratio_of_sums
 from reelmill.functions.sketches import distinct_estimate
 from reelmill.ingest.messages import decode
 from reelmill.operators.ranking import top_per_group
 from reelmill.schemas import LINK
-from reelmill.session import setting
-from reelmill.streaming.outlet import LiveTable, Outlet
+from reelmill.sources.folders import materialize
+from reelmill.streaming.outlet import Earlier, LiveTable, Outlet
 from reelmill.streaming.reports import review_count, sliding_window
 
 
@@ -65,9 +68,10 @@ def fresh_share_by_genre(
     """Keep each hour's number of verdicts and their Fresh share per genre. Titles are tallied before the join."""
     verdicts = having(_timely(messages, lateness), LINK).where(has_verdict())
     tallies = verdicts.groupBy(F.window("msg_time", "1 hour"), LINK).agg(*verdict_tallies())
+    genres = materialize(title_genres(catalog))
 
     def per_genre(per_title: DataFrame) -> DataFrame:
-        groups = per_title.join(title_genres(catalog), LINK).groupBy("hour_start", "genre")
+        groups = per_title.join(genres, LINK).groupBy("hour_start", "genre")
         return groups.agg(total("verdict_count"), ratio_of_sums("fresh_count", "verdict_count").alias("fresh_share"))
 
     return outlet.derived_upserts(
@@ -90,7 +94,7 @@ def trending_titles(
     """Keep the most reviewed catalogued titles of every period; ties go to the lesser link."""
     linked = having(_timely(messages, lateness), LINK)
     tallies = linked.groupBy(F.window("msg_time", period), LINK).agg(review_count())
-    titles = catalog.groupBy(LINK).agg(F.min("movie_title").alias("movie_title"))
+    titles = materialize(least_titles(catalog))
 
     def leaders(per_title: DataFrame) -> DataFrame:
         ranked = top_per_group(per_title.join(titles, LINK), ["window_start"], [F.desc("review_count"), LINK], count)
@@ -114,9 +118,9 @@ def publisher_history(messages: DataFrame, outlet: Outlet) -> LiveTable:
     # Other messages are tallied too, with a count of 0, because they alone can bring about a snapshot.
     publisher = F.when(is_top_critic(), F.col("publisher_name")).alias("publisher_name")
     hourly = decode(messages).groupBy(F.window("msg_time", "1 hour"), publisher)
-    tallies = _with_bounds(hourly.agg(F.count_if(is_top_critic()).alias("added")), end="snapshot_end")
+    tallies = _with_bounds(hourly.agg(F.count_if(is_top_critic()).alias("review_count")), end="snapshot_end")
     key = ["snapshot_end", "publisher_name"]
-    return outlet.derived_upserts("publisher_history", tallies, tally_key=key, derive=_running_totals, key=key)
+    return outlet.derived_upserts("publisher_history", tallies, key, _running_totals, key, cumulative=True)
 
 
 def _running_totals(hourly: DataFrame) -> DataFrame:
@@ -125,11 +129,11 @@ def _running_totals(hourly: DataFrame) -> DataFrame:
     snapshots = calendar.select(F.posexplode("hours").alias("number", "snapshot_end"), F.size("hours").alias("limit"))
     timeline = Window.partitionBy("publisher_name").orderBy("number")
     spans = (
-        hourly.where(F.col("added") > 0)
+        hourly.where(F.col("review_count") > 0)
         .join(snapshots, "snapshot_end")
         .select(
             "publisher_name",
-            F.sum("added").over(timeline).alias("review_count"),
+            F.sum("review_count").over(timeline).alias("review_count"),
             F.sequence("number", F.coalesce(F.lead("number").over(timeline), "limit") - 1).alias("numbers"),
         )
     )
@@ -137,22 +141,41 @@ def _running_totals(hourly: DataFrame) -> DataFrame:
     return carried.select("snapshot_end", "publisher_name", "review_count")
 
 
-def publisher_sessions(messages: DataFrame, outlet: Outlet, silence: str = "5 minutes") -> LiveTable:
-    """Group each publisher's messages into sessions that more than `silence` separates; open ones are shown too."""
-    sessions = (
-        decode(messages)
-        .where(F.col("publisher_name") != "")
-        .groupBy("publisher_name", F.session_window("msg_time", silence))
-        .agg(
-            F.min("msg_time").alias("first_time"),
-            F.max("msg_time").alias("last_time"),
-            review_count(),
-            F.count_if(is_top_critic()).alias("top_critic_reviews"),
-        )
-    )
-    # Without this, Spark shuffles every single message of a big publisher to one task before it merges them.
-    with setting(messages.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-        return outlet.snapshots("publisher_sessions", sessions.drop("session_window"), keep_history=False)
+def publisher_sessions(messages: DataFrame, outlet: Outlet, silence: timedelta = timedelta(minutes=5)) -> LiveTable:
+    """Group each publisher's messages into sessions that more than `silence` separates; open ones are shown too.
+
+    A trigger reads only the sessions that end near or after its earliest message, and writes only those it touches.
+    """
+    reviews = decode(messages).where(F.col("publisher_name") != "")
+
+    def fragments(batch: DataFrame) -> DataFrame:
+        # All messages of a slot as long as the silence are in one session, so a flood shrinks before it is shuffled.
+        slot = F.window("msg_time", f"{silence // timedelta(microseconds=1)} microseconds")
+        bounds = F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time")
+        top_critics = F.count_if(is_top_critic()).alias("top_critic_reviews")
+        return batch.groupBy("publisher_name", slot).agg(*bounds, review_count(), top_critics).drop("window")
+
+    merge, key = partial(_merge_sessions, silence), ["publisher_name", "first_time"]
+    table = outlet.merges("publisher_sessions", reviews, fragments, merge, fragments(reviews).schema, key)
+    return table.viewed(lambda sessions: sessions.where(F.col("review_count") > 0))
+
+
+def _merge_sessions(silence: timedelta, arrived: DataFrame, earlier: Earlier) -> DataFrame:
+    """The sessions that new fragments begin, extend or join. One that goes up in another stays with a count of 0."""
+    reach = arrived.agg(F.min("first_time") - silence).scalar()
+    recent = earlier(F.col("last_time") >= reach).where(F.col("review_count") > 0)
+    parts = arrived.withColumn("is_new", F.lit(True)).unionByName(recent.withColumn("is_new", F.lit(False)))
+    timeline = Window.partitionBy("publisher_name").orderBy("first_time")
+    reached = F.max("last_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + silence
+    opening = F.when(reached.isNull() | (F.col("first_time") > reached), F.col("first_time"))
+    placed = parts.withColumn("opening", opening).withColumn("opening", F.max("opening").over(timeline))
+    is_touched = F.bool_or("is_new").over(Window.partitionBy("publisher_name", "opening"))
+    touched = placed.withColumn("is_touched", is_touched).where("is_touched")
+
+    joined = touched.withColumn("first_time", F.col("opening"))
+    vacated = touched.where("NOT is_new").withColumns(dict.fromkeys(["review_count", "top_critic_reviews"], F.lit(0)))
+    figures = F.max("last_time").alias("last_time"), total("review_count"), total("top_critic_reviews")
+    return joined.union(vacated).groupBy("publisher_name", "first_time").agg(*figures)
 
 
 def _timely(messages: DataFrame, lateness: str | None) -> DataFrame:

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelmill.ingest.messages import recover
 from reelmill.plans import streams
@@ -16,7 +17,7 @@ from reelmill.schemas import CRITIC_REVIEWS
 from reelmill.sources.feeds import FolderFeed
 from reelmill.sources.stores import open_store
 from reelmill.streaming import outlet as outlets
-from reelmill.streaming import reports, tracking, windows
+from reelmill.streaming import reports, tracking, verdicts, windows
 from reelmill.streaming.outlet import LiveTable, Outlet, await_all
 from tests.building import add_rows, at, critique, forget_last_commit, messages, table, title, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -39,6 +40,7 @@ ORDER_INDEPENDENT = [
     streams.stream_distinct_reviews,
     streams.stream_latest_verdicts,
     streams.stream_verdict_changes,
+    streams.live_title_scores,
 ]
 EXAMPLE = [
     (10, critique("m/a", "c1", "Fresh")),
@@ -73,7 +75,8 @@ def scene(spark, tmp_path):
 
 
 def test_arrival_order_stops_and_replays_change_nothing(spark, tmp_path):
-    data, output = write_tables(tmp_path / "data", movie_catalog=ODD_TABLES["movie_catalog"]), tmp_path / "out"
+    landed = {name: ODD_TABLES[name] for name in ("movie_catalog", "critic_reviews")}
+    data, output = write_tables(tmp_path / "data", **landed), tmp_path / "out"
     shuffled = random.Random(5).sample(ODD_TABLES["critic_messages"], len(ODD_TABLES["critic_messages"]))
 
     def run_all():
@@ -173,6 +176,44 @@ def test_a_late_message_joins_two_sessions(scene):
     assert_same_rows(joined, [("p1", at(0), at(600), 3, 2), ("p1", at(900.001), at(900.001), 1, 1)])
 
 
+def test_a_trigger_writes_only_the_sessions_that_it_touches_even_when_replayed(spark, scene, monkeypatch):
+    monkeypatch.setattr(outlets, "BATCHES_PER_COMPACTION", 1)
+    other = critique(publisher_name="p2")
+    scene.run(streams.stream_publisher_sessions, (0, critique()), (9_000, critique()), (9_000, other))
+    scene.run(streams.stream_publisher_sessions, (9_100, critique()))
+    assert spark.read.parquet(f"{scene.output}/publisher_sessions/_upserts/changes").where("batch_id = 1").count() == 1
+    forget_last_commit(scene.output)
+    expected = [("p1", at(0), at(0), 1, 1), ("p1", at(9_000), at(9_100), 2, 2), ("p2", at(9_000), at(9_000), 1, 1)]
+    assert_same_rows(scene.run(streams.stream_publisher_sessions), expected)
+
+
+def test_a_new_snapshot_starts_from_the_stored_one_and_needs_no_old_tally(scene):
+    scene.run(streams.stream_snapshot_history, (0, critique()), (3_600, critique()))
+    for path in (scene.output / "publisher_history_tallies").rglob("*.parquet"):
+        path.unlink()
+    history = scene.run(streams.stream_snapshot_history, (7_200, critique()))
+    assert_same_rows(history, [(at(hours * 3_600), "p1", hours) for hours in (1, 2, 3)])
+
+
+def test_a_flood_on_one_critic_and_title_is_compared_in_many_tasks(spark, scene, monkeypatch):
+    monkeypatch.setattr(verdicts, "PAIRS_PER_SLICE", 100)
+    flood = [(second, critique(review_type="Rotten" if second % 2 else "Fresh")) for second in range(120)]
+    scene.run(streams.stream_verdict_changes, *flood)
+    assert scene.run(streams.stream_verdict_changes, *flood[:2] * 2).count() == 62 * 62
+    logged = spark.read.parquet(f"{scene.output}/verdict_log")
+    pairs = verdicts._tallied_reversals(verdicts._contested(logged, 1), 10**9)
+    assert max(count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()) < 60 * 60 / 3
+
+
+def test_a_review_on_both_the_feed_and_the_history_counts_once(scene):
+    landed, new = critique(review_score=None), critique(review_type="Rotten")
+    add_rows(scene.data, "critic_reviews", [landed, landed, critique("m/b"), critique("")])
+    add_rows(scene.data, "movie_catalog", [title(movie_title="Zeta"), title()])
+    scene.run(streams.live_title_scores, (0, critique(review_score="")), (1, new))
+    scores = scene.run(streams.live_title_scores, (2, new), (3, critique("m/c")))
+    assert_same_rows(scores, [("m/a", "Alpha", 1, 1, 1.0, 0.5), ("m/b", None, 1, 0, 1.0, 1.0), ("m/c", None, 0, 1, None, 1.0)])
+
+
 def test_a_reversal_is_reported_once_across_a_stop(scene):
     rotten = critique(review_type="Rotten")
     assert scene.run(streams.stream_verdict_changes, (100, critique()), (100, rotten)).isEmpty()
