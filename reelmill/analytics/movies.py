@@ -81,8 +81,17 @@ def movie_rating_trend(reviews: DataFrame, trailing_months: int = 12) -> DataFra
 
 def review_bursts(reviews: DataFrame, min_reviews: int = 10, factor: int = 5, prior_days: int = 28) -> DataFrame:
     """The days on which a movie draws at least `min_reviews` and `factor` times its recent daily mean."""
+    return bursts_among(daily_tallies(reviews), min_reviews, factor, prior_days)
+
+
+def daily_tallies(reviews: DataFrame) -> DataFrame:
+    """The `rating_tallies` of each movie and `review_day`."""
     facts = with_numeric_rating(dated(having(reviews, "movie_id")))
-    days = facts.groupBy("movie_id", "review_day").agg(*rating_tallies())
+    return facts.groupBy("movie_id", "review_day").agg(*rating_tallies())
+
+
+def bursts_among(days: DataFrame, min_reviews: int = 10, factor: int = 5, prior_days: int = 28) -> DataFrame:
+    """`review_bursts`, from the `daily_tallies`."""
     prior = Window.partitionBy("movie_id").orderBy("day_index").rangeBetween(-prior_days, -1)
     compared = days.withColumn("day_index", F.unix_date("review_day")).select(
         "movie_id",

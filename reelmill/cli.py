@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import os
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.lake import accounts, deliveries, publishing
 from reelmill.lake.refresh import STAGES, refresh
+from reelmill.lake.versions import ReportVersions
 from reelmill.lake.zones import DELIVERY_KEYS, SOURCE_FORMATS, CleanedZone, RawZone, UnfinishedDataset, source_paths
 from reelmill.plans.registry import STREAM_JOBS, TABLE_JOBS
 from reelmill.schemas import CRITIC_REVIEWS, DELIVERED_LINES
@@ -16,7 +18,7 @@ from reelmill.session import build_session
 from reelmill.sources.feeds import open_feed
 from reelmill.sources.files import stream_csv
 from reelmill.sources.folders import OverlappingPaths
-from reelmill.sources.stores import Store, open_store
+from reelmill.sources.stores import RenamingStore, Store, open_store
 from reelmill.streaming.outlet import Outlet, await_all
 from reelmill.streaming.producer import publish_reviews
 from reelmill.streaming.reports import start_dashboard
@@ -40,18 +42,21 @@ def _repeatable(metavar: str, description: str) -> dict:
 OPTIONS = {
     "source": {"help": "folder with reviews.json, movies.json, movie_catalog.csv and critic_reviews.csv"},
     "file": _repeatable("DATASET=NAME", "another file name for a dataset in the source folder"),
-    "extra-columns": {"action": "store_true", "help": "keep columns beyond the declared ones"},
+    "declared-only": {"action": "store_true", "help": "leave undeclared columns in the raw zone"},
     "single-line": {"action": "store_true", "help": "split large CSV files; they must have no quoted line breaks"},
     "raw": {"help": "folder of the raw zone"},
     "cleaned": {"help": "folder of the cleaned zone"},
     "target": {"help": "folder or jdbc: URL for report tables"},
     "jdbc-option": _repeatable("NAME=VALUE", "a JDBC option, such as user=reports"),
     "password-env": {"metavar": "VARIABLE", "help": "environment variable that holds the database password"},
-    "table": _repeatable("REPORT=TABLE", "another database table name for a report"),
+    "table": _repeatable("REPORT=TABLE", "another table name for a report"),
+    "column": _repeatable("REPORT.COLUMN=NAME", "another name for a column of a report"),
     "run-id": {"help": "names this refresh; the same id resumes it"},
     "stop-after": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to run"},
     "dataset": {"choices": list(DELIVERY_KEYS), "help": "the cleaned table to merge into"},
     "lines": {"help": "Parquet table of delivered lines: line_id, delivery_date, line_text"},
+    "review-lines": {"help": "Parquet table of delivered review lines"},
+    "movie-lines": {"help": "Parquet table of delivered movie lines"},
     "into": {"help": "folder of the new cleaned zone"},
     "csv": {"help": "header CSV file, or folder of such files, with critic reviews"},
     "feed": {"help": "kafka://host:port/topic, or a folder"},
@@ -63,8 +68,8 @@ OPTIONS = {
     "data": {"help": "folder with the input tables as <name>.parquet"},
     "rows": {"type": int, "default": 20, "help": "how many result rows to print"},
 }
-_READING = ("extra-columns", "single-line")
-_DATABASE = ("jdbc-option", "password-env", "table")
+_READING = ("declared-only", "single-line")
+_DATABASE = ("jdbc-option", "password-env", "table", "column")
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,7 +83,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the cleaned zone from the raw zone."""
     raw, cleaned = _raw_zone(spark, args), CleanedZone(spark, args.cleaned)
     cleaned.build(raw)
-    _show_account(accounts.cleaning_account(raw, cleaned))
+    _show_account(accounts.cleaning_account(cleaned))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +105,14 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     deliveries.merge_deliveries(CleanedZone(spark, args.cleaned), args.dataset, lines)
 
 
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge each new day's deliveries, and publish a dated version of the nine reports."""
+    paths = {"reviews": args.review_lines, "movies": args.movie_lines}
+    lines = {name: spark.read.schema(DELIVERED_LINES).parquet(path) for name, path in paths.items()}
+    days = ReportVersions(_store(spark, args)).run(CleanedZone(spark, args.cleaned), lines)
+    print("Days published:", ", ".join(map(str, days)) or "none")
+
+
 def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a new cleaned zone in which all merged deliveries are plain rows."""
     CleanedZone(spark, args.cleaned).fold_into(CleanedZone(spark, args.into))
@@ -109,7 +122,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the critic reviews in CSV files to the feed."""
     feed = open_feed(spark, args.feed, dict(args.feed_option))
     outlet = Outlet(spark, args.output, interval=args.interval)
-    publish_reviews(stream_csv(spark, args.csv, CRITIC_REVIEWS), feed, outlet).awaitTermination()
+    reviews = stream_csv(spark, args.csv, CRITIC_REVIEWS, multi_line=not args.single_line)
+    publish_reviews(reviews, feed, outlet).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,7 +166,7 @@ def _sources(args: argparse.Namespace) -> dict[str, str]:
 
 
 def _raw_zone(spark: SparkSession, args: argparse.Namespace) -> RawZone:
-    return RawZone(spark, args.raw, extra_columns=args.extra_columns, multi_line=not args.single_line)
+    return RawZone(spark, args.raw, declared_only=args.declared_only, multi_line=not args.single_line)
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -161,7 +175,13 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
         if args.password_env not in os.environ:
             raise UsageError(f"the environment variable {args.password_env} is not set")
         options["password"] = os.environ[args.password_env]
-    return open_store(spark, args.target, options, dict(args.table))
+    columns = defaultdict(dict)
+    for name, stored in args.column:
+        report, dot, column = name.partition(".")
+        if not dot:
+            raise UsageError(f"expected REPORT.COLUMN=NAME, got {name!r}")
+        columns[report][column] = stored
+    return RenamingStore(open_store(spark, args.target, options), dict(args.table), columns)
 
 
 def _job_arguments(spark: SparkSession, args: argparse.Namespace, job: Callable) -> dict:
@@ -206,8 +226,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_report, ["cleaned", "target"], _DATABASE)
     command(_refresh, ["source", "raw", "cleaned", "target", "run-id"], ["stop-after", "file", *_READING, *_DATABASE])
     command(_merge, ["dataset", "lines", "cleaned"], [])
+    command(_daily, ["review-lines", "movie-lines", "cleaned", "target"], _DATABASE)
     command(_fold, ["cleaned", "into"], [])
-    command(_publish, ["csv", "feed", "output"], ["feed-option", "interval"])
+    command(_publish, ["csv", "feed", "output"], ["feed-option", "interval", "single-line"])
     streaming = ["feed-option", "interval", "lateness", "latest-only"]
     stream = command(_stream, ["feed", "output"], [*streaming, "cleaned", "raw", *_READING, "target", *_DATABASE])
     stream.add_argument("jobs", nargs="*", metavar="JOB")

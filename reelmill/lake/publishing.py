@@ -10,7 +10,9 @@ from reelmill.analytics import dashboard
 from reelmill.lake.zones import CleanedZone
 from reelmill.operators.combine import run_together
 from reelmill.operators.ranking import sort_evenly
-from reelmill.sources.stores import Store
+from reelmill.sources.stores import RenamingStore, Store
+from reelmill.streaming.outlet import Outlet, await_all
+from reelmill.streaming.reports import LIVE_REPORTS, start_dashboard
 
 
 @dataclass(frozen=True)
@@ -59,3 +61,17 @@ def publish_reports(cleaned: CleanedZone, store: Store) -> dict[str, DataFrame]:
     """Replace the tables of all reports, and return them as stored."""
     tables = {name: cleaned.read(name) for name in ("reviews", "movies")}
     return run_together(cleaned.spark, lambda name: REPORTS[name].publish(tables.get, store), REPORTS)
+
+
+def publish_dashboard(
+    cleaned: CleanedZone, messages: DataFrame, catalog: DataFrame, store: RenamingStore, checkpoint_dir: str
+) -> dict[str, DataFrame]:
+    """Publish the batch reports, and the live ones over all waiting messages. Returns them as a dashboard sees them."""
+    publish_reports(cleaned, store)
+    live = start_dashboard(messages, Outlet(cleaned.spark, checkpoint_dir, store), catalog)
+    await_all(live.values())
+    stored = {name: store.target.read(store.table(name)) for name in REPORTS}
+    for item, name in LIVE_REPORTS.items():
+        schema = store.stored_schema(name, live[item].read().schema)
+        stored[name] = store.target.read_last_batch(store.table(name), schema)
+    return stored

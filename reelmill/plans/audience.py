@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.analytics import estimates, genres, movies, networks, users, wording
+from reelmill.analytics import campaigns, estimates, genres, movies, networks, users, wording
 from reelmill.plans import _inputs as inputs
 from reelmill.sources.stores import open_store
 
@@ -42,6 +42,11 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.review_bursts(inputs.reviews(spark, data_dir))
 
 
+def review_burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A movie's attention and rating in the year after a burst, beside what comparable movies suggest."""
+    return campaigns.review_burst_impact(inputs.reviews(spark, data_dir), inputs.movies(spark, data_dir))
+
+
 def genre_popularity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres ranked by the reviews written each year."""
     return genres.genre_popularity_by_year(inputs.reviews(spark, data_dir), inputs.movies(spark, data_dir))

@@ -5,15 +5,27 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.analytics import dashboard
-from reelmill.lake.accounts import report_account
-from reelmill.lake.publishing import REPORTS, publish_reports
-from reelmill.lake.zones import CLEANING_RULES, CleanedZone
+from reelmill.lake.accounts import report_account, report_column_account
+from reelmill.lake.publishing import REPORTS, publish_dashboard, publish_reports
+from reelmill.lake.zones import CleanedZone
 from reelmill.operators.combine import run_together
 from reelmill.plans import _inputs as inputs
 from reelmill.sources.folders import output_folder
-from reelmill.sources.stores import open_store
+from reelmill.sources.stores import RenamingStore, open_store
 from reelmill.sources.tables import read_table
 
+# The column names that existing dashboards expect, by report and own name.
+DASHBOARD_COLUMNS = {
+    "spoiler_share": {"spoiler_share": "avg(is_spoiler)"},
+    "rating_by_year": {"avg_rating": "avg(rating)"},
+    "rating_by_duration": {"avg_rating": "avg(rating)"},
+    "rating_by_genre": {"avg_rating": "avg(rating)"},
+    "review_vs_listed_rating": {"avg_review_rating": "avg(professional_rating)", "listed_rating": "client_rating"},
+    "top_critic_reviews_by_publisher": {"review_count": "NumOfTopCriticsPublisher"},
+    "critic_reviews_per_title": {"review_count": "NumberOfCritics"},
+    "newest_fresh_windows": {"window_json": "window", "review_count": "count"},
+}
+
 
 def curate_reviews(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Replace the cleaned reviews table: sparse rows dropped, the spoiler flag made 0 or 1."""
@@ -33,11 +45,31 @@ def publish_batch_reports(
     cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Clean once, replace all nine report tables from the cleaned zone, and return their control totals."""
-    cleaned = CleanedZone(spark, output_folder(spark, cleaned_dir))
-    run_together(spark, lambda name: cleaned.load(name, read_table(spark, data_dir, name)), CLEANING_RULES)
+    cleaned = _clean(spark, data_dir, cleaned_dir)
     return report_account(publish_reports(cleaned, open_store(spark, target, jdbc_options)))
 
 
+def publish_dashboard_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str | None = None,
+    tables: Mapping[str, str] | None = None,
+    columns: Mapping[str, Mapping[str, str]] = DASHBOARD_COLUMNS,
+) -> DataFrame:
+    """Publish the batch and live reports under the names that existing dashboards expect, and measure each column."""
+    folder = output_folder(spark, output_dir)
+    store = RenamingStore(open_store(spark, target or f"{folder}/reports"), tables or {}, columns)
+    sources = inputs.message_stream(spark, data_dir), inputs.catalog(spark, data_dir)
+    return report_column_account(publish_dashboard(_clean(spark, data_dir, f"{folder}/cleaned"), *sources, store, folder))
+
+
+def _clean(spark: SparkSession, data_dir: str, cleaned_dir: str | None) -> CleanedZone:
+    cleaned = CleanedZone(spark, output_folder(spark, cleaned_dir))
+    run_together(spark, lambda name: cleaned.load(name, read_table(spark, data_dir, name)), ["reviews", "movies"])
+    return cleaned
+
+
 def spoiler_share(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The fraction of user reviews that are marked as spoilers."""
     return _publish("spoiler_share", spark, data_dir, target)

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from reelmill.ingest import intake
 from reelmill.lake import deliveries
+from reelmill.lake.history import RatingHistory, reviews_per_period
+from reelmill.lake.versions import ReportVersions
 from reelmill.lake.zones import CleanedZone
 from reelmill.plans import _inputs as inputs
-from reelmill.schemas import CRITIC_REVIEWS, REVIEWS
+from reelmill.schemas import CRITIC_REVIEWS, REVIEWS, UNDECLARED
 from reelmill.sources.folders import output_folder
 from reelmill.sources.stores import open_store
 from reelmill.sources.tables import read_table, stream_table
 from reelmill.streaming.outlet import Outlet
 
+_LINES = {"reviews": "review_lines", "movies": "movie_lines"}
+
 
 def read_review_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the delivered review lines; broken ones are flagged, and quarantined with their original text."""
@@ -32,12 +36,12 @@ def read_critic_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def upsert_movie_deliveries(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Merge revised and new movies into the cleaned movies table."""
-    return _merge(spark, data_dir, cleaned_dir, "movies", "movie_lines").drop("plot_summary")
+    return _merge(spark, data_dir, cleaned_dir, "movies").drop("plot_summary")
 
 
 def merge_review_deliveries(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Merge edited and new reviews into the cleaned reviews table."""
-    return _merge(spark, data_dir, cleaned_dir, "reviews", "review_lines").drop("review_summary", "review_text")
+    return _merge(spark, data_dir, cleaned_dir, "reviews").drop("review_summary", "review_text")
 
 
 def incremental_reviews_per_movie(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -60,8 +64,40 @@ def append_reviews_by_year(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def _merge(spark: SparkSession, data_dir: str, cleaned_dir: str | None, table: str, lines: str) -> DataFrame:
+def daily_report_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Merge each day's deliveries, publish a dated version of the nine reports, and give every version's totals.
+
+    The first day is merged in a run of its own, so the job also shows that it resumes between merge and publication.
+    """
+    folder = output_folder(spark, output_dir)
+    cleaned = _cleaned_zone(spark, data_dir, f"{folder}/cleaned", *_LINES)
+    lines = {table: read_table(spark, data_dir, name) for table, name in _LINES.items()}
+    versions = ReportVersions(open_store(spark, target or f"{folder}/reports"))
+    versions.run(cleaned, lines, stop_after_merge=True)
+    versions.run(cleaned, lines)
+    return versions.account()
+
+
+def listed_rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The periods in which each listed rating held, with the reviews that were delivered in them."""
+    history = RatingHistory(spark, output_folder(spark, output_dir))
+    if not history.exists():
+        history.start(inputs.movies(spark, data_dir))
+    history.extend(read_table(spark, data_dir, "movie_lines"))
+    return reviews_per_period(history.read(), deliveries.delivered_reviews(read_table(spark, data_dir, "review_lines")))
+
+
+def _cleaned_zone(spark: SparkSession, data_dir: str, cleaned_dir: str | None, *tables: str) -> CleanedZone:
     cleaned = CleanedZone(spark, output_folder(spark, cleaned_dir))
-    if not cleaned.holds(table):
-        cleaned.load(table, read_table(spark, data_dir, table))
-    return deliveries.merge_deliveries(cleaned, table, read_table(spark, data_dir, lines)).drop("delivery_date")
+    for table in tables:
+        if not cleaned.holds(table):
+            cleaned.load(table, read_table(spark, data_dir, table))
+    return cleaned
+
+
+def _merge(spark: SparkSession, data_dir: str, cleaned_dir: str | None, table: str) -> DataFrame:
+    cleaned = _cleaned_zone(spark, data_dir, cleaned_dir, table)
+    merged = deliveries.merge_deliveries(cleaned, table, read_table(spark, data_dir, _LINES[table]))
+    return merged.drop("delivery_date", UNDECLARED)

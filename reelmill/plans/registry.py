@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from reelmill.plans import audience, critics, dashboard, deliveries, learning, quality, steps, streams
-from reelmill.streaming import reports, scoring, tracking, verdicts, windows
+from reelmill.streaming import reports, scores, scoring, tracking, verdicts, windows
 from reelmill.streaming.outlet import LiveTable
 
 TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -38,5 +38,6 @@ STREAM_JOBS: dict[str, Callable[..., LiveTable]] = {
         verdicts.latest_verdicts,
         verdicts.verdict_changes,
         scoring.verdict_scores,
+        scores.title_scores,
     )
 }

@@ -139,7 +139,8 @@ def lowest_ratings_up_to_own(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highest_ratings_up_to_own(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every review, its movie's highest rating up to its own, as a number and as text."""
-    return dashboard.rating_extremes(inputs.reviews(spark, data_dir)).select("movie_id", "best_rating", "best_text")
+    own = decimal_number(F.col("rating")).alias("best_rating"), F.col("rating").alias("best_text")
+    return inputs.reviews(spark, data_dir).select("movie_id", *own)
 
 
 def reviews_with_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:

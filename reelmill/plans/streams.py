@@ -11,7 +11,7 @@ from reelmill.plans import _inputs as inputs
 from reelmill.schemas import CRITIC_REVIEWS
 from reelmill.sources.feeds import FolderFeed
 from reelmill.sources.tables import stream_table
-from reelmill.streaming import producer, reports, scoring, tracking, verdicts, windows
+from reelmill.streaming import producer, reports, scores, scoring, tracking, verdicts, windows
 from reelmill.streaming.outlet import Outlet
 
 
@@ -126,3 +126,9 @@ def stream_verdict_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     """Learn Fresh or Rotten from the landed reviews' text, then score every review on the stream."""
     messages, landed = inputs.message_stream(spark, data_dir), inputs.critic_reviews(spark, data_dir)
     return scoring.verdict_scores(messages, Outlet(spark, output_dir), landed).result()
+
+
+def live_title_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One current critics' score per title, from the landed reviews and the feed together."""
+    messages, landed = inputs.message_stream(spark, data_dir), inputs.critic_reviews(spark, data_dir)
+    return scores.title_scores(messages, Outlet(spark, output_dir), landed, inputs.catalog(spark, data_dir)).result()

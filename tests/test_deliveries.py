@@ -6,6 +6,7 @@ import pytest
 
 from reelmill.ingest.cleaning import clean_reviews
 from reelmill.lake.deliveries import IncrementalMovieReport, merge_deliveries
+from reelmill.lake.versions import ReportVersions
 from reelmill.lake.zones import CleanedZone
 from reelmill.plans import deliveries
 from reelmill.sources.stores import FolderStore
@@ -82,7 +83,7 @@ def test_each_line_is_counted_once_even_across_a_stop(spark, tmp_path, monkeypat
     first, second = line(1, review(rating="4")), line(2, review(rating="9"), day=2)
     report.update(table(spark, "review_lines", [first]))
 
-    def stop_before_the_totals(name, rows, batch_id):
+    def stop_before_the_totals(name, rows, batch_id, **_):
         if name == report.TOTALS:
             raise OSError("stopped")
         append(name, rows, batch_id)
@@ -105,3 +106,43 @@ def test_late_reviews_join_their_year_without_touching_stored_files(spark, tmp_p
     forget_last_commit(output)
     assert_same_rows(deliveries.append_reviews_by_year(spark, data, str(output)), [(2019, 2, 1, 1), (None, 1, 1, 0)])
     assert len(stored) == 2 and all(path.exists() for path in stored)
+
+
+def test_a_version_shows_only_when_complete_and_never_holds_later_deliveries(spark, tmp_path, monkeypatch):
+    cleaned, store = CleanedZone(spark, f"{tmp_path}/cleaned"), FolderStore(spark, f"{tmp_path}/reports")
+    cleaned.load("reviews", table(spark, "reviews", [review()]))
+    cleaned.load("movies", table(spark, "movies", [movie(genre=["War"])]))
+    versions, monday, tuesday = ReportVersions(store), datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)
+    edit, revision = line(1, review(rating="3"), day=1), line(1, movie(genre=[], rating="9"), day=2)
+
+    def run(review_lines, movie_lines):
+        lines = {"reviews": table(spark, "review_lines", review_lines), "movies": table(spark, "movie_lines", movie_lines)}
+        return versions.run(cleaned, lines)
+
+    def fail_at_one_report(name, *arguments):
+        if name == "user_activity_versions":
+            raise OSError("disk full")
+        FolderStore.append_batch(store, name, *arguments)
+
+    assert run([], [revision]) == [tuesday]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(store, "append_batch", fail_at_one_report)
+        run([edit], [revision])
+    assert versions.days() == [tuesday] and versions.read("reviews_per_movie").first().avg_rating == 7
+    assert (run([edit], [revision]), run([edit], [revision])) == ([monday], [])
+    totals = {tuple(row[:2]): tuple(row[2:]) for row in versions.account().collect()}
+    assert len(totals) == 18 and totals[monday, "reviews_per_movie"] == totals[tuesday, "reviews_per_movie"] == (1, 3)
+    assert (totals[monday, "rating_by_genre"], totals[tuesday, "rating_by_genre"]) == ((1, 7), (0, None))
+
+
+def test_the_rating_history_is_the_same_for_deliveries_out_of_order(spark, tmp_path):
+    settings = [(1, "7", 1), (2, "5", 2), (3, "6", 2), (4, "6.0", 3), (5, "N/A", 4), (6, "7", 5)]
+    lines = [line(line_id, movie(rating=rating), day) for line_id, rating, day in settings]
+    reviews = [line(1, review(rating="2"), day=3), line(2, review(rating="4"), day=4)]
+    data = write_tables(tmp_path / "data", movies=[movie(), movie(rating="1")], review_lines=reviews)
+    for delivery in (lines[3:], lines[:3]):
+        add_rows(data, "movie_lines", delivery)
+        history = deliveries.listed_rating_history(spark, data, str(tmp_path))
+    days = [None, *(datetime.date(2024, 1, day) for day in (2, 4, 5)), None]
+    figures = [(7.0, 0, None), (6.0, 1, 2.0), (None, 1, 4.0), (7.0, 0, None)]
+    assert_same_rows(history, [("m1", first, stop, *own) for first, stop, own in zip(days, days[1:], figures)])

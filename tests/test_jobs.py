@@ -1,15 +1,16 @@
 """Every job, held to its SQL definition on ordinary, odd and empty tables, and to the rules for its plan."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from reelmill.plans.definitions import SQL_FOLDER, sql_definitions
 from reelmill.plans.registry import TABLE_JOBS
 from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
+from tests.watching import PYTHON_OPERATORS, UNSCALABLE_OPERATORS, written_plans
 
 DEFINITIONS = sql_definitions(SQL_FOLDER)
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+FORBIDDEN_OPERATORS = (*UNSCALABLE_OPERATORS, *PYTHON_OPERATORS)
 SORTED_BY = {
     "user_activity": ("user_count", True),
     "rating_extremes": ("best_rating", True),
@@ -29,7 +30,13 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def plans():
+    with written_plans() as gathered:
+        yield gathered
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, plans):
     """Run the selected cases ahead, several at a time: on tables this small a job mostly waits."""
 
     def run(name: str, data_dir: str):
@@ -50,7 +57,7 @@ def test_job(request, outcomes, name, data):
     result, rows = outcomes[name, data].result()
 
     plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
     if name in DEFINITIONS:
         columns, expected = run_sql(request.getfixturevalue(data), DEFINITIONS[name])
         assert result.columns == columns
@@ -63,5 +70,11 @@ def test_job(request, outcomes, name, data):
         assert values == sorted(values, key=lambda value: (value is not None, value), reverse=descending)
 
 
+def test_what_the_jobs_wrote_on_the_way_follows_the_same_rules(outcomes, plans):
+    wait(outcomes.values())
+    assert len(plans) >= len(outcomes)
+    assert not [plan for plan in plans if any(operator in plan for operator in FORBIDDEN_OPERATORS)]
+
+
 def test_every_definition_belongs_to_a_job():
     assert set(DEFINITIONS) <= set(TABLE_JOBS)
