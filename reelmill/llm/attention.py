@@ -34,7 +34,8 @@ class Bags:
         """Some of the documents."""
         passages = ranges(bounds_of(self.passage_counts)[documents], self.passage_counts[documents])
         words = ranges(bounds_of(self.word_counts)[passages], self.word_counts[passages])
-        return Bags(self.passage_counts[documents], self.measures[passages], self.word_counts[passages], self.words[words])
+        counts = self.passage_counts[documents]
+        return Bags(counts, self.measures[passages], self.word_counts[passages], self.words[words])
 
 
 def initial_weights(measure_count: int, random: np.random.Generator) -> Weights:
@@ -128,7 +129,7 @@ def fit(
         chunks = np.array_split(np.arange(len(labels)), -(-len(labels) // 1024))
         scores = np.concatenate([forward(weights, bags.take(chunk)).scores for chunk in chunks])
         loss = -np.log(np.where(labels, scores, 1 - scores) + 1e-7).mean()
-        cuts += loss > best_loss - tolerance
+        cuts += 0 if loss < best_loss - tolerance else 1
         best_loss = min(best_loss, loss)
     return weights
 

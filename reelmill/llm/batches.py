@@ -53,7 +53,11 @@ def text_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.A
 
 
 def map_texts(
-    spark: SparkSession, text: Column | str, compute: Callable[[pa.Array], list], fields: str, max_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    text: Column | str,
+    compute: Callable[[pa.Array], list],
+    fields: str,
+    max_bytes: int = BATCH_BYTES,
 ) -> Column:
     """A struct column of `fields`. `compute` turns a batch of whole texts into one sequence of values per field."""
     prepare_workers(spark)

@@ -88,7 +88,8 @@ def embedding_classes(
         load = (F.col("length") / BLOCK_COMPONENTS).cast("float")
         buckets = entries.select("item", F.xxhash64("length", "table", "key").alias("bucket"), load.alias("load"))
         classes = link_classes(members, buckets, items, partial(_rerank, threshold), block_items)
-    return classes.toDF("vec_id", "n_links", "component_id").withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    kept = classes.withColumn("kept", F.col("id") == F.col("component"))
+    return kept.withColumnsRenamed({"id": "vec_id", "component": "component_id"})
 
 
 def learn_rotation(centred: np.ndarray, random: np.random.Generator, tolerance: float = 1e-3) -> np.ndarray:

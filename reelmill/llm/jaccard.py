@@ -66,7 +66,8 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest(), block_items
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), valid_text("text").alias("text")).dropna()
     fields = "fingerprint binary, size long, depth int, labels binary"
-    signatures = with_fields(use_all_cores(texts), map_texts(spark, "text", partial(_sign, forest), fields, _BATCH_BYTES))
+    sign = map_texts(spark, "text", partial(_sign, forest), fields, _BATCH_BYTES)
+    signatures = with_fields(use_all_cores(texts), sign)
     with Scratch(spark) as scratch:
         signature = F.struct(F.xxhash64("text").alias("version"), "fingerprint", "size", "depth", "labels")
         signed = scratch.store(signatures.groupBy("id").agg(F.min(signature).alias("own")).select("id", "own.*"))
@@ -79,12 +80,13 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest(), block_items
         members = scratch.store(members)
         scratch.release(signed)
 
+        # The version picks the text that was signed. As an equality it would be a join key, and cost another shuffle.
         versions = texts.select(F.col("id").alias("item"), "text")
         contents = items.join(versions, "item").where(F.xxhash64("text").bitwiseXOR(F.col("version")) == 0)
         contents = contents.select("item", "copies", "depth", "labels", "text")
         classes = link_classes(members, _subtrees(items, forest), contents, partial(_verify, forest), block_items)
     kept = F.col("id") == F.col("component")
-    return classes.select(F.col("id").alias("doc_id"), F.col("component").alias("class_id"), "n_links", kept.alias("kept"))
+    return classes.select("id", "component", "n_links", kept).toDF("doc_id", "class_id", "n_links", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -107,7 +109,7 @@ def shingle_sets(texts: Sequence[str], shingle_words: int) -> list[np.ndarray]:
 
 
 def min_hashes(sets: Sequence[np.ndarray], forest: Forest) -> np.ndarray:
-    """Per set, tree and level, the least of its shingles under a permutation of the 32-bit numbers; 0 if it is empty."""
+    """Per set, tree and level, its least shingle under a permutation of the 32-bit numbers; 0 for an empty set."""
     sizes = np.array([len(own) for own in sets])
     shingles, firsts = np.concatenate(sets).astype(np.uint32) | np.uint32(1), bounds_of(sizes)[:-1][sizes > 0]
     multipliers = mix(np.arange(1, forest.trees * forest.label_length + 1, dtype=np.uint64)).astype(np.uint32) | 1

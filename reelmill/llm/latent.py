@@ -160,4 +160,5 @@ def _multiply(matrix: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 def _sum_band(partials: pa.Table) -> pa.Table:
     cells = byte_view(partials["cells"].combine_chunks())[0].view(np.float32).reshape(len(partials), -1)
-    return pa.table({"band": partials["band"][:1], "cells": [cells.sum(axis=0, dtype=np.float64).astype("f").tobytes()]})
+    sums = cells.sum(axis=0, dtype=np.float64).astype(np.float32)
+    return pa.table({"band": partials["band"][:1], "cells": [sums.tobytes()]})

@@ -38,7 +38,7 @@ class Vocabulary:
         return cls([base64.b64decode(line.split()[0]) for line in Path(path).read_bytes().splitlines() if line])
 
     def matches(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
-        """The pieces that begin at `starts` and end by `stops`. For each length: which starts have one, and its number."""
+        """The pieces that begin at `starts` and end by `stops`: per length, which starts have one, and its number."""
         alive, nodes, length = np.arange(len(starts)), data[starts].astype(np.int64), 1
         while len(alive):
             pieces = self._piece_at[nodes]

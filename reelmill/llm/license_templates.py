@@ -79,7 +79,9 @@ TEMPLATES = (
         "compliance with the License. You may obtain a copy of the License at",
         "apache 2",
     ),
-    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla"),
+    Template(
+        "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla"
+    ),
     Template("GPL-2.0", _GPL_NOTICE.format(2), "gnu 2"),
     Template("GPL-3.0", _GPL_NOTICE.format(3), "gnu 3"),
     Template("BSD-2-Clause", _BSD_CONDITIONS),

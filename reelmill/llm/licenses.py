@@ -20,7 +20,8 @@ from reelmill.operators.skew import use_all_cores
 # A match may take up this many times the words of its template, which leaves room for names and other insertions.
 STRETCH = 1.3
 
-_FIELDS = "license string, coverage double, matches array<struct<license: string, coverage: double, start: long, end: long>>"
+_MATCH_TYPE = "struct<license: string, coverage: double, start: long, end: long>"
+_FIELDS = f"license string, coverage double, matches array<{_MATCH_TYPE}>"
 _BATCH_BYTES = 1024 * 1024
 
 

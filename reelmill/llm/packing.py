@@ -79,7 +79,7 @@ def _rank_by_length(pieces: DataFrame) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     tallies = sliced.groupBy("length", "slice").count()
     bases = tallies.select("length", "slice", (so_far - F.col("count")).alias("base"))
-    within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("row"))
+    within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("row.doc_id", "row.piece"))
     return sliced.join(bases, ["length", "slice"]).select("row", "length", (F.col("base") + within - 1).alias("rank"))
 
 

@@ -55,7 +55,7 @@ def plan_packing(histogram: dict[int, int], capacity: int, groups: int, small_sh
 
 
 def linear_groups(histogram: dict[int, int], groups: int) -> dict[int, deque]:
-    """Cut the pieces, longest first, into groups of equal cardinality: for each rounded size, its lengths and counts."""
+    """Cut the pieces, longest first, into groups of equal cardinality: per rounded size, its lengths and counts."""
     cardinality = -(-sum(histogram.values()) // groups)
     members: dict[int, deque] = defaultdict(deque)
     size = vacant = 0
@@ -192,7 +192,8 @@ class _Layout:
     def _place(self, run: _Run, length: int, sequences: int, per_sequence: int) -> tuple[_Run, _Run]:
         """Add pieces to the first sequences of a run; returns those sequences, and the others."""
         first_rank, pieces = self._histogram[length] - self._unplaced[length], sequences * per_sequence
-        self.placements.append(Placement(length, first_rank, pieces, run.first, per_sequence, self._capacity - run.room))
+        offset = self._capacity - run.room
+        self.placements.append(Placement(length, first_rank, pieces, run.first, per_sequence, offset))
         self._unplaced[length] -= pieces
         filled = _Run(run.first, sequences, run.room - length * per_sequence)
         return filled, _Run(run.first + sequences, run.sequences - sequences, run.room)

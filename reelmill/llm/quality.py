@@ -103,7 +103,8 @@ def _character_kind(character: str) -> int:
 def _shares(kinds: np.ndarray, kind_count: int, counts: np.ndarray) -> np.ndarray:
     """For consecutive groups of so many items, the share of each kind."""
     cells = np.repeat(np.arange(len(counts)) * kind_count, counts) + kinds
-    return np.bincount(cells, minlength=len(counts) * kind_count).reshape(-1, kind_count) / np.maximum(counts, 1)[:, None]
+    tallies = np.bincount(cells, minlength=len(counts) * kind_count).reshape(-1, kind_count)
+    return tallies / np.maximum(counts, 1)[:, None]
 
 
 def _serialize_bags(texts: pa.Array) -> list:
@@ -126,5 +127,5 @@ def _score(model: Broadcast, texts: pa.Array) -> list:
     scores = result.scores.astype(np.float64).round(5)
     foremost = np.lexsort((-result.attention, result.owners))[bounds_of(bags.passage_counts)[:-1]]
     focus = zip(bounds_of(bags.word_counts)[foremost].tolist(), bags.word_counts[foremost].tolist())
-    spans = [words.span(text, first, first + count - 1) if count else (0, 0) for text, (first, count) in enumerate(focus)]
+    spans = [words.span(text, at, at + count - 1) if count else (0, 0) for text, (at, count) in enumerate(focus)]
     return [scores, (scores >= 0.5).astype(np.int32), *zip(*spans)]

@@ -84,12 +84,8 @@ def token_record_digests(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in sequences of 2048 tokens."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """The packed pieces of documents, each with a checksum in place of its ids."""
+    """Where every piece of every document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    documents = read_corpus_table(spark, data_dir, "documents")
     pieces = cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

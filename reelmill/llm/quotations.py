@@ -78,13 +78,14 @@ def _blocks(marked: Column) -> Column:
 
 
 def _passages(block: Column, venue: Column) -> Column:
-    """A block's sentences: the `depth` of quoting, a `key` of the venue and its letters and digits, and their `size`."""
+    """A block's sentences: the `depth` of quoting, a `key` of the venue and the letters and digits, and its `size`."""
     sentences = F.regexp_replace(F.lower(block), r"[.!?](?=\s)|[。！？]|\n>*+[ \t]*+(?=\n)", "\r")
     normalized = F.array_remove(F.split(F.regexp_replace(sentences, r"[^\p{L}\p{N}\r]++", ""), "\r"), "")
     depths = F.array_repeat(F.length(F.regexp_extract(block, r"\A>*+", 0)), F.size(normalized))
 
     def passage(sentence: Column, depth: Column) -> Column:
-        return F.struct(depth.alias("depth"), F.xxhash64(venue, sentence).alias("key"), F.length(sentence).alias("size"))
+        key, size = F.xxhash64(venue, sentence), F.length(sentence)
+        return F.struct(depth.alias("depth"), key.alias("key"), size.alias("size"))
 
     return F.zip_with(normalized, depths, passage)
 

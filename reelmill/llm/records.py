@@ -76,8 +76,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record, checked: its `doc_id`, its `ids` as 32-bit integers, and the ids before it as `start`."""
     prepare_workers(spark)
-    earlier_shards = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = read_manifest(spark, folder).withColumn("start", F.coalesce(F.sum("tokens").over(earlier_shards), F.lit(0)))
+    tokens_before = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
+    shards = read_manifest(spark, folder).withColumn("start", tokens_before)
     scan = partial(_scan_shards, folders.qualified(spark, folder))
     return shards.repartition(shuffle_width(spark)).mapInArrow(scan, "doc_id long, ids binary, start long")
 

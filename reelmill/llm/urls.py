@@ -143,10 +143,11 @@ def _matches(rows: DataFrame, rules: Sequence[TokenRule], how: str) -> DataFrame
 
 
 def _baskets(examples: DataFrame, blocked_share: float, needed: int, size: int, scratch: Scratch) -> DataFrame:
-    """The `items` of each example: its verdict, and those of its frequent tokens that depart most from the base rate."""
+    """The `items` of each example: its verdict, and its frequent tokens that depart most from the base rate."""
     numbered = scratch.store(examples.withColumn("example", F.monotonically_increasing_id()))
     uses = numbered.select("example", "verdict", F.explode("tokens").alias("token"))
-    tallies = uses.groupBy("token").agg(F.count("*").alias("urls"), F.count_if(F.col("verdict") == BLOCK).alias("blocked"))
+    blocked = F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+    tallies = uses.groupBy("token").agg(F.count("*").alias("urls"), blocked)
     departure = F.abs(F.col("blocked") - F.col("urls") * blocked_share) / F.sqrt("urls")
     frequent = scratch.store(tallies.where(F.col("urls") >= needed).select("token", departure.alias("departure")))
     ranked = F.sort_array(F.collect_list(F.struct("departure", "token")), asc=False)["token"]

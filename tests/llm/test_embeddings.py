@@ -38,7 +38,8 @@ def test_groups_chains_and_odd_rows_across_many_blocks(spark, nothing_is_small):
         return comparable and units(np.array(vectors[one])) @ units(np.array(vectors[other])) >= 0.95
 
     rows = small_table(spark, [*vectors.items(), (2, vectors[2]), (None, vectors[2])], COLUMNS)
-    found = by_key(embedding_classes(with_clashes(rows, "id", "vector", "kept"), recall=0.9999, block_items=15), "vec_id")
+    classes = embedding_classes(with_clashes(rows, "id", "vector", "kept"), recall=0.9999, block_items=15)
+    found = by_key(classes, "vec_id")
     expected = classes_by_brute_force(list(vectors), is_linked)
     assert {n: row[1:] for n, row in found.items()} == {n: (*own, own[1] == n) for n, own in expected.items()}
 

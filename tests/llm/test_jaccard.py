@@ -21,7 +21,8 @@ def assert_equals_brute_force(result, texts: dict[int, str | None]) -> None:
         return common and 5 * common >= 4 * (len(sets[one]) + len(sets[other]) - common)
 
     found = by_key(result)
-    assert {n: (row.n_links, row.class_id) for n, row in found.items()} == classes_by_brute_force(list(texts), is_linked)
+    expected = classes_by_brute_force(list(texts), is_linked)
+    assert {doc_id: (row.n_links, row.class_id) for doc_id, row in found.items()} == expected
     assert all(row.kept == (row.class_id == doc_id) for doc_id, row in found.items())
 
 

@@ -61,9 +61,10 @@ def test_new_texts_are_recognized_by_all_their_words(spark, model):
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
     rows = documents(spark, [None, "", " 12 !", "\u0301", "KALO" * 50_000], "score", "lang_pred")
-    rows = rows.union(rows).union(rows.limit(1).withColumns({"doc_id": F.lit(5), "text": F.lit(b"\xff").cast("string")}))
+    not_utf8 = rows.limit(1).withColumns({"doc_id": F.lit(-1), "text": F.lit(b"\xff").cast("string")})
+    rows = rows.union(rows).union(not_utf8)
     found = sorted(identify_languages(rows, model).select("doc_id", "lang_pred", "score", "`odd.name`").collect())
-    assert [row[1:] for row in found] == [("und", 0, "given")] * 8 + [("aa", found[8].score, "given")] * 2 + [found[0][1:]]
+    assert [row[1:] for row in found] == [("und", 0, "given")] * 9 + [("aa", found[9].score, "given")] * 2
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 

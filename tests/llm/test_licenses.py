@@ -78,5 +78,6 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
 
 def test_the_sample_documents_with_a_statement_are_those_found(spark, small_data):
     texts = by_key(read_corpus_table(spark, small_data, "documents"))
-    stating = {doc_id for doc_id, row in texts.items() if re.search(r"(?i)(?:sed\W+under|rights\W+reserved)\b", row.text)}
+    statement = re.compile(r"(?i)(?:sed\W+under|rights\W+reserved)\b")
+    stating = {doc_id for doc_id, row in texts.items() if statement.search(row.text)}
     assert {row.doc_id for row in document_licenses(spark, small_data).collect() if row.license} == stating

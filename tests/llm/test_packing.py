@@ -43,7 +43,8 @@ def test_every_piece_gets_one_place(histogram, groups, small_share):
 
 def test_groups_have_equally_many_pieces_and_round_up():
     groups = linear_groups({9: 1, 8: 4, 7: 1, 5: 3}, 3)
-    assert {size: list(group) for size, group in groups.items()} == {9: [(9, 1), (8, 2)], 8: [(8, 2), (7, 1)], 5: [(5, 3)]}
+    expected = {9: [(9, 1), (8, 2)], 8: [(8, 2), (7, 1)], 5: [(5, 3)]}
+    assert {size: list(group) for size, group in groups.items()} == expected
 
 
 def test_the_configurations_beat_best_fit_where_that_is_weakest():
@@ -63,7 +64,8 @@ def test_a_plan_for_a_trillion_pieces_is_small_and_tight():
 
 def test_the_sequences_give_back_every_document(spark):
     draw, path = random.Random(2), tokenizer_file(PACKING_TOKENIZER)
-    texts = [*ODD_TEXTS, " the" * 63, " the" * 64, " the" * 127, *(prose(draw, draw.randint(1, 60)) for _ in range(150))]
+    texts = [*ODD_TEXTS, " the" * 63, " the" * 64, " the" * 127]
+    texts += [prose(draw, draw.randint(1, 60)) for _ in range(150)]
     packed = pack_pieces(cut_pieces(documents(spark, texts, "piece", "length"), path, 0, 64), capacity=64)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
     pieces, rebuilt = sorted(packed.drop("ids").collect()), defaultdict(list)
@@ -71,7 +73,8 @@ def test_the_sequences_give_back_every_document(spark):
         assert piece.start == len(rebuilt[piece.doc_id]) and (piece.length == 64 or piece.piece == 0)
         rebuilt[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
     tokenizer = Tokenizer.from_file(path)
-    assert rebuilt == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for n, text in enumerate(texts)}
+    encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    assert rebuilt == dict(enumerate(encoded))
     assert_gapless([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 64)
 
 

@@ -23,7 +23,10 @@ STORY = [
         ("thanks", "v", 3, "user", "Thanks!\n\nBo wrote:\n > Ann wrote:\n > > I cross it daily.\n > Yes, since noon."),
         ("yes", "ask", 2, "Thanks!"),
     ),
-    (("fork", "v", 4, None, "> I cross it daily.\nSo do I.\n> Unknown.\nOften."), ("ask", "fork", 0, "So do I.\nOften.")),
+    (
+        ("fork", "v", 4, None, "> I cross it daily.\nSo do I.\n> Unknown.\nOften."),
+        ("ask", "fork", 0, "So do I.\nOften."),
+    ),
     (("gap", "v", 5, "user", "> A lost message.\n>> Thanks!\nWelcome."), ("thanks", "ask", 3, "Welcome.")),
     (("again", "v", 6, "user", "Thanks!"), (None, "again", 0, None)),
     (("latest", "v", 7, "user", "> Thanks!\n1 > 0"), ("again", "again", 1, "1 > 0")),

@@ -39,7 +39,8 @@ def labelled(spark, rows):
 
 def tokens_of(url: str) -> list[str]:
     host, path = url.removeprefix("http://").split("/", 1)
-    return sorted({f"{kind}:{run}" for kind, part in (("host", host), ("path", path)) for run in re.findall(r"\w+", part)})
+    parts = {"host": host, "path": path}
+    return sorted({f"{kind}:{run}" for kind, part in parts.items() for run in re.findall(r"\w+", part)})
 
 
 def test_list_rules_odd_urls_repeated_rows_and_clashing_columns(spark):
@@ -105,7 +106,8 @@ def test_every_sample_page_gets_a_verdict(spark, small_data):
     judged = by_key(url_verdicts(spark, small_data), "page_id")
     assert len(judged) == spark.read.parquet(f"{small_data}/pages.parquet").count()
     for row in judged.values():
-        fitting = [rule for rule in SITE_RULES if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)]
+        of_host = [rule for rule in SITE_RULES if f".{row.host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if row.path.startswith(rule.path)]
         if fitting:
             longest = max(fitting, key=lambda rule: len(rule.host + rule.path))
             assert (row.rule, row.verdict) == (longest.host + longest.path, longest.verdict)
