@@ -51,7 +51,8 @@ def _by_genre(rows: DataFrame, genres: str) -> DataFrame:
 def _around(bursts: DataFrame, tallies: DataFrame, key: str, span_days: int) -> DataFrame:
     """Per key and day of a burst, the count and mean rating of the key's daily tallies before and after that day."""
     period = F.floor(F.unix_date("review_day") / span_days)
-    anchors = bursts.select(key, "review_day").distinct().withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+    neighbouring = F.explode(F.sequence(period - 1, period + 1))
+    anchors = bursts.select(key, "review_day").distinct().withColumn("period", neighbouring)
     nearby = anchors.join(tallies.withColumn("period", period).withColumnRenamed("review_day", "day"), [key, "period"])
     figures = []
     for side, direction in (("before", -1), ("after", 1)):

@@ -62,7 +62,7 @@ def cleaning_account(cleaned: CleanedZone, names: Iterable[str] = CLEANED_SCHEMA
 
 
 def undeclared_account(raw: RawZone, cleaned: CleanedZone, name: str) -> DataFrame:
-    """Like `cleaning_account` for a JSON dataset's undeclared columns, with the `number_sum` of their cleaned values."""
+    """Like `cleaning_account` for a JSON dataset's undeclared columns, with the sum of the numbers left in them."""
     before = raw.read(name).select(F.explode(UNDECLARED).alias("column_name", "raw"))
     after = cleaned.read(name).select(F.explode(UNDECLARED).alias("column_name", "clean"))
     numbers = F.aggregate(json_numbers(F.col("clean")), F.lit(0.0), lambda total, number: total + number)
@@ -93,7 +93,8 @@ def report_column_account(stored: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     measured = {name: rows.agg(F.array(*map(totals, rows.schema)).alias("columns")) for name, rows in stored.items()}
-    return union_all(rows.select(F.lit(name).alias("report_name"), F.inline("columns")) for name, rows in measured.items())
+    columns = F.inline("columns")
+    return union_all(rows.select(F.lit(name).alias("report_name"), columns) for name, rows in measured.items())
 
 
 def report_account(stored: Mapping[str, DataFrame]) -> DataFrame:

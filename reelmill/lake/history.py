@@ -46,7 +46,8 @@ class RatingHistory:
             delivered = scratch.store(settings.toDF(*StructType.fromDDL(_SETTINGS).names))
             delivered.write.parquet(self._log, mode="append")
             logged = self._spark.read.schema(_SETTINGS).parquet(self._log)
-            self._history.upsert(_periods(logged.join(delivered.select("movie_id").distinct(), "movie_id", "left_semi")))
+            touched = delivered.select("movie_id").distinct()
+            self._history.upsert(_periods(logged.join(touched, "movie_id", "left_semi")))
 
     def read(self) -> DataFrame:
         """One row per longest period of equal `listed_rating`: `valid_from` is its first day, `valid_to` the next's."""
@@ -54,7 +55,7 @@ class RatingHistory:
 
 
 def reviews_per_period(periods: DataFrame, delivered_reviews: DataFrame) -> DataFrame:
-    """Add to each period the `review_count` and `avg_review_rating` of the movie's reviews that were delivered in it."""
+    """Add to each period the `review_count` and `avg_review_rating` of the movie's reviews delivered in it."""
     daily = with_numeric_rating(delivered_reviews).groupBy(F.col("movie_id").alias("reviewed"), "delivery_date")
     day = F.col("delivery_date")
     is_outside = F.coalesce((day < F.col("valid_from")) | (day >= F.col("valid_to")), F.lit(False))
@@ -74,4 +75,5 @@ def _periods(settings: DataFrame) -> DataFrame:
         }
     ).where("is_change")
     period = F.struct("valid_from", F.lead("valid_from").over(timeline).alias("valid_to"), "listed_rating")
-    return changes.withColumn("period", period).groupBy("movie_id", "lines").agg(F.collect_list("period").alias("periods"))
+    per_movie = changes.withColumn("period", period).groupBy("movie_id", "lines")
+    return per_movie.agg(F.collect_list("period").alias("periods"))

@@ -46,7 +46,9 @@ class ReportVersions:
             raise LookupError(f"There is no complete version of {day or 'any day'}.")
         return self.store.read_batch(f"{report}_versions", _number(days[-1]))
 
-    def run(self, cleaned: CleanedZone, deliveries: Mapping[str, DataFrame], stop_after_merge: bool = False) -> list[date]:
+    def run(
+        self, cleaned: CleanedZone, deliveries: Mapping[str, DataFrame], stop_after_merge: bool = False
+    ) -> list[date]:
         """Merge and publish, in order, each delivered day that has no version yet; returns the days published.
 
         `deliveries` holds the lines for `reviews` and for `movies`. A day that comes late also renews the versions
@@ -77,7 +79,8 @@ class ReportVersions:
             stored = self.store.read(f"{name}_versions")
             parts.append(stored.groupBy(F.lit(name).alias("report_name"), BATCH_ID).agg(*figures))
         sums = (F.sum(column).alias(column) for column in ("row_count", "value_sum"))
-        totals = union_all(parts).groupBy("report_name", BATCH_ID).agg(F.max("delivery_date").alias("delivery_date"), *sums)
+        day = F.max("delivery_date").alias("delivery_date")
+        totals = union_all(parts).groupBy("report_name", BATCH_ID).agg(day, *sums)
         return totals.dropna(subset="delivery_date").select("delivery_date", "report_name", "row_count", "value_sum")
 
     def _publish(self, cleaned: CleanedZone, day: date) -> None:

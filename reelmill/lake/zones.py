@@ -44,7 +44,8 @@ def read_dataset(
     declared = schemas.TABLES[name]
     columns = with_undeclared(declared) if undeclared else declared
     if SOURCE_FORMATS[name] == "json":
-        return parse_lines(files.read_lines(spark, path), declared, undeclared).where("NOT broken").select(columns.names)
+        records = parse_lines(files.read_lines(spark, path), declared, undeclared)
+        return records.where(~F.col("broken")).select(columns.names)
     rows = files.read_csv(spark, path, multi_line=multi_line, own=own)
     if not rows.columns:
         return no_rows(spark, columns)

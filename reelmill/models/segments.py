@@ -21,9 +21,11 @@ def taste_profiles(reviews: DataFrame, movies: DataFrame, min_movies: int) -> Da
     with Scratch(reviews.sparkSession) as scratch:
         listed = scratch.store(movie_genres(movies))
         genres = scratch.store(number_rows(listed.select("genre").distinct(), ["genre"], "number"))
-        numbers = lookup_join(listed, genres, "genre").groupBy("movie_id").agg(F.collect_list("number").alias("numbers"))
+        per_movie = lookup_join(listed, genres, "genre").groupBy("movie_id")
+        numbers = per_movie.agg(F.collect_list("number").alias("numbers"))
         reviewed = scratch.store(having(reviews, "user_id", "movie_id").select("user_id", "movie_id").distinct())
-        seen = lookup_join(reviewed, numbers, "movie_id").select("user_id", F.posexplode("numbers").alias("place", "number"))
+        each_genre = F.posexplode("numbers").alias("place", "number")
+        seen = lookup_join(reviewed, numbers, "movie_id").select("user_id", each_genre)
         # A movie is counted along with the first of its genres.
         tallies = seen.groupBy("user_id", "number").agg(
             F.count("*").alias("movies"), F.count_if(F.col("place") == 0).alias("firsts")

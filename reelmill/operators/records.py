@@ -53,7 +53,8 @@ def json_field_types(rows: DataFrame, column: str) -> DataFrame:
     """
     fields = _with_fields(rows, column, _STRING_MARK).withColumn("_name", F.explode(F.array_distinct("_names")))
     name = F.col("_name")
-    return fields.select(*rows.columns, _unmarked(name).alias("field_name"), _json_type(_value_of(name)).alias("json_type"))
+    described = _unmarked(name).alias("field_name"), _json_type(_value_of(name)).alias("json_type")
+    return fields.select(*rows.columns, *described)
 
 
 def json_numbers(json_text: Column) -> Column:

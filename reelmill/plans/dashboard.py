@@ -61,7 +61,8 @@ def publish_dashboard_columns(
     folder = output_folder(spark, output_dir)
     store = RenamingStore(open_store(spark, target or f"{folder}/reports"), tables or {}, columns)
     sources = inputs.message_stream(spark, data_dir), inputs.catalog(spark, data_dir)
-    return report_column_account(publish_dashboard(_clean(spark, data_dir, f"{folder}/cleaned"), *sources, store, folder))
+    cleaned = _clean(spark, data_dir, f"{folder}/cleaned")
+    return report_column_account(publish_dashboard(cleaned, *sources, store, folder))
 
 
 def _clean(spark: SparkSession, data_dir: str, cleaned_dir: str | None) -> CleanedZone:

@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs run best under. Every job also works on a caller's own session."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,10 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Per session and setting: the value that it had, and then those of the `setting` blocks that are still open.
+_held_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_holding = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session; without `master`, the choice is left to spark-submit."""
@@ -49,16 +54,22 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block, then hand the session back as it was."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change a session setting for the length of a block. Once no thread is in such a block, it is as it was."""
+    with _holding:
+        values = _held_values.setdefault((spark, name), [spark.conf.get(name, None)])
+        spark.conf.set(name, value)
+        values.append(value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _holding:
+            del values[-1 - values[::-1].index(value)]
+            if len(values) == 1:
+                del _held_values[spark, name]
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])
 
 
 @contextmanager

@@ -58,7 +58,8 @@ def read_csv(
         if schema:
             return reader.csv(paths, schema=schema)
         names = next(csv.reader([header.decode("utf-8-sig", "replace")]))
-        return reader.csv(paths, schema=StructType([StructField(name, StringType()) for name in names]), enforceSchema=True)
+        columns = StructType([StructField(name, StringType()) for name in names])
+        return reader.csv(paths, schema=columns, enforceSchema=True)
 
     by_header, largest = _csv_files(spark, path, 1 if own else None)
     if not by_header:

@@ -139,7 +139,8 @@ class Outlet:
             if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
                 table.compact(is_earlier)
             with Scratch(self.spark) as scratch:
-                changed = merge(scratch.store(condense(batch)), lambda only: table.read(is_earlier & only).drop(BATCH_ID))
+                arrived = scratch.store(condense(batch))
+                changed = merge(arrived, lambda only: table.read(is_earlier & only).drop(BATCH_ID))
                 table.upsert(changed.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
 
         return LiveTable(self.start(name, rows.writeStream.foreachBatch(write)), lambda: table.read().drop(BATCH_ID))

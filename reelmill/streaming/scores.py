@@ -36,7 +36,8 @@ def title_scores(messages: DataFrame, outlet: Outlet, critic_reviews: DataFrame,
         # The large tables are probed with the batch, so they are scanned but not shuffled while it is small.
         known = digests.join(arrived, "digest", "left_semi")
         added = _tally(arrived.join(known, "digest", "left_anti"), "live")
-        both = union_all([earlier(F.lit(True)).join(arrived, LINK, "left_semi"), added.withColumn("added", F.lit(True))])
+        before = earlier(F.lit(True)).join(arrived, LINK, "left_semi")
+        both = union_all([before, added.withColumn("added", F.lit(True))])
         changed = both.groupBy(LINK).agg(*map(total, _COUNTS), F.bool_or("added").alias("added")).where("added")
         return changed.join(titles.join(arrived, LINK, "left_semi"), LINK, "left")
 

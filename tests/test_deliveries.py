@@ -116,7 +116,8 @@ def test_a_version_shows_only_when_complete_and_never_holds_later_deliveries(spa
     edit, revision = line(1, review(rating="3"), day=1), line(1, movie(genre=[], rating="9"), day=2)
 
     def run(review_lines, movie_lines):
-        lines = {"reviews": table(spark, "review_lines", review_lines), "movies": table(spark, "movie_lines", movie_lines)}
+        lines = {"reviews": table(spark, "review_lines", review_lines)}
+        lines["movies"] = table(spark, "movie_lines", movie_lines)
         return versions.run(cleaned, lines)
 
     def fail_at_one_report(name, *arguments):

@@ -148,7 +148,8 @@ def test_every_one_of_a_hundred_genres_tells_tastes_apart(spark, tmp_path):
     common = [movie(f"common{n}", [f"g{genre}" for genre in range(94)]) for n in range(9)]
     rare = [movie(f"{taste}-{n}", [f"rare{taste}"]) for taste in range(6) for n in range(5)]
     reviews = [review(f"{user % 6}-{n}", str(user)) for user in range(300) for n in range(5)]
-    found = rows_of(learning.reviewer_taste_segments(spark, write_tables(tmp_path, reviews=reviews, movies=common + rare)))
+    data = write_tables(tmp_path, reviews=reviews, movies=common + rare)
+    found = rows_of(learning.reviewer_taste_segments(spark, data))
     assert len({segment for *_, segment in found}) == len({(int(user) % 6, segment) for user, _, segment in found}) == 6
 
 
@@ -156,7 +157,8 @@ def test_no_word_and_no_movie_is_left_out_of_the_themes(spark):
     draw = random.Random(7)
     texts = [" ".join("".join(draw.choices("abcdefghij", k=9)) for _ in range(3_000)) for _ in range(9)]
     reviews = [review(f"m{min(number, 4)}", review_summary=None, review_text=text) for number, text in enumerate(texts)]
-    found = review_topics(table(spark, "reviews", [*reviews, review("plain", review_summary="it", review_text="is")]), passes=3)
+    reviews.append(review("stop words only", review_summary="it", review_text="is"))
+    found = review_topics(table(spark, "reviews", reviews), passes=3)
     assert found.toPandas().groupby("movie_id").weight.sum().tolist() == pytest.approx([1] * 6)
 
 

@@ -56,7 +56,8 @@ def test_intact_records_give_their_fields(spark):
 
 def test_text_fields_read_the_same_without_typed_neighbours(spark):
     rows = frame(spark, "payload binary", zip([*INTACT, *BROKEN]))
-    expected = [*((payload, fields[0], False) for payload, fields in INTACT.items()), *((p, None, True) for p in BROKEN)]
+    expected = [(payload, fields[0], False) for payload, fields in INTACT.items()]
+    expected += [(payload, None, True) for payload in BROKEN]
     assert_same_rows(parse_json(rows, "payload", StructType.fromDDL("text string")), expected)
 
 

@@ -31,3 +31,12 @@ def test_packages_import_only_from_lower_layers():
         layer = path.relative_to(root).with_suffix("").parts[0]
         for imported in re.findall(r"from reelmill\.(\w+)", path.read_text("utf-8")):
             assert LAYERS.index(imported) <= LAYERS.index(layer), f"{path} imports {imported}"
+
+
+def test_blocks_that_overlap_as_in_two_threads_leave_no_setting_behind(spark):
+    first, second = (setting(spark, "reelmill.test.overlap", "on") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("reelmill.test.overlap") == "on"
+    assert spark.conf.get("reelmill.test.overlap", None) is None

@@ -211,7 +211,8 @@ def test_a_review_on_both_the_feed_and_the_history_counts_once(scene):
     add_rows(scene.data, "movie_catalog", [title(movie_title="Zeta"), title()])
     scene.run(streams.live_title_scores, (0, critique(review_score="")), (1, new))
     scores = scene.run(streams.live_title_scores, (2, new), (3, critique("m/c")))
-    assert_same_rows(scores, [("m/a", "Alpha", 1, 1, 1.0, 0.5), ("m/b", None, 1, 0, 1.0, 1.0), ("m/c", None, 0, 1, None, 1.0)])
+    expected = [("m/a", "Alpha", 1, 1, 1.0, 0.5), ("m/b", None, 1, 0, 1.0, 1.0), ("m/c", None, 0, 1, None, 1.0)]
+    assert_same_rows(scores, expected)
 
 
 def test_a_reversal_is_reported_once_across_a_stop(scene):

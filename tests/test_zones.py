@@ -40,7 +40,8 @@ def test_every_odd_row_lands_once_however_often_landing_runs(zones, tmp_path):
 def test_every_broken_json_line_lands_with_its_text(zones, tmp_path):
     # The broken lines are made up for the test.
     broken = ['{"movie_id": "cut', '{"movie_id":"m5"}{"movie_id":"m6"}', "[]", '[{"movie_id":"m7"},{"movie_id":"m8"}]']
-    (tmp_path / "movies.json").write_text("\n".join([*broken, '{"movie_id": "m1", "genre": "War", "rating": 7.50}\r', ""]))
+    intact = '{"movie_id": "m1", "genre": "War", "rating": 7.50}\r'
+    (tmp_path / "movies.json").write_text("\n".join([*broken, intact, ""]))
     raw = zones[0]
     raw.land({"movies": f"{tmp_path}/movies.json"})
     assert_same_rows(raw.read("movies").select("movie_id", "genre", "rating"), [("m1", None, "7.50")])
