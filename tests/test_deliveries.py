@@ -11,7 +11,7 @@ from reelmill.lake.zones import CleanedZone
 from reelmill.plans import deliveries
 from reelmill.sources.stores import FolderStore
 from tests.building import add_rows, forget_last_commit, line, movie, review, table, write_tables
-from tests.comparing import assert_same_rows, scanned_columns
+from tests.comparing import assert_same_rows, scanned_columns, sql_rows
 
 
 def test_broken_lines_and_ragged_records_are_quarantined_as_they_came(spark, tmp_path):
@@ -136,6 +136,21 @@ def test_a_version_shows_only_when_complete_and_never_holds_later_deliveries(spa
     assert (totals[monday, "rating_by_genre"], totals[tuesday, "rating_by_genre"]) == ((1, 7), (0, None))
 
 
+def test_each_version_equals_the_reports_over_the_tables_merged_up_to_its_day(spark, odd_data):
+    statement = """
+        WITH review_lines AS (SELECT * FROM main.review_lines WHERE delivery_date <= 'DAY'),
+             movie_lines AS (SELECT * FROM main.movie_lines WHERE delivery_date <= 'DAY'),
+             merged_reviews AS {{merge_review_deliveries}}, merged_movies AS {{upsert_movie_deliveries}}
+        SELECT DATE 'DAY', * FROM (
+            WITH reviews AS (SELECT * REPLACE (is_spoiler = 1 AS is_spoiler), '' AS review_summary, '' AS review_text
+                             FROM merged_reviews),
+                 movies AS (SELECT * REPLACE (rating::VARCHAR AS rating) FROM merged_movies)
+            SELECT * FROM {{publish_batch_reports}})"""
+    days = sql_rows(odd_data, "SELECT delivery_date FROM review_lines UNION SELECT delivery_date FROM movie_lines")
+    expected = [row for (day,) in days for row in sql_rows(odd_data, statement.replace("DAY", str(day)))]
+    assert_same_rows(deliveries.daily_report_versions(spark, odd_data), expected)
+
+
 def test_the_rating_history_is_the_same_for_deliveries_out_of_order(spark, tmp_path):
     settings = [(1, "7", 1), (2, "5", 2), (3, "6", 2), (4, "6.0", 3), (5, "N/A", 4), (6, "7", 5)]
     lines = [line(line_id, movie(rating=rating), day) for line_id, rating, day in settings]
