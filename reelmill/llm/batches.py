@@ -19,7 +19,7 @@ from reelmill.sources import folders
 
 # Arrow batches are limited by bytes, because ten thousand documents can be of any size.
 ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 _prepared_contexts: weakref.WeakSet = weakref.WeakSet()
 

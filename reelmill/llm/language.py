@@ -35,7 +35,7 @@ SMOOTHING = 1e-3
 BORROWING = 0.01
 
 # How many words times languages one lattice scores at a time.
-_LATTICE_CELLS = 200_000
+_LATTICE_CELLS = 100_000
 
 
 @dataclass(frozen=True)

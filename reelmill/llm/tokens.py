@@ -17,7 +17,7 @@ from reelmill.llm.batches import binary_array, bounds_of, byte_view
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers words and their ids up to this size, and then starts afresh.
-MEMORY_BYTES = 96 * 1024 * 1024
+MEMORY_BYTES = 64 * 1024 * 1024
 _MEMORY_SLOTS = 1 << 23
 _WORDS_PER_CALL = 256
 _SPACED_WORD = r"^[ \n]\S*[\pL\pN\pP\pS]$"
@@ -84,24 +84,46 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Millions are remembered, so they are kept in flat arrays and not in a dict."""
-        if self._known.nbytes > MEMORY_BYTES:
+        if self._words.size + self._ids.size > MEMORY_BYTES:
             self._forget()
         slots = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % _MEMORY_SLOTS
         rows = self._row_at[slots]
-        missed = np.flatnonzero(pc.not_equal(self._known["word"].take(rows), words).to_numpy(zero_copy_only=False))
+        missed = np.flatnonzero(pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False))
         spaced = pc.match_substring_regex(words.take(missed).cast(pa.string()), _SPACED_WORD).to_numpy(False)
-        parts = [self._known]
         for chosen, ask in ((missed[spaced], self._ask_in_a_row), (missed[~spaced], self._ask)):
-            rows[chosen] = self._row_at[slots[chosen]] = sum(map(len, parts)) + np.arange(len(chosen))
-            new = words.take(chosen).cast(pa.binary())
-            answers = ask(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-            parts.append(pa.record_batch({"word": new, "ids": pa.array(answers, pa.binary())}))
-        self._known = pa.concat_batches(parts)
-        return self._known["ids"].take(rows)
+            new = words.take(chosen)
+            answers = pa.array(ask(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+            self._ids.append(answers)
+            rows[chosen] = self._row_at[slots[chosen]] = self._words.append(new)
+        return self._ids.take(rows)
 
     def _forget(self) -> None:
-        self._known = pa.record_batch({"word": [b""], "ids": [b""]})
-        self._row_at = np.zeros(_MEMORY_SLOTS, np.int32)
+        self._words, self._ids, self._row_at = _BinaryList(), _BinaryList(), np.zeros(_MEMORY_SLOTS, np.int32)
+
+
+class _BinaryList:
+    """Binary values, end to end in one buffer that grows in place. It begins with an empty value."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = bytearray(), array("i", [0, 0])
+
+    @property
+    def size(self) -> int:
+        """The bytes that it takes up."""
+        return len(self._data) + len(self._bounds) * self._bounds.itemsize
+
+    def append(self, values: pa.Array) -> np.ndarray:
+        """Add values, and return their numbers."""
+        data, bounds = byte_view(values)
+        numbers = len(self._bounds) - 1 + np.arange(len(values))
+        self._bounds.frombytes((len(self._data) + bounds[1:]).astype(np.int32).tobytes())
+        self._data += data.tobytes()
+        return numbers
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """A copy of the values with these numbers."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._bounds) - 1, buffers).take(numbers)
 
 
 @lru_cache(maxsize=1)
