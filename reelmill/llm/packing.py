@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmill.llm.batches import binary_array, bounds_of, byte_view, map_texts, ranges
 from reelmill.llm.packing_plan import plan_packing
 from reelmill.llm.tokens import ID_TYPE, encoder_for, share_tokenizer
-from reelmill.operators.skew import use_all_cores
+from reelmill.operators.skew import SLICES_PER_PARTITION, use_all_cores
 from reelmill.session import shuffle_width
 from reelmill.sources.folders import materialize
 from reelmill.sources.tables import small_table
@@ -51,8 +51,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256,
         raise ValueError(f"Every length must lie between 1 and {capacity}.")
     plan = small_table(pieces.sparkSession, plan_packing(histogram, capacity, groups, small_share), _PLAN_SCHEMA)
     place = F.col("rank") - F.col("first_rank")
-    placed = _rank_by_length(stored).join(F.broadcast(plan), "length").where((place >= 0) & (place < F.col("pieces")))
-    return placed.select(
+    offered = _rank_by_length(stored, histogram).join(F.broadcast(plan), "length")
+    return offered.where((place >= 0) & (place < F.col("pieces"))).select(
         "row.*",
         (F.col("first_sequence") + F.floor(place / F.col("per_sequence"))).alias("sequence_id"),
         (F.col("offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
@@ -71,16 +71,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _rank_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is counted in slices, so no task gets all of it."""
-    slices = shuffle_width(pieces.sparkSession)
-    drawn = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices))
+def _rank_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. A common length is counted in slices, so no task gets all of it.
+
+    There are no more slices than the lengths and a few for each shuffle partition, so their sizes can be broadcast.
+    """
+    slice_size = sum(histogram.values()) // (shuffle_width(pieces.sparkSession) * SLICES_PER_PARTITION) + 1
+    cut = {length: count // slice_size + 1 for length, count in histogram.items() if count >= slice_size}
+    slices = F.map_from_arrays(*(F.lit(list(part)).cast("array<long>") for part in (cut, cut.values())))
+    drawn = F.zeroifnull(F.pmod(F.xxhash64("doc_id", "piece"), slices[F.col("length")]))
     sliced = pieces.select(F.struct("*").alias("row"), "length", drawn.alias("slice"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     tallies = sliced.groupBy("length", "slice").count()
     bases = tallies.select("length", "slice", (so_far - F.col("count")).alias("base"))
     within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("row.doc_id", "row.piece"))
-    return sliced.join(bases, ["length", "slice"]).select("row", "length", (F.col("base") + within - 1).alias("rank"))
+    based = sliced.join(F.broadcast(bases), ["length", "slice"])
+    return based.select("row", "length", (F.col("base") + within - 1).alias("rank"))
 
 
 def _cut(tokenizer: Broadcast, end_id: int, capacity: int, texts: pa.Array) -> list[pa.Array]:
