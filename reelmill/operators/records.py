@@ -18,8 +18,9 @@ _JSON_STRING = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # The next number outside strings is group 6, and all that comes before it group 1.
 _NEXT_NUMBER = rf"""\G((?:[^"'0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,}}\]])"""
-# Spark keeps the spelling of whole numbers, so only records with something like this need theirs protected.
-_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
+# What a record must have for plain parsing to go wrong: a number that Spark would spell anew, or a string that could
+# be taken for a boolean or a list.
+_DELICATE_VALUE = r"""[:,\[]\s*+(?:-0|-?[0-9]++[.eE]|["'](?:\[|(?:true|false)["']|[truefals]{0,4}+\\u))"""
 
 # The JSON types by the first character of a marked value's text. The rest are numbers.
 _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
@@ -36,14 +37,16 @@ def parse_json(rows: DataFrame, column: str, schema: StructType, undeclared: boo
     list field that holds another type is null, which does not break the record. Of a field given twice, the last
     counts. With `undeclared`, a map of that name holds the JSON text of all other fields, if there are any.
     """
-    mark = _STRING_MARK if undeclared or any(field.dataType != StringType() for field in schema) else ""
-    fields = {field.name: _typed(_value_of(F.lit(mark + field.name)), field.dataType) for field in schema}
+    needs_marks = F.col(column).cast("string").rlike(_DELICATE_VALUE)
+    fields = {field.name: _field(F.lit(field.name), field.dataType) for field in schema}
     if undeclared:
-        others = F.array_except("_names", F.lit([mark + name for name in schema.names]))
-        entries = F.transform(others, lambda name: F.struct(_unmarked(name), _json_text(_value_of(name))))
+        given = F.json_object_keys(F.col(column).cast("string"))
+        needs_marks |= ~F.array_size(F.array_except(given, F.lit(schema.names))).eqNullSafe(0)
+        others = F.array_except("_names", F.lit(schema.names))
+        entries = F.transform(others, lambda name: F.struct(name, _json_text(_entry("_marked", name))))
         fields[UNDECLARED] = F.when(F.size(others) > 0, F.map_from_entries(entries))
-    parsed = _with_fields(rows, column, mark)
-    return parsed.withColumns({**fields, "broken": F.col("_names").isNull()}).drop("_names", "_values")
+    parsed = _with_fields(rows, column, needs_marks)
+    return parsed.withColumns({**fields, "broken": F.col("_names").isNull()}).drop("_names", "_values", "_marked")
 
 
 def json_field_types(rows: DataFrame, column: str) -> DataFrame:
@@ -51,10 +54,9 @@ def json_field_types(rows: DataFrame, column: str) -> DataFrame:
 
     No schema is needed. Of a field that an object gives twice, the last counts.
     """
-    fields = _with_fields(rows, column, _STRING_MARK).withColumn("_name", F.explode(F.array_distinct("_names")))
-    name = F.col("_name")
-    described = _unmarked(name).alias("field_name"), _json_type(_value_of(name)).alias("json_type")
-    return fields.select(*rows.columns, *described)
+    fields = _with_fields(rows, column, F.lit(True)).withColumn("field_name", F.explode(F.array_distinct("_names")))
+    json_type = _json_type(_entry("_marked", F.col("field_name")))
+    return fields.select(*rows.columns, "field_name", json_type.alias("json_type"))
 
 
 def json_numbers(json_text: Column) -> Column:
@@ -77,18 +79,16 @@ def parse_csv_files(files: DataFrame, column: str, schema: StructType) -> DataFr
     return records.select(*others, F.inline(F.array(fields)), "record_text", field_count.alias("field_count"))
 
 
-def _with_fields(rows: DataFrame, column: str, string_mark: str) -> DataFrame:
-    """Add `_names` and `_values`: the object's fields as text, last first, or null unless there is exactly one object.
+def _with_fields(rows: DataFrame, column: str, needs_marks: Column) -> DataFrame:
+    """Add the `_names` and `_values` of the object's fields, last first; null unless there is exactly one object.
 
-    A mark in every string sets `"true"` apart from `true`, and numbers are put in marked quotes to keep their
-    spelling. `from_json` stops after the first value and would overlook whatever follows. So the record becomes
-    the first item of a list whose second and last item must be the end mark.
+    In the rows that need it, a mark in every string sets `"true"` apart from `true`, and numbers are put in marked
+    quotes to keep their spelling; `_marked` has the values with these marks. `from_json` stops after the first value
+    and would overlook whatever follows. So the record becomes the first item of a list whose second must be the end.
     """
     text = F.try_validate_utf8(F.col(column).cast("string"))
-    if string_mark:
-        text = F.regexp_replace(text, _JSON_STRING, f"$1$3{string_mark}$2$4")
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$6"')
-    text = F.when(F.col(column).cast("string").rlike(_RESPELLED_NUMBER), quoted).otherwise(text)
+    marked = F.regexp_replace(text, _JSON_STRING, f"$1$3{_STRING_MARK}$2$4")
+    text = F.when(needs_marks, F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$6"')).otherwise(text)
     envelope = F.from_json(
         F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f',{{"{_END_MARK}":null}}]}}')),
         f"{_END_MARK} array<map<string, string>>, error string",
@@ -97,26 +97,31 @@ def _with_fields(rows: DataFrame, column: str, string_mark: str) -> DataFrame:
     items = F.col("_envelope")[_END_MARK]
     intact = F.col("_envelope")["error"].isNull() & F.map_contains_key(F.get(items, 1), _END_MARK)
     record = F.when(intact, F.get(items, 0))
-    return rows.withColumn("_envelope", evaluated_once(envelope)).select(
-        *rows.columns, F.reverse(F.map_keys(record)).alias("_names"), F.reverse(F.map_values(record)).alias("_values")
-    )
+    backwards = F.reverse(F.map_keys(record)).alias("_names"), F.reverse(F.map_values(record)).alias("_marked")
+    parsed = rows.withColumn("_envelope", evaluated_once(envelope)).select(*rows.columns, *backwards)
+
+    def plain(texts: str) -> Column:
+        has_marks = F.get("_names", 0).startswith(_STRING_MARK)
+        return F.when(has_marks, F.transform(texts, _unmarked)).otherwise(F.col(texts))
+
+    return parsed.withColumns({"_names": plain("_names"), "_values": plain("_marked")})
 
 
-def _value_of(name: Column) -> Column:
-    return F.get("_values", F.array_position("_names", name).cast("int") - 1)
+def _entry(values: str, name: Column) -> Column:
+    return F.get(values, F.array_position("_names", name).cast("int") - 1)
 
 
-def _typed(value: Column, data_type: DataType) -> Column:
+def _field(name: Column, data_type: DataType) -> Column:
+    marked = _entry("_marked", name)
     if isinstance(data_type, BooleanType):
-        return F.when(value.isin("true", "false"), value == "true")
+        return F.when(marked.isin("true", "false"), marked == "true")
     if isinstance(data_type, ArrayType):
-        return F.transform(F.from_json(F.when(value.startswith("["), value), data_type), _unmarked)
-    return _unmarked(value)
+        return F.transform(F.from_json(F.when(marked.startswith("["), marked), data_type), _unmarked)
+    return _entry("_values", name)
 
 
-def _unmarked(value: Column) -> Column:
-    unquoted = F.regexp_replace(value, f'"?{_NUMBER_MARK}({_JSON_NUMBER})"?', "$1")
-    return F.replace(F.when(value.contains(_NUMBER_MARK), unquoted).otherwise(value), F.lit(_STRING_MARK))
+def _unmarked(text: Column) -> Column:
+    return F.replace(F.regexp_replace(text, f'"?{_NUMBER_MARK}({_JSON_NUMBER})"?', "$1"), F.lit(_STRING_MARK))
 
 
 def _json_text(value: Column) -> Column:

@@ -23,6 +23,8 @@ INTACT = {
     b'{"Text": "x", "error": "x", "items": [], "read_to_end": false}': (None, None, None),
     b'{"t\\u0065xt": "\\ud83c\\udfac"}': ("\U0001f3ac", None, None),
     b"{}": (None, None, None),
+    b'{"flag": "tr\\u0075e"}': (None, None, None),
+    b"{'list': '\\u005b]', 'flag': true}": (None, True, None),
     b'{"text": 7.50, "list": [1e1, -0, {"a": 0.10}]}': ("7.50", None, ["1e1", "-0", '{"a":0.10}']),
     b"{'x': 'a: 1.0,', 'text': 1e999 , 'flag': false}": ("1e999", False, None),
     b'{"text": 0.12345678901234567890123}': ("0.12345678901234567890123", None, None),
