@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.llm.batches import binary_array, bounds_of, byte_view, prepare_workers, ranges, text_batches
 from reelmill.llm.words import Words, letters_and_digits, split_words
