@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -17,6 +17,7 @@ from reelmill.ingest.intake import parse_lines
 from reelmill.operators.combine import run_together
 from reelmill.operators.upserts import UpsertTable
 from reelmill.schemas import UNDECLARED, with_undeclared
+from reelmill.session import side_session
 from reelmill.sources import files, folders
 from reelmill.sources.tables import no_rows, replace_table
 
@@ -141,6 +142,7 @@ class CleanedZone(_Zone):
     def build(self, raw: RawZone, names: Collection[str] = CLEANED_SCHEMAS) -> None:
         """Replace cleaned tables from the raw zone, which is parsed once and counted on the way."""
         folders.require_apart(self.spark, map(raw.path, SOURCE_FORMATS), map(self.path, names))
+        raw = replace(raw, spark=side_session(self.spark))
 
         def clean(name: str) -> None:
             seen, filled = Observation(), (F.count(column).alias(column) for column in CLEANED_SCHEMAS[name].names)

@@ -4,7 +4,7 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from reelmill.functions.rows import evaluated_once
 from reelmill.schemas import UNDECLARED

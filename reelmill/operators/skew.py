@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.session import shuffle_width
@@ -28,13 +28,13 @@ def hot_keys(rows: DataFrame, key: Sequence[str], min_hot_rows: int = MIN_HOT_RO
     spark = rows.sparkSession
     width = shuffle_width(spark)
     rate = min(1.0, SAMPLED_HOT_ROWS / min_hot_rows)
-    tallies = rows.select(*key).sample(rate, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
-    total = Observation()
-    large = tallies.observe(total, F.sum("_rows").alias("rows")).where(F.col("_rows") >= min_hot_rows * rate)
-    largest = large.orderBy(F.desc("_rows")).limit(2 * width).collect()
-    sized = [(*row[:-1], row[-1] / total.get["rows"] * width) for row in largest]
+    sample = rows.select(F.struct(*key).alias("key")).sample(rate, seed=0)
+    tallies = sample.rollup("key").count().where(F.col("count") >= min_hot_rows * rate)
+    # The first row is the grand total, whose key is null.
+    largest = tallies.orderBy(F.desc("count"), F.col("key").isNotNull()).limit(2 * width + 1).collect()
+    sized = [(*value, count / largest[0]["count"] * width) for value, count in largest[1:]]
     hot = [(*value, math.ceil(partitions * SLICES_PER_PARTITION)) for *value, partitions in sized if partitions > 0.5]
-    return small_table(spark, hot, large.select(*key, F.lit(0).alias("_slices")).schema) if hot else None
+    return small_table(spark, hot, rows.select(*key, F.lit(0).alias("_slices")).schema) if hot else None
 
 
 def with_slice_count(rows: DataFrame, hot: DataFrame | None, name: str = "_slices") -> DataFrame:

@@ -131,7 +131,7 @@ def _publish(name: str, spark: SparkSession, data_dir: str, target: str | None)
     """A single report cleans its input on the way, which is cheaper than storing a cleaned zone for one reader."""
 
     def read_cleaned(table: str) -> DataFrame:
-        return CLEANING_RULES[table](read_table(spark, data_dir, table))
+        return {"reviews": inputs.reviews, "movies": inputs.movies}[table](spark, data_dir)
 
     report = REPORTS[name]
     return report.in_order(report.publish(read_cleaned, open_store(spark, target)))

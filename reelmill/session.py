@@ -35,6 +35,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, for observing metrics.
+
+    Spark 4.1 can no longer serialize a session that has had an `Observation`, nor apply the models fitted in it.
+    """
+    other = spark.newSession()
+    for name, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        if other.conf.isModifiable(name) or not name.startswith("spark."):
+            other.conf.set(name, value)
+    return other
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,7 +7,9 @@ import reelmill
 from reelmill.plans import streams
 from reelmill.session import SHUFFLE_PARTITIONS, build_session, setting, shuffle_partitions
 
-LAYERS = "schemas session functions sources operators ingest analytics models streaming lake plans cli __main__ llm".split()
+LAYERS = (
+    "schemas session functions sources operators ingest analytics models streaming lake plans cli __main__ llm"
+).split()
 
 
 def test_chosen_settings_are_not_overridden(spark):

@@ -5,6 +5,7 @@ import pytest
 from reelmill.lake import accounts
 from reelmill.lake.refresh import refresh
 from reelmill.lake.zones import SOURCE_FORMATS, CleanedZone, RawZone, UnfinishedDataset, source_paths
+from reelmill.plans import learning
 from reelmill.session import setting
 from reelmill.sources import files
 from reelmill.sources.folders import OverlappingPaths
@@ -78,6 +79,12 @@ def test_cleaning_and_its_account_parse_the_raw_zone_once(zones, sources):
     assert sum(plan.count("FileScan text") + plan.count("FileScan csv") for plan in plans) == 3
 
 
+def test_models_can_still_be_applied_after_cleaning(spark, zones, sources, odd_data):
+    zones[0].land(sources)
+    zones[1].build(zones[0])
+    assert learning.spoiler_classifier(spark, odd_data).collect()
+
+
 def test_accounts_measure_the_stored_zones(zones, sources):
     raw, cleaned, _ = zones
     raw.land(sources)
