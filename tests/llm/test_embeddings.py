@@ -44,6 +44,12 @@ def test_groups_chains_and_odd_rows_across_many_blocks(spark, nothing_is_small):
     assert {n: row[1:] for n, row in found.items()} == {n: (*own, own[1] == n) for n, own in expected.items()}
 
 
+def test_a_flood_of_one_vector_is_salted_and_indexed_once(spark, nothing_is_small):
+    vectors = spark.range(20_000).selectExpr("id AS vec_id", "array(1F, float(greatest(2 - id, 0))) AS embedding")
+    classes = embedding_classes(vectors).groupBy("component_id", "n_links").count()
+    assert sorted(classes.collect()) == [(0, 0, 1), (1, 0, 1), (2, 19_997, 19_998)]
+
+
 @pytest.mark.parametrize(("vectors", "links"), [([], []), ([[1e300], [1e-300], [-2.0]], [1, 1, 0])])
 def test_an_empty_table_and_extreme_vectors_of_one_component(spark, vectors, links):
     found = sorted(embedding_classes(small_table(spark, list(enumerate(vectors)), COLUMNS)).collect())

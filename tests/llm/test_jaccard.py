@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill.llm.jaccard import Forest, jaccard_classes, min_hashes, search_depths, shingle_sets, trie_neighbours
 from reelmill.llm.queries import text_duplicates
@@ -43,6 +44,13 @@ def test_groups_chains_ties_and_odd_rows_across_many_blocks(spark, nothing_is_sm
     assert_equals_brute_force(result, dict(enumerate(texts)))
 
 
+def test_a_third_of_all_rows_may_be_copies_and_another_third_empty(spark, nothing_is_small):
+    text = F.expr("CASE id % 3 WHEN 0 THEN 'the same few words' WHEN 1 THEN '' ELSE string(id) END")
+    classes = jaccard_classes(spark.range(45_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    tallies = classes.groupBy(F.col("doc_id") % 3, "n_links").agg(F.count_if("kept"))
+    assert sorted(tallies.collect()) == [(0, 14_999, 1), (1, 0, 15_000), (2, 0, 15_000)]
+
+
 def test_the_sample_documents(spark, small_data):
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{small_data}/documents.parquet").to_pylist()}
     assert_equals_brute_force(text_duplicates(spark, small_data), texts)
