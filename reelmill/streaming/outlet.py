@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructType
 
 from reelmill.operators.upserts import UpsertTable
 from reelmill.schemas import with_columns
-from reelmill.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
+from reelmill.session import SHUFFLE_PARTITIONS, cached, setting, shuffle_partitions
 from reelmill.sources.folders import Scratch, output_folder
 from reelmill.sources.stores import FolderStore, Store
 from reelmill.sources.tables import BATCH_ID, no_rows
@@ -98,13 +98,19 @@ class Outlet:
         query = self.start(name, writer.partitionBy(*partition_by) if partition_by else writer)
         return LiveTable(query, lambda: self.spark.read.schema(rows.schema).parquet(self.path(name)))
 
-    def snapshots(self, name: str, report: DataFrame, finish: Step = lambda rows: rows) -> LiveTable:
+    def snapshots(self, name: str, report: DataFrame, finish: Step | None = None) -> LiveTable:
         """Append an aggregate's whole result on every trigger, marked with its batch. Reads give the newest."""
 
         def write(result: DataFrame, batch_id: int) -> None:
-            self.store_snapshot(name, finish(result), batch_id)
-
-        schema = finish(no_rows(self.spark, report.schema)).schema
+            if finish is None:
+                self.store_snapshot(name, result, batch_id)
+                return
+            # State is committed only by reading the whole result, which a join with an empty table would not do.
+            with cached(result) as whole:
+                whole.write.format("noop").mode("append").save()
+                self.store_snapshot(name, finish(whole), batch_id)
+
+        schema = finish(no_rows(self.spark, report.schema)).schema if finish else report.schema
         query = self.start(name, report.writeStream.outputMode("complete").foreachBatch(write))
         return LiveTable(query, lambda: self.store.read_last_batch(name, schema))
 
