@@ -1,6 +1,7 @@
 """Decontamination against planted items, an exact SVD and the full table of common subsequences."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from reelmill.llm.queries import benchmark_contamination, read_corpus_table
 from reelmill.llm.words import letters_and_digits, split_words
 from reelmill.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, by_key, documents, longest_common, prose, reworded, with_clashes
+from tests.watching import written_plans
 
 SEARCH = Search(sample_words=30_000)
 WORDS = st.lists(st.integers(0, 5), max_size=90)
@@ -78,6 +80,18 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, monk
     assert found[len(leaking) - 1].answered and found[len(leaking) - 1].coverage < 0.8
 
 
+def test_blocks_share_a_pass_and_an_item_of_several_blocks_counts_once(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 1)
+    draw = random.Random(3)
+    items = [(item_id, prose(draw, 40), None) for item_id in (1, 2, 2)]
+    first, second, third = (text for _, text, _ in items)
+    rows = documents(spark, [first, second, f"{reworded(draw, second, 3)} {third}", prose(draw, 300)])
+    with written_plans() as plans:
+        leaks = find_leaks(rows, benchmark(spark, items), replace(SEARCH, blocks_per_pass=2, rank=32))
+    assert {n: (row.item_id, row.coverage) for n, row in by_key(leaks).items()} == {0: (1, 1), 1: (2, 1), 2: (2, 1)}
+    assert sum("ArrowEvalPython" in plan for plan in plans) == 2
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b c d e f g", None)]), (["a b c d e f g", None], [])])
 def test_empty_tables(spark, texts, items):
     flagged = flag_contaminated(documents(spark, texts), benchmark(spark, items), SEARCH)
