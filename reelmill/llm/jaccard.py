@@ -23,7 +23,7 @@ from reelmill.llm.batches import binary_array, bounds_of, byte_view, map_texts,
 from reelmill.llm.tiles import BLOCK_ITEMS, link_classes
 from reelmill.llm.words import mix, non_space, run_hashes, split_words
 from reelmill.operators.skew import lookup_join, use_all_cores
-from reelmill.sources.folders import Scratch
+from reelmill.sources.folders import Scratch, materialize
 
 # A block of texts that are verified together has about this many shingles at most.
 BLOCK_SHINGLES = 500_000
@@ -90,9 +90,13 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest(), block_items
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Keep, with all their columns, the rows of the least id in each class that `jaccard_classes` finds."""
+    """Keep, with all its columns, one row of the least id in each class that `jaccard_classes` finds.
+
+    Of several rows under one id, one with the text that stood for it stays. Rows without an id all stay.
+    """
     surplus = jaccard_classes(documents, forest).where(~F.col("kept")).select("doc_id")
-    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    single = _one_row_per_id(documents)
+    return single.join(surplus, single["doc_id"] == surplus["doc_id"], "left_anti")
 
 
 def shingle_sets(texts: Sequence[str], shingle_words: int) -> list[np.ndarray]:
@@ -160,6 +164,18 @@ def trie_neighbours(labels: np.ndarray, depths: np.ndarray) -> np.ndarray:
     return found
 
 
+def _one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Repeated ids are found from the ids alone, so that only their own texts need to be grouped."""
+    tallies = documents.select(F.col("doc_id").alias("id")).dropna().groupBy("id").count()
+    repeated = materialize(tallies.where(F.col("count") > 1).select("id"))
+    if repeated.isEmpty():
+        return documents
+    rows = documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    signed = F.min_by("row", F.xxhash64(valid_text("row.text"))).alias("row")
+    chosen = rows.join(repeated, "id", "left_semi").groupBy("id").agg(signed)
+    return rows.join(repeated, "id", "left_anti").union(chosen).select("row.*")
+
+
 def _sign(forest: Forest, texts: pa.Array) -> list:
     sets = shingle_sets(texts.to_pylist(), forest.shingle_words)
     sizes, minima = np.array([len(own) for own in sets]), min_hashes(sets, forest)
