@@ -1,5 +1,6 @@
 """Packing documents into training sequences of a fixed length, cutting only those that do not fit into one."""
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import binary_array, bounds_of, byte_view, map_texts, ranges
-from reelmill.llm.packing_plan import plan_packing
+from reelmill.llm.packing_plan import tightest_plan
 from reelmill.llm.tokens import ID_TYPE, encoder_for, share_tokenizer
 from reelmill.operators.skew import SLICES_PER_PARTITION, use_all_cores
 from reelmill.session import shuffle_width
@@ -18,6 +19,9 @@ from reelmill.sources.tables import small_table
 
 CAPACITY = 2048
 
+# The shares of the capacity that are tried as the limit between small and large pieces.
+SMALL_SHARES = (1 / 4, 1 / 3, 2 / 5)
+
 _PLAN_SCHEMA = "length long, first_rank long, pieces long, first_sequence long, per_sequence long, offset long"
 
 
@@ -37,7 +41,9 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     return listed.select("doc_id", "piece", "content.start", length.alias("length"), "content.ids")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256, small_share: float = 0.25) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256, small_shares: Sequence[float] = SMALL_SHARES
+) -> DataFrame:
     """Give every piece a `sequence_id` and its `offset` there, so that few sequences hold them all without gaps.
 
     The pieces have `doc_id`, `piece` and a `length` from 1 to the capacity; other columns pass through. Only the
@@ -49,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256,
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 0 < length <= capacity for length in histogram):
         raise ValueError(f"Every length must lie between 1 and {capacity}.")
-    plan = small_table(pieces.sparkSession, plan_packing(histogram, capacity, groups, small_share), _PLAN_SCHEMA)
+    plan = small_table(pieces.sparkSession, tightest_plan(histogram, capacity, groups, small_shares), _PLAN_SCHEMA)
     place = F.col("rank") - F.col("first_rank")
     offered = _rank_by_length(stored, histogram).join(F.broadcast(plan), "length")
     return offered.where((place >= 0) & (place < F.col("pieces"))).select(

@@ -6,6 +6,7 @@ alone: planning for a trillion pieces takes no longer than for a million.
 
 import bisect
 from collections import defaultdict, deque
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,17 @@ class _Run(NamedTuple):
     room: int
 
 
+def tightest_plan(
+    histogram: dict[int, int], capacity: int, groups: int, small_shares: Sequence[float]
+) -> list[Placement]:
+    """Plan with several limits between small and large pieces, and take the first plan with the fewest sequences.
+
+    A low limit lets the program combine more pieces, and a high one leaves more to fill the room that rounding
+    wastes. Which matters more depends on the lengths.
+    """
+    return min((plan_packing(histogram, capacity, groups, share) for share in small_shares), key=_sequences_used)
+
+
 def plan_packing(histogram: dict[int, int], capacity: int, groups: int, small_share: float) -> list[Placement]:
     """Place all pieces, given as a number for each length from 1 to the capacity.
 
@@ -98,6 +110,10 @@ def best_configurations(
     return [(basis[:, column].astype(np.int64), int(uses[column])) for column in np.flatnonzero(uses >= 1)]
 
 
+def _sequences_used(plan: list[Placement]) -> int:
+    return max((place.first_sequence + place.pieces // place.per_sequence for place in plan), default=0)
+
+
 def _worth(configurations: np.ndarray, inverse: np.ndarray) -> np.ndarray:
     """What the configurations' pieces cost in the current solution, in sequences."""
     return np.einsum("ij,j->i", configurations, inverse.sum(axis=0))

@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelmill.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from reelmill.llm.packing_plan import linear_groups, plan_packing
+from reelmill.llm.packing import SMALL_SHARES, assemble_sequences, cut_pieces, pack_pieces
+from reelmill.llm.packing_plan import linear_groups, plan_packing, tightest_plan
 from reelmill.llm.queries import PACKING_TOKENIZER, packed_pieces
 from reelmill.llm.tokens import tokenizer_file
 from reelmill.sources.tables import small_table
@@ -54,6 +54,19 @@ def test_the_configurations_beat_best_fit_where_that_is_weakest():
     assert sequences_of(plan_packing(histogram, 100, 5, small_share=0.2)) == 9_000
 
 
+def test_the_limit_for_small_pieces_follows_the_lengths():
+    # These fill their sequences exactly, but only if both lengths count as large.
+    few_lengths = {778: 6_000, 635: 12_000}
+    many_lengths = Counter((np.random.default_rng(1).lognormal(6.2, 0.9, 20_000).astype(int) % 2048 + 1).tolist())
+    best_shares = set()
+    for histogram in (few_lengths, many_lengths):
+        used = {share: sequences_of(plan_packing(histogram, 2048, 256, share)) for share in SMALL_SHARES}
+        chosen = tightest_plan(histogram, 2048, 256, SMALL_SHARES)
+        assert sequences_of(chosen) == min(used.values()) < max(used.values())
+        best_shares.add(min(used, key=used.get))
+    assert len(best_shares) == 2
+
+
 def test_a_plan_for_a_trillion_pieces_is_small_and_tight():
     lengths = np.random.default_rng(1).lognormal(6.5, 0.9, 20_000).astype(int) % 2048 + 1
     histogram = {length: count * 50_000_017 for length, count in Counter(lengths.tolist()).items()}
