@@ -80,6 +80,20 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, monk
     assert found[len(leaking) - 1].answered and found[len(leaking) - 1].coverage < 0.8
 
 
+def test_short_items_are_found_amid_other_words(spark):
+    # The items and their altered copies are made up for the test.
+    draw = random.Random(4)
+    items = [prose(draw, length, "bb") for length in (6, 7, 8, 10, 12, 16, 23, 35)]
+    plants = [(n, changes) for n in range(len(items)) for changes in (0, 1) for _ in range(15)]
+    texts = [f"{prose(draw, draw.randint(20, 60))} {reworded(draw, items[n], k)} {prose(draw, 40)}" for n, k in plants]
+    opening, rest = items[0].split(" ", 1)
+    texts += [f"{opening} {prose(draw, 14)} {rest}", " ".join(items[0].split()[:3]), " ".join(items[0].split()[3:])]
+    listed = benchmark(spark, [(n, item, None) for n, item in enumerate(items)])
+    found = by_key(find_leaks(documents(spark, texts), listed, SEARCH))
+    expected = [(n, pytest.approx(1 - changes / len(items[n].split()))) for n, changes in [*plants, (0, 1)]]
+    assert {doc_id: (row.item_id, row.coverage) for doc_id, row in found.items()} == dict(enumerate(expected))
+
+
 def test_blocks_share_a_pass_and_an_item_of_several_blocks_counts_once(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 1)
     draw = random.Random(3)
