@@ -2,14 +2,17 @@
 
 import math
 import string
+import sys
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelmill.llm.batches import prepare_workers
 from reelmill.operators.skew import lookup_join
 from reelmill.session import shuffle_width
 from reelmill.sources.folders import Scratch, materialize
@@ -17,6 +20,10 @@ from reelmill.sources.tables import small_table
 
 ALLOW, BLOCK = "allow", "block"
 
+_RULE_SCHEMA = pa.schema(
+    {"tokens": pa.list_(pa.string()), "verdict": pa.string(), "confidence": pa.float64(), "support": pa.int64()}
+)
+
 
 class ListRule(NamedTuple):
     """A verdict for a host and all its subdomains, wherever the path starts like this one."""
@@ -56,39 +63,29 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_token_rules(
-    labelled: DataFrame,
-    min_support: float = 0.005,
-    min_confidence: float = 0.9,
-    min_urls: int = 3,
-    tokens_per_url: int = 8,
+    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, min_urls: int = 3
 ) -> list[TokenRule]:
     """Find by FP-growth the combinations of tokens that foretell the `verdict` of a `url`, the strongest first.
 
     A rule needs the share `min_support` of the distinct labelled URLs, and at least `min_urls`, on its side. It must
     reach `min_confidence` and beat every rule of fewer of its tokens. Rows without a URL or a known verdict are
-    ignored. URLs that share n tokens have 2 ** n frequent combinations, so each proposes only those of its
-    `tokens_per_url` most telling tokens. That bounds all itemsets by 2 ** (tokens_per_url + 1) / min_support.
-    Support and confidence are then counted over all tokens of all labelled URLs.
+    ignored. All tokens of all labelled URLs take part. A combination grows only while each of its tokens shuts out
+    a URL of the other verdict that the rest let in; otherwise neither it nor any larger one can beat its parts. So
+    tokens that merely go together, as those of a long shared path do, are never combined.
     """
     known = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     with Scratch(labelled.sparkSession) as scratch:
         examples = scratch.store(known.distinct().select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
-        totals = dict(examples.groupBy("verdict").count().collect())
-        total = sum(totals.values())
+        total = examples.count()
         needed = max(math.ceil(min_support * total), min_urls, 1)
         if needed > total:
             return []
-        baskets = scratch.store(_baskets(examples, totals.get(BLOCK, 0) / total, needed, tokens_per_url, scratch))
-        miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_width(labelled.sparkSession))
-        itemsets = miner.fit(baskets).freqItemsets
-        proposed = _confident({frozenset(items): count for items, count in itemsets.collect()}, min_confidence)
-        tallies = _matches(examples, proposed, "inner").groupBy("rank", "verdict").count().collect()
-    counts: dict[frozenset, int] = {}
-    for rank, verdict, count in tallies:
-        tokens = frozenset(proposed[rank].tokens)
-        counts[tokens | {verdict}] = count
-        counts[tokens] = counts.get(tokens | {ALLOW}, 0) + counts.get(tokens | {BLOCK}, 0)
-    return _confident(counts, min_confidence)
+        prepare_workers(labelled.sparkSession)
+        paths = _prefix_paths(examples, needed, scratch).repartition(shuffle_width(labelled.sparkSession), "token")
+        proposed = paths.groupBy("token").applyInArrow(
+            lambda group: _mine_paths(group, needed, min_confidence), from_arrow_schema(_RULE_SCHEMA)
+        )
+        return _unbeaten(TokenRule(*rule) for rule in proposed.collect())
 
 
 def filter_urls(
@@ -142,28 +139,75 @@ def _matches(rows: DataFrame, rules: Sequence[TokenRule], how: str) -> DataFrame
     return rows.withColumn("token", F.explode_outer("tokens")).join(F.broadcast(index), satisfied, how)
 
 
-def _baskets(examples: DataFrame, blocked_share: float, needed: int, size: int, scratch: Scratch) -> DataFrame:
-    """The `items` of each example: its verdict, and its frequent tokens that depart most from the base rate."""
+def _prefix_paths(examples: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
+    """The nodes of the FP-tree: a `token`, the `path` of more frequent ones above it, and its `urls` per `verdict`."""
     numbered = scratch.store(examples.withColumn("example", F.monotonically_increasing_id()))
     uses = numbered.select("example", "verdict", F.explode("tokens").alias("token"))
-    blocked = F.count_if(F.col("verdict") == BLOCK).alias("blocked")
-    tallies = uses.groupBy("token").agg(F.count("*").alias("urls"), blocked)
-    departure = F.abs(F.col("blocked") - F.col("urls") * blocked_share) / F.sqrt("urls")
-    frequent = scratch.store(tallies.where(F.col("urls") >= needed).select("token", departure.alias("departure")))
-    ranked = F.sort_array(F.collect_list(F.struct("departure", "token")), asc=False)["token"]
-    telling = lookup_join(uses, frequent, "token", "left").groupBy("example", "verdict").agg(ranked.alias("tokens"))
-    return telling.select(F.array_append(F.slice("tokens", 1, size), F.col("verdict")).alias("items"))
-
-
-def _confident(counts: dict[frozenset, int], min_confidence: float) -> list[TokenRule]:
-    """The rules in counted itemsets that are confident and that no rule of fewer of their tokens matches."""
-    rules, best = [], {}
-    for items in sorted(counts, key=len):
-        for verdict in items & {ALLOW, BLOCK}:
-            if tokens := items - {verdict}:
-                confidence = counts[items] / counts[tokens]
-                simpler = max(best.get(items - {token}, 0) for token in tokens)
-                best[items] = max(confidence, simpler)
-                if confidence >= min_confidence and confidence > simpler:
-                    rules.append(TokenRule(sorted(tokens), verdict, confidence, counts[items]))
-    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), rule.tokens))
+    frequent = scratch.store(uses.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= needed))
+    ranked = F.sort_array(F.collect_list(F.struct("urls", "token")), asc=False)["token"]
+    baskets = lookup_join(uses, frequent, "token").groupBy("example", "verdict").agg(ranked.alias("tokens"))
+    nodes = baskets.groupBy("tokens", "verdict").count().select("*", F.posexplode("tokens").alias("depth", "token"))
+    path = F.slice("tokens", 1, F.col("depth")).alias("path")
+    return nodes.groupBy("token", path, "verdict").agg(F.sum("count").alias("urls"))
+
+
+def _mine_paths(nodes: pa.Table, needed: int, min_confidence: float) -> pa.Table:
+    """The confident combinations whose rarest token is that of these nodes. Each has its rarer tokens first."""
+
+    def grow(tokens: list[str], own: Counter, other: Counter, shut_out: list[list], best: float) -> Iterator[tuple]:
+        """`own` and `other` count URLs by path. `shut_out` has per added token the other paths that lack only it."""
+        confidence = own.total() / (own.total() + other.total())
+        if confidence >= min_confidence and confidence > best:
+            yield tokens, confidence, own.total()
+        for token, urls in _token_counts(own).items() if other else ():
+            if urls < needed:
+                continue
+            lacking = [[path for path in paths if token in path] for paths in shut_out]
+            lacking.append([path for path in other if token not in path])
+            if all(lacking):
+                bases = _paths_above(own, token), _paths_above(other, token)
+                yield from grow([*tokens, token], *bases, lacking, max(best, confidence))
+
+    sides = {ALLOW: Counter(), BLOCK: Counter()}
+    for batch in nodes.to_batches(10_000):
+        for node in batch.to_pylist():
+            sides[node["verdict"]][tuple(map(sys.intern, node["path"]))] = node["urls"]
+    rules = [
+        TokenRule(tokens, verdict, confidence, support)._asdict()
+        for verdict, opposite in ((ALLOW, BLOCK), (BLOCK, ALLOW))
+        if sides[verdict].total() >= needed
+        for tokens, confidence, support in grow([nodes["token"][0].as_py()], sides[verdict], sides[opposite], [], 0)
+    ]
+    return pa.Table.from_pylist(rules, _RULE_SCHEMA)
+
+
+def _token_counts(paths: Counter) -> Counter:
+    counts = Counter()
+    for path, urls in paths.items():
+        for token in path:
+            counts[token] += urls
+    return counts
+
+
+def _paths_above(paths: Counter, token: str) -> Counter:
+    """A token's conditional pattern base: what precedes it in the paths that have it."""
+    above = Counter()
+    for path, urls in paths.items():
+        if token in path:
+            above[path[: path.index(token)]] += urls
+    return above
+
+
+def _unbeaten(proposed: Iterable[TokenRule]) -> list[TokenRule]:
+    """The rules that no rule of fewer of their tokens matches in confidence, the strongest first."""
+    rules, confidences, prefixes = [], {}, set()
+    for rule in sorted(proposed, key=lambda rule: len(rule.tokens)):
+        parts = [(rule.verdict,)]
+        for token in rule.tokens:
+            parts += [(*part, token) for part in parts if (*part, token) in prefixes]
+        if all(confidences.get(part, 0) < rule.confidence for part in parts):
+            key = (rule.verdict, *rule.tokens)
+            confidences[key] = rule.confidence
+            prefixes.update(key[:length] for length in range(2, len(key) + 1))
+            rules.append(rule._replace(tokens=sorted(rule.tokens)))
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), *rule[:2]))

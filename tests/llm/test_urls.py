@@ -97,6 +97,43 @@ def test_a_long_shared_path_does_not_explode_the_itemsets(spark):
     assert {rule.verdict for rule in rules} == {ALLOW, BLOCK} and all(len(rule.tokens) == 1 for rule in rules)
 
 
+def test_the_shared_tokens_of_a_busy_site_do_not_crowd_out_the_deciding_ones(spark):
+    site = "http://busy.test/" + "/".join(f"part{number}" for number in range(10))
+    endings = {"": (ALLOW, 300), "bet": (BLOCK, 9), "cheap": (ALLOW, 9), "pills": (ALLOW, 9), "cheap/pills": (BLOCK, 9)}
+    rows = [(f"{site}/{end}/p{n}", verdict) for end, (verdict, count) in endings.items() for n in range(count)]
+    rows += [(f"http://other.test/{n}", BLOCK) for n in range(600)]
+    rules = mine_token_rules(labelled(spark, rows))
+    assert TokenRule(["path:bet"], BLOCK, 1, 9) in rules
+    assert TokenRule(["path:cheap", "path:pills"], BLOCK, 1, 9) in rules
+
+
+def test_rules_of_long_urls_equal_those_of_counting_every_combination(spark):
+    draw, words = random.Random(2), [f"w{number}" for number in range(13)]
+    paths = ["/".join(draw.sample(words, draw.randint(6, 10))) for _ in range(150)]
+    rows = {(f"http://test/{path}", draw.choice([ALLOW, BLOCK])) for path in paths}
+    counts = Counter(
+        (frozenset(chosen), verdict)
+        for size in range(1, 12)
+        for url, verdict in rows
+        for chosen in itertools.combinations(tokens_of(url), size)
+    )
+    best, expected = {}, []
+    for (chosen, verdict), count in counts.items():
+        confidence = count / (counts[chosen, ALLOW] + counts[chosen, BLOCK])
+        simpler = max(best.get((chosen - {token}, verdict), 0) for token in chosen)
+        best[chosen, verdict] = max(confidence, simpler)
+        if count >= 3 and confidence >= 0.7 and confidence > simpler:
+            expected.append((sorted(chosen), verdict, confidence, count))
+    assert sorted(mine_token_rules(labelled(spark, list(rows)), min_confidence=0.7)) == sorted(expected)
+
+
+def test_nested_paths_with_mixed_verdicts_do_not_explode_the_itemsets(spark):
+    paths = ["/".join(f"part{number}" for number in range(depth)) for depth in range(1, 61)]
+    rows = [(f"http://deep.test/{path}", verdict) for path in paths for verdict in (ALLOW, BLOCK)]
+    rows += [(f"http://deep.test/{paths[-1]}/bet/{n}", BLOCK) for n in range(5)]
+    assert mine_token_rules(labelled(spark, rows)) == [TokenRule(["path:bet"], BLOCK, 1, 5)]
+
+
 def test_an_empty_table(spark):
     assert mine_token_rules(labelled(spark, [])) == []
     assert filter_urls(urls(spark, []), SITE_RULES).isEmpty()
