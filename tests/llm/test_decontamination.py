@@ -94,6 +94,24 @@ def test_short_items_are_found_amid_other_words(spark):
     assert {doc_id: (row.item_id, row.coverage) for doc_id, row in found.items()} == dict(enumerate(expected))
 
 
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_begins(spark):
+    # The item and its altered excerpts are made up for the test.
+    draw = random.Random(5)
+    item = prose(draw, 192, "bb").split()
+    runs = [" ".join(item[first : first + size]) for first, size in ((30, 130), (20, 152), (58, 77), (80, 36))]
+    altered = [
+        " ".join("other" if n % 8 == 4 else word for n, word in enumerate(item[first : first + 96]))
+        for first in range(0, 97, 7)
+    ]
+    texts = [f"{prose(draw, 50)} {excerpt} {prose(draw, 50)}" for excerpt in [*runs, *altered]]
+    clean = [" ".join(item[60:95]), " ".join(item[95:130])]
+    listed = benchmark(spark, [(1, " ".join(item), "forty two")])
+    found = by_key(find_leaks(documents(spark, [*texts, *clean]), listed, SEARCH))
+    coverages = [1, 1, 77 / 96, 36 / 96, *[84 / 96] * len(altered)]
+    assert {doc_id: row.coverage for doc_id, row in found.items()} == dict(enumerate(coverages))
+    assert all(texts[n][found[n].start : found[n].end].split() == run.split()[:96] for n, run in enumerate(runs))
+
+
 def test_blocks_share_a_pass_and_an_item_of_several_blocks_counts_once(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 1)
     draw = random.Random(3)
