@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import map_texts, valid_text
-from reelmill.llm.latent import BATCH_BYTES, FEATURES, STRIDE, Passages, inverse_frequencies, latent_space
+from reelmill.llm.latent import (
+    BATCH_BYTES,
+    FEATURES,
+    STRIDE,
+    Passages,
+    hashed_words,
+    inverse_frequencies,
+    latent_space,
+    singular_directions,
+)
 from reelmill.llm.lookups import Postings, RareWords
 from reelmill.llm.words import Words, letters_and_digits, run_hashes, split_words
 from reelmill.operators.combine import union_all
@@ -42,7 +51,6 @@ SEED_WORDS = 4
 ANSWER_DISTANCE = 32
 
 _EVIDENCE = "item_id long, cosine double, coverage double, answered boolean, start long, end long"
-_WORDS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,7 @@ class Search:
     A passage is a candidate for an item from `min_cosine` on. Coverage is the share of the item's words that stand
     there in order and close together. From `copy_coverage` on that is a leak; from `paraphrase_coverage` on, if the
     item's answer is there too. The space has `rank` dimensions and is fitted to the benchmark and, with equal weight,
-    to whole documents of about `sample_words` in all. Word frequencies are counted over all documents. One pass over
+    to every passage of every distinct document. Word frequencies are counted over all documents. One pass over
     the corpus serves `blocks_per_pass` blocks of the benchmark, each of which takes about 9 MB in every Python worker.
 
     Items of fewer than `SHORT_WORDS` are also looked up by their rarest words, which finds them at any cosine.
@@ -65,7 +73,6 @@ class Search:
     paraphrase_coverage: float = 0.6
     min_item_words: int = 6
     rank: int = 128
-    sample_words: int = 400_000
     blocks_per_pass: int = 8
 
     def __post_init__(self) -> None:
@@ -90,6 +97,14 @@ class _Item(NamedTuple):
         return range(len(self.words) // parts, -(-len(self.words) // parts) + 1)
 
 
+class _Corpus(NamedTuple):
+    """What all documents add to the latent spaces: the IDF weights, their number of words, and singular directions."""
+
+    idf: np.ndarray
+    words: int
+    directions: np.ndarray
+
+
 class _Index(NamedTuple):
     """A block of the benchmark: the vectors of its passages, and for each the item and word at which it begins."""
 
@@ -174,12 +189,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     """
     spark = documents.sparkSession
     texts = use_all_cores(documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text")))
-    idf, corpus_words = inverse_frequencies(texts)
+    corpus = _fit_corpus(texts, search.rank)
     leaks = [small_table(spark, [], f"doc_id long, {_EVIDENCE}")]
     with Scratch(spark) as scratch:
-        draw = F.pmod(F.xxhash64("text"), F.lit(max(corpus_words, 1)))
-        sample = scratch.store(texts.where(draw < search.sample_words).select("text").distinct())
-        indexes = (_build_index(block, sample, idf, search) for block in _blocks(benchmark))
+        indexes = (_build_index(block, corpus, search) for block in _blocks(benchmark))
         while served := list(itertools.islice(indexes, search.blocks_per_pass)):
             shared = spark.sparkContext.broadcast(served)
             scan = partial(_scan, shared, search)
@@ -249,18 +262,23 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
         yield block
 
 
-def _build_index(block: list[Row], sample: DataFrame, idf: np.ndarray, search: Search) -> _Index:
+def _fit_corpus(texts: DataFrame, rank: int) -> _Corpus:
+    """Decompose the whole corpus, once for all blocks. Its texts are split into words only once."""
+    with Scratch(texts.sparkSession) as scratch:
+        words = scratch.store(hashed_words(texts))
+        idf, count = inverse_frequencies(words)
+        return _Corpus(idf, count, singular_directions(words, idf, rank))
+
+
+def _build_index(block: list[Row], corpus: _Corpus, search: Search) -> _Index:
     words, answers = (split_words([item[name] for item in block], letters_and_digits) for name in ("text", "answer"))
-    weight = search.sample_words / max(len(words.hashes), 1)
-    weighted = small_table(sample.sparkSession, [(item.text, weight) for item in block], "text string, weight float")
-    rows = sample.withColumn("weight", F.lit(1).cast("float")).union(weighted)
-    space = latent_space(rows.repartition(-(-search.sample_words // _WORDS_PER_TASK)), idf, search.rank)
+    passages, idf = Passages.of(words), corpus.idf
+    space = latent_space(corpus.directions, passages, max(corpus.words, 1) / max(len(words.hashes), 1), idf)
 
     items = []
     for item, own, answer in zip(block, *(np.split(part.hashes, part.bounds[1:]) for part in (words, answers))):
         closing = sorted(own[-5:].tolist(), key=lambda word: idf[word % FEATURES])[-1:]
         items.append(_Item(item.item_id, own.tolist(), answer.tolist() or closing))
-    passages = Passages.of(words)
     wanted = words.counts[passages.texts] >= max(search.min_item_words, 1)
     origins = list(zip((items[item] for item in passages.texts[wanted]), passages.offsets[wanted].tolist()))
     openings = {query: item.words for query, (item, offset) in enumerate(origins) if offset == 0}
@@ -311,6 +329,8 @@ def _scan(shared: Broadcast, search: Search, texts: pa.Array) -> list:
 
 def _overlap(section: list[int], region: list[int], search: Search) -> tuple[float, int, int]:
     """A section's coverage in a region, and the slice that holds it. Words spread over twice its length count less."""
+    if sum(map(set(region).__contains__, section)) / len(section) < search.least_coverage:
+        return 0, 0, 0
     length, end = common_subsequence(section, region)
     if length / len(section) < search.least_coverage:
         return 0, 0, 0

@@ -1,10 +1,12 @@
 """Latent semantic vectors of passages: TF-IDF rows, reduced by a randomized SVD that runs on Spark.
 
 The matrix A of passages by hashed words is never stored. Every pass multiplies a thin matrix by AᵀA, each task
-taking its own rows (Halko, Martinsson and Tropp, 2011).
+taking its own rows (Halko, Martinsson and Tropp, 2011). The thin matrix holds small whole numbers, whose sums are
+exact and move far fewer bytes than those of floats.
 """
 
-from collections.abc import Iterable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from reelmill.llm.batches import binary_array, bounds_of, byte_view, prepare_workers, ranges, text_batches
 from reelmill.llm.words import Words, letters_and_digits, split_words
+from reelmill.operators.skew import estimated_bytes
 from reelmill.sources.folders import Scratch
 
 FEATURES = 1 << 14
@@ -28,6 +31,14 @@ _OVERSAMPLING = 8
 _FIRST_DIRECTION_WEIGHT = 0.01
 # Tasks hand in their products in this many bands of features, which are summed side by side.
 _BANDS = 64
+# The sum of such numbers over the words of two passages still fits in 16 bits.
+_LARGEST_PROBE = np.iinfo(np.int16).max // (4 * STRIDE)
+# So many rows of a matrix are gathered at once, which keeps them in the processor's cache.
+_GATHERED = 4_096
+# Stored texts are multiplied in runs of about this many words.
+_BATCH_WORDS = 560_000
+# Every task hands in a whole product, so it should have about this much of the stored texts to multiply.
+_TASK_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,27 +55,37 @@ class Passages:
     @classmethod
     def of(cls, words: Words) -> "Passages":
         """Cut whole texts into passages. A text without words has one empty passage."""
-        counts = np.maximum(-(-words.counts // STRIDE) - 1, 1)
+        return cls.of_features(_features(words), words.counts)
+
+    @classmethod
+    def of_features(cls, features: np.ndarray, lengths: np.ndarray) -> "Passages":
+        """The same from the features of all words, and each text's number of words."""
+        counts = np.maximum(-(-lengths // STRIDE) - 1, 1)
         bounds = bounds_of(counts + 1)
-        features = np.full(bounds[-1] * STRIDE, FEATURES, np.intp)
-        features[ranges(bounds[:-1] * STRIDE, words.counts)] = words.hashes.view(np.int64) & FEATURES - 1
+        padded = np.full(bounds[-1] * STRIDE, FEATURES, np.intp)
+        padded[ranges(bounds[:-1] * STRIDE, lengths)] = features
         texts, firsts = np.repeat(np.arange(len(counts)), counts), ranges(bounds[:-1], counts)
-        return cls(features.reshape(-1, STRIDE), firsts, texts, (firsts - bounds[texts]) * STRIDE)
+        return cls(padded.reshape(-1, STRIDE), firsts, texts, (firsts - bounds[texts]) * STRIDE)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The word counts of the passages times a matrix that has a row per feature, and then one of zeros."""
-        sums = np.zeros((len(self.strides), matrix.shape[1]), matrix.dtype)
-        for first in range(0, len(sums), 256):
-            matrix.take(self.strides[first : first + 256].T, axis=0).sum(axis=0, out=sums[first : first + 256])
+        sums = _row_sums(matrix, self.strides)
         return sums[self.firsts] + sums[self.firsts + 1]
 
-    def transposed_times(self, rows: np.ndarray) -> np.ndarray:
-        """The transposed word counts times a matrix that has a row per passage."""
-        per_stride = np.zeros((rows.shape[1], len(self.strides)))
-        per_stride[:, self.firsts] = rows.T
-        per_stride[:, self.firsts + 1] += rows.T
+    def add_gram_times(self, matrix: np.ndarray, product: np.ndarray) -> np.ndarray:
+        """Add CᵀC times such a matrix of small whole numbers to `product`, where C holds the word counts."""
+        sums = _row_sums(matrix, np.vstack([self.strides, [FEATURES] * STRIDE]))
+        # A stride gets the sum of the passage that it begins and the one that it ends. The last row is zero.
+        halves = np.full((len(self.strides), 4), len(self.strides))
+        halves[self.firsts, :2] = halves[self.firsts + 1, 2:] = self.firsts[:, None] + [0, 1]
+        sums = _row_sums(sums, halves)
         features = self.strides.ravel()
-        return np.transpose([np.bincount(features, column.repeat(STRIDE), FEATURES + 1) for column in per_stride])
+        holders = np.argsort(features.astype(np.uint16), kind="stable").astype(np.int32) // STRIDE
+        counts = np.bincount(features, minlength=FEATURES)[:FEATURES]
+        starts, by_count = bounds_of(counts), np.argsort(counts, kind="stable")
+        for alike in np.split(by_count, np.flatnonzero(np.diff(counts[by_count], prepend=0)))[1:]:
+            product[alike] += _row_sums(sums, holders[starts[alike, None] + np.arange(counts[alike[0]])], np.float32)
+        return product
 
     def embed(self, space: np.ndarray) -> np.ndarray:
         """The passages as unit vectors in a latent space; an empty one is zero."""
@@ -73,10 +94,17 @@ class Passages:
         return vectors
 
 
-def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The IDF weight of every feature, counted over the strides of all rows of `text`, and their number of words."""
+def hashed_words(texts: DataFrame) -> DataFrame:
+    """Each distinct `text` as the `features` of its words, two bytes each, and its `count`. Such a table stays."""
     prepare_workers(texts.sparkSession)
-    partials = texts.select("text").mapInArrow(_count_features, "feature long, strides long")
+    if texts.columns == ["features", "count"]:
+        return texts
+    return texts.select("text").mapInArrow(_hash_words, "features binary").groupBy("features").count()
+
+
+def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The IDF weight of every feature over the strides of all texts or `hashed_words`, and their number of words."""
+    partials = hashed_words(texts).mapInArrow(_count_features, "feature long, strides long")
     totals = partials.groupBy("feature").sum("strides").toArrow()
     counts = np.zeros(FEATURES + 1)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
@@ -86,72 +114,121 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def singular_directions(texts: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 1) -> np.ndarray:
-    """The leading right singular vectors of the TF-IDF passages as columns, each over its singular value.
+    """The leading right singular vectors of all TF-IDF passages as columns, each over its singular value.
 
-    `texts` has a `text` and the `weight` of its passages, and is read once per pass.
+    Copies count once. The texts are read once per pass, so it pays to give their stored `hashed_words` instead.
     """
-    product = np.random.default_rng(0).standard_normal((FEATURES + 1, rank + _OVERSAMPLING), np.float32)
-    for _ in range(2 + power_iterations):
-        basis = product @ _inverse_root(product.T @ product.astype(np.float64), product.shape[1], noise=1e-11)
-        product = idf[:, None] * _gram_times(texts, idf[:, None] * basis)
-    return basis @ _inverse_root(basis.T @ product.astype(np.float64), rank, noise=1e-6)
+    return _decompose(partial(_gram_times, hashed_words(texts)), idf, rank, power_iterations)
 
 
-def latent_space(texts: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
-    """The matrix that takes word counts to latent vectors.
+def latent_space(directions: np.ndarray, added: Passages, weight: float, idf: np.ndarray) -> np.ndarray:
+    """The matrix that takes word counts to latent vectors, for a corpus and a few `added` passages of this `weight`.
 
+    The corpus enters through its `singular_directions`, so it is not read again.
     The first singular direction, which all passages share, is damped. Each word's vector then gets its IDF as its
     length, so that no single word with a direction of its own decides a cosine.
     """
-    vectors = singular_directions(texts, idf, rank)
+    corpus = directions / (idf[:, None] * np.square(directions).sum(axis=0) * weight**0.5 + 1e-30)
+    vectors = _decompose(lambda probe: added.add_gram_times(probe, corpus @ (corpus.T @ probe)), idf, corpus.shape[1])
     vectors[:, 0] *= _FIRST_DIRECTION_WEIGHT
     return vectors * (idf / (np.linalg.norm(vectors, axis=1) + 1e-30))[:, None]
 
 
+def _decompose(
+    gram_times: Callable[[np.ndarray], np.ndarray], idf: np.ndarray, rank: int, power_iterations: int = 1
+) -> np.ndarray:
+    """The singular directions of word counts C under the IDF weights, from a function that multiplies by CᵀC."""
+    probe = np.random.default_rng(0).choice(np.int8([-1, 1]), (FEATURES + 1, rank + _OVERSAMPLING))
+    probe[-1] = 0
+    product = gram_times(probe)
+    for _ in range(power_iterations):
+        product *= idf[:, None]
+        basis = idf[:, None] * product @ _inverse_root(_inner_products(product, product), probe.shape[1], noise=1e-11)
+        probe = np.rint(basis * (_LARGEST_PROBE / (np.abs(basis).max() + 1e-30))).astype(np.int16)
+        product = gram_times(probe)
+    # Nyström's factor of AᵀA holds for any probe, rounded or not, and needs no further pass.
+    factor = idf[:, None] * product @ _inverse_root(_inner_products(probe, product), probe.shape[1], noise=1e-6)
+    root = _inverse_root(_inner_products(factor, factor), rank, noise=1e-6)
+    return factor @ (root * np.linalg.norm(root, axis=0))
+
+
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Those of all columns in double precision, a band of rows at a time."""
+    bands = zip(np.array_split(left, _BANDS), np.array_split(right, _BANDS))
+    return sum(one.T @ other.astype(np.float64) for one, other in bands)
+
+
 def _inverse_root(symmetric: np.ndarray, rank: int, noise: float) -> np.ndarray:
     """The leading eigenvectors over the roots of their eigenvalues; those within the rounding `noise` become zero."""
     values, vectors = (part[..., ::-1][..., :rank] for part in np.linalg.eigh(symmetric))
     return (vectors / np.sqrt(np.where(values > noise * values[0], values, np.inf))).astype(np.float32)
 
 
-def _gram_times(texts: DataFrame, matrix: np.ndarray) -> np.ndarray:
-    """CᵀC times a matrix, where C holds the weighted word counts of all passages."""
-    spark = texts.sparkSession
+def _gram_times(words: DataFrame, matrix: np.ndarray) -> np.ndarray:
+    """CᵀC times a matrix, where C holds the word counts of all passages."""
+    spark = words.sparkSession
     shared = spark.sparkContext.broadcast(matrix)
-    partials = texts.mapInArrow(partial(_multiply, shared), "band long, cells binary")
+    tasks = max(spark.sparkContext.defaultParallelism, min(estimated_bytes(words) // _TASK_BYTES, 2**30))
+    partials = words.coalesce(tasks).mapInArrow(partial(_multiply, shared), "band long, cells binary")
     with Scratch(spark) as scratch:
         bands = scratch.store(partials.groupBy("band").applyInArrow(_sum_band, partials.schema)).toArrow()
     shared.destroy()
-    product = np.zeros_like(matrix)
+    product = np.zeros(matrix.shape, np.float32)
     cells = byte_view(bands.sort_by("band")["cells"].combine_chunks())[0].view(np.float32)
     product.reshape(-1)[: len(cells)] = cells
     return product
 
 
-def _passages(texts: pa.Array) -> Iterator[Passages]:
-    for batch in text_batches(texts, BATCH_BYTES):
-        yield Passages.of(split_words(batch.to_pylist(), letters_and_digits))
+def _row_sums(matrix: np.ndarray, picks: np.ndarray, wider: type | None = None) -> np.ndarray:
+    """For each row of `picks`, the sum of the matrix's rows that it names. Small integers may need a `wider` type."""
+    sums = np.zeros((len(picks), matrix.shape[1]), wider or matrix.dtype)
+    # The sum of 256 integers fits in twice their bytes.
+    width, part_type = min(picks.shape[1], 256), f"i{2 * matrix.itemsize}" if wider else matrix.dtype
+    step = _GATHERED // width
+    for first, left in itertools.product(range(0, len(picks), step), range(0, picks.shape[1], width)):
+        taken = matrix.take(picks[first : first + step, left : left + width].T, axis=0)
+        sums[first : first + step] += taken.sum(axis=0, dtype=part_type)
+    return sums
+
+
+def _features(words: Words) -> np.ndarray:
+    return words.hashes.astype(np.uint16) & FEATURES - 1
+
+
+def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in text_batches(batch["text"], BATCH_BYTES):
+            words = split_words(texts.to_pylist(), letters_and_digits)
+            yield pa.record_batch({"features": binary_array(_features(words), 2 * words.bounds).cast(pa.binary())})
+
+
+def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Passages, np.ndarray]]:
+    """The passages of `hashed_words`, a run of texts at a time, and how often each of these texts occurs."""
+    for batch in batches:
+        (content, bounds), copies = byte_view(batch["features"]), batch["count"].to_numpy()
+        lengths = np.diff(bounds) // 2
+        runs = bounds_of(lengths + 2 * STRIDE)[:-1] // _BATCH_WORDS
+        for first, stop in itertools.pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(batch)]):
+            features = content[bounds[first] : bounds[stop]].view(np.uint16)
+            yield Passages.of_features(features, lengths[first:stop]), copies[first:stop]
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many strides hold each feature and, under the number FEATURES, how many there are."""
     counts = np.zeros(FEATURES + 1, np.int64)
-    for batch in batches:
-        for passages in _passages(batch["text"]):
-            ordered = np.sort(passages.strides.astype(np.int32), axis=1)
-            ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = FEATURES
-            counts[:-1] += np.bincount(ordered.ravel(), minlength=FEATURES)[:FEATURES]
-            counts[-1] += len(ordered)
+    for passages, copies in _passages(batches):
+        ordered = np.sort(passages.strides.astype(np.int32), axis=1)
+        ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = FEATURES
+        weights = copies.repeat(np.bincount(passages.texts) + 1).astype(np.float64)
+        counts[:-1] += np.bincount(ordered.ravel(), weights.repeat(STRIDE), FEATURES)[:FEATURES].astype(np.int64)
+        counts[-1] += int(weights.sum())
     yield pa.record_batch({"feature": np.flatnonzero(counts), "strides": counts[counts > 0]})
 
 
 def _multiply(matrix: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    product = np.zeros_like(matrix.value)
-    for batch in batches:
-        weights = batch["weight"].to_numpy()
-        for weight in np.unique(weights):
-            for passages in _passages(batch["text"].filter(weights == weight)):
-                product += passages.transposed_times(weight * passages.times(matrix.value))
+    product = np.zeros(matrix.value.shape, np.float32)
+    for passages, _ in _passages(batches):
+        passages.add_gram_times(matrix.value, product)
     if product.any():
         cells = binary_array(product[:-1], np.arange(_BANDS + 1) * (product[:-1].nbytes // _BANDS))
         yield pa.record_batch({"band": np.arange(_BANDS), "cells": cells.cast(pa.binary())})

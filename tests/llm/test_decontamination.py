@@ -17,7 +17,7 @@ from reelmill.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, by_key, documents, longest_common, prose, reworded, with_clashes
 from tests.watching import written_plans
 
-SEARCH = Search(sample_words=30_000)
+SEARCH = Search()
 WORDS = st.lists(st.integers(0, 5), max_size=90)
 
 
@@ -45,6 +45,23 @@ def test_the_distributed_decomposition_equals_an_exact_one(spark):
     assert np.abs(exact.T @ matrix @ singular_directions(rows, idf, 4)) == pytest.approx(np.eye(4), abs=0.01)
 
 
+def test_word_frequencies_count_every_copy(spark):
+    idf, words = inverse_frequencies(documents(spark, ["often"] * 9 + ["once"]))
+    features = split_words(["often once"], letters_and_digits).hashes % FEATURES
+    assert words == 240 and idf[features] == pytest.approx(np.log([21 / 9.5, 21 / 1.5]))
+
+
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    # The documents are made up for the test: each repeats two words that no other one has.
+    pairs = [f"left{number} right{number} " for number in range(24)]
+    spaces, build = [], decontamination.latent_space
+    monkeypatch.setattr(decontamination, "latent_space", lambda *given: spaces.append(build(*given)) or spaces[-1])
+    listed = benchmark(spark, [(1, prose(random.Random(6), 40), None)])
+    assert find_leaks(documents(spark, [pair * 30_000 for pair in pairs]), listed).isEmpty()
+    vectors = Passages.of(split_words("".join(pairs).split(), letters_and_digits)).embed(*spaces)
+    assert vectors[0::2] @ vectors[1::2].T == pytest.approx(np.eye(len(pairs)), abs=0.3)
+
+
 def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 6_000)
     draw = random.Random(2)
