@@ -54,7 +54,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark.
+    """Drop the documents that hold an item of the benchmark. The search is fitted on all documents that come in.
 
     Null and empty texts stay. Rows that share an id stay or go together, and one without an id is judged by its text.
     """

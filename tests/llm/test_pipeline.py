@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from reelmill.llm import latent
 from reelmill.sources.folders import materialize
 from reelmill.sources.tables import small_table
 from tests.llm.samples import prose, reworded, with_clashes
@@ -87,6 +88,16 @@ def test_every_filter_takes_odd_rows_by_itself(spark, tmp_path, name, removed):
     assert Counter(row[:3] for row in rows) == Counter(row for kind, row in ODD_ROWS.items() if kind not in removed)
 
 
+def test_decontamination_learns_from_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
+    sizes, multiply = [], latent._gram_times
+    monkeypatch.setattr(latent, "_gram_times", lambda rows, probe: sizes.append(rows.count()) or multiply(rows, probe))
+    draw = random.Random(7)
+    texts = [*(f"{prose(draw, 100)} " * 200 for _ in range(50)), f"{prose(draw, 80)} {ITEM}"]
+    docs = small_table(spark, list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs, write_corpus(tmp_path, benchmark=[(1, ITEM)]))
+    assert set(sizes) == {len(texts)} and {row.doc_id for row in kept.select("doc_id").collect()} == set(range(50))
+
+
 def test_packing_takes_odd_rows_by_itself(spark, tmp_path):
     pieces = corpus_pipeline.pack_into_sequences(spark, odd_documents(spark), str(tmp_path)).collect()
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row[0] for row in ODD_ROWS.values())
