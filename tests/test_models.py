@@ -9,6 +9,8 @@ from statistics import fmean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.sql import functions as F
 
 from reelmill.models import recommendations
 from reelmill.models.topics import review_topics
@@ -162,6 +164,22 @@ def test_no_word_and_no_movie_is_left_out_of_the_themes(spark):
     assert found.toPandas().groupby("movie_id").weight.sum().tolist() == pytest.approx([1] * 6)
 
 
+def test_every_core_learns_themes_from_an_equal_share_of_a_large_table(spark, monkeypatch):
+    shares, fit = [], LDA.fit
+
+    def watched(estimator, documents):
+        shares.extend(row["count"] for row in documents.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, documents)
+
+    monkeypatch.setattr(LDA, "fit", watched)
+    cores = spark.sparkContext.defaultParallelism
+    reviews = [review(f"m{number}", review_text="ship storm") for number in range(20 * cores)]
+    # With files that cost nothing to open, even this table counts as large enough to split.
+    with setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        review_topics(table(spark, "reviews", reviews), passes=1)
+    assert shares == [20] * cores
+
+
 def test_segments_explain_most_differences_in_taste(spark, small_data):
     reviewed = """SELECT DISTINCT user_id, movie_id, genre FROM {{kept_reviews}} JOIN {{movie_genres}} USING (movie_id)
                   WHERE user_id NOTNULL"""
