refresh_all_zones: count the zones without parsing the raw files again

Symptom: The closing account parsed the raw reviews, movies and catalog a second time just to count them, and ran a job per report to look up a schema that counting does not need.
Evidence: On 600,000 reviews the second parse of the reviews alone took 8.4 of 36.1 JVM CPU seconds, though cleaning had already counted the same stored files.
Fix: Use cleaning's counts while the raw folder's listing is unchanged, and read it as before otherwise. Count the stored reports with an empty schema.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 748 -> 715 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 6.67 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 85 -> 42 MB; at 6 GB of input CPU 2938 -> 2421 s, shuffle 1.06 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 54.76 -> 40.03 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 113 -> 101 MB; with hot keys, at 1 GB of input CPU 717 -> 667 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 6.67 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 86 -> 42 MB.

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField, StructType
 
 from reelmill.functions.rows import named
 from reelmill.lake.publishing import REPORTS
@@ -13,6 +13,7 @@ from reelmill.operators.combine import union_all
 from reelmill.operators.records import json_numbers
 from reelmill.schemas import UNDECLARED
 from reelmill.sources.stores import Store
+from reelmill.sources.tables import small_table
 
 
 def column_totals(dataset: str, rows: DataFrame) -> DataFrame:
@@ -110,10 +111,24 @@ def report_account(stored: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def zone_account(raw: RawZone, cleaned: CleanedZone, reports: Store) -> DataFrame:
-    """The rows of every dataset in every zone."""
-    zones = {"raw": (raw, SOURCE_FORMATS), "cleaned": (cleaned, CLEANED_SCHEMAS), "reports": (reports, REPORTS)}
+    """The rows of every dataset in every zone. Raw files that cleaning has counted are not parsed again."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*").alias("row_count"))
+
+    def raw_count(name: str) -> DataFrame:
+        if cleaned.is_built_from(raw, name):
+            return small_table(raw.spark, [(cleaned.raw_counts(name)["rows"],)], "row_count long not null")
+        return counted(raw.read(name))
+
+    zones = {
+        "raw": {name: raw_count(name) for name in SOURCE_FORMATS},
+        "cleaned": {name: counted(cleaned.read(name)) for name in CLEANED_SCHEMAS},
+        # Counting needs no column, so no job has to look up a report's schema.
+        "reports": {name: counted(reports.read(name, StructType())) for name in REPORTS},
+    }
     return union_all(
-        place.read(name).agg(F.lit(zone).alias("zone"), F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-        for zone, (place, names) in zones.items()
-        for name in names
+        count.select(F.lit(zone).alias("zone"), F.lit(name).alias("dataset"), "row_count")
+        for zone, counts in zones.items()
+        for name, count in counts.items()
     )

@@ -120,6 +120,10 @@ class RawZone(_Zone):
         """Read the records of a landed dataset."""
         return read_dataset(self.spark, name, self._finished_path(name), not self.declared_only, own=True)
 
+    def digest(self, name: str) -> str:
+        """What tells this copy of a dataset from any other, without reading its files."""
+        return folders.listing_digest(self.spark, self._finished_path(name))
+
     def broken_lines(self, name: str) -> DataFrame:
         """The `line_text` of the landed JSON lines that give no record, for repair."""
         lines = files.read_lines(self.spark, self._finished_path(name))
@@ -146,12 +150,18 @@ class CleanedZone(_Zone):
 
         def clean(name: str) -> None:
             seen, filled = Observation(), (F.count(column).alias(column) for column in CLEANED_SCHEMAS[name].names)
+            raw_files = raw.digest(name)
             rows = raw.read(name).observe(seen, F.count("*").alias("rows"), *filled)
             self.load(name, rows, raw.undeclared_count(name) if name == "reviews" else 0)
             folders.write_note(self.spark, f"{self.path(name)}/_raw_counts", json.dumps(seen.get))
+            folders.write_note(self.spark, f"{self.path(name)}/_raw_files", raw_files)
 
         run_together(self.spark, clean, names)
 
+    def is_built_from(self, raw: RawZone, name: str) -> bool:
+        """Tell whether `build` made a table from the very files that the raw zone holds now."""
+        return self.holds(name) and folders.read_note(self.spark, f"{self.path(name)}/_raw_files") == raw.digest(name)
+
     def raw_counts(self, name: str) -> dict[str, int]:
         """What `build` read from the raw zone: the number of `rows`, and of non-null values per declared column."""
         return json.loads(folders.read_note(self.spark, f"{self._finished_path(name)}/_raw_counts"))

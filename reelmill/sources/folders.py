@@ -1,5 +1,6 @@
 """Small operations on any Hadoop-compatible file system, and scratch folders that all executors share."""
 
+import hashlib
 import itertools
 import tempfile
 import uuid
@@ -109,6 +110,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the paths, sizes and times of a folder's entries. It changes when one comes, goes or is written."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    listed = file_system.listStatus(hadoop_path)
+    entries = sorted((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in listed)
+    return hashlib.sha256(repr(entries).encode()).hexdigest()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
     context = spark.sparkContext

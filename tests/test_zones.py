@@ -3,8 +3,8 @@
 import pytest
 
 from reelmill.lake import accounts
-from reelmill.lake.refresh import refresh
-from reelmill.lake.zones import SOURCE_FORMATS, CleanedZone, RawZone, UnfinishedDataset, source_paths
+from reelmill.lake.refresh import STAGES, refresh
+from reelmill.lake.zones import CLEANED_SCHEMAS, SOURCE_FORMATS, CleanedZone, RawZone, UnfinishedDataset, source_paths
 from reelmill.plans import learning
 from reelmill.session import setting
 from reelmill.sources import files
@@ -150,6 +150,41 @@ def test_a_refresh_resumes_where_it_stopped(zones, sources, tmp_path):
     assert refresh(sources, *zones, run_id="tuesday", stop_after="raw") == ["raw"]
 
 
+def zone_counts(zones) -> dict[tuple[str, str], int]:
+    return {(zone, name): count for zone, name, count in accounts.zone_account(*zones).collect()}
+
+
+def test_the_zone_account_parses_only_what_cleaning_has_not_counted(zones, sources):
+    refresh(sources, *zones, run_id="monday")
+    with written_plans() as plans:
+        zone_counts(zones)
+    ran = "".join(plans)
+    assert (ran.count("FileScan text"), ran.count("FileScan csv")) == (0, 1)
+
+
+@pytest.mark.parametrize("tables", [ODD_TABLES, {}], ids=["odd", "empty"])
+def test_the_zone_account_equals_a_count_of_every_stored_dataset(zones, tmp_path, tables):
+    folder = write_source_files(tmp_path, **{name: rows * 2 for name, rows in tables.items()})
+    with open(f"{folder}/reviews.json", "a") as file:
+        # The blank and broken lines are made up for the test.
+        file.write('\n \n{"movie_id": "cut\n[]\n')
+    refresh(source_paths(folder), *zones, run_id="monday")
+    places, counts = dict(zip(STAGES, zones)), zone_counts(zones)
+    assert len(counts) == 16
+    assert counts == {(zone, name): places[zone].read(name).count() for zone, name in counts}
+
+
+def test_the_zone_account_follows_zones_that_changed_after_cleaning(zones, sources, tmp_path):
+    raw, cleaned, _ = zones
+    refresh(sources, *zones, run_id="monday")
+    (tmp_path / "later.json").write_text("{}\n" * 5)
+    raw.land({"reviews": f"{tmp_path}/later.json"})
+    (tmp_path / "raw" / "movies" / "repaired.json").write_text("{}\n")
+    cleaned.load("movie_catalog", raw.read("movie_catalog").limit(0))
+    counts = zone_counts(zones)
+    assert [(counts["raw", name], counts["cleaned", name]) for name in CLEANED_SCHEMAS] == [(5, 2), (3, 2), (1, 0)]
+
+
 def test_a_failed_or_damaged_stage_is_done_again(zones, sources, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
