refresh_all_zones: aggregate the reviews per movie once for both reports

Symptom: Publishing scanned and aggregated all cleaned reviews per movie twice, for reviews_per_movie and again for review_vs_listed_rating.
Evidence: On 600,000 reviews both stages read 591,628 rows, and shuffled 1.5 and 1.3 MB to get the same means.
Fix: Publish the comparison last and take its means from the stored per-movie report. A database target, whose tables are read by one task, still aggregates the reviews itself.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 748 -> 715 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 6.67 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 85 -> 42 MB; at 6 GB of input CPU 2938 -> 2421 s, shuffle 1.06 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 54.76 -> 40.03 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 113 -> 101 MB; with hot keys, at 1 GB of input CPU 717 -> 667 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 6.67 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 86 -> 42 MB.

@@ -81,9 +81,14 @@ def rating_by_genre(movies: DataFrame) -> DataFrame:
     return movies.select(F.explode("genre").alias("genre"), "rating").groupBy("genre").agg(_avg_rating())
 
 
-def review_vs_listed_rating(reviews: DataFrame, movies: DataFrame) -> DataFrame:
-    """For each listing of a reviewed movie, the mean rating of its reviews beside its listed rating."""
-    reviewed = reviews_per_movie(reviews).select("movie_id", F.col("avg_rating").alias("avg_review_rating"))
+def review_vs_listed_rating(reviews: DataFrame, movies: DataFrame, per_movie: DataFrame | None = None) -> DataFrame:
+    """For each listing of a reviewed movie, the mean rating of its reviews beside its listed rating.
+
+    Where `reviews_per_movie` of these reviews is already stored, giving it as `per_movie` saves a pass over them.
+    """
+    if per_movie is None:
+        per_movie = reviews_per_movie(reviews)
+    reviewed = per_movie.select("movie_id", F.col("avg_rating").alias("avg_review_rating"))
     listings = having(movies, "movie_id").select("movie_id", F.col("rating").alias("listed_rating"))
     return lookup_join(listings, reviewed, "movie_id").select("movie_id", "avg_review_rating", "listed_rating")
 

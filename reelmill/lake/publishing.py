@@ -30,9 +30,14 @@ class Report:
         """The name of the report and of its table."""
         return self.compute.__name__
 
-    def publish(self, read_cleaned: Callable[[str], DataFrame], store: Store) -> DataFrame:
-        """Replace the report's table, and return it as stored. Tables have no order, so nothing is sorted."""
-        return store.replace(self.name, self.compute(*map(read_cleaned, self.inputs)))
+    def publish(
+        self, read_cleaned: Callable[[str], DataFrame], store: Store, **computed: DataFrame | None
+    ) -> DataFrame:
+        """Replace the report's table, and return it as stored. Tables have no order, so nothing is sorted.
+
+        `computed` hands the computation intermediate results that are already there.
+        """
+        return store.replace(self.name, self.compute(*map(read_cleaned, self.inputs), **computed))
 
     def in_order(self, stored: DataFrame) -> DataFrame:
         """Put the stored report into its display order."""
@@ -58,9 +63,17 @@ REPORTS = {
 
 
 def publish_reports(cleaned: CleanedZone, store: Store) -> dict[str, DataFrame]:
-    """Replace the tables of all reports, and return them as stored."""
+    """Replace the tables of all reports, and return them as stored.
+
+    The comparison with listed ratings comes last, and takes its means from the stored per-movie report unless one
+    task would have to read all of that.
+    """
     tables = {name: cleaned.read(name) for name in ("reviews", "movies")}
-    return run_together(cleaned.spark, lambda name: REPORTS[name].publish(tables.get, store), REPORTS)
+    comparison = REPORTS["review_vs_listed_rating"]
+    others = [name for name in REPORTS if name != comparison.name]
+    stored = run_together(cleaned.spark, lambda name: REPORTS[name].publish(tables.get, store), others)
+    per_movie = stored["reviews_per_movie"] if store.reads_in_parallel else None
+    return stored | {comparison.name: comparison.publish(tables.get, store, per_movie=per_movie)}
 
 
 def publish_dashboard(

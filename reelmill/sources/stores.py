@@ -18,6 +18,9 @@ from reelmill.sources.tables import BATCH_ID, no_rows, replace_table
 class Store(ABC):
     """Named tables that are either replaced whole or appended to in numbered batches."""
 
+    # Whether many tasks share the reading of one table.
+    reads_in_parallel = False
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
@@ -63,6 +66,8 @@ class Store(ABC):
 class FolderStore(Store):
     """One Parquet folder per table, and within it one partition per batch."""
 
+    reads_in_parallel = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = folder
@@ -203,6 +208,7 @@ class RenamingStore(Store):
     def __init__(self, target: Store, tables: Mapping[str, str], columns: Mapping[str, Mapping[str, str]]):
         super().__init__(target.spark)
         self.target, self.tables, self.columns = target, tables, columns
+        self.reads_in_parallel = target.reads_in_parallel
 
     def table(self, name: str) -> str:
         """The name of a report's table in the target."""

@@ -8,6 +8,8 @@ from reelmill.lake.zones import CleanedZone
 from reelmill.sources.stores import open_store
 from tests.building import movie, review, table
 from tests.comparing import assert_same_rows, scanned_columns
+from tests.odd_rows import ODD_TABLES
+from tests.watching import written_plans
 
 REVIEWS = [
     review("m1", "u1", "10", True),
@@ -67,6 +69,24 @@ def test_the_lenient_report_keeps_short_durations(cleaned):
     assert_same_rows(report, [(150, 2, 8.5), (120, 1, 5.0), (90, 1, 7.0), (45, 1, 6.0)])
 
 
+def test_publishing_aggregates_the_reviews_per_movie_once(spark, cleaned, tmp_path):
+    with written_plans() as plans:
+        stored = publish_reports(cleaned, open_store(spark, str(tmp_path)))
+    assert sum("HashAggregate(keys=[movie_id" in plan and "partial_avg" in plan for plan in plans) == 1
+    assert list(stored) == list(REPORTS)
+    for name, expected in EXPECTED.items():
+        assert_same_rows(stored[name], expected)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_published_comparison_equals_the_one_computed_alone(spark, tmp_path, copies):
+    zone = CleanedZone(spark, f"{tmp_path}/cleaned")
+    tables = [zone.load(name, table(spark, name, ODD_TABLES[name] * copies)) for name in ("reviews", "movies")]
+    stored = publish_reports(zone, open_store(spark, f"{tmp_path}/reports"))
+    assert_same_rows(stored["review_vs_listed_rating"], dashboard.review_vs_listed_rating(*tables).collect())
+
+
 def test_all_reports_reach_a_database(spark, cleaned, database_url):
     publish_reports(cleaned, open_store(spark, database_url))
     for name, expected in EXPECTED.items():
