@@ -14,7 +14,9 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 def parse_lines(lines: DataFrame, schema: StructType, undeclared: bool = False) -> DataFrame:
     """Add the fields of `schema` and the flag `broken` to every delivered line that is not blank."""
-    return parse_json(lines.where(~is_blank(F.col("line_text"))), "line_text", schema, undeclared)
+    text = F.col("line_text")
+    # The first byte settles nearly every line, which saves decoding all of it for the pattern.
+    return parse_json(lines.where(text.startswith("{") | ~is_blank(text)), "line_text", schema, undeclared)
 
 
 def parse_critic_files(files: DataFrame) -> DataFrame:

@@ -18,9 +18,12 @@ _JSON_STRING = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # The next number outside strings is group 6, and all that comes before it group 1.
 _NEXT_NUMBER = rf"""\G((?:[^"'0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,}}\]])"""
+# Any place where a value may begin. Hopping from one separator to the next is much cheaper than trying a match at every
+# character. Java runs the atomic `(?>...*)` as a tight loop, but not the equivalent `*+`.
+_BEFORE_VALUE = r"\A(?>(?>[^:,\[]*)[:,\[])+?\s*+"
 # What a record must have for plain parsing to go wrong: a number that Spark would spell anew, or a string that could
 # be taken for a boolean or a list.
-_DELICATE_VALUE = r"""[:,\[]\s*+(?:-0|-?[0-9]++[.eE]|["'](?:\[|(?:true|false)["']|[truefals]{0,4}+\\u))"""
+_DELICATE_VALUE = _BEFORE_VALUE + r"""(?:-0|-?[0-9]++[.eE]|["'](?:\[|(?:true|false)["']|[truefals]{0,4}+\\u))"""
 
 # The JSON types by the first character of a marked value's text. The rest are numbers.
 _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
@@ -46,7 +49,7 @@ def parse_json(rows: DataFrame, column: str, schema: StructType, undeclared: boo
         entries = F.transform(others, lambda name: F.struct(name, _json_text(_entry("_marked", name))))
         fields[UNDECLARED] = F.when(F.size(others) > 0, F.map_from_entries(entries))
     parsed = _with_fields(rows, column, needs_marks)
-    return parsed.withColumns({**fields, "broken": F.col("_names").isNull()}).drop("_names", "_values", "_marked")
+    return parsed.withColumns({**fields, "broken": F.col("_broken")}).drop("_names", "_values", "_marked", "_broken")
 
 
 def json_field_types(rows: DataFrame, column: str) -> DataFrame:
@@ -80,7 +83,7 @@ def parse_csv_files(files: DataFrame, column: str, schema: StructType) -> DataFr
 
 
 def _with_fields(rows: DataFrame, column: str, needs_marks: Column) -> DataFrame:
-    """Add the `_names` and `_values` of the object's fields, last first; null unless there is exactly one object.
+    """Add the `_names` and `_values` of the object's fields, last first; null if `_broken`, not exactly one object.
 
     In the rows that need it, a mark in every string sets `"true"` apart from `true`, and numbers are put in marked
     quotes to keep their spelling; `_marked` has the values with these marks. `from_json` stops after the first value
@@ -98,7 +101,8 @@ def _with_fields(rows: DataFrame, column: str, needs_marks: Column) -> DataFrame
     intact = F.col("_envelope")["error"].isNull() & F.map_contains_key(F.get(items, 1), _END_MARK)
     record = F.when(intact, F.get(items, 0))
     backwards = F.reverse(F.map_keys(record)).alias("_names"), F.reverse(F.map_values(record)).alias("_marked")
-    parsed = rows.withColumn("_envelope", evaluated_once(envelope)).select(*rows.columns, *backwards)
+    broken = record.isNull().alias("_broken")
+    parsed = rows.withColumn("_envelope", evaluated_once(envelope)).select(*rows.columns, *backwards, broken)
 
     def plain(texts: str) -> Column:
         has_marks = F.get("_names", 0).startswith(_STRING_MARK)

@@ -2,17 +2,20 @@
 
 import csv
 import io
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill.ingest.intake import parse_lines
 from reelmill.ingest.messages import encode, unpack
 from reelmill.operators.records import json_field_types, parse_csv_files, parse_json
 from reelmill.schemas import CRITIC_REVIEWS
+from reelmill.sources.files import read_lines
 from tests.building import frame, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 INTACT = {
     b'{"text": "x", "flag": true, "list": ["a", null, 1]}': ("x", True, ["a", None, "1"]),
@@ -72,6 +75,30 @@ def test_filters_do_not_repeat_the_parsing(spark):
     assert filtered._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField") == 1
 
 
+def test_dropping_broken_records_does_not_rebuild_their_field_names(spark):
+    assert "reverse(" not in plan_of(parsed(spark, INTACT).where(~F.col("broken")).select("payload"))
+
+
+def test_no_pattern_is_tried_at_every_character_of_an_ordinary_line(spark, tmp_path):
+    (tmp_path / "lines.json").write_text("{}\n")
+    plan = plan_of(parse_lines(read_lines(spark, str(tmp_path)), StructType.fromDDL("text string")))
+    assert set(re.findall(r"RLIKE\(\w+#\d+, (..)", plan)) == {r"\A"}
+    assert re.search(r"StartsWith\(value#\d+, \{\) OR", plan)
+
+
+def test_values_keep_their_spelling_and_type_after_any_number_of_separators(spark):
+    filler = "a, [b]: \U0001f3ac" * 50_000
+    texts = [f'{{"other": "{filler}",\n{field}}}' for field in ('"text":\n7.50', '"flag": "true"', '"flag": true')]
+    records = parsed(spark, [text.encode() for text in texts]).select("text", "flag", "broken")
+    assert_same_rows(records, [("7.50", None, False), (None, None, False), (None, True, False)])
+
+
+def test_only_null_and_blank_lines_are_skipped(spark):
+    kept = {"{}": False, " \t{}": False, "{": True, " x": True, "\xa0": True}
+    lines = frame(spark, "line_text string", zip([None, "", " \t\r", *kept, *kept]))
+    assert_same_rows(parse_lines(lines, StructType()), [*kept.items()] * 2)
+
+
 def test_field_types_need_no_schema(spark):
     texts = [
         '{"a": 1, "A": "1", "a": null, "b": {"c": 1.5, "c": 2}, "d": [], "e": false, "": -1e3}',
