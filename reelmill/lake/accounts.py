@@ -16,14 +16,17 @@ from reelmill.sources.stores import Store
 from reelmill.sources.tables import small_table
 
 
-def column_totals(dataset: str, rows: DataFrame) -> DataFrame:
-    """One row per column, from a single pass: `row_count`, `filled_count` (non-null values) and `total_size`."""
+def column_totals(dataset: str, rows: DataFrame, sizes: bool = True) -> DataFrame:
+    """One row per column, from a single pass: `row_count`, `filled_count` (non-null values) and `total_size`.
+
+    Spark measures every text even if `total_size` is dropped afterwards. Without `sizes` it is null and costs nothing.
+    """
     columns = [
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count(field.name).alias("filled_count"),
-            F.coalesce(F.sum(_size(field)), F.lit(0)).alias("total_size"),
+            (F.coalesce(F.sum(_size(field)), F.lit(0)) if sizes else F.lit(None).cast("long")).alias("total_size"),
         )
         for field in rows.schema
     ]
@@ -50,7 +53,7 @@ def cleaning_account(cleaned: CleanedZone, names: Iterable[str] = CLEANED_SCHEMA
     def totals(name: str) -> DataFrame:
         before = cleaned.raw_counts(name)
         counts = F.map_from_arrays(F.lit(list(before)), F.lit(list(before.values())).cast("array<long>"))
-        return column_totals(name, cleaned.read(name).drop(UNDECLARED)).select(
+        return column_totals(name, cleaned.read(name).drop(UNDECLARED), sizes=False).select(
             "dataset",
             "column_name",
             counts["rows"].alias("raw_rows"),

@@ -11,7 +11,7 @@ from reelmill.sources import files
 from reelmill.sources.folders import OverlappingPaths
 from reelmill.sources.stores import FolderStore
 from tests.building import movie, review, title, write_source_files
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.odd_rows import ODD_TABLES
 from tests.watching import written_plans
 
@@ -79,6 +79,24 @@ def test_cleaning_and_its_account_parse_the_raw_zone_once(zones, sources):
     assert sum(plan.count("FileScan text") + plan.count("FileScan csv") for plan in plans) == 3
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_cleaning_account_counts_stored_values_without_measuring_them(zones, tmp_path, copies):
+    def counts(rows, column: str) -> tuple[int, int]:
+        return len(rows), sum(row[column] is not None for row in rows)
+
+    raw, cleaned, _ = zones
+    raw.land(source_paths(write_source_files(tmp_path, **{name: rows * copies for name, rows in ODD_TABLES.items()})))
+    cleaned.build(raw)
+    expected = []
+    for name, schema in CLEANED_SCHEMAS.items():
+        before, after = raw.read(name).collect(), cleaned.read(name).collect()
+        expected += [(name, column, *counts(before, column), *counts(after, column)) for column in schema.names]
+    account = accounts.cleaning_account(cleaned)
+    by_zone = account.select("dataset", "column_name", "raw_rows", "raw_filled", "clean_rows", "clean_filled")
+    assert_same_rows(by_zone, expected)
+    assert "length(" not in plan_of(account)
+
+
 def test_models_can_still_be_applied_after_cleaning(spark, zones, sources, odd_data):
     zones[0].land(sources)
     zones[1].build(zones[0])
